@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from chronolake.functions.parsing import non_empty
 
@@ -58,6 +59,11 @@ class Contract:
         """The columns that make up a version's content: all but its key and its time."""
         return [name for name in self.columns if name not in (self.key, "updated_at")]
 
+    @property
+    def derivations(self) -> dict[str, Column]:
+        """The derived columns, as expressions over the cleaned fields."""
+        return {column.name: column.compute(*map(F.col, column.inputs)) for column in self.derived}
+
     @property
     def text_schema(self) -> str:
         """The schema of records as delivered, so that a bad value costs one row and not the read."""

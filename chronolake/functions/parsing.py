@@ -7,10 +7,12 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from chronolake.functions.times import utc_instant
+
 MONEY = "decimal(18,2)"
 
-_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
-_CLOCK = r"[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
+_DATE = r"(?!0000)\d\d\d\d-\d\d-\d\d"
+_CLOCK = r"[ T]\d\d:\d\d:\d\d(?:\.\d{1,6}+)?+"
 _OFFSET = r"(?:Z|[+-]\d\d:\d\d)"
 _DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
 _EXPONENT = r"[eE][+-]?\d++"
@@ -79,9 +81,5 @@ def parse_time(text: Column) -> Column:
 
     The shape is checked before the cast, which would read a bare clock time as today and so break replays.
     """
-    with_zone = (
-        F.when(matches(text, _DATE + _CLOCK), F.concat(text, F.lit("Z")))
-        .when(matches(text, _DATE + _CLOCK + _OFFSET), text)
-        .when(matches(text, _DATE), F.concat(text, F.lit("T00:00:00Z")))
-    )
-    return with_zone.try_cast("timestamp")
+    in_utc = F.when(matches(text, f"{_DATE}(?:{_CLOCK})?+"), utc_instant(text.try_cast("timestamp_ntz")))
+    return in_utc.when(matches(text, _DATE + _CLOCK + _OFFSET), text.try_cast("timestamp"))

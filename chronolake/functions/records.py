@@ -13,7 +13,6 @@ _LOSSLESS_JSON = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'",
     "timeZone": "UTC",
 }
-_HEX_DIGITS_PER_SUM = 15
 
 EMPTY_DIGEST = hashlib.sha256(b"0").hexdigest()
 
@@ -29,17 +28,14 @@ def fingerprint(*columns: Column | str) -> Column:
     return F.sha2(F.to_json(F.struct(*columns), _LOSSLESS_JSON), 256)
 
 
-def content_digest(line_hash: Column) -> Column:
-    """Aggregate the hex hashes of lines into a checksum that ignores their order but not their multiplicity.
+def content_digest(line: str) -> Column:
+    """Aggregate the non-null lines of a column into a checksum that ignores their order but not their multiplicity.
 
-    Hashes are added up, so every task contributes a partial sum and nothing is sorted or gathered. An exclusive-or
-    would miss a line that is repeated twice.
+    Two 64-bit hashes per line are added up, so every task contributes partial sums and nothing is sorted or gathered.
+    An exclusive-or would miss a line that is repeated twice. This guards against accidents, not against forgery.
     """
-    sums = (
-        F.sum(F.conv(F.substring(line_hash, start, _HEX_DIGITS_PER_SUM), 16, 10).cast("long").cast("decimal(28,0)"))
-        for start in (1, 1 + _HEX_DIGITS_PER_SUM)
-    )
-    return F.sha2(F.concat_ws(":", F.count(line_hash), *sums), 256)
+    hashes = (F.when(F.isnotnull(line), F.xxhash64(F.lit(seed), line)) for seed in (1, 2))
+    return F.sha2(F.concat_ws(":", F.count(line), *(F.sum(value.cast("decimal(28,0)")) for value in hashes)), 256)
 
 
 def differs(left: Column | str, right: Column | str) -> Column:
@@ -57,10 +53,16 @@ def first_where(conditions: Mapping[str, Column]) -> Column:
     return F.coalesce(*(F.when(condition, name) for name, condition in conditions.items()))
 
 
+def rows_of(*rows: Mapping[str, Column]) -> Column:
+    """Turn each input row into several, one per mapping of column names to values."""
+    structs = (F.struct(*(value.alias(name) for name, value in row.items())) for row in rows)
+    return F.inline(F.array(*structs))
+
+
 def evaluated_once(**columns: Column) -> Column:
     """Produce costly columns so that later filters read their values instead of computing them again.
 
     Catalyst moves a filter below a projection by copying the projected expressions into it. It does not do so for a
     generator, and a one-row generator stays inside generated code.
     """
-    return F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items()))))
+    return rows_of(columns)

@@ -9,11 +9,17 @@ from pyspark.sql import functions as F
 
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
+_EPOCH = "timestamp_ntz '1970-01-01'"
 
 
 def utc_clock(instant: Column | str) -> Column:
     """Return what a UTC clock shows at an instant, as a timestamp without zone."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit("1970-01-01").cast("timestamp_ntz"))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(_EPOCH))
+
+
+def utc_instant(clock: Column) -> Column:
+    """Return the instant at which a UTC clock shows a timestamp without zone."""
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), clock))
 
 
 def utc_date(instant: Column | str) -> Column:

@@ -39,7 +39,7 @@ def keys_without_one_current(history: DataFrame, key: str) -> DataFrame:
     )
 
 
-def broken_intervals(history: DataFrame, key: str, version_key: str) -> DataFrame:
+def broken_intervals(history: DataFrame, key: str, version_key: str, hot: Sequence | None = None) -> DataFrame:
     """List the versions that are empty, inverted, or reach past the start of the next. Gaps are no defect."""
     intervals = history.select(version_key, key, "valid_from", "valid_to")
     ties = [F.asc_nulls_last("valid_to"), F.asc_nulls_last(version_key)]
@@ -50,7 +50,7 @@ def broken_intervals(history: DataFrame, key: str, version_key: str) -> DataFram
             "overlap": F.expr("valid_to > next_from"),
         }
     )
-    followed = with_next(intervals, key, "valid_from", "next_from", ties)
+    followed = with_next(intervals, key, "valid_from", "next_from", ties, hot)
     return followed.withColumn("problem", problem).where(F.isnotnull("problem"))
 
 

@@ -57,7 +57,7 @@ def _expressions(contract: Contract) -> tuple[list[Column], list[Column], list[C
         F.struct(*contract.field_names).alias("_raw"),
         evaluated_once(**{field.name: field.rule(F.trim(field.name)) for field in contract.fields}),
     ]
-    derived = [column.compute(*map(F.col, column.inputs)).alias(column.name) for column in contract.derived]
+    derived = [column.alias(name) for name, column in contract.derivations.items()]
 
     failures = {field.name: F.isnull(field.name) for field in contract.fields if not field.nullable}
     for column in contract.derived:

@@ -1,4 +1,4 @@
-"""Stacking frames on top of each other."""
+"""Stacking frames on top of each other, and comparing them as bags of rows."""
 
 from __future__ import annotations
 
@@ -12,13 +12,24 @@ from chronolake.contract import Contract
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """Stack frames that have the same column names."""
-    return reduce(lambda upper, lower: upper.unionByName(lower), frames)
+    """Stack frames by column name; a column that a frame lacks is null in its rows."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
 def per_entity(contracts: Iterable[Contract], build: Callable[[Contract], DataFrame]) -> DataFrame:
     """Stack one frame per entity under a leading ``entity`` column, calling each key column ``business_key``."""
-    return union_all(
-        build(contract).select(F.lit(contract.name).alias("entity"), "*").withColumnRenamed(contract.key, "business_key")
-        for contract in contracts
-    )
+
+    def labelled(contract: Contract) -> DataFrame:
+        frame = build(contract).withColumnRenamed(contract.key, "business_key")
+        return frame.select(F.lit(contract.name).alias("entity"), "*")
+
+    return union_all(map(labelled, contracts))
+
+
+def bag_difference(left: DataFrame, right: DataFrame) -> DataFrame:
+    """List the distinct rows that two frames hold unequally often; ``surplus`` is the left count less the right.
+
+    Copies are counted before the shuffle and never expanded again, unlike in ``exceptAll``.
+    """
+    signed = left.withColumn("surplus", F.lit(1)).unionByName(right.withColumn("surplus", F.lit(-1)))
+    return signed.groupBy(left.columns).agg(F.sum("surplus").alias("surplus")).where("surplus != 0")

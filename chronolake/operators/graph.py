@@ -1,23 +1,41 @@
-"""Graph steps as joins. Both take a logarithmic number of passes and store each pass in shared storage."""
+"""Graph steps as joins, in a logarithmic number of passes that are each kept in shared storage."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chronolake.session import materialize
 
+LINKS_IN_ONE_ROW = 2_000
+
 
 def follow_links(starts: DataFrame, links: DataFrame, group: Sequence[str], steps: int) -> DataFrame:
     """Walk from each group's start ``node`` along ``node -> next`` links, and list the ``step`` and ``node`` visited.
 
     A node has at most one link. A walk begins at step 0 and ends at a node without a link or after ``steps`` steps,
-    going in circles if the links do. Each pass doubles both the stride of the links and the part of the walk that is
-    known, so a group's links never have to meet in one task.
+    going in circles if the links do. A group's links are only gathered if none has more than ``LINKS_IN_ONE_ROW``.
     """
+    all_small = links.groupBy(*group).count().where(F.col("count") > LINKS_IN_ONE_ROW).isEmpty()
+    return (_walk_in_rows if all_small else _walk_by_doubling)(starts, links, group, steps)
+
+
+def _walk_in_rows(starts: DataFrame, links: DataFrame, group: Sequence[str], steps: int) -> DataFrame:
+    gathered = links.groupBy(*group).agg(F.map_from_entries(F.collect_list(F.struct("node", "next"))).alias("links"))
+
+    def take_step(path: Column, _: Column) -> Column:
+        here = F.element_at(path, -1)
+        return F.when(here.isNull(), path).otherwise(F.array_append(path, F.try_element_at("links", here)))
+
+    path = F.aggregate(F.sequence(F.lit(1), F.lit(steps)), F.array(F.when(F.isnotnull("node"), F.col("node"))), take_step)
+    return starts.join(gathered, list(group), "left").select(*group, F.posexplode(F.array_compact(path)).alias("step", "node"))
+
+
+def _walk_by_doubling(starts: DataFrame, links: DataFrame, group: Sequence[str], steps: int) -> DataFrame:
+    """Double, in each pass, both the stride of the links and the part of the walk that is known."""
     visits = starts.select(*group, "node", F.lit(0).alias("step"))
     strides = links.select(*group, F.col("node").alias("origin"), F.col("next").alias("node"))
     state = visits.unionByName(strides, allowMissingColumns=True)

@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from chronolake.contract import Contract
 from chronolake.functions.records import differs
+from chronolake.operators.frames import bag_difference, union_all
 from chronolake.operators.ordered import with_next
-from chronolake.operators.versions import written_versions
+from chronolake.operators.skew import lookup
+from chronolake.operators.versions import distinct_instants, written_versions
+from chronolake.session import materialize
 
 
 def version_key(key: str, start: str = "valid_from", reissue: Column | None = None) -> Column:
@@ -38,7 +41,15 @@ def snapshot_history(winners: DataFrame, contract: Contract) -> DataFrame:
     )
 
 
-def advance_open_versions(history: DataFrame, current: DataFrame, contract: Contract) -> DataFrame:
+def history_after(history: DataFrame, batch_no: int) -> DataFrame:
+    """Return a snapshot history as it stood after a batch."""
+    closed = F.col("closed_by") <= batch_no
+    return history.where(F.col("opened_by") <= batch_no).withColumns(
+        {name: F.when(closed, F.col(name)) for name in ("valid_to", "closed_by")}
+    )
+
+
+def advance_open_versions(history: DataFrame, current: DataFrame, contract: Contract, hot: Sequence = ()) -> DataFrame:
     """Take one snapshot of current state, and return the rows that take the place of the history's open ones.
 
     An open version is closed when its key's current row is newer, and a key that is then without an open version gets
@@ -48,10 +59,8 @@ def advance_open_versions(history: DataFrame, current: DataFrame, contract: Cont
     key = contract.key
     is_open = F.isnull("valid_to")
     superseded = F.col("valid_from") < F.col("updated_at")
-    carried = (
-        history.where(is_open)
-        .join(current.select(key, "updated_at", "batch_no"), key, "left")
-        .withColumns({"valid_to": F.when(superseded, F.col("updated_at")), "closed_by": F.when(superseded, F.col("batch_no"))})
+    carried = lookup(history.where(is_open), current.select(key, "updated_at", "batch_no"), key, hot=hot).withColumns(
+        {"valid_to": F.when(superseded, F.col("updated_at")), "closed_by": F.when(superseded, F.col("batch_no"))}
     )
 
     stored = history.groupBy(key).agg(
@@ -79,6 +88,57 @@ def close_intervals(starts: DataFrame, key: str) -> DataFrame:
     return with_next(starts, key, "valid_from", "valid_to")
 
 
+def event_history(rows: DataFrame, contract: Contract) -> tuple[DataFrame, DataFrame]:
+    """Build a history from every version in cleaned rows, and return it with the distinct rows that were left out.
+
+    Rows that share a key and a time but differ cannot be ordered, so none of them becomes a version.
+    """
+    instant = [contract.key, "updated_at"]
+    instants = materialize(distinct_instants(rows, contract), "instants")
+    starts = instants.where("not ambiguous").select(contract.key, *contract.attributes, "updated_at")
+    ambiguous = rows.select(contract.columns).join(instants.where("ambiguous"), instant, "left_semi")
+    history = close_intervals(starts.withColumnRenamed("updated_at", "valid_from"), contract.key)
+    return history.withColumn("version_key", version_key(contract.key)), ambiguous.select(contract.columns).distinct()
+
+
+def apply_corrections(history: DataFrame, corrections: DataFrame, contract: Contract) -> DataFrame:
+    """Insert backdated versions into a history. One that shares its start with another version replaces it.
+
+    ``corrections`` are cleaned rows with a ``correction_id``, of which the greatest counts for any key and time.
+    """
+    key = contract.key
+    versions = union_all([history, corrections.withColumnRenamed("updated_at", "valid_from")])
+    starts = (
+        versions.groupBy(key, "valid_from")
+        .agg(F.max(F.struct("correction_id", *contract.attributes)).alias("kept"), F.max("version_key").alias("_key"))
+        .select(F.coalesce("_key", version_key(key)).alias("version_key"), key, "kept.*", "valid_from")
+    )
+    return close_intervals(materialize(starts, "corrected-versions"), key)
+
+
+def rebuild_intervals(history: DataFrame, contract: Contract) -> tuple[DataFrame, DataFrame]:
+    """Give a damaged history unbroken timelines and fresh keys, and return it with the rows that had to go.
+
+    Of the rows that share a key and a start, the greatest by version key and attributes stays; ``repaired`` says that
+    there were several or that its end moved. Rows without a key go too. A dropped row comes once, with its ``copies``.
+    """
+    key = contract.key
+    history = history.select("version_key", key, *contract.attributes, "valid_from", "valid_to")
+    starts = materialize(
+        history.where(F.isnotnull(key))
+        .groupBy(key, "valid_from")
+        .agg(F.max(F.struct("version_key", *contract.attributes, "valid_to")).alias("kept"), F.count("*").alias("_rows"))
+        .select(key, "valid_from", "kept.*", "_rows"),
+        "version-starts",
+    )
+    rebuilt = (
+        close_intervals(starts.withColumnRenamed("valid_to", "_stored_to"), key)
+        .withColumn("version_key", version_key(key))
+        .select(*history.columns, ((F.col("_rows") > 1) | differs("valid_to", "_stored_to")).alias("repaired"))
+    )
+    return rebuilt, bag_difference(history, starts.select(history.columns)).withColumnRenamed("surplus", "copies")
+
+
 def merge_unchanged_versions(history: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
     """Merge each run of consecutive snapshot versions that agree in the ``tracked`` columns."""
     timeline = Window.partitionBy(key).orderBy("valid_from")
@@ -94,3 +154,9 @@ def merge_unchanged_versions(history: DataFrame, key: str, tracked: Sequence[str
         )
         .drop("_run")
     )
+
+
+def with_latest(history: DataFrame, key: str, attribute: str, name: str) -> DataFrame:
+    """Give every snapshot version the value that an attribute has in its key's last version."""
+    timeline = Window.partitionBy(key).orderBy("valid_from")
+    return history.withColumn(name, F.last(attribute).over(timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))

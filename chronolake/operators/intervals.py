@@ -25,6 +25,18 @@ def join_short_history(facts: DataFrame, versions: DataFrame, key: str, at: str,
     return lookup(facts, versions, key, hot=hot, spread_by=[at], condition=valid_at(F.col(at)))
 
 
+def join_nearest_version(facts: DataFrame, history: DataFrame, key: str, at: str, hot: Sequence = ()) -> DataFrame:
+    """Like ``join_short_history`` for a history without gaps, but give a fact that is too early the first version.
+
+    ``in_force`` says that the version was valid at the time; it is null for an unknown key. One join thus tells both
+    what held then and what is known about the key at all.
+    """
+    timeline = history.withColumn("_first", F.row_number().over(Window.partitionBy(key).orderBy("valid_from")) == 1)
+    nearest = F.expr(f"(_first or valid_from <= {at}) and (valid_to is null or {at} < valid_to)")
+    joined = lookup(facts, timeline, key, hot=hot, spread_by=[at], condition=nearest)
+    return joined.withColumn("in_force", F.col("valid_from") <= F.col(at)).drop("_first")
+
+
 def join_history(facts: DataFrame, versions: DataFrame, key: str, at: str, hot: Sequence = ()) -> DataFrame:
     """Give the result of ``join_short_history`` in time linear in input and output, however long a history is.
 

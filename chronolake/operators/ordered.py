@@ -16,10 +16,15 @@ from chronolake.operators.skew import hot_keys, is_hot, salt_count
 from chronolake.session import materialize
 
 
-def with_next(frame: DataFrame, key: str, value: str, name: str, ties: Sequence[Column] = ()) -> DataFrame:
-    """Add the following row's ``value`` within each key, in ascending order of that non-null value and ``ties``."""
+def with_next(
+    frame: DataFrame, key: str, value: str, name: str, ties: Sequence[Column] = (), hot: Sequence | None = None
+) -> DataFrame:
+    """Add the following row's ``value`` within each key, in ascending order of that non-null value and ``ties``.
+
+    A caller who knows the ``hot`` keys saves the scan that looks for them.
+    """
     order = [F.col(value), *ties]
-    ordinary, sliced = _slice_hot_keys(frame, key, order)
+    ordinary, sliced = _slice_hot_keys(frame, key, order, hot)
     result = ordinary.withColumn(name, F.lead(value).over(Window.partitionBy(key).orderBy(*order)))
     if sliced is None:
         return result
@@ -72,9 +77,11 @@ def lower_median(frame: DataFrame, key: str, value: str) -> DataFrame:
     )
 
 
-def _slice_hot_keys(frame: DataFrame, key: str, order: Sequence[Column]) -> tuple[DataFrame, DataFrame | None]:
+def _slice_hot_keys(
+    frame: DataFrame, key: str, order: Sequence[Column], hot: Sequence | None = None
+) -> tuple[DataFrame, DataFrame | None]:
     """Split off the rows of hot keys, numbering their consecutive slices in ``_slice``."""
-    hot = hot_keys(frame, key)[key]
+    hot = hot_keys(frame, key)[key] if hot is None else hot
     if not hot:
         return frame, None
     # The serial number lets a cut fall between identical rows. Sorting first makes it the same when a task is retried.

@@ -2,57 +2,69 @@
 
 Rows are reduced with ``min`` and ``max`` over structs rather than ranked in a window. Both aggregate before the
 shuffle, so a key that fills a third of a feed reaches its reducer as one row per task. The windows in this module
-run over winners, of which a key has at most one per batch.
+run over winners, of which a key has at most one per batch. Derived columns stay out of the shuffles and are computed
+again afterwards.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chronolake.contract import Contract
+from chronolake.operators.frames import union_all
 
 WRITING_VERDICTS = ("new", "newer")
 REFUSING_VERDICTS = ("stale", "conflict")
 
 
-def batch_winners(rows: DataFrame, contract: Contract) -> DataFrame:
-    """Reduce cleaned rows to the newest version of each key in each batch, with the key's ``valid_rows`` there.
+def batch_tops(rows: DataFrame, contract: Contract) -> DataFrame:
+    """Reduce cleaned rows to one per key and batch: a newest one, with the number of the key's ``valid_rows`` there.
 
-    Where the newest rows differ there is no telling which is right, and the key has no winner in that batch.
+    ``tied`` says that the newest rows differ, so that there is no telling which is right.
     """
     content = _content(contract)
     return (
         rows.groupBy(contract.key, "batch_no")
         .agg(
-            F.max(F.struct("updated_at", content)).alias("high"),
-            F.min(F.struct(-F.unix_micros("updated_at"), content)).alias("low"),
-            F.count("*").alias("valid_rows"),
+            F.expr(f"max(struct(updated_at, {content} as content)) as high"),
+            F.expr(f"min(struct(-unix_micros(updated_at), {content} as content)) as low"),
+            F.expr("count(*) as valid_rows"),
+        )
+        .selectExpr(
+            contract.key, "high.content.*", "high.updated_at", "batch_no", "valid_rows", "high.content != low.content as tied"
         )
-        .where("high.content = low.content")
-        .select(contract.key, "high.content.*", "high.updated_at", "batch_no", "valid_rows")
+        .withColumns(contract.derivations)
     )
 
 
-def newest_per_key(winners: DataFrame, contract: Contract) -> DataFrame:
+def batch_winners(rows: DataFrame, contract: Contract) -> DataFrame:
+    """Reduce cleaned rows to the newest version of each key in each batch. A key whose newest rows differ has none."""
+    return batch_tops(rows, contract).where("not tied").drop("tied")
+
+
+def current_state(tops: DataFrame, contract: Contract) -> DataFrame:
     """Keep each key's newest winner, the earliest batch on ties: the outcome of upserting batch after batch.
 
-    The reduction is associative and idempotent, so it merges stored rows with any number of batches at once, and a
-    batch that is applied twice changes nothing.
+    Takes the result of ``batch_tops``. ``first_batch`` is the first batch with a valid row of the key, tied or not.
     """
-    newest = F.max(F.struct("updated_at", F.bitwise_not("batch_no").alias("earliness"), *contract.attributes))
+    candidate = f"struct(updated_at, ~batch_no as earliness, {_content(contract)} as content)"
     return (
-        winners.groupBy(contract.key)
-        .agg(newest.alias("row"))
-        .select(contract.key, "row.*")
-        .select(*contract.columns, F.bitwise_not("earliness").alias("batch_no"))
+        tops.groupBy(contract.key)
+        .agg(F.expr(f"max(if(tied, null, {candidate})) as newest"), F.expr("min(batch_no) as first_batch"))
+        .where("newest is not null")
+        .selectExpr(contract.key, "newest.content.*", "newest.updated_at", "~newest.earliness as batch_no", "first_batch")
+        .withColumns(contract.derivations)
+        .select(*contract.columns, "batch_no", "first_batch")
     )
 
 
 def conflicting_versions(rows: DataFrame, contract: Contract) -> DataFrame:
     """List the instants at which one batch holds differing rows of a key, superseded instants included."""
     return (
-        rows.groupBy("batch_no", *contract.columns)
+        rows.groupBy("batch_no", *contract.field_names)
         .count()
         .groupBy("batch_no", contract.key, "updated_at")
         .agg(F.count("*").alias("variants"), F.sum("count").alias("row_count"))
@@ -61,65 +73,92 @@ def conflicting_versions(rows: DataFrame, contract: Contract) -> DataFrame:
 
 
 def distinct_instants(rows: DataFrame, contract: Contract, *scope: str) -> DataFrame:
-    """Reduce cleaned rows to one per key, time and ``scope``; ``ambiguous`` says that its rows differed."""
+    """Reduce cleaned rows to one per key, time and ``scope``, out of ``valid_rows`` that differ if ``ambiguous``."""
     content = _content(contract)
     return (
-        rows.groupBy(*scope, contract.key, "updated_at")
-        .agg(F.max(content).alias("high"), F.min(content).alias("low"))
-        .select(*scope, contract.key, "high.*", "updated_at", F.expr("high != low").alias("ambiguous"))
+        rows.groupBy(contract.key, *scope, "updated_at")
+        .agg(F.expr(f"max({content}) as high"), F.expr(f"min({content}) as low"), F.expr("count(*) as valid_rows"))
+        .selectExpr(contract.key, *scope, "high.*", "updated_at", "valid_rows", "high != low as ambiguous")
+        .withColumns(contract.derivations)
     )
 
 
 def batch_candidates(rows: DataFrame, contract: Contract) -> DataFrame:
-    """Like ``batch_winners``, but keep every key and flag it ``ambiguous`` if any instant of it in the batch is."""
-    content = _content(contract)
-    instants = rows.groupBy(contract.key, "batch_no", "updated_at").agg(
-        F.max(content).alias("high"), F.min(content).alias("low"), F.count("*").alias("valid_rows")
-    )
+    """Like ``batch_tops``, but flag a key ``ambiguous`` if its rows differ at any instant of the batch."""
     return (
-        instants.groupBy(contract.key, "batch_no")
+        distinct_instants(rows, contract, "batch_no")
+        .groupBy(contract.key, "batch_no")
         .agg(
-            F.max(F.struct("updated_at", "high")).alias("newest"),
-            F.bool_or(F.expr("high != low")).alias("ambiguous"),
-            F.sum("valid_rows").alias("valid_rows"),
+            F.expr(f"max(struct(updated_at, {_content(contract)} as content)) as newest"),
+            F.expr("bool_or(ambiguous) as ambiguous"),
+            F.expr("sum(valid_rows) as valid_rows"),
         )
-        .select(contract.key, "newest.high.*", "newest.updated_at", "batch_no", "ambiguous", "valid_rows")
+        .select(contract.key, "newest.content.*", "newest.updated_at", "batch_no", "ambiguous", "valid_rows")
+        .withColumns(contract.derivations)
     )
 
 
 def compare_with_stored(incoming: DataFrame, stored: DataFrame, contract: Contract) -> DataFrame:
-    """Give each incoming row the ``stored`` row of its key, as a struct, and a ``verdict``."""
-    current = stored.select(contract.key, F.struct("updated_at", _content(contract)).alias("stored"))
+    """Give each incoming row, one per key, the ``stored`` row of its key as a struct, and a ``verdict``.
+
+    The table is narrowed to the incoming keys first. Where Spark finds these few enough to broadcast, the table is
+    only scanned; otherwise both joins share one shuffle.
+    """
+    current = stored.join(incoming.select(contract.key), contract.key, "left_semi").selectExpr(
+        contract.key, f"struct(updated_at, batch_no, {_content(contract)} as content) as stored"
+    )
     return incoming.join(current, contract.key, "left").withColumn("verdict", _verdict(contract))
 
 
 def compare_with_earlier_batches(winners: DataFrame, contract: Contract) -> DataFrame:
     """Like ``compare_with_stored`` for many batches in one pass, each facing the state that those before it leave."""
-    earlier = Window.partitionBy(contract.key).orderBy("batch_no").rowsBetween(Window.unboundedPreceding, -1)
-    stored = F.max(F.struct("updated_at", F.bitwise_not("batch_no"), _content(contract))).over(earlier)
+    stored = F.expr(f"max(struct(updated_at, ~batch_no, {_content(contract)} as content))").over(_earlier(contract))
     return winners.withColumn("stored", stored).withColumn("verdict", _verdict(contract))
 
 
 def written_versions(winners: DataFrame, contract: Contract) -> DataFrame:
     """Keep the winners that an upsert writes: those newer than the winners of all earlier batches."""
-    earlier = Window.partitionBy(contract.key).orderBy("batch_no").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        winners.withColumn("_stored_at", F.max("updated_at").over(earlier))
+        winners.withColumn("_stored_at", F.max("updated_at").over(_earlier(contract)))
         .where("_stored_at is null or updated_at > _stored_at")
         .select(*contract.columns, "batch_no")
     )
 
 
-def _content(contract: Contract) -> Column:
-    return F.struct(*contract.attributes).alias("content")
+def forecast_refusals(candidates: Mapping[Contract, DataFrame]) -> dict[int, str]:
+    """Tell which batches a load into empty tables would refuse, and why, from stored ``batch_candidates``.
+
+    A refused batch cannot make a later one stale, so each pass trusts only the first stale batch that it finds.
+    """
+    ambiguous = union_all(rows.where("ambiguous").select("batch_no") for rows in candidates.values())
+    refusals = {row.batch_no: "conflict" for row in ambiguous.distinct().collect()}
+    while True:
+        remaining = ~F.col("batch_no").isin(list(refusals))
+        verdicts = union_all(
+            compare_with_earlier_batches(rows.where(remaining), contract).select("batch_no", "verdict")
+            for contract, rows in candidates.items()
+        )
+        (first_stale,) = verdicts.where(F.col("verdict").isin(*REFUSING_VERDICTS)).agg(F.min("batch_no")).first()
+        if first_stale is None:
+            return refusals
+        refusals[first_stale] = "stale"
+
+
+def _earlier(contract: Contract) -> WindowSpec:
+    return Window.partitionBy(contract.key).orderBy("batch_no").rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _content(contract: Contract) -> str:
+    return f"struct({', '.join(name for name in contract.attributes if name in contract.field_names)})"
 
 
 def _verdict(contract: Contract) -> Column:
-    updated_at, stored_at = F.col("updated_at"), F.col("stored.updated_at")
-    return (
-        F.when(stored_at.isNull(), "new")
-        .when(updated_at > stored_at, "newer")
-        .when(updated_at < stored_at, "stale")
-        .when(F.struct(*contract.attributes) == F.col("stored.content"), "replay")
-        .otherwise("conflict")
+    return F.expr(
+        f"""case
+            when stored.updated_at is null then 'new'
+            when updated_at > stored.updated_at then 'newer'
+            when updated_at < stored.updated_at then 'stale'
+            when {_content(contract)} = stored.content then 'replay'
+            else 'conflict'
+        end"""
     )

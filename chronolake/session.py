@@ -8,11 +8,12 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -56,17 +57,26 @@ def work_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame, label: str) -> DataFrame:
+def materialize(frame: DataFrame, label: str, *partition_by: str) -> DataFrame:
     """Write a frame to shared storage and read it back.
 
     The result survives the loss of executors, has no lineage, and tells the optimizer its true size.
     """
     spark = frame.sparkSession
     path = work_dir(spark, label)
-    frame.write.parquet(path)
+    frame.write.parquet(path, partitionBy=list(partition_by) or None)
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:
+    """Attach aggregates that are taken while the frame is written, which saves a scan.
+
+    No shuffle may lie between this and the write: only in a job's last stage does a repeated task count once.
+    """
+    observation = Observation()
+    return frame.observe(observation, *(measure.alias(name) for name, measure in measures.items())), observation
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     """Submit independent steps side by side, so that the tail of one does not leave the cluster idle."""
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
@@ -74,6 +84,12 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list:
         return [future.result() for future in futures]
 
 
+def for_each(spark: SparkSession, items: Iterable[Any], step: Callable[[Any], Any]) -> dict:
+    """Run a step for every item, side by side, and return the results by item."""
+    items = list(items)
+    return dict(zip(items, concurrently(spark, *(partial(step, item) for item in items))))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Return the number of partitions that the session gives a shuffle."""
     configured = spark.conf.get("spark.sql.shuffle.partitions")
