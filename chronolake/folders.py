@@ -44,11 +44,15 @@ class Folder:
             stream.close()
 
     def create_json(self, name: str, content: Any) -> bool:
-        """Make a JSON file appear whole, unless the name is taken. Of competing callers exactly one gets ``True``."""
+        """Like ``create``, for a JSON value."""
+        return self.create(name, json.dumps(content, indent=2).encode())
+
+    def create(self, name: str, content: bytes) -> bool:
+        """Make a file appear whole, unless the name is taken. Of competing callers exactly one gets ``True``."""
         draft = (self / f".draft-{uuid.uuid4().hex}")._location
         stream = self._file_system.create(draft, False)
         try:
-            stream.write(json.dumps(content, indent=2).encode())
+            stream.write(content)
         finally:
             stream.close()
         try:

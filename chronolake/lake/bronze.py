@@ -146,7 +146,7 @@ class Bronze:
         for batch in _batches_of(entity, slots):
             staged = staging / f"batch_id={batch}"
             if f"batch_id={batch}" not in written:
-                staged.create_json("_EMPTY", {})
+                staged.create("part-empty.txt", b"")
             if not staged.move_to(self._root / _entity_path(batch, entity)):
                 raise ConcurrentWrite(f"another writer is landing batch {batch}")
 

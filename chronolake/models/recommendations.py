@@ -35,7 +35,8 @@ def recommend(orders: DataFrame, places: int = 5) -> DataFrame:
     leaning = F.when(F.col("shelf") != _WHOLE_SHOP, F.col("owned") / F.col("shelf_buyers")).otherwise(0)
     prior = _PRIOR_PURCHASES / F.col("shop_buyers")
     return (
-        offered.groupBy("customer_id", "product_id")
+        offered.where("product_id is not null")
+        .groupBy("customer_id", "product_id")
         .agg(F.max(F.col("buyers") * (leaning + prior) / (F.col("basket") + _PRIOR_PURCHASES)).alias("score"))
         .withColumn("place", F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")))
         .where(F.col("place") <= places)

@@ -47,8 +47,8 @@ def examples(orders: DataFrame, history: DataFrame, cutoffs: Sequence[int]) -> D
     )
 
 
-def train(labelled: DataFrame) -> LogisticRegressionModel:
-    """Fit the model to examples whose 30 days are over.
+def train(labelled: DataFrame, model_path: str) -> None:
+    """Fit the model to examples whose 30 days are over, and store it at a new path.
 
     One featureless example of each outcome is added as a prior, so that a shop with no past still gets a model.
     """
@@ -56,10 +56,11 @@ def train(labelled: DataFrame) -> LogisticRegressionModel:
     prior = labelled.sparkSession.range(2, numPartitions=1).select(blank, F.col("id") == 1)
     rows = labelled.select("features", "ordered_again").union(prior)
     vectors = rows.select(array_to_vector(F.col("features")).alias("features"), F.expr("double(ordered_again) as label"))
-    return LogisticRegression(maxIter=25, regParam=0.01, tol=1e-4).fit(vectors)
+    LogisticRegression(maxIter=25, regParam=0.01, tol=1e-4).fit(vectors).save(model_path)
 
 
-def score(model: LogisticRegressionModel, described: DataFrame) -> DataFrame:
+def score(described: DataFrame, model_path: str) -> DataFrame:
     """Replace the features of examples by the ``score``: the probability of another order within 30 days."""
+    model = LogisticRegressionModel.load(model_path)
     scored = model.transform(described.withColumn("features", array_to_vector(F.col("features"))))
     return scored.select(*described.drop("features").columns, vector_to_array(F.col("probability"))[1].alias("score"))

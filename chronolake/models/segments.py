@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
@@ -30,8 +32,8 @@ def segment_customers(orders: DataFrame, segments: int = 5) -> DataFrame:
 
     points = measures.withColumn("logs", array_to_vector(F.array(*map(F.log1p, _MEASURES))))
     points = StandardScaler(inputCol="logs", outputCol="features", withMean=True).fit(points).transform(points)
-    fits = for_each(
-        orders.sparkSession, _SEEDS, lambda seed: KMeans(k=segments, seed=seed, tol=0.02, predictionCol="segment").fit(points)
-    )
+    # The block solver fails where there are fewer distinct points than segments.
+    clustering = partial(KMeans, k=segments, tol=0.02, solver="row", predictionCol="segment")
+    fits = for_each(orders.sparkSession, _SEEDS, lambda seed: clustering(seed=seed).fit(points))
     tightest = min(fits.values(), key=lambda model: model.summary.trainingCost)
     return tightest.transform(points).select(*measures.columns, "segment")

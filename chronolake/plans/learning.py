@@ -39,9 +39,9 @@ def repurchase_model(spark: SparkSession, data_dir: str, model_path: str | None
     orders, end = _stored_with_end(feeds.silver(ORDERS).select("customer_id", "ordered_at", "order_amount"))
     cutoff = end - repurchase.HORIZON_MICROS
     examples = materialize(repurchase.examples(orders, feeds.history(), [cutoff - repurchase.HORIZON_MICROS, cutoff]), "examples")
-    model = repurchase.train(examples.where(F.col("cutoff") < cutoff))
-    model.save(model_path or work_dir(spark, "repurchase-model"))
-    return repurchase.score(model, examples.where(F.col("cutoff") == cutoff)).drop("cutoff")
+    model_path = model_path or work_dir(spark, "repurchase-model")
+    repurchase.train(examples.where(F.col("cutoff") < cutoff), model_path)
+    return repurchase.score(examples.where(F.col("cutoff") == cutoff), model_path).drop("cutoff")
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:

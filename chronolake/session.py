@@ -30,7 +30,9 @@ DEFAULT_SETTINGS = {
 
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session with the recommended settings. Results do not depend on any of them."""
+    """Return the running session, or start one with the recommended settings. Results depend on none of them."""
+    if active := SparkSession.getActiveSession():
+        return active
     builder = SparkSession.builder.appName("chronolake").config(map={**DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 

@@ -5,12 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chronolake.session import report_frame
+
 
 def whole_files(spark: SparkSession, *paths: str) -> DataFrame:
-    """Read the files at some paths or patterns as rows of ``path`` and ``content``, spread over the executors."""
-    return spark.read.text(list(paths), wholetext=True).select(
-        F.col("_metadata.file_path").alias("path"), F.col("value").alias("content")
-    )
+    """Read the files at some paths or patterns as rows of ``path`` and ``content``, spread over the executors.
+
+    Spark skips a file of no bytes. That is a failed export and must be refused, so it is added from the listing.
+    """
+    files = spark.read.load(list(paths), "binaryFile")
+    path = F.regexp_replace("uri", ":///", ":/").alias("path")
+    read = files.withColumn("uri", F.col("_metadata.file_path")).select(path, F.col("content").cast("string"))
+    listed = report_frame(spark, ({"uri": uri} for uri in files.inputFiles()), "uri string").select(path)
+    return read.unionByName(listed.join(read, "path", "left_anti").withColumn("content", F.lit("")))
 
 
 def records(scanned: DataFrame) -> DataFrame:
