@@ -45,14 +45,14 @@ class IncrementalFacts:
             raise BatchOutOfOrder(f"the facts already reflect batch {before['batch_no']}")
         if before.get("batch_no") != batch_no:
             affected = self._affected_orders(batch_no, orders, products, history, hot)
-            self._merge(batch_no, order_facts(affected, products, history, hot, "old"))
+            self._merge(batch_no, order_facts(affected, products, history, hot, "old", "batch_no"))
         return self._dataset.notes | {"revenue": Decimal(self._dataset.notes["revenue"])}
 
     def _affected_orders(
         self, batch_no: int, orders: DataFrame, products: DataFrame, history: DataFrame, hot: HotKeys
     ) -> DataFrame:
-        """Return the orders to join again, each with its ``old`` fact."""
-        stored = self.read().select(*ORDER_COLUMNS, F.struct(*FACT_COLUMNS).alias("old"))
+        """Return the orders to join again, each with its ``old`` fact and the ``batch_no`` that wrote that."""
+        stored = self.read().select(*ORDER_COLUMNS, F.struct(*FACT_COLUMNS).alias("old"), "batch_no")
         orders = orders.where(F.col("batch_no") == batch_no).select(ORDER_COLUMNS)
         changes = {
             "product_id": products.where(F.col("batch_no") == batch_no).selectExpr("product_id", "true as product_changed"),
@@ -62,21 +62,21 @@ class IncrementalFacts:
         for key, changed in changes.items():
             flagged = lookup(flagged, changed, key, hot=hot[key], spread_by=["order_id"])
         restated = flagged.where("product_changed or valid_from <= ordered_at").join(orders, "order_id", "left_anti")
-        revised = stored.join(orders, "order_id", "left_semi").select("order_id", "old")
+        revised = stored.join(orders, "order_id", "left_semi").select("order_id", "old", "batch_no")
         return orders.join(revised, "order_id", "left").unionByName(restated.select(stored.columns))
 
     def _merge(self, batch_no: int, facts: DataFrame) -> None:
         visibly = differs(F.struct(*_REPORTED), F.struct(*(f"old.{name}" for name in _REPORTED)))
         changes, observation = measured(
             facts.where(differs(F.struct(*FACT_COLUMNS), "old")),
+            touched=F.collect_set("batch_no"),
             inserted=F.count_if(F.isnull("old")),
             restated=F.count_if(F.isnotnull("old") & visibly),
             growth=(total() - total("old.order_amount")).cast("string"),
         )
-        changes = materialize(changes.select(*FACT_COLUMNS, F.lit(batch_no).cast("bigint").alias("batch_no")), "fact-changes")
-        self._dataset.merge(_TABLE, changes, changes.select("order_id"), "batch_no")
-
+        changes = materialize(changes.drop("old").withColumn("batch_no", F.lit(batch_no).cast("bigint")), "new-facts")
         seen, before = observation.get, {"fact_rows": 0, "revenue": 0} | self._dataset.notes
+        self._dataset.merge(_TABLE, changes, changes.select("order_id"), "batch_no", seen["touched"])
         self._dataset.commit(
             batch_no=batch_no,
             inserted=seen["inserted"],

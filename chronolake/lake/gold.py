@@ -54,7 +54,7 @@ class Gold:
                 star.customer_dimension(history), history_rows=F.count("*"), current_customers=F.count_if("is_current")
             )
             tests = quality.dimension_tests(tables.replace(DIMENSION, dimension), hot=() if short else None)
-            return Refresh(Verdict.of(tests), totals.get)
+            return Refresh(tests.run(), totals.get)
 
         def build_facts() -> Refresh:
             facts, totals = measured(
@@ -66,7 +66,7 @@ class Gold:
             facts = tables.replace(FACTS, facts)
             verdict, _ = concurrently(
                 spark,
-                lambda: Verdict.of(quality.fact_tests(facts, orders)),
+                lambda: quality.fact_tests(facts, orders).run(),
                 lambda: tables.replace(REVENUE, star.city_revenue(facts)),
             )
             return Refresh(verdict, totals.get)

@@ -9,7 +9,7 @@ from chronolake.contract import Contract
 from chronolake.errors import LakeError
 from chronolake.folders import Folder
 from chronolake.lake.dataset import Dataset
-from chronolake.marts.quality import Verdict, timeline_tests
+from chronolake.marts.quality import timeline_tests
 from chronolake.operators.frames import union_all
 from chronolake.operators.history import advance_open_versions, apply_corrections, rebuild_intervals
 from chronolake.operators.intervals import LONG_HISTORY_VERSIONS
@@ -56,8 +56,12 @@ class History:
     def snapshot(self, current: DataFrame) -> None:
         """Advance by one snapshot of current state, which must have unique keys. Repeating it adds nothing."""
         key = self.contract.key
-        hot = () if self.is_short else hot_keys(self._dataset.read(_VERSIONS, parts=[_OPEN]), key)[key]
-        self._write(advance_open_versions(self.read(), current, self.contract, hot))
+        open_versions = self._dataset.read(_VERSIONS, self._schema, parts=[_OPEN])
+        if self._dataset.notes.get("edited"):
+            # A key may have many open versions here, or a closed one with the start that is about to be given out.
+            self._write(advance_open_versions(self.read(), current, self.contract, hot_keys(open_versions, key)[key]))
+        else:
+            self._write(advance_open_versions(open_versions, current, self.contract))
         self._dataset.commit()
 
     def adopt(self, versions: DataFrame) -> History:
@@ -80,7 +84,7 @@ class History:
         return self._commit_if_sound()
 
     def _commit_if_sound(self) -> History:
-        Verdict.of(timeline_tests(self.read(), self.contract.key, "version_key")).require()
+        timeline_tests(self.read(), self.contract.key, "version_key").run().require()
         self._dataset.commit(edited=True)
         return self
 

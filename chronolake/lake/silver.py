@@ -88,12 +88,19 @@ class SilverTable:
         if self._is_changed_by(upsert):
             self._dataset.commit(row_count=self.row_count + upsert.inserted)
 
-    def upsert(self, incoming: DataFrame) -> Upsert:
-        """Upsert one row per key, ignoring those that are not newer than the stored one. Absent keys stay."""
-        upsert = self.compare(incoming)
-        self.write(upsert)
-        self.commit(upsert)
-        return upsert
+    def upsert(self, incoming: DataFrame) -> None:
+        """Upsert one row per key, ignoring those that are not newer than the stored one. Absent keys stay.
+
+        The first load creates the table in one pass. Later ones read their rows twice, so those should be stored.
+        """
+        if self.row_count:
+            upsert = self.compare(incoming)
+            self.write(upsert)
+            self.commit(upsert)
+        else:
+            rows, observation = measured(incoming.select(*self.contract.columns, "batch_no"), row_count=F.count("*"))
+            self._dataset.replace_parts(self.contract.name, rows, F.col("batch_no"))
+            self._dataset.commit(**observation.get)
 
     def restore(self, version: int) -> None:
         """Make an earlier version the current table again."""

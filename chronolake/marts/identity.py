@@ -50,6 +50,8 @@ def probable_duplicates(customers: DataFrame) -> DataFrame:
     return (
         _with_group(members, "key", F.min(F.struct(*spellings.columns)).alias("first"))
         .where("customer_id != first.customer_id")
+        .drop("key")
+        .distinct()
         .groupBy("customer_id", F.col("first.customer_id").alias("matched_customer_id"))
         .agg(F.array_join(F.sort_array(F.collect_set("rule")), ",").alias("evidence"), F.round(F.max(likeness), 4).alias("score"))
     )

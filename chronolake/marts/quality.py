@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,12 +27,6 @@ class Verdict:
 
     results: list[dict]
 
-    @classmethod
-    def of(cls, *tests: DataFrame) -> Verdict:
-        """Run tests together, so that one failure hides no other."""
-        results = union_all(tests).withColumn("passed", F.expr("violations = 0"))
-        return cls([row.asDict() for row in results.collect()])
-
     @property
     def failures(self) -> list[str]:
         """The tests that found violations."""
@@ -49,48 +44,88 @@ class Verdict:
         return self
 
 
-def silver_tests(tables: Mapping[Contract, DataFrame]) -> DataFrame:
+@dataclass(frozen=True)
+class Suite:
+    """Tests that have not run yet: their subjects and names, and rows of ``subject, test, violations`` to add up."""
+
+    tests: list[tuple[str, str]]
+    findings: DataFrame
+
+    def __add__(self, other: Suite) -> Suite:
+        return Suite(self.tests + other.tests, self.findings.unionByName(other.findings))
+
+    def run(self) -> Verdict:
+        """Run all tests as one query, so that no failure hides another."""
+        totals = self.findings.groupBy("subject", "test").sum("violations").collect()
+        found = dict.fromkeys(self.tests, 0) | {(subject, test): count for subject, test, count in totals}
+        return Verdict(
+            [
+                {"subject": subject, "test": test, "violations": count, "passed": count == 0}
+                for (subject, test), count in found.items()
+            ]
+        )
+
+
+class _Keyed(NamedTuple):
+    name: str
+    rows: DataFrame
+    key: str
+    required: Sequence[str]
+
+
+def silver_tests(tables: Mapping[Contract, DataFrame]) -> Suite:
     """Test that keys are unique and present, and that every customer has the time that a snapshot goes by."""
-    return union_all(
-        checks.count_key_violations(rows, contract.name, contract.key, ["updated_at"] if contract == CUSTOMERS else [])
-        for contract, rows in tables.items()
-    )
+    required = {CUSTOMERS: ["updated_at"]}
+    return _key_tests(*(_Keyed(of.name, rows, of.key, required.get(of, [])) for of, rows in tables.items()))
 
 
-def timeline_tests(versions: DataFrame, key: str, version_key: str, hot: Sequence | None = None) -> DataFrame:
+def timeline_tests(versions: DataFrame, key: str, version_key: str, hot: Sequence | None = None) -> Suite:
     """Test that every key has exactly one current version and that its versions do not overlap."""
-    defects = {
-        "one_current": checks.keys_without_one_current(versions, key),
-        "no_overlap": checks.broken_intervals(versions, key, version_key, hot),
-    }
-    return union_all(checks.count_violations(rows, "dimension", test) for test, rows in defects.items())
+    one_current = _counted(checks.keys_without_one_current(versions, key), "dimension", "one_current")
+    return one_current + _counted(checks.broken_intervals(versions, key, version_key, hot), "dimension", "no_overlap")
 
 
-def dimension_tests(dimension: DataFrame, hot: Sequence | None = None) -> DataFrame:
+def dimension_tests(dimension: DataFrame, hot: Sequence | None = None) -> Suite:
     """Test the keys and the timelines of the customer dimension."""
-    keys = checks.count_key_violations(dimension, "dimension", "customer_version_key", ["customer_id"])
-    return keys.unionByName(timeline_tests(dimension, "customer_id", "customer_version_key", hot))
+    keys = _key_tests(_Keyed("dimension", dimension, "customer_version_key", ["customer_id"]))
+    return keys + timeline_tests(dimension, "customer_id", "customer_version_key", hot)
 
 
-def fact_tests(facts: DataFrame, orders: DataFrame) -> DataFrame:
+def fact_tests(facts: DataFrame, orders: DataFrame) -> Suite:
     """Test that every order is one fact, with its full amount, a customer version and a product."""
-    keys = checks.count_key_violations(facts, "facts", "order_id", ["customer_version_key", "product_name"])
-    mismatches = checks.reconcile(orders, facts, "order_amount").where("mismatch")
-    return keys.unionByName(checks.count_violations(mismatches, "facts", "reconcile"))
+    keys = _key_tests(_Keyed("facts", facts, "order_id", ["customer_version_key", "product_name"]))
+    return keys + _counted(checks.reconcile(orders, facts, "order_amount").where("mismatch"), "facts", "reconcile")
 
 
 def unmatched_orders(orders: DataFrame, products: DataFrame, history: DataFrame, hot: HotKeys) -> DataFrame:
     """List the orders that lack a customer version or a product, and why."""
     versions = history.select("customer_id", "is_deleted", "valid_from", "valid_to")
-    joined = join_nearest_version(with_product(orders, products, hot), versions, "customer_id", "ordered_at", hot["customer_id"])
     cause = first_where(
-        {"unknown_customer": F.isnull("in_force"), "before_first_version": ~F.col("in_force"), "deleted": F.col("is_deleted")}
+        {
+            "unknown_customer": F.isnull("in_force"),
+            "before_first_version": ~F.col("in_force"),
+            "deleted": F.col("is_deleted"),
+        }
+    )
+    named = with_product(orders, products, hot)
+    return (
+        join_nearest_version(named, versions, "customer_id", "ordered_at", hot["customer_id"])
+        .withColumns({"customer_cause": cause, "product_missing": F.isnull("product_name")})
+        .where("customer_cause is not null or product_missing")
+        .select("order_id", "customer_id", "product_id", "ordered_at", "customer_cause", "product_missing")
+    )
+
+
+def _key_tests(*tables: _Keyed) -> Suite:
+    tests = [(f"{table.name}.{table.key}", "unique") for table in tables]
+    tests += [(f"{table.name}.{name}", "not_null") for table in tables for name in (table.key, *table.required)]
+    cells = union_all(checks.key_cells(table.rows, table.key, table.required, f"{table.name}.") for table in tables)
+    findings = checks.repeated_or_missing(cells).selectExpr(
+        "column_name as subject", "test", "if(test = 'unique', 1, row_count) as violations"
     )
-    return joined.select(
-        "order_id",
-        "customer_id",
-        "product_id",
-        "ordered_at",
-        cause.alias("customer_cause"),
-        F.isnull("product_name").alias("product_missing"),
-    ).where("customer_cause is not null or product_missing")
+    return Suite(tests, findings)
+
+
+def _counted(defects: DataFrame, subject: str, test: str) -> Suite:
+    findings = defects.select(F.lit(subject), F.lit(test), F.lit(1)).toDF("subject", "test", "violations")
+    return Suite([(subject, test)], findings)

@@ -1,4 +1,4 @@
-"""Data tests. Those named after a defect list it; the ``count_`` ones return ``subject, test, violations`` rows."""
+"""Data tests. Each lists the defects that it finds, so no rows means that it passes."""
 
 from __future__ import annotations
 
@@ -8,26 +8,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chronolake.functions.money import total
-from chronolake.functions.records import first_where
+from chronolake.functions.records import first_where, rows_of
 from chronolake.operators.ordered import with_next
 
 
-def repeated_or_missing_keys(frame: DataFrame, unique: str, not_null: Sequence[str]) -> DataFrame:
-    """List each repeated value of the ``unique`` column, and each ``not_null`` column that has nulls."""
-    repeated = (
-        frame.where(F.isnotnull(unique))
-        .groupBy(F.col(unique).alias("value"))
+def key_cells(frame: DataFrame, key: str, required: Sequence[str] = (), prefix: str = "") -> DataFrame:
+    """Reduce a table to what ``repeated_or_missing`` looks at: its keys, and the nulls of its ``required`` columns."""
+    cells = ({"column_name": F.lit(prefix + name), "value": F.col(name).cast("string")} for name in (key, *required))
+    return frame.select(rows_of(*cells)).where((F.col("column_name") == prefix + key) | F.isnull("value"))
+
+
+def repeated_or_missing(cells: DataFrame) -> DataFrame:
+    """List each repeated key and each column with nulls. The cells of any number of tables share one shuffle."""
+    return (
+        cells.groupBy("column_name", "value")
         .agg(F.count("*").alias("row_count"))
-        .where("row_count > 1")
-        .select(F.lit("unique").alias("test"), F.lit(unique).alias("column_name"), "value", "row_count")
+        .where("value is null or row_count > 1")
+        .selectExpr("if(value is null, 'not_null', 'unique') as test", "*")
     )
-    missing = (
-        frame.agg(*(F.count_if(F.isnull(name)).alias(name) for name in not_null))
-        .unpivot([], list(not_null), "column_name", "row_count")
-        .where("row_count > 0")
-        .withColumn("test", F.lit("not_null"))
-    )
-    return repeated.unionByName(missing, allowMissingColumns=True)
 
 
 def keys_without_one_current(history: DataFrame, key: str) -> DataFrame:
@@ -74,27 +72,3 @@ def reconcile(silver: DataFrame, facts: DataFrame, amount: str, period: Column |
         .select("period", "silver_rows", "fact_rows", "silver_amount", "fact_amount")
         .withColumn("mismatch", F.expr("silver_rows != fact_rows or silver_amount != fact_amount"))
     )
-
-
-def count_key_violations(frame: DataFrame, table: str, key: str, also_not_null: Sequence[str] = ()) -> DataFrame:
-    """Test in one scan that a table's key is unique and that it and further columns have no nulls."""
-    per_key = frame.groupBy(key).agg(
-        F.count("*").alias("_rows"), *(F.count_if(F.isnull(name)).alias(f"_null_{name}") for name in also_not_null)
-    )
-    results = [
-        _result(f"{table}.{key}", "unique", F.count_if(F.isnotnull(key) & (F.col("_rows") > 1))),
-        _result(f"{table}.{key}", "not_null", F.sum(F.when(F.isnull(key), F.col("_rows")))),
-        *(_result(f"{table}.{name}", "not_null", F.sum(f"_null_{name}")) for name in also_not_null),
-    ]
-    return per_key.agg(F.array(*results).alias("results")).select(F.inline("results"))
-
-
-def count_violations(violations: DataFrame, subject: str, test: str) -> DataFrame:
-    """Turn a listing of defects into one test result."""
-    return violations.agg(_result(subject, test, F.count("*")).alias("result")).select("result.*")
-
-
-def _result(subject: str, test: str, violations: Column) -> Column:
-    return F.struct(
-        F.lit(subject).alias("subject"), F.lit(test).alias("test"), F.coalesce(violations, F.lit(0)).alias("violations")
-    )

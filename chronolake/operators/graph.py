@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chronolake.session import materialize
+from chronolake.operators import skew
+from chronolake.session import materialize, measured
 
 LINKS_IN_ONE_ROW = 2_000
 
@@ -16,8 +16,9 @@ LINKS_IN_ONE_ROW = 2_000
 def follow_links(starts: DataFrame, links: DataFrame, group: Sequence[str], steps: int) -> DataFrame:
     """Walk from each group's start ``node`` along ``node -> next`` links, and list the ``step`` and ``node`` visited.
 
-    A node has at most one link. A walk begins at step 0 and ends at a node without a link or after ``steps`` steps,
-    going in circles if the links do. A group's links are only gathered if none has more than ``LINKS_IN_ONE_ROW``.
+    A node has at most one link. A walk begins at step 0 and ends at a node without a link or after ``steps`` steps;
+    one that goes in circles is followed at least to its first repeat. The links of a group are gathered in one row
+    only if no group has more than ``LINKS_IN_ONE_ROW``.
     """
     all_small = links.groupBy(*group).count().where(F.col("count") > LINKS_IN_ONE_ROW).isEmpty()
     return (_walk_in_rows if all_small else _walk_by_doubling)(starts, links, group, steps)
@@ -25,13 +26,13 @@ def follow_links(starts: DataFrame, links: DataFrame, group: Sequence[str], step
 
 def _walk_in_rows(starts: DataFrame, links: DataFrame, group: Sequence[str], steps: int) -> DataFrame:
     gathered = links.groupBy(*group).agg(F.map_from_entries(F.collect_list(F.struct("node", "next"))).alias("links"))
-
-    def take_step(path: Column, _: Column) -> Column:
-        here = F.element_at(path, -1)
-        return F.when(here.isNull(), path).otherwise(F.array_append(path, F.try_element_at("links", here)))
-
-    path = F.aggregate(F.sequence(F.lit(1), F.lit(steps)), F.array(F.when(F.isnotnull("node"), F.col("node"))), take_step)
-    return starts.join(gathered, list(group), "left").select(*group, F.posexplode(F.array_compact(path)).alias("step", "node"))
+    path = F.aggregate(
+        F.sequence(F.lit(1), F.least(F.greatest(F.size("links"), F.lit(1)), F.lit(steps))),
+        F.array("node").cast("array<string>"),
+        lambda so_far, _: F.array_append(so_far, F.try_element_at("links", F.element_at(so_far, -1))),
+    )
+    walks = starts.join(gathered, list(group), "left")
+    return walks.select(*group, F.posexplode(F.array_compact(path)).alias("step", "node"))
 
 
 def _walk_by_doubling(starts: DataFrame, links: DataFrame, group: Sequence[str], steps: int) -> DataFrame:
@@ -54,39 +55,43 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Label every ``node`` of undirected ``left, right`` edges with a ``component``, itself one of its nodes.
 
     In each pass every node merges into whichever of itself and its neighbours has the lowest hash, and the edges are
-    rewritten between the merged nodes. Fresh hashes per pass shrink even a long chain by a constant factor, a hub only
-    ever enters a ``min``, and finished components drop out. The merges are then unwound from the last to the first.
+    rewritten between the merged nodes. Fresh hashes per pass shrink even a long chain by a constant factor, joins on
+    hubs are salted, and finished components drop out. The merges are then unwound from the last to the first.
     """
-    merges = []
-    edges = materialize(edges.select("left", "right"), "edges")
-    for seed in count():
-        merge = materialize(_lowest_neighbours(edges, seed), "merges")
-        merges.append(merge)
-        edges = materialize(_contract(edges, merge), "edges")
-        if edges.isEmpty():
-            break
-
-    labels = merges.pop()
-    for merge in reversed(merges):
-        final = labels.select(F.col("node").alias("component"), F.col("component").alias("final"))
-        labels = merge.join(final, "component", "left").select("node", F.coalesce("final", "component").alias("component"))
+    passes = []
+    edges, edge_count = _stored_edges(edges.select("left", "right"))
+    while edge_count or not passes:
+        merge, hubs = _lowest_neighbours(edges, edge_count, seed=len(passes))
+        passes.append((merge, hubs))
+        edges, edge_count = _stored_edges(_contract(edges, merge, hubs))
+
+    labels, _ = passes.pop()
+    for merge, hubs in reversed(passes):
+        merged_on = skew.lookup(merge, labels.toDF("component", "final"), "component", hot=hubs)
+        labels = merged_on.selectExpr("node", "coalesce(final, component) as component")
     return labels
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    lower_end = F.least(*(F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("id")) for end in edges.columns))
-    return (
-        edges.select(F.explode(F.array("left", "right")).alias("node"), lower_end.alias("candidate"))
+def _stored_edges(edges: DataFrame) -> tuple[DataFrame, int]:
+    edges, observation = measured(edges, edges=F.count("*"))
+    return materialize(edges, "edges"), observation.get["edges"]
+
+
+def _lowest_neighbours(edges: DataFrame, edge_count: int, seed: int) -> tuple[DataFrame, list]:
+    """Return the ``component`` that each node merges into, and the at most ``MAX_HOT_KEYS`` nodes that are hubs."""
+    ends = (F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("id")) for end in edges.columns)
+    is_hub = F.col("degree") >= max(skew.HOT_KEY_ROWS, 2 * edge_count / skew.MAX_HOT_KEYS)
+    merge, observation = measured(
+        edges.select(F.explode(F.array("left", "right")).alias("node"), F.least(*ends).alias("candidate"))
         .groupBy("node")
-        .agg(F.min("candidate").getField("id").alias("component"))
+        .agg(F.min("candidate").getField("id").alias("component"), F.count("*").alias("degree")),
+        hubs=F.collect_list(F.when(is_hub, F.col("node"))),
     )
+    return materialize(merge.drop("degree"), "merges"), observation.get["hubs"]
 
 
-def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
+def _contract(edges: DataFrame, merge: DataFrame, hubs: Sequence) -> DataFrame:
     for end in ("left", "right"):
-        edges = edges.join(merge.toDF(end, f"new_{end}"), end)
-    return (
-        edges.where("new_left != new_right")
-        .select(F.least("new_left", "new_right").alias("left"), F.greatest("new_left", "new_right").alias("right"))
-        .distinct()
-    )
+        edges = skew.lookup(edges, merge.toDF(end, f"new_{end}"), end, hot=hubs)
+    ends = ("least(new_left, new_right) as left", "greatest(new_left, new_right) as right")
+    return edges.where("new_left != new_right").selectExpr(*ends).distinct()

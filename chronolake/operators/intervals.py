@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chronolake.functions.times import valid_at
+from chronolake.operators import skew
 from chronolake.operators.skew import is_hot, lookup, salt_count
 from chronolake.session import materialize
 
@@ -46,49 +47,58 @@ def join_history(facts: DataFrame, versions: DataFrame, key: str, at: str, hot:
     Both inputs are scanned more than once, so they should be stored.
     """
     versions = versions.where(F.isnotnull(key) & F.expr("valid_to is null or valid_from < valid_to"))
-    levels = _levels_of_long_histories(versions, key, hot)
-    if levels.isEmpty():
+    levels = materialize(_levels_of_long_histories(versions, key, hot), "interval-levels")
+    longest = levels.select(key, "_versions").orderBy(F.desc("_versions")).take(skew.MAX_HOT_KEYS)
+    if not longest:
         return join_short_history(facts, versions, key, at, hot)
 
-    levels = materialize(levels, "interval-levels")
-    long_keys = levels.select(key)
-    long_facts = facts.join(long_keys, key, "left_semi")
-    found = _search_grid(long_facts.select(key, at).distinct(), versions, levels, key, at)
-    short_facts, short_versions = (side.join(long_keys, key, "left_anti") for side in (facts, versions))
+    hot_histories = [value for value, count in longest if count >= skew.HOT_KEY_ROWS]
+    short_facts, long_facts = _split(lookup(facts, levels.drop("_versions"), key, hot=hot))
+    short_versions, long_versions = _split(lookup(versions, levels.drop("_versions"), key, hot=hot_histories))
+    found = _search_grid(long_facts, long_versions, key, at)
     joined = join_short_history(short_facts, short_versions, key, at, hot)
-    return joined.unionByName(long_facts.join(found, [key, at], "left"))
+    return joined.unionByName(long_facts.drop("_levels").join(found, [key, at], "left"))
 
 
 def _levels_of_long_histories(versions: DataFrame, key: str, hot: Sequence) -> DataFrame:
-    """List the levels that each long history uses, and into how many ``_salts`` their cells are cut.
+    """List the at most sixteen ``_levels`` that each long history uses, and into how many ``_salts`` each is cut.
 
     A level with few intervals has few cells, and every fact of the key visits one of them. For a hot key such a
     level is replicated until it can occupy all partitions.
     """
-    salts = salt_count(versions.sparkSession)
     least_cells = F.ceil(F.col("count") / 2**_BITS_PER_LEVEL)
+    salts = F.when(is_hot(key, hot), F.ceil(salt_count(versions.sparkSession) / least_cells)).otherwise(1)
+    level = F.struct("_level", salts.alias("_salts"))
     return (
         versions.groupBy(key, _level().alias("_level"))
         .count()
-        .withColumn("_versions", F.sum("count").over(Window.partitionBy(key)))
+        .groupBy(key)
+        .agg(F.sum("count").alias("_versions"), F.collect_list(level).alias("_levels"))
         .where(F.col("_versions") > LONG_HISTORY_VERSIONS)
-        .select(key, "_level", F.when(is_hot(key, hot), F.ceil(salts / least_cells)).otherwise(1).alias("_salts"))
     )
 
 
-def _search_grid(instants: DataFrame, versions: DataFrame, levels: DataFrame, key: str, at: str) -> DataFrame:
-    """Pair instants with the versions that hold them."""
+def _split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return rows.where("_levels is null").drop("_levels"), rows.where("_levels is not null")
+
+
+def _search_grid(facts: DataFrame, versions: DataFrame, key: str, at: str) -> DataFrame:
+    """Pair the distinct instants of facts with the versions that hold them."""
+    columns = versions.drop("_levels").columns
     first, last = _first_and_last_micros()
     cells = (
-        versions.withColumn("_level", _level())
-        .join(levels, [key, "_level"])
+        versions.select(*columns, F.inline("_levels"))
+        .where(F.col("_level") == _level())
         .withColumn("_cell", F.explode(F.array_distinct(F.array(_cell(first), _cell(last)))))
-        .select(*versions.columns, "_level", "_cell", F.explode(F.expr("sequence(0, _salts - 1)")).alias("_salt"))
+        .withColumn("_salt", F.explode(F.expr("sequence(0, _salts - 1)")))
     )
-    probes = instants.join(levels, key).select(
-        key, at, "_level", _cell(F.unix_micros(at)).alias("_cell"), F.pmod(F.xxhash64(at), "_salts").alias("_salt")
+    probes = (
+        facts.select(key, at, F.inline("_levels"))
+        .select(key, at, "_level", _cell(F.unix_micros(at)), F.pmod(F.xxhash64(at), "_salts"))
+        .toDF(key, at, "_level", "_cell", "_salt")
+        .distinct()
     )
-    return probes.join(cells, [key, "_level", "_cell", "_salt"]).where(valid_at(F.col(at))).select(at, *versions.columns)
+    return probes.join(cells, [key, "_level", "_cell", "_salt"]).where(valid_at(F.col(at))).select(at, *columns)
 
 
 def _first_and_last_micros() -> tuple[Column, Column]:

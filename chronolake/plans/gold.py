@@ -70,18 +70,18 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 def gate_verdict(feeds: Replay, *, silver_only: bool = False) -> quality.Verdict:
     """Test Silver, and unless told otherwise the preserved dimension and the facts that are rebuilt from it."""
     silver = dict(zip(ENTITIES, stored(*map(feeds.silver, ENTITIES))))
-    tests = [quality.silver_tests(silver)]
+    tests = quality.silver_tests(silver)
     if not silver_only:
         facts = star.order_facts(silver[ORDERS], silver[PRODUCTS], feeds.preserved_history(), feeds.hot, short=False)
         tested = materialize(facts.select("order_id", "order_amount", "customer_version_key", "product_name"), "facts")
-        tests += [quality.dimension_tests(feeds.table("stored_history")), quality.fact_tests(tested, silver[ORDERS])]
-    return quality.Verdict.of(*tests)
+        tests += quality.dimension_tests(feeds.table("stored_history")) + quality.fact_tests(tested, silver[ORDERS])
+    return tests.run()
 
 
 def check_unique_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the repeated and the missing keys of the preserved dimension."""
     dimension = Replay(spark, data_dir).table("stored_history")
-    return checks.repeated_or_missing_keys(dimension, "customer_version_key", ["customer_version_key", "customer_id"])
+    return checks.repeated_or_missing(checks.key_cells(dimension, "customer_version_key", ["customer_id"]))
 
 
 def check_one_current(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,11 +9,11 @@ from chronolake.entities import CUSTOMERS
 from chronolake.lake.dataset import Dataset
 from chronolake.lake.gold import DIMENSION
 from chronolake.marts.customers import ATTRIBUTION
-from chronolake.marts.quality import Verdict, silver_tests
+from chronolake.marts.quality import silver_tests
 from chronolake.marts.star import VERSION_COLUMNS, customer_dimension
 from chronolake.operators.history import event_history, merge_unchanged_versions
 from chronolake.plans.replay import Replay, new_folder, new_lake, publish
-from chronolake.session import concurrently, materialize
+from chronolake.session import concurrently, materialize, overlapped
 
 _KEYED_VERSION = ["version_key as customer_version_key", *VERSION_COLUMNS]
 
@@ -23,10 +23,16 @@ def scd2_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds, lake = Replay(spark, data_dir), new_lake(spark)
     silver, history = lake.silver(CUSTOMERS), lake.history()
     winners = materialize(feeds.winners(CUSTOMERS), "winners", "batch_no")
-    for batch_no in feeds.batch_numbers("raw_customers"):
+
+    def upsert(batch_no: int) -> DataFrame:
         silver.upsert(winners.where(F.col("batch_no") == batch_no))
-        Verdict.of(silver_tests({CUSTOMERS: silver.read()})).require()
-        history.snapshot(silver.read())
+        return silver.read()
+
+    def test(customers: DataFrame) -> DataFrame:
+        silver_tests({CUSTOMERS: customers}).run().require()
+        return customers
+
+    overlapped(spark, feeds.batch_numbers("raw_customers"), upsert, test, history.snapshot)
     return publish(DIMENSION, customer_dimension(history.read()))
 
 

@@ -15,7 +15,7 @@ from chronolake.operators import versions
 from chronolake.operators.cleaning import rejected
 from chronolake.operators.frames import per_entity, union_all
 from chronolake.plans.replay import Replay, new_folder, new_lake
-from chronolake.session import materialize, measured
+from chronolake.session import concurrently, materialize
 
 
 def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +86,7 @@ def silver_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all order batches, then undo the newest one by restoring the table's version from before it."""
     table = new_lake(spark).silver(ORDERS)
-    table.restore(catch_up(table, Replay(spark, data_dir).cleaned(ORDERS)))
+    table.restore(catch_up(table, Replay(spark, data_dir)))
     return table.read()
 
 
@@ -98,22 +98,27 @@ def silver_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.commit().read("order_changes")
 
 
-def catch_up(table: SilverTable, cleaned: DataFrame) -> int:
-    """Upsert the cleaned rows of many batches, and return the table's version from before the newest of them.
+def catch_up(table: SilverTable, feeds: Replay) -> int:
+    """Upsert all batches of an entity, and return the table's version from before the newest of them.
 
     Upserts are associative, so the older batches are folded into one and the table is written twice, not once per
     batch. The newest gets a version of its own, because it is the one that may have to be undone.
     """
-    tops, observation = measured(versions.batch_tops(cleaned, table.contract), newest=F.max("batch_no"))
-    tops = materialize(tops, "batch-tops")
-    is_newest = F.col("batch_no") == observation.get["newest"]
-    table.upsert(versions.current_state(tops.where(~is_newest), table.contract))
+    contract = table.contract
+    newest = max(feeds.batch_numbers(f"raw_{contract.name}"), default=0)
+    cleaned = feeds.cleaned(contract)
+    older, latest = cleaned.where(F.col("batch_no") < newest), cleaned.where(F.col("batch_no") == newest)
+    _, winners = concurrently(
+        feeds.spark,
+        lambda: table.upsert(versions.current_state(versions.batch_tops(older, contract), contract)),
+        lambda: materialize(versions.batch_winners(latest, contract), "winners"),
+    )
     before_newest = table.version
-    table.upsert(tops.where(is_newest & ~F.col("tied")))
+    table.upsert(winners)
     return before_newest
 
 
 def _loaded(feeds: Replay, contract: Contract) -> DataFrame:
     table = new_lake(feeds.spark).silver(contract)
-    catch_up(table, feeds.cleaned(contract))
+    catch_up(table, feeds)
     return table.read()

@@ -6,7 +6,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from typing import Any
@@ -92,6 +92,19 @@ def for_each(spark: SparkSession, items: Iterable[Any], step: Callable[[Any], An
     return dict(zip(items, concurrently(spark, *(partial(step, item) for item in items))))
 
 
+def overlapped(spark: SparkSession, items: Sequence[Any], *stages: Callable[[Any], Any]) -> None:
+    """Pass each item through stages, each of which gets the result of the one before and sees the items in order.
+
+    While a stage works on one item, the stage before it already works on the next.
+    """
+    carried = list(items)
+    for turn in range(len(carried) + len(stages) - 1):
+        due = {turn - delay: stage for delay, stage in enumerate(stages) if 0 <= turn - delay < len(carried)}
+        results = concurrently(spark, *(partial(stage, carried[index]) for index, stage in due.items()))
+        for index, result in zip(due, results):
+            carried[index] = result
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Return the number of partitions that the session gives a shuffle."""
     configured = spark.conf.get("spark.sql.shuffle.partitions")

@@ -28,8 +28,10 @@ SCHEMAS = {
     "bronze_objects": "object_key string, content string",
 }
 
-# Spark cuts no smaller splits than this, however many cores would be left idle.
-_SMALLEST_SPLIT = 4 * 2**20
+# The bytes that a scan may give to one task while cores are idle. Whole documents come in far larger row groups.
+_RECORDS_SPLIT = 4 * 2**20
+_DOCUMENTS_SPLIT = 128 * 2**20
+_SMALLEST_SHARE = 2**18
 _INCREMENT_BYTES_PER_CORE = 2**30
 
 
@@ -45,10 +47,12 @@ class Feeds:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self._place(name).path)
 
     def spread(self, name: str) -> DataFrame:
-        """Read a table that is costly to parse. One that is too small to occupy all cores is dealt out to them."""
-        cores = self.spark.sparkContext.defaultParallelism
-        too_small = self._place(name).size() < cores * _SMALLEST_SPLIT
-        return self.table(name).repartition(cores) if too_small else self.table(name)
+        """Read a table that is costly to parse. One whose scan would leave half the cores idle is dealt out."""
+        size, cores = self._place(name).size(), self.spark.sparkContext.defaultParallelism
+        shares = min(size // _SMALLEST_SHARE, cores)
+        if shares > 2 and size < cores * (_RECORDS_SPLIT if name.startswith("raw_") else _DOCUMENTS_SPLIT) / 2:
+            return self.table(name).repartition(shares, "_metadata.file_name", "_metadata.row_index")
+        return self.table(name)
 
     def stream(self, name: str) -> DataFrame:
         """Read a table as a stream of its files, in increments that are sized to the cluster."""

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from chronolake.operators import calendar, graph, intervals, ordered, skew
-from chronolake.plans import extraction, gold, histories, monitoring, reports, restatements
+from chronolake.plans import extraction, gold, histories, learning, monitoring, reports, restatements
 from tests.support import assert_matches_sql, at, frame, rows
 
 
@@ -40,6 +40,7 @@ def lopsided(spark):
         gold.gold_rerun,
         histories.history_repair,
         histories.snapshot_resume,
+        learning.customer_identity_groups,
         monitoring.late_order_report,
         monitoring.price_outliers,
         reports.customers_as_of,
@@ -97,7 +98,7 @@ def test_the_grid_join_equals_comparing_every_fact_with_every_interval(spark):
     assert rows(joined, "at", "number") == sorted(expected, key=lambda row: (row[0], row[1] or 0))
 
 
-def test_a_long_chain_and_a_hub_are_one_component_each(spark):
+def test_a_long_chain_and_a_hub_are_one_component_each(spark, everything_is_hot):
     edges = spark.range(600).selectExpr("string(id) as left", "string(if(id < 400, id + 1, 401)) as right").where("id != 400")
     sizes = graph.connected_components(edges).groupBy("component").count()
     assert rows(sizes, "count") == [(199,), (401,)]
