@@ -16,7 +16,7 @@ from chronolake.lake import ingest, runs
 from chronolake.lake.bronze import Manifest
 from chronolake.lake.layout import Lake
 from chronolake.lake.ledger import Stage, queue_order
-from chronolake.session import get_session, report_frame
+from chronolake.session import get_session, report_frame, scratch
 from chronolake.sources.database import Database
 from chronolake.sources.files import whole_files
 from chronolake.sources.live_api import fetch_responses
@@ -32,8 +32,10 @@ class Outcome(NamedTuple):
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code."""
     options = _parser().parse_args(arguments)
+    spark = get_session()
     try:
-        outcome = options.command(Lake(get_session(), options.root), options)
+        with scratch(spark):
+            outcome = options.command(Lake(spark, options.root), options)
     except LakeError as refusal:
         print(f"{type(refusal).__name__}: {refusal}", file=sys.stderr)
         return 1

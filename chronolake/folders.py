@@ -1,14 +1,16 @@
-"""Folders on any file system that Spark can reach, and the small JSON files that jobs keep in them."""
+"""Folders on any file system that Spark can reach, and the small files that jobs keep in them."""
 
 from __future__ import annotations
 
 import json
 import os
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, suppress
 from functools import cached_property
 from typing import Any
 
-from py4j.protocol import Py4JJavaError
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -49,45 +51,43 @@ class Folder:
 
     def create(self, name: str, content: bytes) -> bool:
         """Make a file appear whole, unless the name is taken. Of competing callers exactly one gets ``True``."""
-        draft = (self / f".draft-{uuid.uuid4().hex}")._location
-        stream = self._file_system.create(draft, False)
-        try:
-            stream.write(content)
-        finally:
-            stream.close()
-        try:
-            return self._claim(draft, self / name, os.link)
-        finally:
-            self._file_system.delete(draft, False)
+        with self.temporary(".draft") as draft:
+            stream = self._file_system.create(draft._location, False)
+            try:
+                stream.write(content)
+            finally:
+                stream.close()
+            return draft._take_name_of(self / name, os.link)
 
     def move_to(self, target: Folder) -> bool:
         """Rename this folder, unless the target exists."""
         self._file_system.mkdirs(target._location.getParent())
-        return self._claim(self._location, target, os.rename)
+        return self._take_name_of(target, os.rename)
 
-    def _claim(self, source, target: Folder, posix_call) -> bool:
-        """Give a file or folder a name that must be free. Hadoop checks that atomically everywhere but on POSIX."""
+    @contextmanager
+    def temporary(self, label: str) -> Iterator[Folder]:
+        """Make up a new name in this folder, and afterwards remove what the caller has put under that name."""
+        own = self / f"{label}-{uuid.uuid4().hex}"
         try:
-            if self._file_system.getUri().getScheme() == "file":
-                posix_call(*(self._file_system.pathToFile(path).getPath() for path in (source, target._location)))
-            else:
-                context = self._java("org.apache.hadoop.fs.FileContext").getFileContext(self._file_system)
-                no_options = self.spark.sparkContext._gateway.new_array(self._java("org.apache.hadoop.fs.Options$Rename"), 0)
-                context.rename(source, target._location, no_options)
-        except (OSError, Py4JJavaError):
-            if not target.exists():
-                raise
-            return False
-        return True
+            yield own
+        finally:
+            self._file_system.delete(own._location, True)
+
+    def _take_name_of(self, target: Folder, posix_call: Callable[[str, str], None]) -> bool:
+        """Take a name that must be free. Hadoop's rename overwrites on a mounted file system, so that is avoided."""
+        if self._file_system.getUri().getScheme() == "file":
+            with suppress(OSError):
+                posix_call(self._location.toUri().getPath(), target._location.toUri().getPath())
+                return True
+        renamed = not target.exists() and self._file_system.rename(self._location, target._location)
+        if not renamed and not target.exists():
+            raise OSError(f"cannot rename {self.path} to {target.path}")
+        return renamed
 
     @cached_property
-    def _location(self):
-        return self._java("org.apache.hadoop.fs.Path")(self.path)
+    def _location(self) -> JavaObject:
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
-    def _file_system(self):
-        file_system = self._location.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return file_system.getRawFileSystem() if file_system.getUri().getScheme() == "file" else file_system
-
-    def _java(self, class_name: str):
-        return getattr(self.spark._jvm, class_name)
+    def _file_system(self) -> JavaObject:
+        return self._location.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())

@@ -7,7 +7,6 @@ checksum the lines; only the manifests, one small entry per entity, are handled
 from __future__ import annotations
 
 import re
-import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 
@@ -103,7 +102,8 @@ class Bronze:
             raise BronzeDamaged(f"batch {batch_id} is not committed")
         try:
             stored = folder.read_json(MANIFEST)
-            manifest = Manifest(stored["batch_id"], {name: Landed(**entry) for name, entry in stored["entities"].items()})
+            entities = {name: Landed(**entry) for name, entry in stored["entities"].items()}
+            manifest = Manifest(stored["batch_id"], entities)
         except (AttributeError, KeyError, TypeError, ValueError) as error:
             raise BronzeDamaged(f"the manifest of batch {batch_id} is unreadable") from error
         places = {entity: _entity_path(batch_id, entity) for entity in self._contracts}
@@ -140,15 +140,14 @@ class Bronze:
 
     def _write(self, lines: DataFrame, entity: str, slots: Sequence[_Slot]) -> None:
         """Write aside first, so that an entity's folder is either absent or complete."""
-        staging = self._root / f"bronze/_staging/{uuid.uuid4().hex}"
-        _only(lines, entity, slots).drop("entity").write.partitionBy("batch_id").text(staging.path)
-        written = staging.names()
-        for batch in _batches_of(entity, slots):
-            staged = staging / f"batch_id={batch}"
-            if f"batch_id={batch}" not in written:
-                staged.create("part-empty.txt", b"")
-            if not staged.move_to(self._root / _entity_path(batch, entity)):
-                raise ConcurrentWrite(f"another writer is landing batch {batch}")
+        with (self._root / "bronze").temporary("_staging") as staging:
+            _only(lines, entity, slots).drop("entity").write.partitionBy("batch_id").text(staging.path)
+            for batch in _batches_of(entity, slots):
+                staged = staging / f"batch_id={batch}"
+                if not staged.exists():
+                    staged.create("part-empty.txt", b"")
+                if not staged.move_to(self._root / _entity_path(batch, entity)):
+                    raise ConcurrentWrite(f"another writer is landing batch {batch}")
 
     def _measure_stored(self, slots: Sequence[_Slot]) -> dict[_Slot, Landed]:
         return _measure(self._scan(slots, "text", "value string"), slots)

@@ -110,7 +110,8 @@ class Dataset:
 
     def _parts(self, table: str, without: Iterable = ()) -> dict[str, str]:
         dropped = set(map(str, without))
-        return {part: path for part, path in self._tables.get(table, {}).get("parts", {}).items() if part not in dropped}
+        parts = self._tables[table]["parts"] if table in self else {}
+        return {part: path for part, path in parts.items() if part not in dropped}
 
     def _record(self, table: str, rows: DataFrame, parts: dict[str, str]) -> None:
         self._tables[table] = {"schema": _schema_of(rows), "parts": parts}

@@ -53,9 +53,10 @@ class IncrementalFacts:
     ) -> DataFrame:
         """Return the orders to join again, each with its ``old`` fact and the ``batch_no`` that wrote that."""
         stored = self.read().select(*ORDER_COLUMNS, F.struct(*FACT_COLUMNS).alias("old"), "batch_no")
-        orders = orders.where(F.col("batch_no") == batch_no).select(ORDER_COLUMNS)
+        in_batch = F.col("batch_no") == batch_no
+        orders = orders.where(in_batch).select(ORDER_COLUMNS)
         changes = {
-            "product_id": products.where(F.col("batch_no") == batch_no).selectExpr("product_id", "true as product_changed"),
+            "product_id": products.where(in_batch).selectExpr("product_id", "true as product_changed"),
             "customer_id": history.where(F.col("opened_by") == batch_no).select("customer_id", "valid_from"),
         }
         flagged = stored

@@ -12,7 +12,7 @@ from chronolake.functions.money import total
 from chronolake.lake.dataset import Dataset
 from chronolake.marts import quality, star
 from chronolake.marts.quality import Verdict
-from chronolake.operators.skew import hot_keys
+from chronolake.operators.skew import NONE_HOT, hot_keys
 from chronolake.session import concurrently, measured
 
 DIMENSION = "dim_customer_scd2"
@@ -53,7 +53,7 @@ class Gold:
             dimension, totals = measured(
                 star.customer_dimension(history), history_rows=F.count("*"), current_customers=F.count_if("is_current")
             )
-            tests = quality.dimension_tests(tables.replace(DIMENSION, dimension), hot=() if short else None)
+            tests = quality.dimension_tests(tables.replace(DIMENSION, dimension), hot=NONE_HOT if short else None)
             return Refresh(tests.run(), totals.get)
 
         def build_facts() -> Refresh:

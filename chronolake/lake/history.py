@@ -1,7 +1,9 @@
-"""The stored type-2 history. It records what snapshots saw, so it cannot be recomputed from Silver and is never reset."""
+"""The stored type-2 history. It records what snapshots saw, cannot be recomputed from Silver, and is never reset."""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -80,7 +82,8 @@ class History:
     def repair(self) -> History:
         """Rebuild damaged intervals, keeping the previous state and setting dropped rows aside."""
         rebuilt, dropped = rebuild_intervals(self.read(), self.contract)
-        concurrently(rebuilt.sparkSession, lambda: self._rewrite(rebuilt), lambda: self._dataset.append(_SET_ASIDE, dropped))
+        set_aside = partial(self._dataset.append, _SET_ASIDE, dropped)
+        concurrently(rebuilt.sparkSession, partial(self._rewrite, rebuilt), set_aside)
         return self._commit_if_sound()
 
     def _commit_if_sound(self) -> History:

@@ -54,8 +54,9 @@ def ingest_batches(
         ORDERS.name: orders.records,
         PRODUCTS.name: products.withColumn("batch_id", F.explode(F.lit(sound).cast("array<string>"))),
     }
-    landed = {manifest.batch_id: manifest for manifest in lake.bronze.land_all(sound, extracts)}
-    return {batch: landed.get(batch) or ExtractFailed(f"batch {batch}: {', '.join(causes[batch])}") for batch in batch_ids}
+    outcomes = {manifest.batch_id: manifest for manifest in lake.bronze.land_all(sound, extracts)}
+    outcomes |= {batch: ExtractFailed(f"batch {batch}: {', '.join(found)}") for batch, found in causes.items()}
+    return {batch_id: outcomes[batch_id] for batch_id in batch_ids}
 
 
 def ingest_files(lake: Lake, batch_id: str, files: Mapping[Contract, DataFrame]) -> Manifest:
@@ -69,7 +70,7 @@ def ingest_files(lake: Lake, batch_id: str, files: Mapping[Contract, DataFrame])
 
 
 def ingest_drops(lake: Lake, files: DataFrame) -> DataFrame:
-    """Land each batch's first sound delivery, unless the lake has the batch, and return the status of every delivery."""
+    """Land each batch's first sound delivery, unless the lake has the batch, and return every delivery's status."""
     committed = [
         {"batch_id": batch_id, "entity": entity, "digest": landed.digest}
         for batch_id in lake.bronze.committed()

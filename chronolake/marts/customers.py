@@ -11,6 +11,7 @@ from chronolake.functions.times import utc_month
 from chronolake.marts.star import HotKeys, with_customer_at_order
 from chronolake.operators.calendar import Cutoffs
 from chronolake.operators.intervals import join_short_history
+from chronolake.operators.skew import NONE_HOT
 
 # The attributes of a version that decide how its orders are attributed.
 ATTRIBUTION = ("city", "tier", "is_deleted")
@@ -24,7 +25,7 @@ def base_at_cutoffs(history: DataFrame, calendar: DataFrame) -> DataFrame:
     cutoffs = Cutoffs(calendar)
     numbered = cutoffs.with_passed(calendar, "cutoff_at", "cutoff_no")
     just_before = {end: F.col(end) - F.expr("interval 1 microsecond") for end in ("valid_from", "valid_to")}
-    spans = cutoffs.with_passed(history.select(*ATTRIBUTION, *just_before).withColumns(just_before), "valid_from", "missed")
+    spans = cutoffs.with_passed(history.withColumns(just_before), "valid_from", "missed")
     last_cutoff = numbered.agg(F.max("cutoff_no")).scalar()
     return (
         cutoffs.with_passed(spans, "valid_to", "last")
@@ -46,7 +47,11 @@ def transitions(history: DataFrame) -> DataFrame:
     """Count the moves between cities, changes of tier, deletions and undeletions."""
     previous = F.lag(F.struct(*ATTRIBUTION)).over(Window.partitionBy("customer_id").orderBy("valid_from"))
     changes = (
-        {"attribute": F.lit(name), "from_value": F.col("previous")[name].cast("string"), "to_value": F.col(name).cast("string")}
+        {
+            "attribute": F.lit(name),
+            "from_value": F.col("previous")[name].cast("string"),
+            "to_value": F.col(name).cast("string"),
+        }
         for name in ATTRIBUTION
     )
     return (
@@ -74,9 +79,10 @@ def retention(orders: DataFrame, history: DataFrame) -> DataFrame:
         .withColumn("ordered_at", F.min("ordered_at").over(Window.partitionBy("customer_id")))
     )
     return (
-        with_customer_at_order(months, history, {"customer_id": ()})
+        with_customer_at_order(months, history, {"customer_id": NONE_HOT})
         .withColumns({"cohort_month": utc_month("ordered_at"), "first_tier": F.col("tier")})
-        .groupBy("cohort_month", "first_tier", F.months_between("month", "cohort_month").cast("int").alias("months_since"))
+        .withColumn("months_since", F.months_between("month", "cohort_month").cast("int"))
+        .groupBy("cohort_month", "first_tier", "months_since")
         .agg(F.count("*").alias("buyers"), total("revenue").alias("revenue"))
         # Every member of a cohort buys in its first month.
         .withColumn("cohort_size", F.max("buyers").over(Window.partitionBy("cohort_month", "first_tier")))

@@ -18,7 +18,9 @@ from chronolake.session import materialize
 
 # Latin letters with a mark, and the same letters without it. A stroke is no mark to Unicode, so those are listed.
 _BASE_LETTERS = {
-    letter: base for letter in map(chr, range(0xE0, 0x180)) if (base := unicodedata.normalize("NFD", letter)[0]) != letter
+    letter: unicodedata.normalize("NFD", letter)[0]
+    for letter in map(chr, range(ord("à"), ord("ž") + 1))
+    if not unicodedata.is_normalized("NFD", letter)
 } | {"đ": "d", "ħ": "h", "ł": "l", "ø": "o"}
 
 # Text longer than a name or a mailbox can be was not typed by hand, and is compared whole and exactly.
@@ -53,7 +55,10 @@ def probable_duplicates(customers: DataFrame) -> DataFrame:
         .drop("key")
         .distinct()
         .groupBy("customer_id", F.col("first.customer_id").alias("matched_customer_id"))
-        .agg(F.array_join(F.sort_array(F.collect_set("rule")), ",").alias("evidence"), F.round(F.max(likeness), 4).alias("score"))
+        .agg(
+            F.array_join(F.sort_array(F.collect_set("rule")), ",").alias("evidence"),
+            F.round(F.max(likeness), 4).alias("score"),
+        )
     )
 
 
@@ -83,7 +88,10 @@ def _with_match_keys(spellings: DataFrame) -> DataFrame:
     rules = {
         "same_address_similar_name": (F.array("address"), _less_one_letter("name")),
         "same_name_and_mailbox": (F.array("name"), F.array("mailbox")),
-        "same_name_and_city_similar_mailbox": (F.array("name", "city"), F.when(F.isnotnull("city"), _less_one_letter("mailbox"))),
+        "same_name_and_city_similar_mailbox": (
+            F.array("name", "city"),
+            F.when(F.isnotnull("city"), _less_one_letter("mailbox")),
+        ),
     }
     ways = ({"rule": F.lit(rule), "equal": equal, "variants": variants} for rule, (equal, variants) in rules.items())
     return (

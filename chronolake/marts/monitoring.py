@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,10 +10,43 @@ from chronolake.functions.money import orders_and_revenue
 from chronolake.functions.records import first_where
 from chronolake.operators.calendar import Cutoffs
 from chronolake.operators.ordered import lower_median
-from chronolake.operators.skew import lookup
+from chronolake.operators.skew import Hot, lookup
 from chronolake.session import materialize
 
 
+def row_accounts(judged: DataFrame, contract: Contract) -> DataFrame:
+    """Account for every row of each batch: rejected, the one accepted for its key, or a repeat or older version."""
+    return (
+        judged.groupBy("batch_no")
+        .agg(
+            F.expr("count(*) as input_rows"),
+            F.expr("count_if(not is_valid) as rejected"),
+            F.expr(f"count(distinct if(is_valid, {contract.key}, null)) as accepted_unique"),
+        )
+        .withColumn("superseded", F.expr("input_rows - rejected - accepted_unique"))
+    )
+
+
+def faults_by_field(rejects: DataFrame) -> DataFrame:
+    """Count the rejected rows that each field is at fault in, and those in which it is the ``only_fault``."""
+    return (
+        rejects.withColumn("field", F.explode(F.split("failed_fields", ",")))
+        .groupBy("entity", "batch_no", "field")
+        .agg(F.expr("count(*) as rejected"), F.expr("count_if(field = failed_fields) as only_fault"))
+    )
+
+
+def freshness(cleaned: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Compare each batch's newest change with its cutoff. One that is ``ahead`` would make later updates stale."""
+    return (
+        cleaned.groupBy("batch_no")
+        .agg(F.max("updated_at").alias("newest_at"))
+        .join(calendar, "batch_no", "full")
+        .withColumn("lag_seconds", F.expr("(unix_micros(cutoff_at) - unix_micros(newest_at)) div 1000000"))
+        .withColumn("ahead", F.expr("(newest_at >= cutoff_at) is true"))
+    )
+
+
 def recovery(judged: DataFrame, contract: Contract) -> DataFrame:
     """Tell, for each key with rejected rows, whether a batch after the last rejection brought a valid row."""
     per_batch = (
@@ -23,7 +54,9 @@ def recovery(judged: DataFrame, contract: Contract) -> DataFrame:
         .groupBy(contract.key, "batch_no")
         .agg(F.expr("count_if(not is_valid) as rejected"), F.expr("bool_or(is_valid) as has_valid"))
     )
-    status = F.expr("case when recovered_batch is not null then 'recovered' when size(valid_in) = 0 then 'never_valid' else 'pending' end")
+    status = first_where(
+        {"recovered": F.isnotnull("recovered_batch"), "never_valid": F.size("valid_in") == 0, "pending": F.lit(True)}
+    )
     return (
         per_batch.groupBy(contract.key)
         .agg(
@@ -78,11 +111,12 @@ def late_orders(orders: DataFrame, calendar: DataFrame) -> DataFrame:
         .groupBy("passed", F.col("first_batch").alias("arrival_batch"))
         .agg(*orders_and_revenue())
         .join(due, "passed", "left")
-        .selectExpr("due_batch", "arrival_batch", "(arrival_batch > due_batch) is true as is_late", "order_count", "revenue")
+        .withColumn("is_late", F.expr("(arrival_batch > due_batch) is true"))
+        .select("due_batch", "arrival_batch", "is_late", "order_count", "revenue")
     )
 
 
-def outlying_prices(orders: DataFrame, hot_products: Sequence, factor: int = 10) -> DataFrame:
+def outlying_prices(orders: DataFrame, hot_products: Hot, factor: int = 10) -> DataFrame:
     """List the orders whose price is more than ``factor`` times above or below their product's exact median."""
     prices = materialize(orders.select("order_id", "product_id", "unit_price"), "prices")
     medians = lower_median(prices, "product_id", "unit_price").withColumnRenamed("median", "median_price")

@@ -17,6 +17,7 @@ from chronolake.marts.star import HotKeys, with_product
 from chronolake.operators import checks
 from chronolake.operators.frames import union_all
 from chronolake.operators.intervals import join_nearest_version
+from chronolake.operators.skew import Hot
 
 RESULT_SCHEMA = "subject string, test string, violations bigint, passed boolean"
 
@@ -79,13 +80,13 @@ def silver_tests(tables: Mapping[Contract, DataFrame]) -> Suite:
     return _key_tests(*(_Keyed(of.name, rows, of.key, required.get(of, [])) for of, rows in tables.items()))
 
 
-def timeline_tests(versions: DataFrame, key: str, version_key: str, hot: Sequence | None = None) -> Suite:
+def timeline_tests(versions: DataFrame, key: str, version_key: str, hot: Hot | None = None) -> Suite:
     """Test that every key has exactly one current version and that its versions do not overlap."""
     one_current = _counted(checks.keys_without_one_current(versions, key), "dimension", "one_current")
     return one_current + _counted(checks.broken_intervals(versions, key, version_key, hot), "dimension", "no_overlap")
 
 
-def dimension_tests(dimension: DataFrame, hot: Sequence | None = None) -> Suite:
+def dimension_tests(dimension: DataFrame, hot: Hot | None = None) -> Suite:
     """Test the keys and the timelines of the customer dimension."""
     keys = _key_tests(_Keyed("dimension", dimension, "customer_version_key", ["customer_id"]))
     return keys + timeline_tests(dimension, "customer_id", "customer_version_key", hot)

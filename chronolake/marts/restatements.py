@@ -30,7 +30,8 @@ def moves_between_cities(twice: DataFrame) -> DataFrame:
     return (
         twice.where(differs("old_city", "new_city"))
         .groupBy("old_city", "new_city")
-        .agg(F.count("*").alias("order_count"), F.count_distinct("customer_id").alias("customer_count"), total().alias("revenue"))
+        .agg(*orders_and_revenue(), F.count_distinct("customer_id").alias("customer_count"))
+        .select("old_city", "new_city", "order_count", "customer_count", "revenue")
     )
 
 
@@ -90,7 +91,8 @@ def _bookings(order_history: DataFrame, history: DataFrame, hot: HotKeys) -> Dat
 
     A customer version holds every later order until a batch closes it, and afterwards those before its end.
     """
-    orders = order_history.selectExpr("customer_id", "ordered_at", "order_amount", "opened_by as born", "closed_by as revised")
+    lifetime = ("opened_by as born", "closed_by as revised")
+    orders = order_history.selectExpr("customer_id", "ordered_at", "order_amount", *lifetime)
     is_first = F.row_number().over(Window.partitionBy("customer_id").orderBy("opened_by")) == 1
     began = F.expr("valid_from <= ordered_at")
     pairs = lookup(

@@ -15,7 +15,11 @@ from chronolake.operators.intervals import join_nearest_version
 
 def rollup(facts: DataFrame) -> DataFrame:
     """Total orders, units, buyers and revenue by month, tier and category. ``level`` counts the columns in use."""
-    dimensions = {"month": utc_month("ordered_at"), "tier": F.col("customer_tier_at_order"), "category": F.col("category")}
+    dimensions = {
+        "month": utc_month("ordered_at"),
+        "tier": F.col("customer_tier_at_order"),
+        "category": F.col("category"),
+    }
     return (
         facts.withColumns(dimensions)
         .rollup(*dimensions)
@@ -46,11 +50,11 @@ def top_products(attributed: DataFrame, products: DataFrame, places: int = 5) ->
 def rolling_revenue(attributed: DataFrame) -> DataFrame:
     """Give each city's daily revenue with its seven-day and cumulative sums. The windows hold one row per day."""
     days = Window.partitionBy("city").orderBy(F.unix_date("order_date"))
-    spans = {"revenue_7d": -6, "revenue_to_date": Window.unboundedPreceding}
+    spans = {"revenue_7d": days.rangeBetween(-6, 0), "revenue_to_date": days}
     return (
         attributed.groupBy("city", utc_date("ordered_at").alias("order_date"))
         .agg(total().alias("revenue"))
-        .withColumns({name: as_total(F.sum("revenue").over(days.rangeBetween(first, 0))) for name, first in spans.items()})
+        .withColumns({name: as_total(F.sum("revenue").over(span)) for name, span in spans.items()})
     )
 
 
@@ -64,7 +68,8 @@ def drift_from_history(orders: DataFrame, history: DataFrame, hot: HotKeys) -> D
         .agg(total().alias("revenue"), F.count_if(differs(then, "current_city")).alias("moved"))
     )
     sides = rows_of(
-        {"city": F.col("historical_city"), "is_now": F.lit(False)}, {"city": F.col("current_city"), "is_now": F.lit(True)}
+        {"city": F.col("historical_city"), "is_now": F.lit(False)},
+        {"city": F.col("current_city"), "is_now": F.lit(True)},
     )
     return (
         moves.select("revenue", "moved", sides)

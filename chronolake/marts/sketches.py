@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chronolake.functions.money import AMOUNT
 from chronolake.functions.times import utc_month
 from chronolake.session import materialize, measured, shuffle_partitions
 
@@ -53,7 +54,7 @@ def amount_quantiles(orders: DataFrame, by: Sequence[str], quantiles: Mapping[st
     estimates = materialize(estimates, "quantiles")
     picks = {name: F.col("estimates")[index] for index, name in enumerate(quantiles)}
     if (observation.get["largest"] or 0) < _EXACT_AS_DOUBLE:
-        exact = estimates.withColumns({name: pick.cast(amounts.schema["order_amount"].dataType) for name, pick in picks.items()})
+        exact = estimates.withColumns({name: pick.cast(AMOUNT) for name, pick in picks.items()})
     else:
         nearest = (
             F.min(F.struct(F.abs(F.col("order_amount") - pick), "order_amount"))["order_amount"].alias(name)
@@ -74,7 +75,7 @@ def dominant_values(rows: DataFrame, fields: Sequence[str], share: float = 0.007
         for name in fields
     )
     return (
-        rows.withColumn("merger", F.spark_partition_id() % shuffle_partitions(rows.sparkSession))
+        rows.withColumn("merger", F.pmod(F.spark_partition_id(), shuffle_partitions(rows.sparkSession)))
         .groupBy("merger")
         .agg(F.count("*").alias("total_rows"), *summaries)
         .groupBy(F.lit("all").alias("whole"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from chronolake.entities import CUSTOMERS
 from chronolake.functions.money import orders_and_revenue
 from chronolake.operators.intervals import join_history, join_short_history
-from chronolake.operators.skew import lookup
+from chronolake.operators.skew import Hot, lookup
 
-HotKeys = Mapping[str, Sequence]
+# The hot values of the orders' ``customer_id`` and ``product_id``.
+HotKeys = Mapping[str, Hot]
 
 ORDER_COLUMNS = ["order_id", "customer_id", "product_id", "ordered_at", "quantity", "unit_price", "order_amount"]
 CUSTOMER_AT_ORDER = ["customer_version_key", "customer_city_at_order", "customer_tier_at_order"]
@@ -33,7 +34,8 @@ def with_customer_at_order(orders: DataFrame, history: DataFrame, hot: HotKeys,
     They are null for an unknown customer, before the first version and during a deletion. A history is ``short``
     if snapshots of a few dozen batches made it; say so where it is not, and pass stored frames.
     """
-    versions = history.where("not is_deleted").select("customer_id", "version_key", "city", "tier", "valid_from", "valid_to")
+    live = history.where("not is_deleted")
+    versions = live.select("customer_id", "version_key", "city", "tier", "valid_from", "valid_to")
     join = join_short_history if short else join_history
     return join(orders, versions, "customer_id", "ordered_at", hot["customer_id"]).drop("valid_from", "valid_to")
 

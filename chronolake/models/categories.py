@@ -24,7 +24,8 @@ def predict_categories(products: DataFrame) -> DataFrame:
     uses = products.select("product_id", "category", F.explode(words).alias("word"))
 
     own = F.isnotnull("category").cast("int")
-    vote = F.array_max(F.expr("transform(leaders, l -> struct(l.uses - int(l.label <=> category) as uses, l.label as label))"))
+    without_own = "struct(leader.uses - int(leader.label <=> category) as uses, leader.label as label)"
+    vote = F.array_max(F.expr(f"transform(leaders, leader -> {without_own})"))
     predictions = (
         lookup(uses, _leading_categories(uses), "word", hot=hot_keys(uses, "word")["word"], spread_by=["product_id"])
         .withColumn("vote", vote)
@@ -37,11 +38,15 @@ def predict_categories(products: DataFrame) -> DataFrame:
 
 
 def _leading_categories(uses: DataFrame) -> DataFrame:
-    """Count each word's labelled uses, and those of its two ``leaders``: leaving one product out can promote no third."""
-    counts = uses.where("category is not null").groupBy("word", F.col("category").alias("label")).agg(F.count("*").alias("uses"))
+    """Count each word's labelled uses, and those of its two ``leaders``: leaving one out can promote no third."""
+    labelled = uses.where("category is not null").withColumnRenamed("category", "label")
+    counts = labelled.groupBy("word", "label").agg(F.count("*").alias("uses"))
     place = F.row_number().over(Window.partitionBy("word").orderBy(F.desc("uses"), F.desc("label")))
     return (
         counts.withColumn("place", place)
         .groupBy("word")
-        .agg(F.sum("uses").alias("all_uses"), F.expr("collect_list(if(place <= 2, struct(uses, label), null)) as leaders"))
+        .agg(
+            F.expr("sum(uses) as all_uses"),
+            F.expr("collect_list(if(place <= 2, struct(uses, label), null)) as leaders"),
+        )
     )

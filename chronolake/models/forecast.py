@@ -15,7 +15,7 @@ _SHOP_PROFILE_ORDERS = 2_000
 def forecast_days(daily: DataFrame, first_day: Column, days: int) -> DataFrame:
     """Forecast ``days`` days from ``first_day`` on, from stored ``orders`` per ``category`` and ``order_date``.
 
-    Only earlier days are learned from. Rows from ``first_day`` on are returned beside the forecast as ``actual_orders``.
+    Only earlier days are learned from. Later rows are returned beside the forecast as ``actual_orders``.
     """
     dated = daily.withColumn("first_day", first_day).withColumn("day", F.datediff("order_date", "first_day"))
     day, orders = F.col("day"), F.col("orders")

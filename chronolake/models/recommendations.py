@@ -23,22 +23,24 @@ _RANKS_PER_ROW = 4_096
 
 
 def recommend(orders: DataFrame, places: int = 5) -> DataFrame:
-    """Give each customer of some orders, which carry a ``category``, the best products that only others have ordered."""
+    """Give each customer of some orders, which carry a ``category``, the best products that only others ordered."""
     purchases = materialize(orders.select("customer_id", "product_id", "category").distinct(), "purchases")
     shelves = materialize(_shelves(purchases), "shelves")
     ranks = shelves.select("product_id", "shelf", "rank")
     bought = lookup(purchases, ranks, "product_id", hot=hot_keys(purchases, "product_id")["product_id"])
 
     slot = F.concat_ws(":", "rank", "shelf")
-    offers = materialize(_first_unbought(bought, places).select("customer_id", "owned", "basket", slot.alias("slot")), "offers")
+    offers = _first_unbought(bought, places).select("customer_id", "owned", "basket", slot.alias("slot"))
+    offers = materialize(offers, "offers")
     offered = lookup(offers, shelves.withColumn("slot", slot), "slot", hot=hot_keys(offers, "slot")["slot"])
     leaning = F.when(F.col("shelf") != _WHOLE_SHOP, F.col("owned") / F.col("shelf_buyers")).otherwise(0)
     prior = _PRIOR_PURCHASES / F.col("shop_buyers")
+    ranking = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (
         offered.where("product_id is not null")
         .groupBy("customer_id", "product_id")
         .agg(F.max(F.col("buyers") * (leaning + prior) / (F.col("basket") + _PRIOR_PURCHASES)).alias("score"))
-        .withColumn("place", F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")))
+        .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= places)
         .select("customer_id", "place", "product_id", "score")
     )
@@ -52,16 +54,17 @@ def _shelves(purchases: DataFrame) -> DataFrame:
         .select("product_id", "buyers", F.explode(F.array("category", F.lit(_WHOLE_SHOP))).alias("shelf")),
         "popularity",
     )
-    ordered = stocked.withColumns({"order": F.struct((-F.col("buyers")).alias("rarity"), "product_id"), "one": F.lit(1)})
+    ordered = stocked.selectExpr("*", "struct(-buyers as rarity, product_id) as standing", "1 as one")
     sizes = stocked.groupBy("shelf").agg(F.sum("buyers").alias("shelf_buyers"))
-    ranked = with_running_total(ordered, "shelf", "order", "one").select(*stocked.columns, F.col("running_total").alias("rank"))
+    counted = with_running_total(ordered, "shelf", "standing", "one")
+    ranked = counted.selectExpr(*stocked.columns, "running_total as rank")
     return lookup(ranked, sizes, "shelf", hot=hot_keys(stocked, "shelf")["shelf"]).withColumn(
         "shop_buyers", purchases.agg(F.count("*")).scalar()
     )
 
 
 def _first_unbought(bought: DataFrame, places: int) -> DataFrame:
-    """List the first free ranks of each customer's shelves. With n products ``owned``, they are among n + ``places``."""
+    """List the first free ranks of each customer's shelves. With n products ``owned``, none exceeds n + ``places``."""
     last_rank = F.col("owned") + places
     first_rank = F.explode(F.sequence(F.lit(1), last_rank, F.lit(_RANKS_PER_ROW)))
     rank = F.explode(F.sequence("first_rank", F.least(F.col("first_rank") + _RANKS_PER_ROW - 1, last_rank)))

@@ -42,8 +42,10 @@ def examples(orders: DataFrame, history: DataFrame, cutoffs: Sequence[int]) -> D
     )
     versions = history.where("not is_deleted").select("customer_id", "tier", "valid_from", "valid_to")
     features = F.array(*map(F.log1p, _MEASURES), *(F.col("tier").eqNullSafe(tier).cast("double") for tier in TIERS))
-    return join_short_history(customers, versions, "customer_id", "cutoff_at").select(
-        "customer_id", "cutoff", "past_orders", F.col("tier").alias("tier_at_cutoff"), "ordered_again", features.alias("features")
+    return (
+        join_short_history(customers, versions, "customer_id", "cutoff_at")
+        .withColumns({"tier_at_cutoff": F.col("tier"), "features": features})
+        .select("customer_id", "cutoff", "past_orders", "tier_at_cutoff", "ordered_again", "features")
     )
 
 
@@ -55,7 +57,7 @@ def train(labelled: DataFrame, model_path: str) -> None:
     blank = F.array_repeat(F.lit(0.0), len(_MEASURES) + len(TIERS))
     prior = labelled.sparkSession.range(2, numPartitions=1).select(blank, F.col("id") == 1)
     rows = labelled.select("features", "ordered_again").union(prior)
-    vectors = rows.select(array_to_vector(F.col("features")).alias("features"), F.expr("double(ordered_again) as label"))
+    vectors = rows.withColumns({"features": array_to_vector(F.col("features")), "label": F.expr("int(ordered_again)")})
     LogisticRegression(maxIter=25, regParam=0.01, tol=1e-4).fit(vectors).save(model_path)
 
 

@@ -20,13 +20,14 @@ _SEEDS = (1, 2)
 
 def segment_customers(orders: DataFrame, segments: int = 5) -> DataFrame:
     """Cluster customers on their standardised log measures, with the tighter of two k-means runs."""
+    last_day = F.unix_date(utc_date(F.max("ordered_at"))).alias("last_day")
     per_customer, observation = measured(
-        orders.groupBy("customer_id").agg(F.unix_date(utc_date(F.max("ordered_at"))).alias("last_day"), *orders_and_revenue()),
-        today=F.max("last_day"),
+        orders.groupBy("customer_id").agg(last_day, *orders_and_revenue()), today=F.max("last_day")
     )
     per_customer = materialize(per_customer, "customer-measures")
     today = observation.get["today"]
-    measures = per_customer.withColumn("recency_days", F.lit(today) - F.col("last_day")).select("customer_id", *_MEASURES)
+    recency = F.lit(today) - F.col("last_day")
+    measures = per_customer.withColumn("recency_days", recency).select("customer_id", *_MEASURES)
     if today is None:
         return measures.withColumn("segment", F.lit(0))
 

@@ -29,8 +29,8 @@ class Cutoffs:
         """Add the number of cutoffs at or before an instant; null where the instant is."""
         if self._periods is None:
             return frame.withColumn(name, F.when(F.isnotnull(at), count_at_or_below(self._bounds, F.unix_micros(at))))
-        rows = materialize(frame.select(F.lit(0).alias("timeline"), F.col(at).alias("at"), F.struct("*").alias("row")), "dated")
-        placed = join_history(rows, self._periods, "timeline", "at", hot=[0])
+        rows = materialize(frame.selectExpr("0 as timeline", f"{at} as at", "struct(*) as row"), "dated")
+        placed = join_history(rows, self._periods, "timeline", "at", hot={0: 1.0})
         return placed.select("row.*", F.when(F.isnotnull("at"), F.coalesce("passed", F.lit(0))).alias(name))
 
 

@@ -7,9 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chronolake.contract import Contract
 from chronolake.functions.money import total
 from chronolake.functions.records import first_where, rows_of
 from chronolake.operators.ordered import with_next
+from chronolake.operators.skew import Hot
 
 
 def key_cells(frame: DataFrame, key: str, required: Sequence[str] = (), prefix: str = "") -> DataFrame:
@@ -37,7 +39,7 @@ def keys_without_one_current(history: DataFrame, key: str) -> DataFrame:
     )
 
 
-def broken_intervals(history: DataFrame, key: str, version_key: str, hot: Sequence | None = None) -> DataFrame:
+def broken_intervals(history: DataFrame, key: str, version_key: str, hot: Hot | None = None) -> DataFrame:
     """List the versions that are empty, inverted, or reach past the start of the next. Gaps are no defect."""
     intervals = history.select(version_key, key, "valid_from", "valid_to")
     ties = [F.asc_nulls_last("valid_to"), F.asc_nulls_last(version_key)]
@@ -52,6 +54,27 @@ def broken_intervals(history: DataFrame, key: str, version_key: str, hot: Sequen
     return followed.withColumn("problem", problem).where(F.isnotnull("problem"))
 
 
+def history_against_state(history: DataFrame, current: DataFrame, contract: Contract) -> DataFrame:
+    """List the keys whose newest open version is not their current row, with the ``problem``."""
+    content = F.struct(*contract.attributes)
+    newest_open = (
+        history.where(F.isnull("valid_to") & F.isnotnull(contract.key))
+        .groupBy(contract.key)
+        .agg(F.max(F.struct("valid_from", content.alias("content"))).alias("open"))
+    )
+    problem = first_where(
+        {
+            "no_open_version": F.isnull("open"),
+            "not_in_silver": F.isnull("updated_at"),
+            "history_behind": F.expr("open.valid_from < updated_at"),
+            "history_ahead": F.expr("open.valid_from > updated_at"),
+            "attributes_differ": F.col("open.content") != content,
+        }
+    )
+    compared = current.join(newest_open, contract.key, "full").withColumn("problem", problem)
+    return compared.where("problem is not null").select(contract.key, "updated_at", "open.valid_from", "problem")
+
+
 def reconcile(silver: DataFrame, facts: DataFrame, amount: str, period: Column | None = None) -> DataFrame:
     """Compare the row counts and amounts of two tables: always in total, and also by ``period`` if one is given.
 

@@ -41,7 +41,7 @@ def _walk_by_doubling(starts: DataFrame, links: DataFrame, group: Sequence[str],
     strides = links.select(*group, F.col("node").alias("origin"), F.col("next").alias("node"))
     state = visits.unionByName(strides, allowMissingColumns=True)
     for power in range(steps.bit_length()):
-        jumps = state.where("origin is not null").select(*group, F.col("origin").alias("node"), F.col("node").alias("to"))
+        jumps = state.where("origin is not null").select(*group, "origin", "node").toDF(*group, "node", "to")
         moved = (
             state.join(jumps, [*group, "node"])
             .select(*group, F.col("to").alias("node"), (F.col("step") + 2**power).alias("step"), "origin")
@@ -77,7 +77,7 @@ def _stored_edges(edges: DataFrame) -> tuple[DataFrame, int]:
     return materialize(edges, "edges"), observation.get["edges"]
 
 
-def _lowest_neighbours(edges: DataFrame, edge_count: int, seed: int) -> tuple[DataFrame, list]:
+def _lowest_neighbours(edges: DataFrame, edge_count: int, seed: int) -> tuple[DataFrame, skew.Hot]:
     """Return the ``component`` that each node merges into, and the at most ``MAX_HOT_KEYS`` nodes that are hubs."""
     ends = (F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("id")) for end in edges.columns)
     is_hub = F.col("degree") >= max(skew.HOT_KEY_ROWS, 2 * edge_count / skew.MAX_HOT_KEYS)
@@ -85,12 +85,14 @@ def _lowest_neighbours(edges: DataFrame, edge_count: int, seed: int) -> tuple[Da
         edges.select(F.explode(F.array("left", "right")).alias("node"), F.least(*ends).alias("candidate"))
         .groupBy("node")
         .agg(F.min("candidate").getField("id").alias("component"), F.count("*").alias("degree")),
-        hubs=F.collect_list(F.when(is_hub, F.col("node"))),
+        hubs=F.count_if(is_hub),
     )
-    return materialize(merge.drop("degree"), "merges"), observation.get["hubs"]
+    merge = materialize(merge, "merges")
+    hubs = merge.where(is_hub).collect() if observation.get["hubs"] else []
+    return merge.drop("degree"), {hub.node: hub.degree / edge_count for hub in hubs}
 
 
-def _contract(edges: DataFrame, merge: DataFrame, hubs: Sequence) -> DataFrame:
+def _contract(edges: DataFrame, merge: DataFrame, hubs: skew.Hot) -> DataFrame:
     for end in ("left", "right"):
         edges = skew.lookup(edges, merge.toDF(end, f"new_{end}"), end, hot=hubs)
     ends = ("least(new_left, new_right) as left", "greatest(new_left, new_right) as right")

@@ -11,7 +11,7 @@ from chronolake.contract import Contract
 from chronolake.functions.records import differs
 from chronolake.operators.frames import bag_difference, union_all
 from chronolake.operators.ordered import with_next
-from chronolake.operators.skew import lookup
+from chronolake.operators.skew import NONE_HOT, Hot, lookup
 from chronolake.operators.versions import distinct_instants, written_versions
 from chronolake.session import materialize
 
@@ -49,7 +49,7 @@ def history_after(history: DataFrame, batch_no: int) -> DataFrame:
     )
 
 
-def advance_open_versions(history: DataFrame, current: DataFrame, contract: Contract, hot: Sequence = ()) -> DataFrame:
+def advance_open_versions(history: DataFrame, current: DataFrame, contract: Contract, hot: Hot = NONE_HOT) -> DataFrame:
     """Take one snapshot of current state, and return the rows that take the place of the history's open ones.
 
     An open version is closed when its key's current row is newer, and a key that is then without an open version gets
@@ -127,7 +127,10 @@ def rebuild_intervals(history: DataFrame, contract: Contract) -> tuple[DataFrame
     starts = materialize(
         history.where(F.isnotnull(key))
         .groupBy(key, "valid_from")
-        .agg(F.max(F.struct("version_key", *contract.attributes, "valid_to")).alias("kept"), F.count("*").alias("_rows"))
+        .agg(
+            F.max(F.struct("version_key", *contract.attributes, "valid_to")).alias("kept"),
+            F.count("*").alias("_rows"),
+        )
         .select(key, "valid_from", "kept.*", "_rows"),
         "version-starts",
     )
@@ -159,4 +162,5 @@ def merge_unchanged_versions(history: DataFrame, key: str, tracked: Sequence[str
 def with_latest(history: DataFrame, key: str, attribute: str, name: str) -> DataFrame:
     """Give every snapshot version the value that an attribute has in its key's last version."""
     timeline = Window.partitionBy(key).orderBy("valid_from")
-    return history.withColumn(name, F.last(attribute).over(timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
+    whole = timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return history.withColumn(name, F.last(attribute).over(whole))

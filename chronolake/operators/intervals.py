@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chronolake.functions.times import valid_at
 from chronolake.operators import skew
-from chronolake.operators.skew import is_hot, lookup, salt_count
+from chronolake.operators.skew import NONE_HOT, Hot, lookup, salt_count
 from chronolake.session import materialize
 
 LONG_HISTORY_VERSIONS = 64
@@ -17,7 +15,7 @@ _BITS_PER_LEVEL = 4
 _END_OF_TIME = 2**63 - 1
 
 
-def join_short_history(facts: DataFrame, versions: DataFrame, key: str, at: str, hot: Sequence = ()) -> DataFrame:
+def join_short_history(facts: DataFrame, versions: DataFrame, key: str, at: str, hot: Hot = NONE_HOT) -> DataFrame:
     """Left-join each fact to every version of its key whose ``[valid_from, valid_to)`` holds the instant ``at``.
 
     A fact is compared with all versions of its key, so this suits histories that are short by construction. Use
@@ -26,7 +24,7 @@ def join_short_history(facts: DataFrame, versions: DataFrame, key: str, at: str,
     return lookup(facts, versions, key, hot=hot, spread_by=[at], condition=valid_at(F.col(at)))
 
 
-def join_nearest_version(facts: DataFrame, history: DataFrame, key: str, at: str, hot: Sequence = ()) -> DataFrame:
+def join_nearest_version(facts: DataFrame, history: DataFrame, key: str, at: str, hot: Hot = NONE_HOT) -> DataFrame:
     """Like ``join_short_history`` for a history without gaps, but give a fact that is too early the first version.
 
     ``in_force`` says that the version was valid at the time; it is null for an unknown key. One join thus tells both
@@ -38,7 +36,7 @@ def join_nearest_version(facts: DataFrame, history: DataFrame, key: str, at: str
     return joined.withColumn("in_force", F.col("valid_from") <= F.col(at)).drop("_first")
 
 
-def join_history(facts: DataFrame, versions: DataFrame, key: str, at: str, hot: Sequence = ()) -> DataFrame:
+def join_history(facts: DataFrame, versions: DataFrame, key: str, at: str, hot: Hot = NONE_HOT) -> DataFrame:
     """Give the result of ``join_short_history`` in time linear in input and output, however long a history is.
 
     Intervals may overlap, repeat or be inverted. Those of keys with more than ``LONG_HISTORY_VERSIONS`` versions are
@@ -52,7 +50,8 @@ def join_history(facts: DataFrame, versions: DataFrame, key: str, at: str, hot:
     if not longest:
         return join_short_history(facts, versions, key, at, hot)
 
-    hot_histories = [value for value, count in longest if count >= skew.HOT_KEY_ROWS]
+    total = sum(count for _, count in longest)
+    hot_histories = {value: count / total for value, count in longest if count >= skew.HOT_KEY_ROWS}
     short_facts, long_facts = _split(lookup(facts, levels.drop("_versions"), key, hot=hot))
     short_versions, long_versions = _split(lookup(versions, levels.drop("_versions"), key, hot=hot_histories))
     found = _search_grid(long_facts, long_versions, key, at)
@@ -60,14 +59,14 @@ def join_history(facts: DataFrame, versions: DataFrame, key: str, at: str, hot:
     return joined.unionByName(long_facts.drop("_levels").join(found, [key, at], "left"))
 
 
-def _levels_of_long_histories(versions: DataFrame, key: str, hot: Sequence) -> DataFrame:
+def _levels_of_long_histories(versions: DataFrame, key: str, hot: Hot) -> DataFrame:
     """List the at most sixteen ``_levels`` that each long history uses, and into how many ``_salts`` each is cut.
 
     A level with few intervals has few cells, and every fact of the key visits one of them. For a hot key such a
-    level is replicated until it can occupy all partitions.
+    level is replicated until the key's facts are spread as widely as their share asks.
     """
     least_cells = F.ceil(F.col("count") / 2**_BITS_PER_LEVEL)
-    salts = F.when(is_hot(key, hot), F.ceil(salt_count(versions.sparkSession) / least_cells)).otherwise(1)
+    salts = F.ceil(salt_count(versions.sparkSession, key, hot) / least_cells)
     level = F.struct("_level", salts.alias("_salts"))
     return (
         versions.groupBy(key, _level().alias("_level"))

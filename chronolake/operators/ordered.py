@@ -12,12 +12,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chronolake.operators.skew import hot_keys, is_hot, salt_count
-from chronolake.session import materialize
+from chronolake.operators.skew import Hot, hot_keys, is_hot
+from chronolake.session import materialize, shuffle_partitions
+
+_SLICES_PER_PARTITION = 4
 
 
 def with_next(
-    frame: DataFrame, key: str, value: str, name: str, ties: Sequence[Column] = (), hot: Sequence | None = None
+    frame: DataFrame, key: str, value: str, name: str, ties: Sequence[Column] = (), hot: Hot | None = None
 ) -> DataFrame:
     """Add the following row's ``value`` within each key, in ascending order of that non-null value and ``ties``.
 
@@ -42,8 +44,11 @@ def with_running_total(frame: DataFrame, key: str, order_by: str, weight: str) -
 
     def totals(column: str, order: str, *partition: str) -> dict[str, Column]:
         window = Window.partitionBy(*partition).orderBy(order)
-        ends = {"running_total": Window.currentRow, "grand_total": Window.unboundedFollowing}
-        return {name: F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, end)) for name, end in ends.items()}
+        spans = {
+            "running_total": window.rowsBetween(Window.unboundedPreceding, Window.currentRow),
+            "grand_total": window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
+        }
+        return {name: F.sum(column).over(span) for name, span in spans.items()}
 
     ordinary, sliced = _slice_hot_keys(frame, key, [F.col(order_by)])
     result = ordinary.withColumns(totals(weight, order_by, key))
@@ -78,7 +83,7 @@ def lower_median(frame: DataFrame, key: str, value: str) -> DataFrame:
 
 
 def _slice_hot_keys(
-    frame: DataFrame, key: str, order: Sequence[Column], hot: Sequence | None = None
+    frame: DataFrame, key: str, order: Sequence[Column], hot: Hot | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
     """Split off the rows of hot keys, numbering their consecutive slices in ``_slice``."""
     hot = hot_keys(frame, key)[key] if hot is None else hot
@@ -89,7 +94,7 @@ def _slice_hot_keys(
         frame.where(is_hot(key, hot))
         .sortWithinPartitions(*order, *frame.columns)
         .withColumn("_serial", F.monotonically_increasing_id())
-        .repartitionByRange(salt_count(frame.sparkSession), key, *order, "_serial")
+        .repartitionByRange(_SLICES_PER_PARTITION * shuffle_partitions(frame.sparkSession), key, *order, "_serial")
         .select(*frame.columns, F.spark_partition_id().alias("_slice"))
     )
     return frame.where(~is_hot(key, hot)), materialize(sliced, "hot-slices")

@@ -5,47 +5,68 @@ Which keys count as hot only ever changes the plan of an operator, never its res
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
+from types import MappingProxyType
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronolake.session import shuffle_partitions
 
+# The hot values of a column, each with its share of the rows.
+Hot = Mapping[Any, float]
+NONE_HOT: Hot = MappingProxyType({})
+
 HOT_KEY_ROWS = 5_000
 MAX_HOT_KEYS = 1_000
 _PROBE_FRACTION = 0.01
-_SALTS_PER_PARTITION = 4
+_PIECES_PER_PARTITION = 8
 
 
-def hot_keys(frame: DataFrame, *columns: str) -> dict[str, list]:
-    """Estimate which values of some columns of one type have ``HOT_KEY_ROWS`` rows or more. Null is a value too.
+def hot_keys(frame: DataFrame, *columns: str) -> dict[str, Hot]:
+    """Estimate which values of some columns of one type would weigh on a partition. Null is a value too.
 
-    Only the ``MAX_HOT_KEYS`` heaviest are returned, so any other holds a small share of the rows. The frame is
-    scanned once for this; pass one that is stored.
+    A hot value has at least ``HOT_KEY_ROWS`` rows and more than one piece's worth of them. Only the ``MAX_HOT_KEYS``
+    heaviest are returned, so any other holds a small share. The frame is scanned once; pass one that is stored.
     """
     heaviest = (
-        frame.select(*columns)
+        frame.select(*columns, F.lit(None).alias("_any"))
         .sample(_PROBE_FRACTION, seed=1)
-        .unpivot([], list(columns), "name", "value")
+        .unpivot([], [*columns, "_any"], "name", "value")
         .groupBy("name", "value")
-        .count()
-        .where(F.col("count") >= HOT_KEY_ROWS * _PROBE_FRACTION)
-        .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS)
+        .agg(F.count("*").alias("rows"))
+        .where(F.col("rows") >= HOT_KEY_ROWS * _PROBE_FRACTION)
+        .orderBy(F.desc("rows"))
+        .take(MAX_HOT_KEYS + 1)
     )
-    return {name: [row.value for row in heaviest if row.name == name] for name in columns}
+    total = max((row.rows for row in heaviest), default=0)
+    piece = total / piece_count(frame.sparkSession)
+    hot = [row for row in heaviest if row.rows > piece]
+    return {name: {row.value: row.rows / total for row in hot if row.name == name} for name in columns}
 
 
-def is_hot(key: str, hot: Sequence) -> Column:
+def is_hot(key: str, hot: Hot) -> Column:
     """Tell whether a row's key is among the hot ones; never null."""
     known = [value for value in hot if value is not None]
     return F.when(F.isnull(key), None in hot).otherwise(F.col(key).isin(known))
 
 
-def salt_count(spark: SparkSession) -> int:
-    """Return into how many pieces a hot key is cut: enough for hashing to load all partitions evenly."""
-    return _SALTS_PER_PARTITION * shuffle_partitions(spark)
+def piece_count(spark: SparkSession) -> int:
+    """Return into how many equal pieces a table must fall for hashing to load all partitions evenly."""
+    return _PIECES_PER_PARTITION * shuffle_partitions(spark)
+
+
+def salt_count(spark: SparkSession, key: str, hot: Hot) -> Column:
+    """Return into how many pieces a row's key is cut. They go by its share, so all hot keys together get few."""
+    pieces = piece_count(spark)
+    salts = {value: math.ceil(share * pieces) for value, share in hot.items()}
+    count = F.when(F.isnull(key), salts.pop(None, 1))
+    if salts:
+        by_value = F.map_from_arrays(F.lit(list(salts)), F.lit(list(salts.values())))
+        count = count.when(F.col(key).isin(list(salts)), by_value[F.col(key)])
+    return count.otherwise(1)
 
 
 def lookup(
@@ -53,7 +74,7 @@ def lookup(
     dimension: DataFrame,
     key: str,
     *,
-    hot: Sequence = (),
+    hot: Hot = NONE_HOT,
     spread_by: Sequence[str] = (),
     condition: Column | None = None,
 ) -> DataFrame:
@@ -63,13 +84,11 @@ def lookup(
     retried, and only those keys' dimension rows are replicated. Nothing is broadcast by force: Spark does so when
     it has measured the dimension as small.
     """
+    spark = facts.sparkSession
     dimension = dimension.withColumnRenamed(key, "_key")
     on = [F.col(key) == F.col("_key")] + ([] if condition is None else [condition])
     if hot:
-        salts = salt_count(facts.sparkSession)
-        salt = F.pmod(F.hash(*(spread_by or facts.columns)), salts)
-        last_copy = F.when(is_hot("_key", hot), salts - 1).otherwise(0)
-        facts = facts.withColumn("_salt", F.when(is_hot(key, hot), salt).otherwise(0))
-        dimension = dimension.withColumn("_copy", F.explode(F.sequence(F.lit(0), last_copy)))
+        facts = facts.withColumn("_salt", F.pmod(F.hash(*(spread_by or facts.columns)), salt_count(spark, key, hot)))
+        dimension = dimension.withColumn("_copy", F.explode(F.sequence(F.lit(0), salt_count(spark, "_key", hot) - 1)))
         on.append(F.col("_salt") == F.col("_copy"))
     return facts.join(dimension, on, "left").drop("_key", "_salt", "_copy")

@@ -33,9 +33,8 @@ def batch_tops(rows: DataFrame, contract: Contract) -> DataFrame:
             F.expr(f"min(struct(-unix_micros(updated_at), {content} as content)) as low"),
             F.expr("count(*) as valid_rows"),
         )
-        .selectExpr(
-            contract.key, "high.content.*", "high.updated_at", "batch_no", "valid_rows", "high.content != low.content as tied"
-        )
+        .withColumn("tied", F.expr("high.content != low.content"))
+        .select(contract.key, "high.content.*", "high.updated_at", "batch_no", "valid_rows", "tied")
         .withColumns(contract.derivations)
     )
 
@@ -55,7 +54,7 @@ def current_state(tops: DataFrame, contract: Contract) -> DataFrame:
         tops.groupBy(contract.key)
         .agg(F.expr(f"max(if(tied, null, {candidate})) as newest"), F.expr("min(batch_no) as first_batch"))
         .where("newest is not null")
-        .selectExpr(contract.key, "newest.content.*", "newest.updated_at", "~newest.earliness as batch_no", "first_batch")
+        .selectExpr("*", "newest.content.*", "newest.updated_at", "~newest.earliness as batch_no")
         .withColumns(contract.derivations)
         .select(*contract.columns, "batch_no", "first_batch")
     )

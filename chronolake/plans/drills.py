@@ -1,4 +1,4 @@
-"""Recovery drills. Each stops a job half way, starts it again on nothing but what is stored, and returns the outcome."""
+"""Recovery drills. Each stops a job half way, restarts it on nothing but what is stored, and returns the outcome."""
 
 from __future__ import annotations
 
@@ -11,8 +11,7 @@ from chronolake.lake.layout import Lake
 from chronolake.lake.ledger import Stage
 from chronolake.lake.runs import run_batches
 from chronolake.operators.frames import per_entity
-from chronolake.operators.versions import batch_candidates, forecast_refusals
-from chronolake.plans.replay import Replay, new_lake, stored
+from chronolake.plans.replay import Replay, new_lake
 from chronolake.session import concurrently
 
 
@@ -38,7 +37,8 @@ def silver_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     for batch_id in applied[-1:]:
         run_until(lake, batch_id, CUSTOMERS.name, silver_only=True)
     run_batches(lake, silver_only=True)
-    return per_entity(ENTITIES, lambda contract: lake.silver(contract).read().select(contract.key, "updated_at", "batch_no"))
+    tables = per_entity(ENTITIES, lambda contract: lake.silver(contract).read())
+    return tables.select("entity", "business_key", "updated_at", "batch_no")
 
 
 def batch_queue_resume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,8 +48,8 @@ def batch_queue_resume(spark: SparkSession, data_dir: str) -> DataFrame:
         run_until(lake, applied[0], Stage.SILVER)
         run_until(lake, applied[-1], Stage.SNAPSHOT)
     run_batches(lake)
-    history = lake.history().read()
-    return history.selectExpr("customer_id", "valid_from", "valid_to", "city", "tier", "is_deleted", "opened_by as batch_no")
+    history = lake.history().read().withColumnRenamed("opened_by", "batch_no")
+    return history.select("customer_id", "valid_from", "valid_to", "city", "tier", "is_deleted", "batch_no")
 
 
 def run_until(lake: Lake, batch_id: str, step: str, *, silver_only: bool = False) -> None:
@@ -65,10 +65,5 @@ def run_until(lake: Lake, batch_id: str, step: str, *, silver_only: bool = False
 
 def _land_and_forecast(feeds: Replay) -> tuple[Lake, list[str]]:
     """Land the raw batches, and find out beforehand which of them Silver will apply."""
-
-    def forecast() -> dict[int, str]:
-        candidates = stored(*(batch_candidates(feeds.cleaned(contract), contract) for contract in ENTITIES))
-        return forecast_refusals(dict(zip(ENTITIES, candidates)))
-
-    lake, refusals = concurrently(feeds.spark, feeds.landed, forecast)
-    return lake, [batch_id for batch_id in feeds.batch_ids if int(batch_id) not in refusals]
+    lake, statuses = concurrently(feeds.spark, feeds.landed, feeds.forecast_statuses)
+    return lake, [str(batch_no) for batch_no, status in statuses.items() if status == "applied"]

@@ -46,14 +46,14 @@ def api_extract_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def database_snapshot_source(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
-    """Extract the product table as text records: from a ``database`` if one is given, else from its copy in the feeds."""
+    """Extract the product table as text records, from a ``database`` or else from its copy in the feeds."""
     table = database.read(spark) if database else Feeds(spark, data_dir).table("catalog_products")
     return as_text_records(table, PRODUCTS)
 
 
 def required_fields_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find schema drift in delivered files: broken structure and repeated, missing or extra fields."""
-    return drops.schema_drift(Feeds(spark, data_dir).spread("drop_files")).select("file_id", "problem", "field", "fatal")
+    return drops.schema_drift(Feeds(spark, data_dir).spread("drop_files")).drop(*drops.DELIVERY, "entity")
 
 
 def landing_replay_diff(spark: SparkSession, data_dir: str) -> DataFrame:

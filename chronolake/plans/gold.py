@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chronolake.entities import ENTITIES, ORDERS, PRODUCTS
+from chronolake.entities import CUSTOMERS, ENTITIES, ORDERS, PRODUCTS
 from chronolake.functions.times import utc_month
 from chronolake.lake.facts import IncrementalFacts
 from chronolake.lake.gold import FACTS, REVENUE
@@ -15,7 +15,7 @@ from chronolake.operators import checks
 from chronolake.operators.history import history_after
 from chronolake.operators.versions import written_versions
 from chronolake.plans.replay import Replay, new_folder, new_lake, publish, stored
-from chronolake.session import concurrently, materialize, report_frame
+from chronolake.session import concurrently, materialize, report_frame, scratch
 
 
 def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +32,8 @@ def revenue_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_fact_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a fact table current batch by batch, and count the facts that each batch inserts and restates."""
     counts = refresh_facts(IncrementalFacts(new_folder(spark, "facts")), Replay(spark, data_dir))
-    return report_frame(spark, counts, "batch_no bigint, inserted bigint, restated bigint, unchanged bigint, revenue decimal(30,2)")
+    schema = "batch_no bigint, inserted bigint, restated bigint, unchanged bigint, revenue decimal(30,2)"
+    return report_frame(spark, counts, schema)
 
 
 def refresh_facts(facts: IncrementalFacts, feeds: Replay) -> list[dict]:
@@ -46,10 +47,12 @@ def refresh_facts(facts: IncrementalFacts, feeds: Replay) -> list[dict]:
         lambda: feeds.hot,
     )
 
-    def catalogue(batch_no: int) -> DataFrame:
-        return history_after(products, batch_no).where("valid_to is null").withColumnRenamed("opened_by", "batch_no")
+    def refresh(batch_no: int) -> dict:
+        current = history_after(products, batch_no).where("valid_to is null").withColumnRenamed("opened_by", "batch_no")
+        with scratch(feeds.spark):
+            return facts.refresh(batch_no, orders, current, history_after(history, batch_no), hot)
 
-    return [facts.refresh(number, orders, catalogue(number), history_after(history, number), hot) for number in batch_nos]
+    return list(map(refresh, batch_nos))
 
 
 def gold_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +94,14 @@ def check_one_current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_no_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the empty, inverted and overlapping intervals of the preserved history."""
-    return checks.broken_intervals(Replay(spark, data_dir).table("stored_history"), "customer_id", "customer_version_key")
+    dimension = Replay(spark, data_dir).table("stored_history")
+    return checks.broken_intervals(dimension, "customer_id", "customer_version_key")
+
+
+def check_history_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the customers on whom Silver and the preserved history disagree, before the history is taken over."""
+    feeds = Replay(spark, data_dir)
+    return checks.history_against_state(feeds.preserved_history(), feeds.silver(CUSTOMERS), CUSTOMERS)
 
 
 def check_missing_dimension(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronolake.entities import CUSTOMERS
+from chronolake.entities import CUSTOMERS, PRODUCTS
 from chronolake.lake.dataset import Dataset
 from chronolake.lake.gold import DIMENSION
 from chronolake.marts.customers import ATTRIBUTION
@@ -36,6 +36,12 @@ def scd2_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(DIMENSION, customer_dimension(history.read()))
 
 
+def product_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the names and categories that products have had, which the current-state table forgets."""
+    versions = Replay(spark, data_dir).history(PRODUCTS).drop("version_key", "opened_by", "closed_by")
+    return publish("dim_product_scd2", versions.withColumn("is_current", F.isnull("valid_to")))
+
+
 def snapshot_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Advance a preserved history by a snapshot of Silver, retry it, and say what became of each row."""
     feeds = Replay(spark, data_dir)

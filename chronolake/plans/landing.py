@@ -11,7 +11,7 @@ from chronolake.lake import ingest
 from chronolake.lake.bronze import Manifest
 from chronolake.lake.layout import Lake
 from chronolake.plans.replay import Replay, new_lake, with_batch_id
-from chronolake.session import report_frame
+from chronolake.session import report_frame, scratch
 from chronolake.sources.feeds import Feeds
 
 _ROW_COUNTS = {"customers": "customer_rows", "orders": "order_rows", "products": "product_rows"}
@@ -52,4 +52,5 @@ def land_web_shop(lake: Lake, feeds: Feeds) -> dict[str, Manifest | ExtractFaile
     tables = ("crm_exports", "api_responses")
     batch_ids = list(map(str, feeds.batch_numbers(*tables)))
     exports, responses = (with_batch_id(feeds.spread(name)) for name in tables)
-    return ingest.ingest_batches(lake, batch_ids, exports, responses, feeds.table("catalog_products"))
+    with scratch(lake.spark):
+        return ingest.ingest_batches(lake, batch_ids, exports, responses, feeds.table("catalog_products"))

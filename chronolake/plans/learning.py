@@ -38,7 +38,8 @@ def repurchase_model(spark: SparkSession, data_dir: str, model_path: str | None
     feeds = Replay(spark, data_dir)
     orders, end = _stored_with_end(feeds.silver(ORDERS).select("customer_id", "ordered_at", "order_amount"))
     cutoff = end - repurchase.HORIZON_MICROS
-    examples = materialize(repurchase.examples(orders, feeds.history(), [cutoff - repurchase.HORIZON_MICROS, cutoff]), "examples")
+    cutoffs = [cutoff - repurchase.HORIZON_MICROS, cutoff]
+    examples = materialize(repurchase.examples(orders, feeds.history(), cutoffs), "examples")
     model_path = model_path or work_dir(spark, "repurchase-model")
     repurchase.train(examples.where(F.col("cutoff") < cutoff), model_path)
     return repurchase.score(examples.where(F.col("cutoff") == cutoff), model_path).drop("cutoff")
@@ -52,7 +53,8 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_order_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast the last two weeks of daily orders per category from the days before, next to what happened."""
     orders = _categorised_orders(Replay(spark, data_dir))
-    daily = materialize(orders.groupBy("category", utc_date("ordered_at").alias("order_date")).agg(F.count("*").alias("orders")), "daily")
+    days = orders.groupBy("category", utc_date("ordered_at").alias("order_date"))
+    daily = materialize(days.agg(F.count("*").alias("orders")), "daily-orders")
     return forecast_days(daily, daily.agg(F.max("order_date") - (_FORECAST_DAYS - 1)).scalar(), _FORECAST_DAYS)
 
 

@@ -8,6 +8,32 @@ from chronolake.entities import CUSTOMERS, ENTITIES, ORDERS, PRODUCTS
 from chronolake.marts import monitoring, sketches
 from chronolake.operators.frames import per_entity
 from chronolake.plans.replay import Replay
+from chronolake.session import report_frame
+
+
+def batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each batch's input, rejected, accepted and superseded rows per entity, without loading anything."""
+    feeds = Replay(spark, data_dir)
+    return per_entity(ENTITIES, lambda contract: monitoring.row_accounts(feeds.judged(contract), contract))
+
+
+def batch_preflight(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell, before a backlog is loaded, which of its batches Silver would apply and which it would refuse."""
+    statuses = Replay(spark, data_dir).forecast_statuses()
+    rows = ({"batch_no": batch_no, "status": status} for batch_no, status in statuses.items())
+    return report_frame(spark, rows, "batch_no bigint, status string")
+
+
+def rejects_by_field(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which fields send rows to quarantine, and how many rows fixing one field alone would save."""
+    return monitoring.faults_by_field(Replay(spark, data_dir).rejects())
+
+
+def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the batches in which a source was silent, behind its cutoff, or dated ahead of it."""
+    feeds = Replay(spark, data_dir)
+    calendar = feeds.table("batch_calendar")
+    return per_entity(ENTITIES, lambda contract: monitoring.freshness(feeds.cleaned(contract), calendar))
 
 
 def quarantine_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +52,7 @@ def absent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the live customers and products that the newest extract lacks, since absence never deletes them."""
     feeds = Replay(spark, data_dir)
     live = {CUSTOMERS: feeds.silver(CUSTOMERS).where("not is_deleted"), PRODUCTS: feeds.silver(PRODUCTS)}
-    return per_entity(live, lambda contract: monitoring.keys_no_longer_sent(live[contract], feeds.raw(contract), contract))
+    return per_entity(live, lambda entity: monitoring.keys_no_longer_sent(live[entity], feeds.raw(entity), entity))
 
 
 def late_order_report(spark: SparkSession, data_dir: str) -> DataFrame:

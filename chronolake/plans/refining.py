@@ -12,8 +12,7 @@ from chronolake.lake.dataset import Dataset
 from chronolake.lake.silver import SilverTable
 from chronolake.marts.restatements import order_changes
 from chronolake.operators import versions
-from chronolake.operators.cleaning import rejected
-from chronolake.operators.frames import per_entity, union_all
+from chronolake.operators.frames import per_entity
 from chronolake.plans.replay import Replay, new_folder, new_lake
 from chronolake.session import concurrently, materialize
 
@@ -35,8 +34,8 @@ def clean_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the invalid rows of all entities, with the fields at fault and the raw record as evidence."""
-    feeds, quarantine = Replay(spark, data_dir), new_lake(spark).quarantine
-    quarantine.replace(union_all(rejected(feeds.judged(contract), contract) for contract in ENTITIES))
+    quarantine = new_lake(spark).quarantine
+    quarantine.replace(Replay(spark, data_dir).rejects())
     return quarantine.read()
 
 
@@ -63,7 +62,8 @@ def stale_update_guard(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def verdicts(contract: Contract) -> DataFrame:
         compared = versions.compare_with_earlier_batches(feeds.winners(contract), contract)
-        return compared.selectExpr("batch_no", contract.key, "updated_at", "stored.updated_at as stored_updated_at", "verdict")
+        stored_at = F.col("stored.updated_at").alias("stored_updated_at")
+        return compared.select("batch_no", contract.key, "updated_at", stored_at, "verdict")
 
     return per_entity(ENTITIES, verdicts)
 

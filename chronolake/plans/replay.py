@@ -14,7 +14,8 @@ from chronolake.lake.dataset import Dataset
 from chronolake.lake.layout import Lake
 from chronolake.marts.star import HotKeys, order_facts, with_customer_at_order
 from chronolake.operators import versions
-from chronolake.operators.cleaning import accepted, judge
+from chronolake.operators.cleaning import accepted, judge, rejected
+from chronolake.operators.frames import union_all
 from chronolake.operators.history import snapshot_history
 from chronolake.operators.skew import hot_keys
 from chronolake.session import concurrently, materialize, work_dir
@@ -35,6 +36,10 @@ class Replay(Feeds):
         """The valid rows."""
         return accepted(self.judged(contract), contract)
 
+    def rejects(self) -> DataFrame:
+        """The invalid rows of all entities."""
+        return union_all(rejected(self.judged(contract), contract) for contract in ENTITIES)
+
     def winners(self, contract: Contract) -> DataFrame:
         """The newest version of each key in each batch."""
         return versions.batch_winners(self.cleaned(contract), contract)
@@ -70,6 +75,12 @@ class Replay(Feeds):
         """The ids under which the raw batches are landed, in order."""
         return list(map(str, self.batch_numbers()))
 
+    def forecast_statuses(self) -> dict[int, str]:
+        """The status that each batch would get from a load that refuses batches as a whole."""
+        candidates = stored(*(versions.batch_candidates(self.cleaned(contract), contract) for contract in ENTITIES))
+        refusals = versions.forecast_refusals(dict(zip(ENTITIES, candidates)))
+        return dict.fromkeys(self.batch_numbers(), "applied") | refusals
+
     def extracts(self) -> dict[str, DataFrame]:
         """The raw rows of all entities, ready for landing."""
         return {contract.name: with_batch_id(self.raw(contract)) for contract in ENTITIES}

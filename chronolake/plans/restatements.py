@@ -15,8 +15,8 @@ from chronolake.session import materialize
 def event_time_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the orders that snapshots place in another city or tier than the complete customer history does."""
     feeds = Replay(spark, data_dir)
-    events, _ = event_history(feeds.cleaned(CUSTOMERS), CUSTOMERS)
-    twice = restatements.attributed_twice(feeds.silver(ORDERS), feeds.history(), materialize(events, "events"), feeds.hot)
+    events = materialize(event_history(feeds.cleaned(CUSTOMERS), CUSTOMERS)[0], "events")
+    twice = restatements.attributed_twice(feeds.silver(ORDERS), feeds.history(), events, feeds.hot)
     return twice.where(differs("old_city", "new_city") | differs("old_tier", "new_tier")).selectExpr(
         "order_id",
         "customer_id",
@@ -33,7 +33,8 @@ def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds = Replay(spark, data_dir)
     history = materialize(feeds.history(), "history")
     corrected = materialize(apply_corrections(history, feeds.table("customer_corrections"), CUSTOMERS), "corrected")
-    return restatements.moves_between_cities(restatements.attributed_twice(feeds.silver(ORDERS), history, corrected, feeds.hot))
+    twice = restatements.attributed_twice(feeds.silver(ORDERS), history, corrected, feeds.hot)
+    return restatements.moves_between_cities(twice)
 
 
 def category_restatement(spark: SparkSession, data_dir: str) -> DataFrame:

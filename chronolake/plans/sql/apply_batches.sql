@@ -1,5 +1,5 @@
 with statuses as materialized (
-    select *, max(batch_no) filter (status = 'applied') over (order by batch_no) as after from $batch_statuses
+    select *, max(batch_no) filter (status = 'applied') over (order by batch_no) as after from $batch_preflight
 ), applied as (
     select batch_no from statuses where status = 'applied'
 ), history as $history_of_applied_batches, totals as (

@@ -18,5 +18,6 @@ with recursive winners as $latest_version, clashes as (
     select queue.turn, if(conflicting or list_has_any(applied, clashes_with), applied, list_append(applied, batch_no))
     from progress join queue on queue.turn = progress.turn + 1
 )
-select batch_no, case when conflicting then 'conflict' when batch_no in applied then 'applied' else 'stale' end as status
+select batch_no, case when conflicting then 'conflict' when batch_no in applied
+    then 'applied' else 'stale' end as status
 from queue join progress using (turn)

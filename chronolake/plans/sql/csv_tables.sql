@@ -1,5 +1,6 @@
 -- The `header` and the other non-empty `lines` of each of the `files`, as lists of values.
-select * exclude (content, text, cells), case when not regexp_matches(text, '^(\r?\n|$)') then cells[1] end as header, cells[2:] as lines
+select * exclude (content, text, cells), case when not regexp_matches(text, '^(\r?\n|$)')
+    then cells[1] end as header, cells[2:] as lines
 from (
     select *, regexp_replace(content, '^\x{FEFF}', '') as text, list_transform(
         regexp_extract_all(text, '(?:"[^"]*"|[^"\r\n])+'),

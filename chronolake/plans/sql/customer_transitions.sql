@@ -1,4 +1,5 @@
-select attribute, from_value, to_value, count(*) as transitions, count(distinct customer_id) as customer_count, max(valid_from) as last_at
+select attribute, from_value, to_value, count(*) as transitions, count(distinct customer_id) as customer_count,
+    max(valid_from) as last_at
 from (
     select
         new.customer_id, new.valid_from, unnest(['city', 'tier', 'is_deleted']) as attribute,

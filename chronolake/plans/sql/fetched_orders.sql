@@ -2,7 +2,8 @@
 with walks as $page_walks
 select
     * exclude (entity),
-    bool_and(coalesce(list_has_all(json_keys(record), $contract_fields), false)) over (partition by batch_no, start_url) as complete
+    bool_and(coalesce(list_has_all(json_keys(record), $contract_fields), false))
+        over (partition by batch_no, start_url) as complete
 from (
     select batch_no, start_url, page_no, (generate_subscripts(elements, 1) - 1)::int as position,
         unnest(elements) as record, 'orders' as entity

@@ -1,7 +1,8 @@
 with facts as $facts_after_each_batch, batches as (
     select batch_no, lag(batch_no) over (order by batch_no) as previous from (select distinct batch_no from $raw_keys)
 ), contents as (
-    select after, order_id, order_amount, to_json(struct_pack(*columns(* exclude (after))))::varchar as content from facts
+    select after, order_id, order_amount, to_json(struct_pack(*columns(* exclude (after))))::varchar as content
+        from facts
 )
 select
     batch_no,

@@ -3,7 +3,8 @@ with statuses as $ingest_file_drops, records as (
 ), balances as (
     select changed.batch_id, changed.delivery_no, entity, record, sum(if(side.status = 'landed', 1, -1)) as balance
     from statuses changed
-    join statuses side on side.batch_id = changed.batch_id and (side.status = 'landed' or side.delivery_no = changed.delivery_no)
+    join statuses side on side.batch_id = changed.batch_id
+        and (side.status = 'landed' or side.delivery_no = changed.delivery_no)
     join records on records.batch_id = side.batch_id and records.delivery_no = side.delivery_no
     where changed.status = 'changed'
     group by all

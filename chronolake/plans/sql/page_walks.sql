@@ -14,11 +14,13 @@ with recursive attempts as (
     from api_responses
     union all
     select
-        walks.batch_no, walks.start_url, page_no + 1, list_append(visited, next), answers.document ->> 'next', answers.document,
+        walks.batch_no, walks.start_url, page_no + 1, list_append(visited, next), answers.document ->> 'next',
+        answers.document,
         case
             when page_no = 100 then 'page_limit'
             when next in visited then 'cycle'
-            when regexp_extract(next, '^\w+://[^/?#]*') != regexp_extract(walks.start_url, '^\w+://[^/?#]*') then 'cross_origin'
+            when regexp_extract(next, '^\w+://[^/?#]*') != regexp_extract(walks.start_url, '^\w+://[^/?#]*')
+                then 'cross_origin'
             when http_status is null then 'unavailable'
             when http_status between 300 and 399 then 'redirect'
             when http_status >= 400 then 'http_error'
@@ -29,5 +31,6 @@ with recursive attempts as (
     left join answers on answers.batch_no = walks.batch_no and answers.start_url = walks.start_url and url = next
     where failure is null and next != ''
 )
-select batch_no, start_url, page_no, failure, case when failure is null then json_extract(document, '$.data[*]') end as elements
+select batch_no, start_url, page_no, failure, case when failure is null
+    then json_extract(document, '$.data[*]') end as elements
 from walks

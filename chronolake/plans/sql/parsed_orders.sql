@@ -6,7 +6,8 @@ from (
         nullif(trim(raw.order_id, ' '), '') as order_id,
         nullif(trim(raw.customer_id, ' '), '') as customer_id,
         nullif(trim(raw.product_id, ' '), '') as product_id,
-        case when regexp_full_match(trim(raw.quantity, ' '), '[1-9]\d*') then try_cast(raw.quantity as int) end as quantity,
+        case when regexp_full_match(trim(raw.quantity, ' '), '[1-9]\d*')
+            then try_cast(raw.quantity as int) end as quantity,
         case when regexp_full_match(trim(raw.unit_price, ' '), '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
             and try_cast(raw.unit_price as decimal(18, 2)) >= 0
             then try_cast(raw.unit_price as decimal(18, 2)) end as unit_price,

@@ -20,9 +20,11 @@ with customers as $silver_customers, facts as $gold_rerun, cells as (
 )
 select *, violations = 0 as passed
 from (
-    select subject, 'unique' as test, (select count(*) from repeated where subject = keys.subject) as violations from keys
+    select subject, 'unique' as test, (select count(*) from repeated where subject = keys.subject) as violations
+        from keys
     union all
-    select subject, 'not_null', (select count(*) from cells where subject = required.subject and value is null) from required
+    select subject, 'not_null', (select count(*) from cells where subject = required.subject and value is null)
+        from required
     union all select 'dimension', 'one_current', count(*) from $check_one_current
     union all select 'dimension', 'no_overlap', count(*) from $check_no_overlap
     union all select 'facts', 'reconcile', count(*) from $check_reconcile where month is null and mismatch

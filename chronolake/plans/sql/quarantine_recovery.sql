@@ -1,7 +1,8 @@
 select
     entity, business_key, rejected_rows, last_rejected_batch,
     min(batch_no) filter (batch_no > last_rejected_batch) as recovered_batch,
-    case when recovered_batch is not null then 'recovered' when count(batch_no) = 0 then 'never_valid' else 'pending' end as status
+    case when recovered_batch is not null then 'recovered' when count(batch_no) = 0
+        then 'never_valid' else 'pending' end as status
 from (
     select entity, business_key, count(*) as rejected_rows, max(batch_no) as last_rejected_batch
     from $quarantine_rows

@@ -2,7 +2,8 @@ select
     batch_no, entity, trim(raw_key, ' ') as business_key, 'contract_validation_failed' as reject_reason,
     failed_fields, raw_record::varchar as raw_record
 from (
-    select batch_no, 'customers' as entity, untouched.customer_id as raw_key, to_json(untouched) as raw_record, concat_ws(
+    select batch_no, 'customers' as entity, untouched.customer_id as raw_key, to_json(untouched) as raw_record,
+        concat_ws(
         ',', if(customer_id is null, 'customer_id', null), if(email is null, 'email', null),
         if(is_deleted is null, 'is_deleted', null), if(tier is null, 'tier', null),
         if(updated_at is null, 'updated_at', null)

@@ -1,5 +1,6 @@
 with daily as (
-    select customer_city_at_order as city, timezone('UTC', ordered_at)::date as order_date, sum(order_amount)::decimal(30, 2) as revenue
+    select customer_city_at_order as city, timezone('UTC', ordered_at)::date as order_date,
+        sum(order_amount)::decimal(30, 2) as revenue
     from $fact_orders
     group by all
 )

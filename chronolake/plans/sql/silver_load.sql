@@ -1,4 +1,4 @@
-with statuses as materialized $batch_statuses, written as (
+with statuses as materialized $batch_preflight, written as (
     select entity, batch_no, updated_at,
         lag(updated_at) over (partition by entity, business_key order by batch_no) as stored_at
     from $latest_version join statuses using (batch_no)
@@ -6,9 +6,11 @@ with statuses as materialized $batch_statuses, written as (
 ), counts as (
     select entity, batch_no, count(*) as input_rows from $raw_keys group by all
     union all by name
-    select entity, batch_no, count(*) as valid_rows, count(distinct business_key) as keys from $valid_versions group by all
+    select entity, batch_no, count(*) as valid_rows, count(distinct business_key) as keys
+        from $valid_versions group by all
     union all by name
-    select entity, batch_no, count(*) filter (stored_at is null) as inserts, count(*) filter (updated_at > stored_at) as updates
+    select entity, batch_no, count(*) filter (stored_at is null) as inserts,
+        count(*) filter (updated_at > stored_at) as updates
     from written group by all
     union all by name
     select unnest(['customers', 'orders', 'products']) as entity, batch_no,

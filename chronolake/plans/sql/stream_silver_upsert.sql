@@ -5,5 +5,6 @@ select
 from $clean_orders
 qualify row_number() over (
     partition by order_id
-    order by updated_at desc, batch_no, ordered_at desc, quantity desc, unit_price desc, customer_id desc, product_id desc
+    order by updated_at desc, batch_no, ordered_at desc, quantity desc, unit_price desc, customer_id desc,
+        product_id desc
 ) = 1

@@ -52,7 +52,8 @@ def stream_order_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_batch_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the archive's objects arrive, and release each batch once it is complete and intact."""
-    return commits.read_queue(_run(spark, partial(commits.release_batches, Feeds(spark, data_dir).stream("bronze_objects"))))
+    tables = _run(spark, partial(commits.release_batches, Feeds(spark, data_dir).stream("bronze_objects")))
+    return commits.read_queue(tables)
 
 
 def stream_pending_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,10 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import partial
 from typing import Any
 
@@ -19,15 +21,20 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from chronolake.errors import LakeError
+from chronolake.folders import Folder
 
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Every batch runs the same few hundred generated classes, which the default cache would compile again each time.
+    "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.ui.enabled": "false",
 }
 
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return the running session, or start one with the recommended settings. Results depend on none of them."""
@@ -59,13 +66,24 @@ def work_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Give ``materialize`` a new folder that is removed at the end, for a job whose results are stored elsewhere."""
+    with Folder(spark, shared_dir(spark)).temporary("scratch") as folder:
+        token = _scratch_folder.set(folder.path)
+        try:
+            yield
+        finally:
+            _scratch_folder.reset(token)
+
+
 def materialize(frame: DataFrame, label: str, *partition_by: str) -> DataFrame:
     """Write a frame to shared storage and read it back.
 
     The result survives the loss of executors, has no lineage, and tells the optimizer its true size.
     """
     spark = frame.sparkSession
-    path = work_dir(spark, label)
+    path = f"{_scratch_folder.get() or shared_dir(spark)}/{label}-{uuid.uuid4().hex}"
     frame.write.parquet(path, partitionBy=list(partition_by) or None)
     return spark.read.schema(frame.schema).parquet(path)
 
@@ -82,7 +100,7 @@ def measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, Observati
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     """Submit independent steps side by side, so that the tail of one does not leave the cluster idle."""
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in futures]
 
 

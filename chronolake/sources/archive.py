@@ -35,7 +35,8 @@ def gather_evidence(objects: DataFrame) -> DataFrame:
 def judge_batches(evidence: DataFrame) -> DataFrame:
     """Add each batch's ``status``, ``ok`` or the first check that fails, and the first ``entity`` that fails it."""
     claims = ", ".join(f"{name} struct<key string, sha256 string, rows double>" for name in _ENTITY_NAMES)
-    manifest = decoded("manifest", exact_json.read_manifest, _ENTITY_NAMES, f"batch_id string, right_entities boolean, {claims}")
+    schema = f"batch_id string, right_entities boolean, {claims}"
+    manifest = decoded("manifest", exact_json.read_manifest, _ENTITY_NAMES, schema)
     batch_checks = {
         "uncommitted": "manifest is null",
         "bad_manifest": "document is null",
@@ -50,7 +51,11 @@ def judge_batches(evidence: DataFrame) -> DataFrame:
     }
     finding = F.coalesce(
         *(_finding(fails, status) for status, fails in batch_checks.items()),
-        *(_finding(fails.format(name), status, name) for status, fails in entity_checks.items() for name in _ENTITY_NAMES),
+        *(
+            _finding(fails.format(name), status, name)
+            for status, fails in entity_checks.items()
+            for name in _ENTITY_NAMES
+        ),
         _finding("true", "ok"),
     )
     return evidence.select("*", manifest).withColumn("finding", finding).select("batch_id", "finding.*", *_ENTITY_NAMES)
@@ -84,4 +89,5 @@ def _lines() -> Column:
 
 
 def _finding(condition: str, status: str, entity: str | None = None) -> Column:
-    return F.when(F.expr(condition), F.struct(F.lit(status).alias("status"), F.lit(entity).cast("string").alias("entity")))
+    finding = F.struct(F.lit(status).alias("status"), F.lit(entity).cast("string").alias("entity"))
+    return F.when(F.expr(condition), finding)

@@ -6,10 +6,11 @@ every file is judged and bound by its own header, with built-in functions only.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronolake.contract import Contract
+from chronolake.errors import ExtractFailed
 from chronolake.functions.records import evaluated_once
 
 _BYTE_ORDER_MARK = r"(?:\A\x{FEFF})?+"
@@ -56,6 +57,20 @@ def csv_structure(files: DataFrame, contract: Contract) -> DataFrame:
     )
 
 
+def read_large_csv(spark: SparkSession, path: str, contract: Contract, *, line_breaks: bool = False) -> DataFrame:
+    """Read one export that is too large for a row with Spark's own reader, after the same check of its header.
+
+    The file is split over many tasks, unless its quoted values may hold ``line_breaks``.
+    """
+    reader = spark.read.options(escape='"', multiLine=line_breaks, inferSchema=False)
+    header = list(reader.csv(path).first() or ())
+    if len(set(header)) < len(header) or not set(contract.field_names) <= set(header):
+        raise ExtractFailed(f"{path} has the header {header}")
+    columns = [f"column_{place}" for place in range(len(header))]
+    table = reader.csv(path, ", ".join(f"{column} string" for column in columns), header=True)
+    return table.select(*(F.col(columns[header.index(name)]).alias(name) for name in contract.field_names))
+
+
 def _with_header(files: DataFrame) -> DataFrame:
     first_line = F.col("first_line")
     return files.select("*", evaluated_once(first_line=F.regexp_extract("content", _RECORD, 1))).withColumn(

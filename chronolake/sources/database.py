@@ -40,7 +40,7 @@ class Database:
 
 
 def as_text_records(table: DataFrame, contract: Contract) -> DataFrame:
-    """Keep a typed table's contract fields, as text. Times are written in UTC, which a time without zone is taken for."""
+    """Keep a typed table's contract fields, as text. Times are written in UTC; one without a zone is taken as UTC."""
     fields = table.select(contract.field_names)
     return fields.select(*(_as_text(name, kind).alias(name) for name, kind in fields.dtypes))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chronolake.contract import Contract
@@ -26,9 +26,10 @@ _ENTITY_NAMES = [contract.name for contract in ENTITIES]
 
 
 def schema_drift(files: DataFrame) -> DataFrame:
-    """List each ``problem`` in the structure of a file, with the ``field`` concerned. Only extra fields are not ``fatal``."""
+    """List each ``problem`` in a file's structure and the ``field`` concerned. All but extra fields are ``fatal``."""
     structures = union_all(describe(_files_of(files, contract), contract) for contract, describe in _STRUCTURES.items())
-    fields = {problem: F.when(F.col(problem), F.array(F.lit(None).cast("string"))) for problem in ("unreadable", "not_object")}
+    no_field = F.array(F.lit(None).cast("string"))
+    fields = {problem: F.when(F.col(problem), no_field) for problem in ("unreadable", "not_object")}
     fields |= {problem: F.col(problem) for problem in ("duplicate_header", "missing_field", "extra_field")}
     described = files.drop("content").columns
     return (
@@ -47,15 +48,17 @@ def scan_drops(files: DataFrame) -> dict[Contract, DataFrame]:
     )
 
 
-def judge_deliveries(files: DataFrame, scanned: Mapping[Contract, DataFrame], landed: DataFrame | None = None) -> DataFrame:
+def judge_deliveries(
+    files: DataFrame, scanned: Mapping[Contract, DataFrame], landed: DataFrame | None = None
+) -> DataFrame:
     """Give each delivery a ``status`` and, if it is sound, its ``record_count``.
 
     A batch's first sound delivery is ``landed``; a later one is ``replayed`` if it holds the same records and else
     ``changed``. ``landed`` gives the ``batch_id``, ``entity`` and ``digest`` of what earlier runs committed.
     """
     unknown = files.where(~F.col("entity").isin(_ENTITY_NAMES)).select(DELIVERY)
-    earlier = [] if landed is None else [landed]
-    entities = union_all([per_entity(scanned, lambda contract: _digests(scanned[contract], contract)), unknown, *earlier])
+    known = per_entity(scanned, lambda contract: _digests(scanned[contract], contract))
+    entities = union_all([known, unknown] if landed is None else [known, unknown, landed])
     deliveries = entities.groupBy(DELIVERY).agg(
         ((F.count("*") == len(ENTITIES)) & (F.count("entity") == len(ENTITIES))).alias("complete"),
         F.bool_or("refused").alias("refused"),
@@ -80,7 +83,8 @@ def judge_deliveries(files: DataFrame, scanned: Mapping[Contract, DataFrame], la
     return (
         deliveries.withColumn("first", first)
         .where("delivery_no is not null")
-        .withColumns({"status": F.coalesce(fault, sound), "record_count": F.when(fault.isNull(), F.col("record_count"))})
+        .withColumn("status", F.coalesce(fault, sound))
+        .withColumn("record_count", F.when(fault.isNull(), F.col("record_count")))
         .select(*DELIVERY, "status", "record_count", F.col("first.delivery_no").alias("landed_no"))
     )
 
@@ -95,7 +99,10 @@ def redelivery_differences(scanned: Mapping[Contract, DataFrame], deliveries: Da
         return (
             bag_difference(landed.select(rows.columns), rows.join(changed, DELIVERY, "left_semi"))
             .groupBy(*DELIVERY, contract.key)
-            .agg(F.expr("sum(greatest(surplus, 0)) as missing_rows"), F.expr("sum(greatest(-surplus, 0)) as extra_rows"))
+            .agg(
+                F.expr("sum(greatest(surplus, 0)) as missing_rows"),
+                F.expr("sum(greatest(-surplus, 0)) as extra_rows"),
+            )
         )
 
     return per_entity(scanned, differences).select(*DELIVERY, "entity", "business_key", "missing_rows", "extra_rows")
@@ -110,5 +117,9 @@ def _digests(scanned: DataFrame, contract: Contract) -> DataFrame:
     return (
         scanned.withColumn("line", F.when(F.isnotnull("position"), canonical_json(contract.field_names)))
         .groupBy(DELIVERY)
-        .agg(F.bool_or("refused").alias("refused"), F.count("line").alias("row_count"), content_digest("line").alias("digest"))
+        .agg(
+            F.bool_or("refused").alias("refused"),
+            F.count("line").alias("row_count"),
+            content_digest("line").alias("digest"),
+        )
     )

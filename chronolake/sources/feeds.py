@@ -21,7 +21,8 @@ SCHEMAS = {
     "customer_corrections": f"correction_id bigint, {CUSTOMERS.schema()}",
     "crm_exports": "file_id bigint, batch_no bigint, content string",
     "api_responses": (
-        "response_id bigint, batch_no bigint, start_url string, url string, http_status int, retry_after int, body string"
+        "response_id bigint, batch_no bigint, start_url string, url string, "
+        "http_status int, retry_after int, body string"
     ),
     "catalog_products": PRODUCTS.schema(),
     "drop_files": "file_id bigint, batch_id string, delivery_no int, entity string, content string",
@@ -69,7 +70,8 @@ class Feeds:
     def batch_numbers(self, *tables: str) -> list[int]:
         """List the batches that occur in some tables, by default the raw ones, in the order in which they apply."""
         frames = map(self.table, tables) if tables else map(self.raw, ENTITIES)
-        return sorted(row.batch_no for row in union_all(rows.select("batch_no") for rows in frames).distinct().collect())
+        numbers = union_all(rows.select("batch_no") for rows in frames).distinct()
+        return sorted(row.batch_no for row in numbers.collect())
 
     def _place(self, name: str) -> Folder:
         return self._folder / f"{name}.parquet"

@@ -27,7 +27,7 @@ def fetch_responses(
     max_pages: int = crawler.MAX_PAGES,
     transport: Callable[[Mapping], crawler.Https] = crawler.Https,
 ) -> DataFrame:
-    """Crawl from each distinct ``start_url`` and ``scope``, and return every attempt in the shape that ``paged_api`` judges.
+    """Crawl from each distinct ``start_url`` and ``scope``, and return every attempt for ``paged_api`` to judge.
 
     At most ``connections`` requests are open at a time, by default one per core. The responses are stored before they
     are returned, so neither a later step nor a lost executor makes the service answer a finished chain again. The
@@ -40,7 +40,9 @@ def fetch_responses(
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for start in (row for batch in batches for row in batch.to_pylist()):
             attempts = enumerate(crawler.crawl(transport(start), start["start_url"], token, max_pages))
-            rows = [start | {"response_id": number, "url": url} | answer._asdict() for number, (url, answer) in attempts]
+            rows = [
+                start | answer._asdict() | {"response_id": number, "url": url} for number, (url, answer) in attempts
+            ]
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
     tasks = connections or starts.sparkSession.sparkContext.defaultParallelism

@@ -51,8 +51,8 @@ def read_extracts(
     chain = [*scope, "start_url"]
     parsed = _parse(responses, chain, contract.field_names, f"next string, elements bigint, {records_schema(contract)}")
     incomplete = (F.col("outcome") == "ok") & F.array_contains("pages.complete", False)
-    walks = _walk(parsed, chain, max_pages).withColumn("outcome", F.when(incomplete, "bad_record").otherwise(F.col("outcome")))
-    walks = materialize(walks, "page-walks")
+    outcome = F.when(incomplete, "bad_record").otherwise(F.col("outcome"))
+    walks = materialize(_walk(parsed, chain, max_pages).withColumn("outcome", outcome), "page-walks")
     records = (
         walks.where("outcome = 'ok'")
         .select(*chain, F.inline("pages"))

@@ -14,7 +14,8 @@ from chronolake.session import concurrently, materialize
 from chronolake.streaming.increments import into_tables, merge_increment
 
 _HISTORY_SCHEMA = (
-    f"{CUSTOMERS.schema([CUSTOMERS.key, *CUSTOMERS.attributes])}, valid_from timestamp, valid_to timestamp, version_key string"
+    f"{CUSTOMERS.schema([CUSTOMERS.key, *CUSTOMERS.attributes])}, "
+    "valid_from timestamp, valid_to timestamp, version_key string"
 )
 
 
@@ -35,7 +36,8 @@ def maintain_history(raw: DataFrame, folder: Folder) -> DataStreamWriter:
         customers = arrived.select(CUSTOMERS.key).distinct()
         recorded = read_history(tables).withColumnRenamed("valid_from", "updated_at").select(CUSTOMERS.columns)
         known = recorded.unionByName(tables.read("ambiguous", CUSTOMERS.schema()).select(CUSTOMERS.columns))
-        history, ambiguous = event_history(arrived.unionByName(known.join(customers, CUSTOMERS.key, "left_semi")), CUSTOMERS)
+        affected = known.join(customers, CUSTOMERS.key, "left_semi")
+        history, ambiguous = event_history(arrived.unionByName(affected), CUSTOMERS)
         concurrently(
             arrived.sparkSession,
             lambda: merge_increment(tables, "history", history, customers),

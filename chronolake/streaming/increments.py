@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from chronolake.folders import Folder
 from chronolake.lake.dataset import Dataset
+from chronolake.session import scratch
 
 # The column that says which increment wrote a row, and by which merged tables are stored.
 WRITTEN_BY = "written_by"
@@ -25,7 +26,8 @@ def into_tables(stream: DataFrame, folder: Folder, apply: Callable[[DataFrame, D
     def commit_once(increment: DataFrame, number: int) -> None:
         tables = Dataset(folder)
         if number > tables.notes.get("increment", -1):
-            apply(increment, tables)
+            with scratch(folder.spark):
+                apply(increment, tables)
             tables.commit(increment=number)
         else:
             # Spark's own state only advances for an increment that is evaluated.

@@ -107,7 +107,8 @@ def track_activity(raw: DataFrame, folder: Folder) -> DataStreamWriter:
     """Count deliveries, distinct versions and distinct orders per hour of change in ``hourly_activity``."""
 
     def apply(increment: DataFrame, tables: Dataset) -> None:
-        arrived = materialize(increment.groupBy("order_id", "updated_at").agg(F.count("*").alias("deliveries")), "arrived")
+        counted = increment.groupBy("order_id", "updated_at").agg(F.count("*").alias("deliveries"))
+        arrived = materialize(counted, "arrived")
         seen = read(tables, "seen_versions").join(arrived.select("order_id").distinct(), "order_id", "left_semi")
         versions = (
             union_all([arrived, seen])

@@ -38,23 +38,25 @@ def hold_early_orders(raw: Mapping[Contract, DataFrame], folder: Folder) -> Data
         arrived = materialize(_first_arrivals(increment, "entity", *_IDS[ORDERS]), "arrived")
 
         def new_and_stored(contract: Contract, stored: DataFrame) -> DataFrame:
-            return _first_arrivals(union_all([arrived.where(F.col("entity") == contract.name), stored]), *_IDS[contract])
+            new = arrived.where(F.col("entity") == contract.name)
+            return _first_arrivals(union_all([new, stored]), *_IDS[contract])
 
         def record_arrivals(contract: Contract) -> DataFrame:
             stored = tables.read(contract.name, f"{contract.key} string, arrival_batch bigint")
             return tables.replace(contract.name, new_and_stored(contract, stored))
 
         orders = new_and_stored(ORDERS, read_waiting(tables))
-        hot = hot_keys(union_all([arrived, read_waiting(tables)]).where("order_id is not null"), CUSTOMERS.key, PRODUCTS.key)
+        hot = hot_keys(union_all([arrived.where("order_id is not null"), read_waiting(tables)]), *_IDS[ORDERS][1:])
         for contract, known in for_each(arrived.sparkSession, (CUSTOMERS, PRODUCTS), record_arrivals).items():
             known = known.withColumnRenamed("arrival_batch", contract.name)
             orders = lookup(orders, known, contract.key, hot=hot[contract.key], spread_by=["order_id"])
-        released = F.expr("if(customers is null or products is null, null, greatest(arrival_batch, customers, products))")
+        both_known = F.isnotnull(CUSTOMERS.name) & F.isnotnull(PRODUCTS.name)
+        released = F.when(both_known, F.greatest("arrival_batch", CUSTOMERS.name, PRODUCTS.name))
         orders = orders.select(*_IDS[ORDERS], "arrival_batch", released.alias("released_batch"))
         tables.replace("waiting", orders.where("released_batch is null or released_batch > arrival_batch"))
 
     arrivals = (
-        clean(raw[contract], contract).select(F.lit(contract.name).alias("entity"), *ids, F.col("batch_no").alias("arrival_batch"))
+        clean(raw[contract], contract).selectExpr(f"'{contract.name}' as entity", *ids, "batch_no as arrival_batch")
         for contract, ids in _IDS.items()
     )
     return into_tables(union_all(arrivals), folder, apply)

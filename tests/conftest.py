@@ -55,5 +55,5 @@ def setting(spark):
         spark.conf.set(name, value)
 
     yield change
-    for name, value in before.items():
+    for name, value in reversed(before.items()):
         spark.conf.set(name, value)

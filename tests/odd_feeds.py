@@ -91,6 +91,7 @@ def _raw_feeds(dice):
             if batch_no != 10 or name == "raw_orders":
                 tables[name] += [row | {"batch_no": batch_no} for row in (*made, *made[:2], *broken, keyless)]
         dice.shuffle(tables[name])
+    tables["raw_orders"] += [order("ancient", "0001-01-02", batch_no=2), order("far", "9999-12-30", batch_no=2)]
     leaver = customer("C98", _spelled(dice, INSTANTS[0]), is_deleted="true")
     tables["raw_customers"] += [leaver | {"batch_no": batch_no} for batch_no in (-1, 2)]
     return tables
@@ -117,7 +118,8 @@ def _correction(dice, number):
 def _csv(dice, fields, records):
     text = io.StringIO()
     quoting, ending = dice.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]), dice.choice(["\n", "\r\n"])
-    writer = csv.DictWriter(text, dice.sample([*fields, "extra"], len(fields) + 1), quoting=quoting, lineterminator=ending)
+    header = dice.sample([*fields, "extra"], len(fields) + 1)
+    writer = csv.DictWriter(text, header, quoting=quoting, lineterminator=ending)
     writer.writeheader()
     writer.writerows(records)
     return dice.choice(["", "\N{BYTE ORDER MARK}"]) + text.getvalue() + ending
@@ -186,14 +188,16 @@ def _drops(dice):
         ("a\n", 1): files(records),
     }
     flat = [(*delivery, *file) for delivery, delivered in deliveries.items() for file in delivered]
-    return [dict(zip(("file_id", "batch_id", "delivery_no", "entity", "content"), (n, *row))) for n, row in enumerate(flat)]
+    columns = ("batch_id", "delivery_no", "entity", "content")
+    return [dict(zip(columns, row), file_id=number) for number, row in enumerate(flat)]
 
 
 def _archive(dice):
     objects = {"bronze/too/deep/orders.jsonl": "", "bronze//manifest.json": "{}", "bronze/notes/readme": "hello"}
     for number in range(40):
         prefix = f"bronze/b{number}"
-        lines = [json.dumps(_order(dice, INSTANTS[0])), "", '{"order_id": 7, "quantity": [1,2]}', "[1]", '{"order_id": "x"} y']
+        lines = [json.dumps(_order(dice, INSTANTS[0])), "", '{"order_id": 7, "quantity": [1,2]}']
+        lines += ["[1]", '{"order_id": "x"} y']
         stored = {"customers": "{}\n{}", "orders": "\n".join(lines) + "\n", "products": ""}
         claims = {
             entity: {

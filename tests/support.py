@@ -36,7 +36,8 @@ def order(order_id="O1", ordered_at="2026-01-01 12:00:00", **changes):
 
 
 def product(product_id="P1", updated_at="2026-01-01", **changes):
-    return {"product_id": product_id, "product_name": "Kettle", "category": "Kitchen", "updated_at": updated_at, **changes}
+    usual = {"product_name": "Kettle", "category": "Kitchen"}
+    return {"product_id": product_id, **usual, "updated_at": updated_at, **changes}
 
 
 def frame(spark, records, schema):

@@ -14,7 +14,7 @@ PRODUCTS = [("P1", " Kettle ", "", "2026-03-08 02:30:00"), ("P2", "Kite", None,
 def catalogue(spark, tmp_path_factory):
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path_factory.mktemp("derby") / "log"))
     table = spark.createDataFrame(PRODUCTS, ["product_id", "product_name", "category", "updated_at"])
-    typed = table.selectExpr("* except (updated_at)", "cast(updated_at as timestamp_ntz)", "length(product_name) as shelf")
+    typed = table.selectExpr(*table.columns[:3], "cast(updated_at as timestamp_ntz)", "length(product_name) as shelf")
     typed.write.jdbc(f"{URL};create=true", "products")
 
 
@@ -23,7 +23,8 @@ def test_a_table_is_read_as_unchanged_text(spark):
 
 
 def test_a_divided_read_gives_every_product_once(spark):
-    database = Database(URL, "products", slices=['"shelf" < 5', '"shelf" >= 5'], pin_snapshot="SET ISOLATION SERIALIZABLE")
+    slices = ['"shelf" < 5', '"shelf" >= 5']
+    database = Database(URL, "products", slices=slices, pin_snapshot="SET ISOLATION SERIALIZABLE")
     assert rows(database_snapshot_source(spark, "", database)) == PRODUCTS
 
 

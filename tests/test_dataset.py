@@ -34,7 +34,8 @@ def test_the_second_of_two_writers_fails(spark, folder):
 
 def test_a_merge_rewrites_only_the_parts_that_lose_a_row_and_can_be_undone(spark, folder):
     tables = Dataset(folder)
-    tables.replace_parts("table", frame(spark, [("a", 1), ("b", 2), ("c", 2), ("d", 3)], "key string, day int"), F.col("day"))
+    first = frame(spark, [("a", 1), ("b", 2), ("c", 2), ("d", 3)], "key string, day int")
+    tables.replace_parts("table", first, F.col("day"))
     before = tables.commit().read("table")
     changes = frame(spark, [("b", 4), ("d", 4), ("e", 4)], "key string, day int")
     tables.merge("table", changes, changes.select("key"), "day")

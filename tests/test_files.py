@@ -4,12 +4,14 @@ import csv
 import io
 import json
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from chronolake.entities import PRODUCTS
+from chronolake.errors import ExtractFailed
 from chronolake.sources import exact_json
-from chronolake.sources.csv_files import scan_csv
+from chronolake.sources.csv_files import read_large_csv, scan_csv
 from chronolake.sources.files import records, refused_files
 from chronolake.sources.json_files import scan_json_arrays
 from tests.support import frame, rows
@@ -17,6 +19,9 @@ from tests.support import frame, rows
 FIELDS = PRODUCTS.field_names
 HEADER = ",".join(FIELDS)
 AWKWARD_TEXT = st.text(',"\\\n\r\t a[]{}:é🌿', max_size=5)
+JSON_VALUES = st.recursive(
+    st.booleans() | st.integers(), lambda inner: st.dictionaries(AWKWARD_TEXT, inner | AWKWARD_TEXT)
+)
 TABLES = st.lists(st.tuples(*[AWKWARD_TEXT] * len(FIELDS)), max_size=6)
 
 
@@ -63,6 +68,21 @@ def test_a_long_csv_value_is_read_whole(spark):
     assert rows(read, "product_name", "category") == [(value.replace('""', '"'), "Toys")]
 
 
+def test_one_large_export_is_split_over_tasks_and_checked_like_any_other(spark, tmp_path, setting):
+    setting("spark.sql.files.maxPartitionBytes", "1000")
+    export = tmp_path / "export.csv"
+    lines = "".join(f't,"",x,"a ""{number}""",P{number:03}\r\n' for number in range(300))
+    export.write_text(f"\N{BYTE ORDER MARK}updated_at,category,extra,product_name,product_id\r\n{lines}")
+    read = read_large_csv(spark, str(export), PRODUCTS)
+    assert rows(read) == [(f"P{number:03}", f'a "{number}"', None, "t") for number in range(300)]
+    assert read.selectExpr("spark_partition_id()").distinct().count() > 4
+
+    for bad in ("", f"{HEADER},category\n", "product_id\nP1\n"):
+        export.write_text(bad)
+        with pytest.raises(ExtractFailed):
+            read_large_csv(spark, str(export), PRODUCTS)
+
+
 def test_json_values_keep_their_spelling(spark):
     numbers = '[{"product_id": 1.50, "product_name": -0, "category": 1E+2, "updated_at": null, "x": {"category": 1}}]'
     others = (
@@ -85,7 +105,7 @@ def test_json_files_that_are_not_one_array_of_complete_records_are_refused_whole
 
 
 @settings(database=None)
-@given(st.lists(st.recursive(st.booleans() | st.integers(), lambda inner: st.dictionaries(AWKWARD_TEXT, inner | AWKWARD_TEXT))))
+@given(st.lists(JSON_VALUES))
 def test_any_json_value_but_text_and_null_comes_back_as_written(values):
     texts = [json.dumps(value, indent=1) for value in values]
     document = "[" + " , ".join(f'{{"value" : {text} }}' for text in texts) + "]"

@@ -53,14 +53,20 @@ def test_results_do_not_depend_on_what_counts_as_large(spark, odd_dir, everythin
 
 
 def test_hot_keys_are_found_and_null_is_one(lopsided):
-    assert set(skew.hot_keys(lopsided, "key")["key"]) == {"hot", None}
+    assert skew.hot_keys(lopsided, "key")["key"] == pytest.approx({"hot": 1 / 3, None: 1 / 3}, abs=0.1)
+
+
+def test_many_hot_keys_share_one_budget_of_salts(spark):
+    hot = dict.fromkeys(range(20), 1 / 20)
+    ((salts,),) = rows(spark.range(20).agg(F.sum(skew.salt_count(spark, "id", hot))))
+    assert salts <= skew.piece_count(spark) + len(hot)
 
 
 def test_a_salted_lookup_loads_all_tasks_evenly(lopsided, setting):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     setting("spark.sql.adaptive.enabled", "false")
     dimension = lopsided.groupBy("key").agg(F.min("id").alias("first_id"))
-    joined = skew.lookup(lopsided, dimension, "key", hot=["hot", None], spread_by=["id"])
+    joined = skew.lookup(lopsided, dimension, "key", hot={"hot": 1 / 3, None: 1 / 3}, spread_by=["id"])
     assert rows(joined) == rows(lopsided.join(dimension, "key", "left"), *joined.columns)
     loads = [count for _, count in rows(joined.groupBy(F.spark_partition_id()).agg(F.count(F.hash("first_id"))))]
     assert max(loads) < sum(loads) / 4
@@ -80,7 +86,8 @@ def test_the_median_of_a_hot_key_is_exact(lopsided):
     values = {}
     for key, value in rows(lopsided, "key", "value"):
         values.setdefault(key, []).append(value)
-    assert dict(rows(ordered.lower_median(lopsided, "key", "value"))) == {key: median_low(values[key]) for key in values}
+    medians = dict(rows(ordered.lower_median(lopsided, "key", "value")))
+    assert medians == {key: median_low(values[key]) for key in values}
 
 
 def test_the_grid_join_equals_comparing_every_fact_with_every_interval(spark):
@@ -94,11 +101,13 @@ def test_the_grid_join_equals_comparing_every_fact_with_every_interval(spark):
         expected += [(instant, number) for number in holding or [None]]
 
     versions = frame(spark, spans, "number int, key string, valid_from timestamp, valid_to timestamp")
-    joined = intervals.join_history(frame(spark, facts, "key string, at timestamp"), versions, "key", "at", hot=["k"])
+    dated = frame(spark, facts, "key string, at timestamp")
+    joined = intervals.join_history(dated, versions, "key", "at", hot={"k": 1.0})
     assert rows(joined, "at", "number") == sorted(expected, key=lambda row: (row[0], row[1] or 0))
 
 
 def test_a_long_chain_and_a_hub_are_one_component_each(spark, everything_is_hot):
-    edges = spark.range(600).selectExpr("string(id) as left", "string(if(id < 400, id + 1, 401)) as right").where("id != 400")
+    nodes = spark.range(600).where("id != 400")
+    edges = nodes.selectExpr("string(id) as left", "string(if(id < 400, id + 1, 401)) as right")
     sizes = graph.connected_components(edges).groupBy("component").count()
     assert rows(sizes, "count") == [(199,), (401,)]

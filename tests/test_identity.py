@@ -33,7 +33,8 @@ def test_other_spellings_match_and_namesakes_or_placeholders_do_not(spark):
 
 
 def test_many_copies_of_one_person_give_one_link_each(spark):
-    copies = spark.range(8_000).selectExpr("string(id) as customer_id", "'Ona Pell' as name", "'o@m.example' as email", "'x' as city")
+    person = ("'Ona Pell' as name", "'ona@mail.example' as email", "'Arden' as city")
+    copies = spark.range(8_000).selectExpr("string(id) as customer_id", *person)
     assert rows(probable_duplicates(copies).groupBy("matched_customer_id").count()) == [("0", 7_999)]
 
 

@@ -94,7 +94,8 @@ def test_most_categories_are_predicted_and_quarantined_products_get_one(spark, d
 
 
 def test_a_prediction_equals_that_of_a_model_without_the_product_s_label(spark):
-    named = [("red kite", "Toys"), ("kite", "Toys"), ("red pan", "Kitchen"), ("kite pan", "Audio"), ("?", "Zoo"), ("pan", "Zoo")]
+    named = [("red kite", "Toys"), ("kite", "Toys"), ("red pan", "Kitchen"), ("kite pan", "Audio")]
+    named += [("?", "Zoo"), ("pan", "Zoo")]
 
     def predictions(hidden):
         products = [(key, name, None if key == hidden else label) for key, (name, label) in enumerate(named)]
@@ -108,7 +109,8 @@ def test_recommendations_hit_more_often_than_the_most_popular_products(spark, da
     orders = facts.dropna(subset="category")
     is_past = orders.ordered_at <= orders.ordered_at.max() - MONTH
     bought, later = (set(zip(part.customer_id, part.product_id)) for part in (orders[is_past], orders[~is_past]))
-    popular = orders[is_past].groupby("product_id").customer_id.nunique().sort_values(ascending=False, kind="stable").index
+    buyers = orders[is_past].groupby("product_id").customer_id.nunique()
+    popular = buyers.sort_values(ascending=False, kind="stable").index
     yardstick = {
         (buyer, item)
         for buyer in orders[is_past].customer_id.unique()
@@ -122,12 +124,14 @@ def test_recommendations_hit_more_often_than_the_most_popular_products(spark, da
 def test_recommendations_equal_scoring_the_whole_catalogue(spark, monkeypatch):
     monkeypatch.setattr(recommendations, "_RANKS_PER_ROW", 4)
     dice = np.random.default_rng(5)
-    pairs = {(f"C{dice.integers(25)}", int(dice.zipf(1.3)) % 40) for _ in range(250)} | {("all", item) for item in range(2, 40)}
+    pairs = {(f"C{dice.integers(25)}", int(dice.zipf(1.3)) % 40) for _ in range(250)}
+    pairs |= {("nearly all", item) for item in range(2, 40)}
     purchases = pd.DataFrame([(buyer, item, str(item % 4)) for buyer, item in pairs], columns=["buyer", "item", "kind"])
     buyers, kinds = purchases.item.value_counts(), purchases.kind.value_counts()
     expected = []
     for _, own in purchases.groupby("buyer"):
-        leaning = (own.kind.value_counts().reindex(kinds.index, fill_value=0) + 4 * kinds / len(purchases)) / (len(own) + 4)
+        owned = own.kind.value_counts().reindex(kinds.index, fill_value=0)
+        leaning = (owned + 4 * kinds / len(purchases)) / (len(own) + 4)
         scores = [(leaning / kinds)[str(item % 4)] * count for item, count in buyers.drop(own.item).items()]
         expected += sorted(scores, reverse=True)[:5]
 

@@ -46,7 +46,8 @@ def service(answers):
 
 
 def test_a_busy_service_is_tried_four_times_with_growing_or_requested_waits():
-    transport = service({START: [Response(503, None, None), Response(429, 9, None)] + [Response(500, None, None)] * 3})()
+    busy = [Response(503, None, None), Response(429, 9, None)] + [Response(500, None, None)] * 3
+    transport = service({START: busy})()
     assert len(list(crawler.crawl(transport, START, TOKEN, 100))) == 4
     assert transport.waits == [1, 9, 4]
 
@@ -94,7 +95,8 @@ def test_live_extracts_are_all_or_nothing(spark, monkeypatch, links_in_one_row):
         f"{START}/thin": [Response(200, None, '{"data": [{"order_id": "O4"}]}')],
     }
     starts = [f"{START}/{name}" for name in ("busy", "busy", "down", "full", "long", "loop", "moved", "thin")]
-    fetched = fetch_responses(frame(spark, zip([*starts, "ftp://x"]), "start_url string"), TOKEN, transport=service(answers))
+    starts = frame(spark, zip([*starts, "ftp://x"]), "start_url string")
+    fetched = fetch_responses(starts, TOKEN, transport=service(answers))
 
     assert [row[1:] for row in rows(audit_extracts(fetched))] == [
         ("insecure", 0, 0),

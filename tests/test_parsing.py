@@ -32,7 +32,8 @@ CASES = {
         "5E-3": Decimal("0.01"),
         "9999999999999999.994": Decimal("9999999999999999.99"),
         **dict.fromkeys(["-0.004", "-0", "1e-99999999", "0e99999999"], Decimal("0.00")),
-        **dict.fromkeys(["-0.005", "9999999999999999.995", "1e16", "1e99999999", "12,50", "NaN", "1d", "\t1", ".", None]),
+        **dict.fromkeys(["-0.005", "9999999999999999.995", "1e16", "1e99999999"]),
+        **dict.fromkeys(["12,50", "NaN", "1d", "\t1", ".", None]),
     },
     parsing.parse_positive_int: {
         "1": 1,
@@ -46,7 +47,13 @@ CASES = {
         "a@b.c.": "a@b.c.",
         **dict.fromkeys(["a@b", "@b.c", "a@.b", "a@b.", "a@@b.c", "a b@c.d", "a@b.c\n", None]),
     },
-    parsing.title_case: {"nEW  bROOK-east": "New  Brook-east", "ÉLAN": "Élan", "\tARDEN": "\tarden", "": "", None: None},
+    parsing.title_case: {
+        "nEW  bROOK-east": "New  Brook-east",
+        "ÉLAN": "Élan",
+        "\tARDEN": "\tarden",
+        "": "",
+        None: None,
+    },
 }
 
 
@@ -79,7 +86,7 @@ def test_a_reject_names_every_field_at_fault_and_keeps_its_raw_text(spark):
 
 def test_an_amount_is_at_fault_only_if_its_inputs_are_sound(spark):
     huge = "9999999999999999.99"
-    orders = raw(spark, ORDERS, *(order(quantity, quantity=quantity, unit_price=huge) for quantity in ("100", "101", "x")))
+    orders = raw(spark, ORDERS, *(order(count, quantity=count, unit_price=huge) for count in ("100", "101", "x")))
     assert rows(judge(orders, ORDERS), "order_id", "order_amount", "failed_fields") == [
         ("100", Decimal("999999999999999999.00"), None),
         ("101", None, "order_amount"),
@@ -88,7 +95,8 @@ def test_an_amount_is_at_fault_only_if_its_inputs_are_sound(spark):
 
 
 def test_another_entity_needs_only_a_contract(spark):
-    fields = (Field("code"), Field("open", "boolean", parsing.parse_flag), Field("updated_at", "timestamp", parsing.parse_time))
+    dated = Field("updated_at", "timestamp", parsing.parse_time)
+    fields = (Field("code"), Field("open", "boolean", parsing.parse_flag), dated)
     shops = Contract("shops", "code", fields)
     cleaned = clean(raw(spark, shops, (" S1", "1", "2026-01-01"), ("S2", "?", "2026-01-01")), shops)
     assert rows(cleaned) == [(1, "S1", True, at("2026-01-01"))]
@@ -99,7 +107,8 @@ def test_another_entity_needs_only_a_contract(spark):
 def test_fingerprints_tell_null_from_empty_and_see_microseconds(spark):
     noon = at("2026-01-01 12:00:00")
     values = [(None, "a", noon), ("a", None, noon), ("", "a", noon), ("", "a", noon.replace(microsecond=1))]
-    hashed = frame(spark, values * 2, "one string, two string, time timestamp").select(fingerprint("one", "two", "time"))
+    twice = frame(spark, values * 2, "one string, two string, time timestamp")
+    hashed = twice.select(fingerprint(*twice.columns))
     assert hashed.distinct().count() == len(values)
 
 

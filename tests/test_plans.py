@@ -29,7 +29,9 @@ def test_on_odd_feeds(spark, odd_dir, name):
     assert_matches_sql(PLANS[name](spark, odd_dir), name, odd_dir)
 
 
-@pytest.mark.parametrize("name", ["apply_batches", "check_reconcile", "gold_promotion", "quality_gate", "revenue_rollup", "silver_restore"])
+@pytest.mark.parametrize(
+    "name", ["apply_batches", "check_reconcile", "gold_promotion", "quality_gate", "revenue_rollup", "silver_restore"]
+)
 def test_on_empty_feeds(spark, tmp_path, name):
     assert_matches_sql(PLANS[name](spark, write_feeds(tmp_path)), name, tmp_path)
 

@@ -9,6 +9,7 @@ from chronolake.errors import BatchOutOfOrder, DataTestsFailed
 from chronolake.lake import runs
 from chronolake.lake.dataset import Dataset
 from chronolake.lake.gold import DIMENSION, FACTS, REVENUE
+from chronolake.lake.layout import Lake
 from chronolake.lake.ledger import Stage, queue_order
 from chronolake.plans.drills import run_until
 from tests.support import at, customer, extracts, order, product, rows
@@ -40,7 +41,7 @@ def landed(spark, lake):
 
 
 def table_versions(lake):
-    return [*(lake.silver(contract).version for contract in ENTITIES), lake.history().version, lake.gold.latest().version]
+    return [table.version for table in (*map(lake.silver, ENTITIES), lake.history(), lake.gold.latest())]
 
 
 def assert_undisturbed_outcome(lake):
@@ -71,6 +72,15 @@ def test_orders_keep_the_city_of_their_time_and_repeats_change_nothing(spark, la
     assert rows(spark.sql("select * from revenue_by_city")) == CITY_REVENUE
 
 
+def test_a_lake_and_its_scratch_can_lie_on_a_file_system_that_is_not_mounted(spark, tmp_path, setting):
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.remote.link./data", tmp_path.as_uri())
+    setting("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    setting("spark.checkpoint.dir", "viewfs://remote/data/shared")
+    summary = runs.run_batch(Lake(spark, "viewfs://remote/data/lake"), "1", extracts(spark, **FIRST))
+    assert (summary["status"], summary["revenue"]) == ("passed", 90)
+    assert list((tmp_path / "shared").iterdir()) == []
+
+
 def test_a_run_can_be_stopped_after_every_step(landed):
     for batch_id in ("day_1", "day_2"):
         for step in (Stage.CHECKED, "customers", "orders", "products", Stage.SILVER, Stage.SNAPSHOT):

@@ -1,0 +1,32 @@
+from unittest.mock import MagicMock
+
+import pytest
+
+from chronolake.errors import LakeError
+from chronolake.folders import Folder
+from chronolake.session import concurrently, materialize, overlapped, scratch, shared_dir
+
+
+def test_a_cluster_must_name_a_shared_folder():
+    cluster = MagicMock()
+    cluster.sparkContext.master = "yarn"
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(LakeError, match="spark.checkpoint.dir"):
+        shared_dir(cluster)
+
+
+def test_scratch_removes_only_what_was_written_inside_it(spark):
+    lasting = materialize(spark.range(3), "lasting")
+    with scratch(spark):
+        (passing,) = concurrently(spark, lambda: materialize(lasting, "passing"))
+        assert passing.count() == 3
+    assert spark.conf.get("spark.checkpoint.dir") in lasting.inputFiles()[0]
+    assert lasting.count() == 3
+    assert not Folder(spark, passing.inputFiles()[0]).exists()
+
+
+def test_overlapped_stages_see_the_items_in_order_and_stop_at_a_failure(spark):
+    finished = []
+    with pytest.raises(ZeroDivisionError):
+        overlapped(spark, [1, 2, 0, 4], lambda item: 4 // item, finished.append)
+    assert finished == [4, 2]

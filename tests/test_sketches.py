@@ -9,6 +9,8 @@ from chronolake.marts import sketches
 from chronolake.plans import monitoring, reports
 from tests.support import by_sql, frame, rows
 
+CITY = "customer_city_at_order"
+
 
 @pytest.fixture(params=["sample", "odd"])
 def data_dir(request, sample_dir, odd_dir):
@@ -24,8 +26,8 @@ def grouped(records, key, value):
 
 def test_buyers_are_within_eight_percent_by_month_and_overall(spark, data_dir):
     facts = by_sql("fact_orders", data_dir).to_pylist()
-    buyers = grouped(facts, lambda fact: (fact["customer_city_at_order"], None), "customer_id")
-    buyers |= grouped(facts, lambda fact: (fact["customer_city_at_order"], fact["ordered_at"].date().replace(day=1)), "customer_id")
+    buyers = grouped(facts, lambda fact: (fact[CITY], None), "customer_id")
+    buyers |= grouped(facts, lambda fact: (fact[CITY], fact["ordered_at"].date().replace(day=1)), "customer_id")
     estimates = rows(reports.approx_buyers_by_city(spark, data_dir))
     assert len(estimates) == len(buyers)
     for city, month, order_count, estimate in estimates:
