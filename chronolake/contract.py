@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from chronolake.functions.parsing import non_empty
 
+# What the id of a delivered batch may consist of, since it becomes part of a path.
+SAFE_BATCH_ID = "[A-Za-z0-9_-]+"
+
 
 @dataclass(frozen=True)
 class Field:

@@ -13,15 +13,13 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chronolake.contract import Contract
+from chronolake.contract import SAFE_BATCH_ID, Contract
 from chronolake.errors import BronzeDamaged, ConcurrentWrite, LandingRefused
 from chronolake.folders import Folder
 from chronolake.functions.records import EMPTY_DIGEST, canonical_json, content_digest
 from chronolake.operators.frames import union_all
 from chronolake.session import empty_frame, for_each
 
-# What a batch id may consist of, since it becomes part of a path.
-SAFE_BATCH_ID = "[A-Za-z0-9_-]+"
 MANIFEST = "_manifest.json"
 
 _Slot = tuple[str, str]

@@ -34,16 +34,19 @@ class IncrementalFacts:
         """Read the facts."""
         return self._dataset.read(_TABLE, _SCHEMA)
 
+    def is_past(self, batch_no: int) -> bool:
+        """Tell whether the facts already reflect a later batch."""
+        return batch_no < self._dataset.notes.get("batch_no", batch_no)
+
     def refresh(self, batch_no: int, orders: DataFrame, products: DataFrame, history: DataFrame, hot: HotKeys) -> dict:
         """Merge in what one batch changed, given Silver and the history as that batch left them.
 
         Only orders that are new or revised, whose product changed, or whose customer got a version that began before
         them are joined again. Returns the counts of the batch; repeating it returns them again and changes nothing.
         """
-        before = self._dataset.notes
-        if before and batch_no < before["batch_no"]:
-            raise BatchOutOfOrder(f"the facts already reflect batch {before['batch_no']}")
-        if before.get("batch_no") != batch_no:
+        if self.is_past(batch_no):
+            raise BatchOutOfOrder(f"the facts already reflect a batch after {batch_no}")
+        if self._dataset.notes.get("batch_no") != batch_no:
             affected = self._affected_orders(batch_no, orders, products, history, hot)
             self._merge(batch_no, order_facts(affected, products, history, hot, "old", "batch_no"))
         return self._dataset.notes | {"revenue": Decimal(self._dataset.notes["revenue"])}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+import threading
 import time
 from contextlib import suppress
 
@@ -9,22 +11,24 @@ from chronolake.errors import ConcurrentWrite, LockTimeout
 from chronolake.folders import Folder
 from chronolake.lake.journal import Journal
 
-LEASE_SECONDS = 6 * 3600
-_POLL_SECONDS = 0.25
+_HEARTBEAT_SECONDS = 120
+_POLL_SECONDS = 0.5
 
 
 class RunLock:
     """Held by whoever wrote the newest journal entry, until the time it states. Use it in a ``with`` block.
 
-    The lease of a caller that died runs out by itself. One that was merely slow learns at its next ``renew`` that it
-    has been replaced, and its late commits collide with those of its successor instead of overwriting them.
+    The holder renews its lease in the background, so that of a caller that died runs out by itself. One that was only
+    suspended learns at its next ``renew`` that it has been replaced, and its late commits collide with those of its
+    successor instead of overwriting them.
     """
 
-    def __init__(self, folder: Folder, wait_seconds: float = LEASE_SECONDS, lease_seconds: float = LEASE_SECONDS):
+    def __init__(self, folder: Folder, wait_seconds: float = math.inf, lease_seconds: float = 600) -> None:
         self._journal = Journal(folder)
         self._wait_seconds = wait_seconds
         self._lease_seconds = lease_seconds
         self._number = 0
+        self._writing = threading.Lock()
 
     def __enter__(self) -> RunLock:
         deadline = time.monotonic() + self._wait_seconds
@@ -32,9 +36,14 @@ class RunLock:
             if time.monotonic() >= deadline:
                 raise LockTimeout(f"another run still holds the lock after {self._wait_seconds} seconds")
             time.sleep(_POLL_SECONDS)
+        self._released = threading.Event()
+        self._heartbeat = threading.Thread(target=self._keep_alive, daemon=True)
+        self._heartbeat.start()
         return self
 
     def __exit__(self, *failure: object) -> None:
+        self._released.set()
+        self._heartbeat.join()
         with suppress(ConcurrentWrite):
             self._hold_until(0)
 
@@ -50,6 +59,12 @@ class RunLock:
                 return True
         return False
 
+    def _keep_alive(self) -> None:
+        with suppress(ConcurrentWrite):
+            while not self._released.wait(_HEARTBEAT_SECONDS):
+                self.renew()
+
     def _hold_until(self, until: float) -> None:
-        self._journal.write(self._number + 1, {"until": until})
-        self._number += 1
+        with self._writing:
+            self._journal.write(self._number + 1, {"until": until})
+            self._number += 1

@@ -1,5 +1,6 @@
 """Ready-made jobs and reports. Each takes a session and a folder of feeds, and returns a DataFrame.
 
-Those that write tables do so in a new folder below ``spark.checkpoint.dir``. Beside them, ``sql`` states the same
-results in plain SQL, against which they are tested.
+Those that write tables also take the ``root`` of a lake, on which they can be repeated; without one they start a new
+lake below ``spark.checkpoint.dir``. Beside them, ``sql`` states the same results in plain SQL, against which they are
+tested.
 """

@@ -11,7 +11,8 @@ from chronolake.lake.layout import Lake
 from chronolake.lake.ledger import Stage
 from chronolake.lake.runs import run_batches
 from chronolake.operators.frames import per_entity
-from chronolake.plans.replay import Replay, new_lake
+from chronolake.plans.outputs import open_lake
+from chronolake.plans.replay import Replay
 from chronolake.session import concurrently
 
 
@@ -21,7 +22,7 @@ class PlannedStop(Exception):
 
 def landing_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the last landing after its customers, land everything again, and read the customers back from Bronze."""
-    feeds, lake = Replay(spark, data_dir), new_lake(spark)
+    feeds, lake = Replay(spark, data_dir), open_lake(spark)
     extracts = feeds.extracts()
     lake.bronze.land_all(feeds.batch_ids[:-1], extracts)
     lake.bronze.write_entities(feeds.batch_ids[-1:], {CUSTOMERS.name: extracts[CUSTOMERS.name]})

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chronolake.entities import CUSTOMERS, ORDERS, PRODUCTS
 from chronolake.operators.frames import union_all
+from chronolake.plans.outputs import publish
+from chronolake.session import materialize, measured
 from chronolake.sources import archive, drops, paged_api
 from chronolake.sources.csv_files import scan_csv
 from chronolake.sources.database import Database, as_text_records
@@ -14,19 +19,25 @@ from chronolake.sources.files import records, refused_files
 from chronolake.sources.json_files import scan_json_arrays
 
 
-def csv_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the customer CSV exports as text records. ``refused_inputs`` reports the files that gave none."""
-    return records(_customer_exports(Feeds(spark, data_dir))).drop("position")
+def csv_source(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Read the customer CSV exports as text records, and list the files with a bad header in ``refused_exports``."""
+    scanned = materialize(_customer_exports(Feeds(spark, data_dir)), "exports")
+    _report("refused_exports", refused_files(scanned), root)
+    return records(scanned).drop("position")
 
 
-def json_array_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the delivered order files, each whole or not at all. ``refused_inputs`` reports the latter."""
-    return records(_order_files(Feeds(spark, data_dir)))
+def json_array_source(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Read the delivered order files, each whole or not at all, and list the latter in ``refused_order_files``."""
+    scanned = materialize(_order_files(Feeds(spark, data_dir)), "order-files")
+    _report("refused_order_files", refused_files(scanned), root)
+    return records(scanned)
 
 
-def paged_api_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the orders of every paged extract that is complete. ``refused_inputs`` reports the others."""
-    return _order_extracts(Feeds(spark, data_dir)).records
+def paged_api_source(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Read the orders of every paged extract that is complete, and list the others in ``failed_extracts``."""
+    extracts = _order_extracts(Feeds(spark, data_dir))
+    _report("failed_extracts", extracts.failures, root)
+    return extracts.records
 
 
 def refused_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,3 +94,10 @@ def _order_files(feeds: Feeds) -> DataFrame:
 
 def _order_extracts(feeds: Feeds) -> paged_api.Extracts:
     return paged_api.read_extracts(feeds.spread("api_responses"), ORDERS, ["batch_no"])
+
+
+def _report(table: str, refusals: DataFrame, root: str | None) -> None:
+    refusals, observation = measured(refusals, count=F.count("*"))
+    publish(table, refusals, root)
+    if count := observation.get["count"]:
+        logging.getLogger(__name__).warning("%d inputs gave no records; see the table %s", count, table)

@@ -14,30 +14,31 @@ from chronolake.marts import quality, star
 from chronolake.operators import checks
 from chronolake.operators.history import history_after
 from chronolake.operators.versions import written_versions
-from chronolake.plans.replay import Replay, new_folder, new_lake, publish, stored
-from chronolake.session import concurrently, materialize, report_frame, scratch
+from chronolake.plans.outputs import job_folder, open_lake, publish
+from chronolake.plans.replay import Replay
+from chronolake.session import concurrently, materialize, materialize_all, report_frame, scratch
 
 
-def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_orders(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Rebuild the order facts, with the current product and the customer's city and tier at order time."""
-    return publish(FACTS, Replay(spark, data_dir).facts())
+    return publish(FACTS, Replay(spark, data_dir).facts(), root)
 
 
-def revenue_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_by_city(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Rebuild the table of orders and revenue by the city that the customer lived in when ordering."""
     orders = Replay(spark, data_dir).attributed_orders().withColumnRenamed("city", "customer_city_at_order")
-    return publish(REVENUE, star.city_revenue(orders))
+    return publish(REVENUE, star.city_revenue(orders), root)
 
 
-def incremental_fact_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_fact_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Keep a fact table current batch by batch, and count the facts that each batch inserts and restates."""
-    counts = refresh_facts(IncrementalFacts(new_folder(spark, "facts")), Replay(spark, data_dir))
+    counts = refresh_facts(IncrementalFacts(job_folder(spark, "facts", root)), Replay(spark, data_dir))
     schema = "batch_no bigint, inserted bigint, restated bigint, unchanged bigint, revenue decimal(30,2)"
     return report_frame(spark, counts, schema)
 
 
 def refresh_facts(facts: IncrementalFacts, feeds: Replay) -> list[dict]:
-    """Merge every batch of the feeds into a fact table, each against Silver and the history of its time."""
+    """Merge the batches from the table's last one on, each against Silver and the history of its time."""
     orders, products, history, batch_nos, hot = concurrently(
         feeds.spark,
         lambda: materialize(written_versions(feeds.winners(ORDERS), ORDERS), "orders", "batch_no"),
@@ -52,13 +53,13 @@ def refresh_facts(facts: IncrementalFacts, feeds: Replay) -> list[dict]:
         with scratch(feeds.spark):
             return facts.refresh(batch_no, orders, current, history_after(history, batch_no), hot)
 
-    return list(map(refresh, batch_nos))
+    return [refresh(batch_no) for batch_no in batch_nos if not facts.is_past(batch_no)]
 
 
-def gold_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_rerun(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Rebuild and test Gold from Silver and the preserved history, log the verdict and return the facts."""
-    feeds, gold = Replay(spark, data_dir), new_lake(spark).gold
-    orders, products = stored(feeds.silver(ORDERS).select(star.ORDER_COLUMNS), feeds.silver(PRODUCTS))
+    feeds, gold = Replay(spark, data_dir), open_lake(spark, root).gold
+    orders, products = materialize_all(feeds.silver(ORDERS).select(star.ORDER_COLUMNS), feeds.silver(PRODUCTS))
     _log(gold.refresh(orders, products, feeds.preserved_history(), short=False).verdict)
     return gold.latest().read(FACTS)
 
@@ -72,7 +73,7 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gate_verdict(feeds: Replay, *, silver_only: bool = False) -> quality.Verdict:
     """Test Silver, and unless told otherwise the preserved dimension and the facts that are rebuilt from it."""
-    silver = dict(zip(ENTITIES, stored(*map(feeds.silver, ENTITIES))))
+    silver = dict(zip(ENTITIES, materialize_all(*map(feeds.silver, ENTITIES))))
     tests = quality.silver_tests(silver)
     if not silver_only:
         facts = star.order_facts(silver[ORDERS], silver[PRODUCTS], feeds.preserved_history(), feeds.hot, short=False)

@@ -8,19 +8,21 @@ from pyspark.sql import functions as F
 from chronolake.entities import CUSTOMERS, PRODUCTS
 from chronolake.lake.dataset import Dataset
 from chronolake.lake.gold import DIMENSION
+from chronolake.lake.history import History
 from chronolake.marts.customers import ATTRIBUTION
 from chronolake.marts.quality import silver_tests
 from chronolake.marts.star import VERSION_COLUMNS, customer_dimension
 from chronolake.operators.history import event_history, merge_unchanged_versions
-from chronolake.plans.replay import Replay, new_folder, new_lake, publish
+from chronolake.plans.outputs import job_folder, open_lake, publish
+from chronolake.plans.replay import Replay
 from chronolake.session import concurrently, materialize, overlapped
 
 _KEYED_VERSION = ["version_key as customer_version_key", *VERSION_COLUMNS]
 
 
-def scd2_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def scd2_snapshot(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Upsert, test and snapshot the customers batch by batch, and publish the history as the customer dimension."""
-    feeds, lake = Replay(spark, data_dir), new_lake(spark)
+    feeds, lake = Replay(spark, data_dir), open_lake(spark, root)
     silver, history = lake.silver(CUSTOMERS), lake.history()
     winners = materialize(feeds.winners(CUSTOMERS), "winners", "batch_no")
 
@@ -33,21 +35,21 @@ def scd2_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
         return customers
 
     overlapped(spark, feeds.batch_numbers("raw_customers"), upsert, test, history.snapshot)
-    return publish(DIMENSION, customer_dimension(history.read()))
+    return publish(DIMENSION, customer_dimension(history.read()), root)
 
 
-def product_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Publish the names and categories that products have had, which the current-state table forgets."""
     versions = Replay(spark, data_dir).history(PRODUCTS).drop("version_key", "opened_by", "closed_by")
-    return publish("dim_product_scd2", versions.withColumn("is_current", F.isnull("valid_to")))
+    return publish("dim_product_scd2", versions.withColumn("is_current", F.isnull("valid_to")), root)
 
 
-def snapshot_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_resume(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Advance a preserved history by a snapshot of Silver, retry it, and say what became of each row."""
     feeds = Replay(spark, data_dir)
     history, customers = concurrently(
         spark,
-        lambda: new_lake(spark).history().adopt(feeds.preserved_history()),
+        lambda: _history_or(feeds.preserved_history(), root),
         lambda: materialize(feeds.silver(CUSTOMERS), "customers"),
     )
     history.snapshot(customers)
@@ -56,27 +58,33 @@ def snapshot_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.read().selectExpr(*_KEYED_VERSION, f"{action} as action")
 
 
-def customer_event_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_event_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Write a history of every source version, also those that snapshots miss, and set ambiguous rows aside."""
     events, ambiguous = event_history(Replay(spark, data_dir).cleaned(CUSTOMERS), CUSTOMERS)
-    tables = Dataset(new_folder(spark, "event-history"))
+    tables = Dataset(job_folder(spark, "event_history", root))
     concurrently(spark, lambda: tables.replace("events", events), lambda: tables.replace("ambiguous", ambiguous))
     return tables.commit().read("events").select(VERSION_COLUMNS)
 
 
-def history_correction(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_correction(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Apply the approved, backdated corrections to the history by splitting or replacing versions."""
     feeds = Replay(spark, data_dir)
-    history = new_lake(spark).history().adopt(feeds.history()).correct(feeds.table("customer_corrections"))
+    history = _history_or(feeds.history(), root).correct(feeds.table("customer_corrections"))
     return history.read().select(*VERSION_COLUMNS, "correction_id")
 
 
-def history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_repair(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Rebuild the intervals of the preserved history so that each customer has one unbroken timeline."""
-    history = new_lake(spark).history().adopt(Replay(spark, data_dir).preserved_history()).repair()
+    history = _history_or(Replay(spark, data_dir).preserved_history(), root).repair()
     return history.read().selectExpr(*_KEYED_VERSION, "repaired")
 
 
 def history_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge consecutive versions that attribute orders alike, for a smaller dimension."""
     return merge_unchanged_versions(Replay(spark, data_dir).history(), CUSTOMERS.key, ATTRIBUTION)
+
+
+def _history_or(versions: DataFrame, root: str | None) -> History:
+    """Open the lake's history, starting it from these versions if it has none."""
+    history = open_lake(versions.sparkSession, root).history()
+    return history if history.version else history.adopt(versions)

@@ -10,25 +10,26 @@ from chronolake.errors import ExtractFailed
 from chronolake.lake import ingest
 from chronolake.lake.bronze import Manifest
 from chronolake.lake.layout import Lake
-from chronolake.plans.replay import Replay, new_lake, with_batch_id
+from chronolake.plans.outputs import open_lake
+from chronolake.plans.replay import Replay, with_batch_id
 from chronolake.session import report_frame, scratch
 from chronolake.sources.feeds import Feeds
 
 _ROW_COUNTS = {"customers": "customer_rows", "orders": "order_rows", "products": "product_rows"}
 
 
-def bronze_land(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_land(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Land the raw batches as JSON Lines, and return their manifests."""
     feeds = Replay(spark, data_dir)
     entries = (
         {"batch_no": int(manifest.batch_id), "entity": entity, **asdict(landed)}
-        for manifest in new_lake(spark).bronze.land_all(feeds.batch_ids, feeds.extracts())
+        for manifest in open_lake(spark, root).bronze.land_all(feeds.batch_ids, feeds.extracts())
         for entity, landed in manifest.entities.items()
     )
     return report_frame(spark, entries, "batch_no bigint, entity string, row_count bigint, path string, digest string")
 
 
-def ingest_live_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_live_sources(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Extract the web shop's three sources and land every batch that is complete, reporting its record counts."""
 
     def describe(batch_id: str, outcome: Manifest | ExtractFailed) -> dict:
@@ -37,14 +38,14 @@ def ingest_live_sources(spark: SparkSession, data_dir: str) -> DataFrame:
         counts = {_ROW_COUNTS[entity]: landed.row_count for entity, landed in outcome.entities.items()}
         return {"batch_no": int(batch_id), "status": "committed", **counts}
 
-    outcomes = land_web_shop(new_lake(spark), Feeds(spark, data_dir))
+    outcomes = land_web_shop(open_lake(spark, root), Feeds(spark, data_dir))
     schema = "batch_no bigint, status string, customer_rows bigint, order_rows bigint, product_rows bigint"
     return report_frame(spark, map(describe, outcomes, outcomes.values()), schema)
 
 
-def ingest_file_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_file_drops(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Land each batch that is delivered as files exactly once, and give every delivery its status."""
-    return ingest.ingest_drops(new_lake(spark), Feeds(spark, data_dir).spread("drop_files"))
+    return ingest.ingest_drops(open_lake(spark, root), Feeds(spark, data_dir).spread("drop_files"))
 
 
 def land_web_shop(lake: Lake, feeds: Feeds) -> dict[str, Manifest | ExtractFailed]:

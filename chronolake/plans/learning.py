@@ -15,16 +15,17 @@ from chronolake.models.forecast import forecast_days
 from chronolake.models.recommendations import recommend
 from chronolake.models.segments import segment_customers
 from chronolake.operators.frames import union_all
-from chronolake.plans.replay import Replay, publish
+from chronolake.plans.outputs import publish
+from chronolake.plans.replay import Replay
 from chronolake.session import materialize, measured, work_dir
 
 _FORECAST_DAYS = 14
 _UNSEEN_BY_RECOMMENDER = 30 * MICROS_PER_DAY
 
 
-def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_identity_groups(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Write the table that maps customer ids to one identity where shared email addresses link them."""
-    return publish("customer_identities", identity.identity_groups(Replay(spark, data_dir).cleaned(CUSTOMERS)))
+    return publish("customer_identities", identity.identity_groups(Replay(spark, data_dir).cleaned(CUSTOMERS)), root)
 
 
 def fuzzy_customer_match(spark: SparkSession, data_dir: str) -> DataFrame:

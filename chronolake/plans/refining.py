@@ -13,7 +13,8 @@ from chronolake.lake.silver import SilverTable
 from chronolake.marts.restatements import order_changes
 from chronolake.operators import versions
 from chronolake.operators.frames import per_entity
-from chronolake.plans.replay import Replay, new_folder, new_lake
+from chronolake.plans.outputs import job_folder, open_lake
+from chronolake.plans.replay import Replay
 from chronolake.session import concurrently, materialize
 
 
@@ -32,9 +33,9 @@ def clean_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return Replay(spark, data_dir).cleaned(PRODUCTS)
 
 
-def quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_rows(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Quarantine the invalid rows of all entities, with the fields at fault and the raw record as evidence."""
-    quarantine = new_lake(spark).quarantine
+    quarantine = open_lake(spark, root).quarantine
     quarantine.replace(Replay(spark, data_dir).rejects())
     return quarantine.read()
 
@@ -68,32 +69,32 @@ def stale_update_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_entity(ENTITIES, verdicts)
 
 
-def silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_customers(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Upsert the customer batches into a table with one row per customer."""
-    return _loaded(Replay(spark, data_dir), CUSTOMERS)
+    return _loaded(Replay(spark, data_dir), CUSTOMERS, root)
 
 
-def silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_orders(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Upsert the order batches, with their revisions and resends, into a table with one row per order."""
-    return _loaded(Replay(spark, data_dir), ORDERS)
+    return _loaded(Replay(spark, data_dir), ORDERS, root)
 
 
-def silver_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_products(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Upsert the catalogue extracts into a table with one row per product."""
-    return _loaded(Replay(spark, data_dir), PRODUCTS)
+    return _loaded(Replay(spark, data_dir), PRODUCTS, root)
 
 
-def silver_restore(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_restore(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Load all order batches, then undo the newest one by restoring the table's version from before it."""
-    table = new_lake(spark).silver(ORDERS)
+    table = open_lake(spark, root).silver(ORDERS)
     table.restore(catch_up(table, Replay(spark, data_dir)))
     return table.read()
 
 
-def silver_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_change_feed(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Publish the inserts and updates that each batch makes to Silver orders. A batch replaces its own changes."""
     changes = order_changes(versions.written_versions(Replay(spark, data_dir).winners(ORDERS), ORDERS))
-    feed = Dataset(new_folder(spark, "change-feed"))
+    feed = Dataset(job_folder(spark, "change_feed", root))
     feed.replace_parts("order_changes", changes, F.col("batch_no"))
     return feed.commit().read("order_changes")
 
@@ -118,7 +119,7 @@ def catch_up(table: SilverTable, feeds: Replay) -> int:
     return before_newest
 
 
-def _loaded(feeds: Replay, contract: Contract) -> DataFrame:
-    table = new_lake(feeds.spark).silver(contract)
+def _loaded(feeds: Replay, contract: Contract, root: str | None) -> DataFrame:
+    table = open_lake(feeds.spark, root).silver(contract)
     catch_up(table, feeds)
     return table.read()

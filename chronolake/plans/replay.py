@@ -1,16 +1,14 @@
-"""What the plans start from: the state that all batches of the feeds lead to, and fresh places to write."""
+"""What the plans start from: the state that all batches of the feeds lead to."""
 
 from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chronolake.contract import Contract
 from chronolake.entities import CUSTOMERS, ENTITIES, ORDERS, PRODUCTS
-from chronolake.folders import Folder
-from chronolake.lake.dataset import Dataset
 from chronolake.lake.layout import Lake
 from chronolake.marts.star import HotKeys, order_facts, with_customer_at_order
 from chronolake.operators import versions
@@ -18,7 +16,8 @@ from chronolake.operators.cleaning import accepted, judge, rejected
 from chronolake.operators.frames import union_all
 from chronolake.operators.history import snapshot_history
 from chronolake.operators.skew import hot_keys
-from chronolake.session import concurrently, materialize, work_dir
+from chronolake.plans.outputs import open_lake
+from chronolake.session import materialize_all
 from chronolake.sources.feeds import Feeds
 
 
@@ -77,17 +76,17 @@ class Replay(Feeds):
 
     def forecast_statuses(self) -> dict[int, str]:
         """The status that each batch would get from a load that refuses batches as a whole."""
-        candidates = stored(*(versions.batch_candidates(self.cleaned(contract), contract) for contract in ENTITIES))
-        refusals = versions.forecast_refusals(dict(zip(ENTITIES, candidates)))
+        candidates = [versions.batch_candidates(self.cleaned(contract), contract) for contract in ENTITIES]
+        refusals = versions.forecast_refusals(dict(zip(ENTITIES, materialize_all(*candidates))))
         return dict.fromkeys(self.batch_numbers(), "applied") | refusals
 
     def extracts(self) -> dict[str, DataFrame]:
         """The raw rows of all entities, ready for landing."""
         return {contract.name: with_batch_id(self.raw(contract)) for contract in ENTITIES}
 
-    def landed(self) -> Lake:
-        """Land all raw batches in a new lake."""
-        lake = new_lake(self.spark)
+    def landed(self, root: str | None = None) -> Lake:
+        """Land all raw batches, by default in a new lake."""
+        lake = open_lake(self.spark, root)
         lake.bronze.land_all(self.batch_ids, self.extracts())
         return lake
 
@@ -95,26 +94,3 @@ class Replay(Feeds):
 def with_batch_id(rows: DataFrame) -> DataFrame:
     """Name each row's batch after its number."""
     return rows.withColumn("batch_id", F.col("batch_no").cast("string"))
-
-
-def new_folder(spark: SparkSession, label: str) -> Folder:
-    """Name a folder in shared storage that no other run uses."""
-    return Folder(spark, work_dir(spark, label))
-
-
-def new_lake(spark: SparkSession) -> Lake:
-    """Open an empty lake in shared storage."""
-    return Lake(spark, work_dir(spark, "lake"))
-
-
-def publish(table: str, rows: DataFrame) -> DataFrame:
-    """Write a table in full, commit it, let SQL read it by name, and return it as stored."""
-    dataset = Dataset(new_folder(rows.sparkSession, "mart"))
-    stored = dataset.replace(table, rows)
-    dataset.commit().register_views()
-    return stored
-
-
-def stored(*frames: DataFrame) -> list[DataFrame]:
-    """Write frames that are about to be read several times, side by side."""
-    return concurrently(frames[0].sparkSession, *(lambda rows=rows: materialize(rows, "reused") for rows in frames))

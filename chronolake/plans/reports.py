@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chronolake.entities import ORDERS, PRODUCTS
 from chronolake.marts import customers, revenue, sketches
-from chronolake.plans.replay import Replay, publish
+from chronolake.plans.outputs import publish
+from chronolake.plans.replay import Replay
 
 
-def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_rollup(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Rebuild the revenue mart by month, tier and category, with subtotals."""
-    return publish("revenue_rollup", revenue.rollup(Replay(spark, data_dir).facts()))
+    return publish("revenue_rollup", revenue.rollup(Replay(spark, data_dir).facts()), root)
 
 
 def top_products_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,9 +32,9 @@ def attribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.drift_from_history(feeds.silver(ORDERS), feeds.history(), feeds.hot)
 
 
-def approx_buyers_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_buyers_by_city(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store a summary of the buyers per city and month, and estimate distinct buyers from the summaries alone."""
-    summaries = publish("buyer_sketches", sketches.buyer_sketches(Replay(spark, data_dir).attributed_orders()))
+    summaries = publish("buyer_sketches", sketches.buyer_sketches(Replay(spark, data_dir).attributed_orders()), root)
     return sketches.estimated_buyers(summaries)
 
 

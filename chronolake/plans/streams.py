@@ -1,69 +1,69 @@
-"""Running the streaming jobs over everything that the feeds hold so far, and returning the tables they keep."""
+"""Running the streaming jobs over everything that the feeds hold so far, and returning the tables they keep.
 
-from __future__ import annotations
+Called again with the same ``root``, a job resumes from its checkpoint and reads only the files that are new.
+"""
 
-from collections.abc import Callable
-from functools import partial
+from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from chronolake.entities import ENTITIES, ORDERS
-from chronolake.folders import Folder
 from chronolake.lake.dataset import Dataset
 from chronolake.marts.star import customer_dimension
-from chronolake.plans.replay import Replay, new_folder
-from chronolake.session import materialize
+from chronolake.plans.outputs import job_folder
+from chronolake.plans.replay import Replay
+from chronolake.session import materialize, scratch
 from chronolake.sources.feeds import Feeds
 from chronolake.streaming import commits, customers, orders, pending
 from chronolake.streaming.increments import drain
 
 
-def stream_validate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_validate_orders(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Send each arriving order row to the clean table or to quarantine, and keep counts per batch."""
-    tables = _run(spark, partial(orders.validate_orders, Feeds(spark, data_dir).stream("raw_orders")))
-    return orders.read(tables, "batch_counts")
+    folder = job_folder(spark, "validated_orders", root)
+    drain(orders.validate_orders(Feeds(spark, data_dir).stream("raw_orders"), folder))
+    return orders.read(Dataset(folder), "batch_counts")
 
 
-def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_silver_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Keep a current-state order table from versions that may arrive in any order."""
-    tables = _run(spark, partial(orders.upsert_orders, Feeds(spark, data_dir).stream("raw_orders")))
-    return orders.read(tables, "orders").select(*ORDERS.columns, "ambiguous")
+    folder = job_folder(spark, "current_orders", root)
+    drain(orders.upsert_orders(Feeds(spark, data_dir).stream("raw_orders"), folder))
+    return orders.read(Dataset(folder), "orders").select(*ORDERS.columns, "ambiguous")
 
 
-def stream_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_customer_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Maintain customer history from a change stream, splitting intervals when earlier versions arrive late."""
-    tables = _run(spark, partial(customers.maintain_history, Feeds(spark, data_dir).stream("raw_customers")))
-    return customer_dimension(customers.read_history(tables)).drop("customer_version_key")
+    folder = job_folder(spark, "streamed_history", root)
+    drain(customers.maintain_history(Feeds(spark, data_dir).stream("raw_customers"), folder))
+    return customer_dimension(customers.read_history(Dataset(folder))).drop("customer_version_key")
 
 
-def stream_revenue_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_revenue_by_city(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Keep daily revenue by city current as orders arrive, taking back the amounts of revised ones."""
-    feeds = Replay(spark, data_dir)
-    history = materialize(feeds.history().drop("name", "email"), "history")
-    return orders.read(_run(spark, partial(orders.track_revenue, feeds.stream("raw_orders"), history)), "daily_revenue")
+    feeds, folder = Replay(spark, data_dir), job_folder(spark, "daily_revenue", root)
+    with scratch(spark):
+        history = materialize(feeds.history().drop("name", "email"), "history")
+        drain(orders.track_revenue(feeds.stream("raw_orders"), history, folder))
+    return orders.read(Dataset(folder), "daily_revenue")
 
 
-def stream_order_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_order_activity(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Monitor the order source by hour of change, counting each version once however often it is sent."""
-    tables = _run(spark, partial(orders.track_activity, Feeds(spark, data_dir).stream("raw_orders")))
-    return orders.read(tables, "hourly_activity")
+    folder = job_folder(spark, "order_activity", root)
+    drain(orders.track_activity(Feeds(spark, data_dir).stream("raw_orders"), folder))
+    return orders.read(Dataset(folder), "hourly_activity")
 
 
-def stream_batch_commits(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_batch_commits(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Watch the archive's objects arrive, and release each batch once it is complete and intact."""
-    tables = _run(spark, partial(commits.release_batches, Feeds(spark, data_dir).stream("bronze_objects")))
-    return commits.read_queue(tables)
+    folder = job_folder(spark, "released_batches", root)
+    drain(commits.release_batches(Feeds(spark, data_dir).stream("bronze_objects"), folder))
+    return commits.read_queue(Dataset(folder))
 
 
-def stream_pending_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_pending_orders(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Match the three raw streams, and list the orders that arrived before their customer or product."""
-    feeds = Feeds(spark, data_dir)
-    streams = {contract: feeds.stream(f"raw_{contract.name}") for contract in ENTITIES}
-    return pending.read_waiting(_run(spark, partial(pending.hold_early_orders, streams)))
-
-
-def _run(spark: SparkSession, job: Callable[[Folder], DataStreamWriter]) -> Dataset:
-    folder = new_folder(spark, "stream")
-    drain(job(folder))
-    return Dataset(folder)
+    feeds, folder = Feeds(spark, data_dir), job_folder(spark, "waiting_orders", root)
+    drain(pending.hold_early_orders({entity: feeds.stream(f"raw_{entity.name}") for entity in ENTITIES}, folder))
+    return pending.read_waiting(Dataset(folder))

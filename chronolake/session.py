@@ -88,6 +88,11 @@ def materialize(frame: DataFrame, label: str, *partition_by: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """Materialize several frames side by side."""
+    return concurrently(frames[0].sparkSession, *(partial(materialize, frame, "reused") for frame in frames))
+
+
 def measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:
     """Attach aggregates that are taken while the frame is written, which saves a scan.
 

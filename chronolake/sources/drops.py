@@ -7,11 +7,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chronolake.contract import Contract
+from chronolake.contract import SAFE_BATCH_ID, Contract
 from chronolake.entities import CUSTOMERS, ENTITIES, ORDERS, PRODUCTS
 from chronolake.functions.parsing import matches
 from chronolake.functions.records import canonical_json, content_digest, first_where, rows_of
-from chronolake.lake.bronze import SAFE_BATCH_ID
 from chronolake.operators.frames import bag_difference, per_entity, union_all
 from chronolake.session import for_each, materialize
 from chronolake.sources.csv_files import csv_structure, scan_csv

@@ -14,7 +14,11 @@ def spark(tmp_path_factory):
     """A session in a zone with an odd offset and daylight saving, so that any dependence on the zone shows."""
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        # The jobs here are too short to repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.driver.memory": "6g",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",

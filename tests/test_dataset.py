@@ -70,6 +70,12 @@ def test_the_lock_admits_one_caller_and_is_freed_by_a_failure(folder):
         lock.renew()
 
 
+def test_a_living_holder_keeps_the_lock_beyond_its_first_lease(folder, monkeypatch):
+    monkeypatch.setattr("chronolake.lake.lock._HEARTBEAT_SECONDS", 0.2)
+    with RunLock(folder, lease_seconds=3), pytest.raises(LockTimeout), RunLock(folder, wait_seconds=4):
+        pytest.fail("two callers hold the lock")
+
+
 def test_an_expired_lease_is_taken_over_and_its_holder_is_told(folder):
     slow = RunLock(folder, lease_seconds=0).__enter__()
     with RunLock(folder, wait_seconds=0) as successor:

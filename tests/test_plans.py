@@ -36,6 +36,27 @@ def test_on_empty_feeds(spark, tmp_path, name):
     assert_matches_sql(PLANS[name](spark, write_feeds(tmp_path)), name, tmp_path)
 
 
+@pytest.mark.parametrize(
+    "name", ["history_correction", "revenue_by_city", "silver_change_feed", "silver_products", "snapshot_resume"]
+)
+def test_repeating_a_plan_on_one_lake_changes_nothing(spark, odd_dir, tmp_path, name):
+    PLANS[name](spark, odd_dir, str(tmp_path))
+    assert_matches_sql(PLANS[name](spark, odd_dir, str(tmp_path)), name, odd_dir)
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "source"),
+    [
+        ("csv_source", "refused_exports", "crm_exports"),
+        ("json_array_source", "refused_order_files", "drop_files"),
+        ("paged_api_source", "failed_extracts", "api_responses"),
+    ],
+)
+def test_a_source_reports_what_it_refused(spark, odd_dir, name, table, source):
+    PLANS[name](spark, odd_dir)
+    assert spark.table(table).count() == by_sql("refused_inputs", odd_dir)["source"].to_pylist().count(source) > 0
+
+
 @pytest.mark.parametrize(
     ("name", "column", "outcomes"),
     [

@@ -20,7 +20,6 @@ INCREMENTS = 3
 @pytest.fixture
 def disturbed(spark, odd_dir, tmp_path, folder, monkeypatch):
     """Run a plan again and again on one checkpoint while its tables grow, check its result and return its tables."""
-    monkeypatch.setattr(streams, "new_folder", lambda *_: folder)
     commit = Dataset.commit
 
     def stop_before(tables, **notes):
@@ -44,11 +43,13 @@ def disturbed(spark, odd_dir, tmp_path, folder, monkeypatch):
                 deliver(name, slice(number, None, INCREMENTS))
             with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="InterruptedError"):
                 patched.setattr(Dataset, "commit", stop)
-                plan(spark, str(tmp_path))
-            result = plan(spark, str(tmp_path))
+                plan(spark, str(tmp_path), folder.path)
+            result = plan(spark, str(tmp_path), folder.path)
         assert_matches_sql(result, plan.__name__, odd_dir)
-        assert Dataset(folder).version == INCREMENTS
-        return Dataset(folder)
+        (job,) = (folder / "marts").names()
+        tables = Dataset(folder / "marts" / job)
+        assert tables.version == INCREMENTS
+        return tables
 
     return run
 
