@@ -15,9 +15,12 @@ from chronolake.functions.records import differs
 from chronolake.lake.dataset import Dataset
 from chronolake.marts.star import FACT_COLUMNS, ORDER_COLUMNS, HotKeys, order_facts
 from chronolake.operators.skew import lookup
-from chronolake.session import materialize, measured
+from chronolake.session import measured
+
+_FACTS = "fact_orders"
+_REPLACED = "replaced_facts"
+_MOST_REPLACED_SHARE = 0.5
 
-_TABLE = "fact_orders"
 _LOOKED_UP = [name for name in FACT_COLUMNS if name not in ORDER_COLUMNS]
 _SCHEMA = ", ".join([ORDERS.schema(ORDER_COLUMNS), *(f"{name} string" for name in _LOOKED_UP), "batch_no bigint"])
 _REPORTED = [name for name in FACT_COLUMNS if name != "customer_version_key"]
@@ -25,14 +28,21 @@ _EXACT = Context(prec=38)
 
 
 class IncrementalFacts:
-    """Order facts, each with the ``batch_no`` that last wrote it."""
+    """Order facts, each with the ``batch_no`` that last wrote it.
+
+    One renamed product has orders in every file, so replacing facts in place would rewrite the table for each batch.
+    A merge therefore adds the new facts and lists those they replace, which readers leave out. The table is only
+    rewritten once that list has grown to half its size.
+    """
 
     def __init__(self, folder: Folder) -> None:
         self._dataset = Dataset(folder)
 
     def read(self) -> DataFrame:
-        """Read the facts."""
-        return self._dataset.read(_TABLE, _SCHEMA)
+        """Read the facts, one per order."""
+        replaced = self._dataset.read(_REPLACED, "order_id string, batch_no bigint")
+        current = self._dataset.read(_FACTS, _SCHEMA).join(replaced, replaced.columns, "left_anti")
+        return current.select(*FACT_COLUMNS, "batch_no")
 
     def is_past(self, batch_no: int) -> bool:
         """Tell whether the facts already reflect a later batch."""
@@ -48,14 +58,15 @@ class IncrementalFacts:
             raise BatchOutOfOrder(f"the facts already reflect a batch after {batch_no}")
         if self._dataset.notes.get("batch_no") != batch_no:
             affected = self._affected_orders(batch_no, orders, products, history, hot)
-            self._merge(batch_no, order_facts(affected, products, history, hot, "old", "batch_no"))
+            self._merge(batch_no, order_facts(affected, products, history, hot, "old", "old_batch_no"))
         return self._dataset.notes | {"revenue": Decimal(self._dataset.notes["revenue"])}
 
     def _affected_orders(
         self, batch_no: int, orders: DataFrame, products: DataFrame, history: DataFrame, hot: HotKeys
     ) -> DataFrame:
-        """Return the orders to join again, each with its ``old`` fact and the ``batch_no`` that wrote that."""
-        stored = self.read().select(*ORDER_COLUMNS, F.struct(*FACT_COLUMNS).alias("old"), "batch_no")
+        """Return the orders to join again, each with its ``old`` fact and the ``old_batch_no`` that wrote it."""
+        old = {"old": F.struct(*FACT_COLUMNS), "old_batch_no": F.col("batch_no")}
+        stored = self.read().withColumns(old).select(*ORDER_COLUMNS, *old)
         in_batch = F.col("batch_no") == batch_no
         orders = orders.where(in_batch).select(ORDER_COLUMNS)
         changes = {
@@ -66,26 +77,34 @@ class IncrementalFacts:
         for key, changed in changes.items():
             flagged = lookup(flagged, changed, key, hot=hot[key], spread_by=["order_id"])
         restated = flagged.where("product_changed or valid_from <= ordered_at").join(orders, "order_id", "left_anti")
-        revised = stored.join(orders, "order_id", "left_semi").select("order_id", "old", "batch_no")
+        revised = stored.join(orders, "order_id", "left_semi").select("order_id", *old)
         return orders.join(revised, "order_id", "left").unionByName(restated.select(stored.columns))
 
     def _merge(self, batch_no: int, facts: DataFrame) -> None:
         visibly = differs(F.struct(*_REPORTED), F.struct(*(f"old.{name}" for name in _REPORTED)))
         changes, observation = measured(
-            facts.where(differs(F.struct(*FACT_COLUMNS), "old")),
-            touched=F.collect_set("batch_no"),
+            facts.where(differs(F.struct(*FACT_COLUMNS), "old")).withColumn("batch_no", F.lit(batch_no).cast("bigint")),
             inserted=F.count_if(F.isnull("old")),
+            replaced=F.count("old"),
             restated=F.count_if(F.isnotnull("old") & visibly),
             growth=(total() - total("old.order_amount")).cast("string"),
         )
-        changes = materialize(changes.drop("old").withColumn("batch_no", F.lit(batch_no).cast("bigint")), "new-facts")
-        seen, before = observation.get, {"fact_rows": 0, "revenue": 0} | self._dataset.notes
-        self._dataset.merge(_TABLE, changes, changes.select("order_id"), "batch_no", seen["touched"])
+        written = self._dataset.append(_FACTS, changes.drop("old"))
+        seen, before = observation.get, {"fact_rows": 0, "replaced_rows": 0, "revenue": 0} | self._dataset.notes
+        if seen["replaced"]:
+            self._dataset.append(_REPLACED, written.selectExpr("order_id", "old_batch_no as batch_no").dropna())
+
+        fact_rows, replaced_rows = before["fact_rows"] + seen["inserted"], before["replaced_rows"] + seen["replaced"]
+        if replaced_rows > _MOST_REPLACED_SHARE * fact_rows:
+            self._dataset.replace(_FACTS, self.read())
+            self._dataset.drop(_REPLACED)
+            replaced_rows = 0
         self._dataset.commit(
             batch_no=batch_no,
             inserted=seen["inserted"],
             restated=seen["restated"],
             unchanged=before["fact_rows"] - seen["restated"],
-            fact_rows=before["fact_rows"] + seen["inserted"],
+            fact_rows=fact_rows,
+            replaced_rows=replaced_rows,
             revenue=str(_EXACT.add(Decimal(before["revenue"]), Decimal(seen["growth"]))),
         )

@@ -16,7 +16,7 @@ from chronolake.operators.history import history_after
 from chronolake.operators.versions import written_versions
 from chronolake.plans.outputs import job_folder, open_lake, publish
 from chronolake.plans.replay import Replay
-from chronolake.session import concurrently, materialize, materialize_all, report_frame, scratch
+from chronolake.session import concurrently, materialize, materialize_all, report_frame
 
 
 def fact_orders(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -50,8 +50,7 @@ def refresh_facts(facts: IncrementalFacts, feeds: Replay) -> list[dict]:
 
     def refresh(batch_no: int) -> dict:
         current = history_after(products, batch_no).where("valid_to is null").withColumnRenamed("opened_by", "batch_no")
-        with scratch(feeds.spark):
-            return facts.refresh(batch_no, orders, current, history_after(history, batch_no), hot)
+        return facts.refresh(batch_no, orders, current, history_after(history, batch_no), hot)
 
     return [refresh(batch_no) for batch_no in batch_nos if not facts.is_past(batch_no)]
 

@@ -30,6 +30,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Every batch runs the same few hundred generated classes, which the default cache would compile again each time.
     "spark.sql.codegen.cache.maxEntries": "5000",
+    # Recording the Python line behind every expression multiplies the calls that building a plan takes.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

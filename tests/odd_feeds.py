@@ -86,7 +86,8 @@ def _raw_feeds(dice):
             if batch_no != 4:
                 keys = sorted({(next(iter(row.values())), dice.choice(INSTANTS[first:last])) for row in made})
                 made = [make(dice, instant, key) for key, instant in keys]
-            broken = [row | {dice.choice(list(row)[2:][-3:]): dice.choice([None, " "])} for row in dice.sample(made, 2)]
+            victims = dice.sample(made, min(2, len(made)))
+            broken = [row | {dice.choice(list(row)[2:][-3:]): dice.choice([None, " "])} for row in victims]
             keyless = made[0] | {next(iter(made[0])): dice.choice([None, ""])}
             if batch_no != 10 or name == "raw_orders":
                 tables[name] += [row | {"batch_no": batch_no} for row in (*made, *made[:2], *broken, keyless)]

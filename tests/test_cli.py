@@ -1,10 +1,15 @@
 import csv
 import json
+from functools import partial
 
 import pytest
 
 from chronolake.cli import main
-from tests.support import customer, order, product
+from chronolake.entities import PRODUCTS
+from chronolake.sources.database import Database
+from chronolake.sources.live_api import fetch_responses
+from tests.support import customer, frame, order, product
+from tests.test_paged_api import START, TOKEN, page, service
 
 
 @pytest.fixture
@@ -39,6 +44,19 @@ def test_a_batch_goes_from_files_to_a_query(command, tmp_path):
     assert command("sql", "select revenue from revenue_by_city") == (0, [{"revenue": "30.00"}])
 
 
+def test_a_batch_is_landed_from_the_live_sources(spark, command, tmp_path, monkeypatch):
+    """The token and the database address are made up for the test."""
+    monkeypatch.setenv("SHOP_TOKEN", TOKEN)
+    monkeypatch.setenv("SHOP_DATABASE", "jdbc:made-up")
+    transport = service({START: [page(f"{START}/2", "O1")], f"{START}/2": [page(None, "O2", "O3")]})
+    monkeypatch.setattr("chronolake.cli.fetch_responses", partial(fetch_responses, transport=transport))
+    monkeypatch.setattr(Database, "read", lambda *_: frame(spark, [product(), product("P2")], PRODUCTS.text_schema))
+    secrets = ["--token-variable=SHOP_TOKEN", "--jdbc-url-variable=SHOP_DATABASE"]
+
+    code, manifest = command("ingest-live", "monday", delivered(tmp_path, "")[0], f"--orders-url={START}", *secrets)
+    assert (code, [entry["row_count"] for entry in manifest["entities"].values()]) == (0, [1, 3, 2])
+
+
 @pytest.mark.parametrize("orders", ["[{}]", ""])
 def test_a_broken_or_empty_file_is_named_and_nothing_lands(command, tmp_path, orders):
     code, message = command("ingest-files", "monday", *delivered(tmp_path, orders))

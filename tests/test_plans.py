@@ -1,5 +1,6 @@
 """Every plan whose result SQL can state is compared with that statement, on the sample feeds and on odd ones."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.resources import files
 from inspect import getmembers, isfunction
@@ -19,14 +20,24 @@ PLANS = {
 }
 
 
-@pytest.mark.parametrize("name", PLANS)
-def test_on_the_sample_feeds(spark, sample_dir, name):
-    assert_matches_sql(PLANS[name](spark, sample_dir("0.001")), name, sample_dir("0.001"))
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, odd_dir):
+    """Start the selected comparisons side by side, since one plan on so few rows leaves most cores idle."""
+    folders = {"sample": sample_dir("0.001"), "odd": odd_dir}
+
+    def compare(name, feeds):
+        assert_matches_sql(PLANS[name](spark, folders[feeds]), name, folders[feeds])
+
+    selected = [test for test in request.session.items if "comparisons" in test.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {test.name: pool.submit(compare, **test.callspec.params) for test in selected}
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("feeds", ["sample", "odd"])
 @pytest.mark.parametrize("name", PLANS)
-def test_on_odd_feeds(spark, odd_dir, name):
-    assert_matches_sql(PLANS[name](spark, odd_dir), name, odd_dir)
+def test_a_plan_returns_what_its_sql_states(request, comparisons, name, feeds):
+    comparisons[request.node.name].result()
 
 
 @pytest.mark.parametrize(

@@ -72,7 +72,9 @@ def test_a_repair_accounts_for_every_stored_row(feeds, lake):
     assert history.read().count() + dropped == lake.history(1).read().count() == feeds.preserved_history().count()
 
 
-def test_incremental_facts_end_as_a_full_rebuild_and_ignore_a_repeated_batch(feeds, folder, odd_dir):
+@pytest.mark.parametrize("share", [0, 100], ids=["always rewritten", "never rewritten"])
+def test_incremental_facts_end_as_a_full_rebuild_and_ignore_a_repeat(feeds, folder, odd_dir, monkeypatch, share):
+    monkeypatch.setattr("chronolake.lake.facts._MOST_REPLACED_SHARE", share)
     last = gold.refresh_facts(IncrementalFacts(folder), feeds)[-1]
     version = Dataset(folder).version
     inputs = (feeds.silver(ORDERS), feeds.table("catalog_products"), feeds.history(), feeds.hot)
