@@ -16,7 +16,9 @@ from chronolake.lake import ingest, runs
 from chronolake.lake.bronze import Manifest
 from chronolake.lake.layout import Lake
 from chronolake.lake.ledger import Stage, queue_order
-from chronolake.session import get_session, report_frame, scratch
+from chronolake.operators.frames import report_frame
+from chronolake.scratch import scratch
+from chronolake.session import get_session
 from chronolake.sources.database import Database
 from chronolake.sources.files import whole_files
 from chronolake.sources.live_api import fetch_responses

@@ -17,8 +17,8 @@ from chronolake.contract import SAFE_BATCH_ID, Contract
 from chronolake.errors import BronzeDamaged, ConcurrentWrite, LandingRefused
 from chronolake.folders import Folder
 from chronolake.functions.records import EMPTY_DIGEST, canonical_json, content_digest
-from chronolake.operators.frames import union_all
-from chronolake.session import empty_frame, for_each
+from chronolake.operators.frames import empty_frame, union_all
+from chronolake.parallel import for_each
 
 MANIFEST = "_manifest.json"
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from chronolake.errors import LakeError
 from chronolake.folders import Folder
 from chronolake.lake.journal import Journal
-from chronolake.session import empty_frame
+from chronolake.operators.frames import empty_frame
 
 
 class Dataset:

@@ -15,7 +15,7 @@ from chronolake.functions.records import differs
 from chronolake.lake.dataset import Dataset
 from chronolake.marts.star import FACT_COLUMNS, ORDER_COLUMNS, HotKeys, order_facts
 from chronolake.operators.skew import lookup
-from chronolake.session import measured
+from chronolake.scratch import measured
 
 _FACTS = "fact_orders"
 _REPLACED = "replaced_facts"
@@ -75,7 +75,7 @@ class IncrementalFacts:
         }
         flagged = stored
         for key, changed in changes.items():
-            flagged = lookup(flagged, changed, key, hot=hot[key], spread_by=["order_id"])
+            flagged = lookup(flagged, changed, key, hot=hot[key])
         restated = flagged.where("product_changed or valid_from <= ordered_at").join(orders, "order_id", "left_anti")
         revised = stored.join(orders, "order_id", "left_semi").select("order_id", *old)
         return orders.join(revised, "order_id", "left").unionByName(restated.select(stored.columns))

@@ -13,7 +13,8 @@ from chronolake.lake.dataset import Dataset
 from chronolake.marts import quality, star
 from chronolake.marts.quality import Verdict
 from chronolake.operators.skew import NONE_HOT, hot_keys
-from chronolake.session import concurrently, measured
+from chronolake.parallel import concurrently
+from chronolake.scratch import measured
 
 DIMENSION = "dim_customer_scd2"
 FACTS = "fact_orders"

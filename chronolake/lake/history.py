@@ -12,11 +12,11 @@ from chronolake.errors import LakeError
 from chronolake.folders import Folder
 from chronolake.lake.dataset import Dataset
 from chronolake.marts.quality import timeline_tests
-from chronolake.operators.frames import union_all
+from chronolake.operators.frames import empty_frame, union_all
 from chronolake.operators.history import advance_open_versions, apply_corrections, rebuild_intervals
 from chronolake.operators.intervals import LONG_HISTORY_VERSIONS
 from chronolake.operators.skew import hot_keys
-from chronolake.session import concurrently, empty_frame
+from chronolake.parallel import concurrently
 
 _VERSIONS = "versions"
 _SET_ASIDE = "set_aside"

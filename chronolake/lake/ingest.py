@@ -12,8 +12,9 @@ from chronolake.entities import CUSTOMERS, ORDERS, PRODUCTS
 from chronolake.errors import ExtractFailed
 from chronolake.lake.bronze import Manifest
 from chronolake.lake.layout import Lake
-from chronolake.operators.frames import union_all
-from chronolake.session import concurrently, for_each, materialize, report_frame
+from chronolake.operators.frames import report_frame, union_all
+from chronolake.parallel import concurrently, for_each
+from chronolake.scratch import materialize
 from chronolake.sources import drops
 from chronolake.sources.csv_files import scan_csv
 from chronolake.sources.database import as_text_records
@@ -79,9 +80,9 @@ def ingest_drops(lake: Lake, files: DataFrame) -> DataFrame:
     earlier = report_frame(lake.spark, committed, "batch_id string, entity string, digest string")
     scanned = drops.scan_drops(files)
     deliveries = materialize(drops.judge_deliveries(files, scanned, earlier), "deliveries")
-    chosen = deliveries.where("status = 'landed'")
-    lake.bronze.land_all(
-        [row.batch_id for row in chosen.select("batch_id").collect()],
-        {contract.name: records(rows).join(chosen, drops.DELIVERY, "left_semi") for contract, rows in scanned.items()},
-    )
+    delivery = F.concat_ws("/", *drops.DELIVERY)
+    chosen = dict(deliveries.where("status = 'landed'").select("batch_id", delivery).collect())
+    is_chosen = delivery.isin(list(chosen.values()))
+    extracts = {contract.name: records(rows).where(is_chosen) for contract, rows in scanned.items()}
+    lake.bronze.land_all(list(chosen), extracts)
     return deliveries.drop("landed_no")

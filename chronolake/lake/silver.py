@@ -13,7 +13,7 @@ from chronolake.folders import Folder
 from chronolake.lake.dataset import Dataset
 from chronolake.operators.cleaning import REJECT_SCHEMA
 from chronolake.operators.versions import REFUSING_VERDICTS, WRITING_VERDICTS, compare_with_stored
-from chronolake.session import materialize, measured
+from chronolake.scratch import materialize, measured
 
 
 @dataclass(frozen=True)

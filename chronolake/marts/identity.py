@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from chronolake.functions.records import rows_of
 from chronolake.operators.graph import connected_components
 from chronolake.operators.skew import hot_keys, lookup
-from chronolake.session import materialize
+from chronolake.scratch import materialize
 
 # Latin letters with a mark, and the same letters without it. A stroke is no mark to Unicode, so those are listed.
 _BASE_LETTERS = {

@@ -11,7 +11,7 @@ from chronolake.functions.records import first_where
 from chronolake.operators.calendar import Cutoffs
 from chronolake.operators.ordered import lower_median
 from chronolake.operators.skew import Hot, lookup
-from chronolake.session import materialize
+from chronolake.scratch import materialize
 
 
 def row_accounts(judged: DataFrame, contract: Contract) -> DataFrame:
@@ -122,7 +122,7 @@ def outlying_prices(orders: DataFrame, hot_products: Hot, factor: int = 10) -> D
     medians = lower_median(prices, "product_id", "unit_price").withColumnRenamed("median", "median_price")
     price, median = F.col("unit_price"), F.col("median_price")
     return (
-        lookup(prices, medians, "product_id", hot=hot_products, spread_by=["order_id"])
+        lookup(prices, medians, "product_id", hot=hot_products)
         .withColumn("direction", first_where({"high": price > median * factor, "low": price * factor < median}))
         .where("direction is not null")
     )

@@ -13,7 +13,7 @@ from chronolake.marts.star import HotKeys, with_customer_at_order
 from chronolake.operators.history import with_latest
 from chronolake.operators.intervals import join_nearest_version
 from chronolake.operators.skew import lookup
-from chronolake.session import materialize
+from chronolake.scratch import materialize
 
 
 def attributed_twice(orders: DataFrame, snapshots: DataFrame, other: DataFrame, hot: HotKeys) -> DataFrame:
@@ -95,14 +95,8 @@ def _bookings(order_history: DataFrame, history: DataFrame, hot: HotKeys) -> Dat
     orders = order_history.selectExpr("customer_id", "ordered_at", "order_amount", *lifetime)
     is_first = F.row_number().over(Window.partitionBy("customer_id").orderBy("opened_by")) == 1
     began = F.expr("valid_from <= ordered_at")
-    pairs = lookup(
-        orders,
-        history.withColumn("is_first", is_first),
-        "customer_id",
-        hot=hot["customer_id"],
-        spread_by=["ordered_at"],
-        condition=F.col("is_first") | began,
-    )
+    versions = history.withColumn("is_first", is_first)
+    pairs = lookup(orders, versions, "customer_id", hot=hot["customer_id"], condition=F.col("is_first") | began)
     start = F.greatest("born", "opened_by")
     end = F.least("revised", F.when(F.expr("valid_to <= ordered_at"), F.col("closed_by")))
     holds = began & ~F.col("is_deleted") & (end.isNull() | (start < end))

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from chronolake.functions.money import AMOUNT
 from chronolake.functions.times import utc_month
-from chronolake.session import materialize, measured, shuffle_partitions
+from chronolake.scratch import materialize, measured
+from chronolake.session import shuffle_partitions
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 

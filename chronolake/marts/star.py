@@ -43,7 +43,7 @@ def with_customer_at_order(orders: DataFrame, history: DataFrame, hot: HotKeys,
 def with_product(orders: DataFrame, products: DataFrame, hot: HotKeys) -> DataFrame:
     """Add the current ``product_name`` and ``category``, so that a rename restates old orders."""
     catalogue = products.select("product_id", "product_name", "category")
-    return lookup(orders, catalogue, "product_id", hot=hot["product_id"], spread_by=["ordered_at"])
+    return lookup(orders, catalogue, "product_id", hot=hot["product_id"])
 
 
 def order_facts(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chronolake.operators.skew import hot_keys, lookup
-from chronolake.session import materialize
+from chronolake.scratch import materialize
 
 # A word's confidence is worked out as if this many more products had it and lay in other categories.
 _DOUBT = 2
@@ -27,7 +27,7 @@ def predict_categories(products: DataFrame) -> DataFrame:
     without_own = "struct(leader.uses - int(leader.label <=> category) as uses, leader.label as label)"
     vote = F.array_max(F.expr(f"transform(leaders, leader -> {without_own})"))
     predictions = (
-        lookup(uses, _leading_categories(uses), "word", hot=hot_keys(uses, "word")["word"], spread_by=["product_id"])
+        lookup(uses, _leading_categories(uses), "word", hot=hot_keys(uses, "word")["word"])
         .withColumn("vote", vote)
         .where("vote.uses > 0")
         .groupBy("product_id")

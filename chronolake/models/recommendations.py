@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from chronolake.operators.ordered import with_running_total
 from chronolake.operators.skew import hot_keys, lookup
-from chronolake.session import materialize
+from chronolake.scratch import materialize
 
 # No category has an empty name.
 _WHOLE_SHOP = ""

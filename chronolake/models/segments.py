@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from chronolake.functions.money import orders_and_revenue
 from chronolake.functions.times import utc_date
-from chronolake.session import for_each, materialize, measured
+from chronolake.parallel import for_each
+from chronolake.scratch import materialize, measured
 
 _MEASURES = ("recency_days", "order_count", "revenue")
 _SEEDS = (1, 2)

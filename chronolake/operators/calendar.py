@@ -9,7 +9,7 @@ from chronolake.functions.times import count_at_or_below
 from chronolake.operators.history import close_intervals
 from chronolake.operators.intervals import join_history
 from chronolake.operators.ordered import with_running_total
-from chronolake.session import materialize
+from chronolake.scratch import materialize
 
 CUTOFFS_IN_PLAN = 256
 

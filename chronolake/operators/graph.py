@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chronolake.operators import skew
-from chronolake.session import materialize, measured
+from chronolake.scratch import materialize, measured
 
 LINKS_IN_ONE_ROW = 2_000
 

@@ -13,7 +13,7 @@ from chronolake.operators.frames import bag_difference, union_all
 from chronolake.operators.ordered import with_next
 from chronolake.operators.skew import NONE_HOT, Hot, lookup
 from chronolake.operators.versions import distinct_instants, written_versions
-from chronolake.session import materialize
+from chronolake.scratch import materialize
 
 
 def version_key(key: str, start: str = "valid_from", reissue: Column | None = None) -> Column:
@@ -96,9 +96,9 @@ def event_history(rows: DataFrame, contract: Contract) -> tuple[DataFrame, DataF
     instant = [contract.key, "updated_at"]
     instants = materialize(distinct_instants(rows, contract), "instants")
     starts = instants.where("not ambiguous").select(contract.key, *contract.attributes, "updated_at")
-    ambiguous = rows.select(contract.columns).join(instants.where("ambiguous"), instant, "left_semi")
+    ambiguous = rows.select(contract.columns).distinct().join(instants.where("ambiguous"), instant, "left_semi")
     history = close_intervals(starts.withColumnRenamed("updated_at", "valid_from"), contract.key)
-    return history.withColumn("version_key", version_key(contract.key)), ambiguous.select(contract.columns).distinct()
+    return history.withColumn("version_key", version_key(contract.key)), ambiguous.select(contract.columns)
 
 
 def apply_corrections(history: DataFrame, corrections: DataFrame, contract: Contract) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chronolake.functions.times import valid_at
 from chronolake.operators import skew
 from chronolake.operators.skew import NONE_HOT, Hot, lookup, salt_count
-from chronolake.session import materialize
+from chronolake.scratch import materialize
 
 LONG_HISTORY_VERSIONS = 64
 _BITS_PER_LEVEL = 4
@@ -21,7 +21,7 @@ def join_short_history(facts: DataFrame, versions: DataFrame, key: str, at: str,
     A fact is compared with all versions of its key, so this suits histories that are short by construction. Use
     ``join_history`` for any other.
     """
-    return lookup(facts, versions, key, hot=hot, spread_by=[at], condition=valid_at(F.col(at)))
+    return lookup(facts, versions, key, hot=hot, condition=valid_at(F.col(at)))
 
 
 def join_nearest_version(facts: DataFrame, history: DataFrame, key: str, at: str, hot: Hot = NONE_HOT) -> DataFrame:
@@ -32,7 +32,7 @@ def join_nearest_version(facts: DataFrame, history: DataFrame, key: str, at: str
     """
     timeline = history.withColumn("_first", F.row_number().over(Window.partitionBy(key).orderBy("valid_from")) == 1)
     nearest = F.expr(f"(_first or valid_from <= {at}) and (valid_to is null or {at} < valid_to)")
-    joined = lookup(facts, timeline, key, hot=hot, spread_by=[at], condition=nearest)
+    joined = lookup(facts, timeline, key, hot=hot, condition=nearest)
     return joined.withColumn("in_force", F.col("valid_from") <= F.col(at)).drop("_first")
 
 

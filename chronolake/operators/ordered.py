@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chronolake.operators.skew import Hot, hot_keys, is_hot
-from chronolake.session import materialize, shuffle_partitions
+from chronolake.scratch import materialize
+from chronolake.session import shuffle_partitions
 
 _SLICES_PER_PARTITION = 4
 

@@ -6,7 +6,7 @@ Which keys count as hot only ever changes the plan of an operator, never its res
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from types import MappingProxyType
 from typing import Any
 
@@ -70,25 +70,20 @@ def salt_count(spark: SparkSession, key: str, hot: Hot) -> Column:
 
 
 def lookup(
-    facts: DataFrame,
-    dimension: DataFrame,
-    key: str,
-    *,
-    hot: Hot = NONE_HOT,
-    spread_by: Sequence[str] = (),
-    condition: Column | None = None,
+    facts: DataFrame, dimension: DataFrame, key: str, *, hot: Hot = NONE_HOT, condition: Column | None = None
 ) -> DataFrame:
     """Left-join facts to a dimension on ``key`` and an optional further condition.
 
-    The facts of ``hot`` keys are salted by a hash of the ``spread_by`` columns, which is the same when a task is
-    retried, and only those keys' dimension rows are replicated. Nothing is broadcast by force: Spark does so when
-    it has measured the dimension as small.
+    The facts of ``hot`` keys are salted by a hash of their values, which is the same when a task is retried, and only
+    those keys' dimension rows are replicated. Nothing is broadcast by force: Spark does so when it has measured the
+    dimension as small.
     """
     spark = facts.sparkSession
     dimension = dimension.withColumnRenamed(key, "_key")
     on = [F.col(key) == F.col("_key")] + ([] if condition is None else [condition])
     if hot:
-        facts = facts.withColumn("_salt", F.pmod(F.hash(*(spread_by or facts.columns)), salt_count(spark, key, hot)))
+        salt = F.pmod(F.hash(*facts.columns), salt_count(spark, key, hot))
+        facts = facts.withColumn("_salt", F.when(is_hot(key, hot), salt).otherwise(0))
         dimension = dimension.withColumn("_copy", F.explode(F.sequence(F.lit(0), salt_count(spark, "_key", hot) - 1)))
         on.append(F.col("_salt") == F.col("_copy"))
     return facts.join(dimension, on, "left").drop("_key", "_salt", "_copy")

@@ -11,9 +11,9 @@ from chronolake.lake.layout import Lake
 from chronolake.lake.ledger import Stage
 from chronolake.lake.runs import run_batches
 from chronolake.operators.frames import per_entity
+from chronolake.parallel import concurrently
 from chronolake.plans.outputs import open_lake
 from chronolake.plans.replay import Replay
-from chronolake.session import concurrently
 
 
 class PlannedStop(Exception):

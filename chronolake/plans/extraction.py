@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from chronolake.entities import CUSTOMERS, ORDERS, PRODUCTS
 from chronolake.operators.frames import union_all
 from chronolake.plans.outputs import publish
-from chronolake.session import materialize, measured
+from chronolake.scratch import materialize, measured
 from chronolake.sources import archive, drops, paged_api
 from chronolake.sources.csv_files import scan_csv
 from chronolake.sources.database import Database, as_text_records

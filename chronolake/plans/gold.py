@@ -12,11 +12,13 @@ from chronolake.lake.facts import IncrementalFacts
 from chronolake.lake.gold import FACTS, REVENUE
 from chronolake.marts import quality, star
 from chronolake.operators import checks
+from chronolake.operators.frames import report_frame
 from chronolake.operators.history import history_after
 from chronolake.operators.versions import written_versions
+from chronolake.parallel import concurrently
 from chronolake.plans.outputs import job_folder, open_lake, publish
 from chronolake.plans.replay import Replay
-from chronolake.session import concurrently, materialize, materialize_all, report_frame
+from chronolake.scratch import materialize, materialize_all
 
 
 def fact_orders(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

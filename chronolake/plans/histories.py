@@ -13,9 +13,10 @@ from chronolake.marts.customers import ATTRIBUTION
 from chronolake.marts.quality import silver_tests
 from chronolake.marts.star import VERSION_COLUMNS, customer_dimension
 from chronolake.operators.history import event_history, merge_unchanged_versions
+from chronolake.parallel import concurrently, overlapped
 from chronolake.plans.outputs import job_folder, open_lake, publish
 from chronolake.plans.replay import Replay
-from chronolake.session import concurrently, materialize, overlapped
+from chronolake.scratch import materialize
 
 _KEYED_VERSION = ["version_key as customer_version_key", *VERSION_COLUMNS]
 

@@ -10,9 +10,10 @@ from chronolake.errors import ExtractFailed
 from chronolake.lake import ingest
 from chronolake.lake.bronze import Manifest
 from chronolake.lake.layout import Lake
+from chronolake.operators.frames import report_frame
 from chronolake.plans.outputs import open_lake
 from chronolake.plans.replay import Replay, with_batch_id
-from chronolake.session import report_frame, scratch
+from chronolake.scratch import scratch
 from chronolake.sources.feeds import Feeds
 
 _ROW_COUNTS = {"customers": "customer_rows", "orders": "order_rows", "products": "product_rows"}

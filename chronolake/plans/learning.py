@@ -17,7 +17,7 @@ from chronolake.models.segments import segment_customers
 from chronolake.operators.frames import union_all
 from chronolake.plans.outputs import publish
 from chronolake.plans.replay import Replay
-from chronolake.session import materialize, measured, work_dir
+from chronolake.scratch import materialize, measured, work_dir
 
 _FORECAST_DAYS = 14
 _UNSEEN_BY_RECOMMENDER = 30 * MICROS_PER_DAY

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chronolake.entities import CUSTOMERS, ENTITIES, ORDERS, PRODUCTS
 from chronolake.marts import monitoring, sketches
-from chronolake.operators.frames import per_entity
+from chronolake.operators.frames import per_entity, report_frame
 from chronolake.plans.replay import Replay
-from chronolake.session import report_frame
 
 
 def batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chronolake.folders import Folder
 from chronolake.lake.dataset import Dataset
 from chronolake.lake.layout import Lake
-from chronolake.session import work_dir
+from chronolake.scratch import work_dir
 
 
 def open_lake(spark: SparkSession, root: str | None = None) -> Lake:

@@ -13,9 +13,10 @@ from chronolake.lake.silver import SilverTable
 from chronolake.marts.restatements import order_changes
 from chronolake.operators import versions
 from chronolake.operators.frames import per_entity
+from chronolake.parallel import concurrently
 from chronolake.plans.outputs import job_folder, open_lake
 from chronolake.plans.replay import Replay
-from chronolake.session import concurrently, materialize
+from chronolake.scratch import materialize
 
 
 def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:

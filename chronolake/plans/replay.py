@@ -17,7 +17,7 @@ from chronolake.operators.frames import union_all
 from chronolake.operators.history import snapshot_history
 from chronolake.operators.skew import hot_keys
 from chronolake.plans.outputs import open_lake
-from chronolake.session import materialize_all
+from chronolake.scratch import materialize_all
 from chronolake.sources.feeds import Feeds
 
 

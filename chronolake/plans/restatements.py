@@ -9,7 +9,7 @@ from chronolake.functions.records import differs
 from chronolake.marts import restatements
 from chronolake.operators.history import apply_corrections, event_history
 from chronolake.plans.replay import Replay
-from chronolake.session import materialize
+from chronolake.scratch import materialize
 
 
 def event_time_attribution(spark: SparkSession, data_dir: str) -> DataFrame:

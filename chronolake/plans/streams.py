@@ -12,7 +12,7 @@ from chronolake.lake.dataset import Dataset
 from chronolake.marts.star import customer_dimension
 from chronolake.plans.outputs import job_folder
 from chronolake.plans.replay import Replay
-from chronolake.session import materialize, scratch
+from chronolake.scratch import materialize, scratch
 from chronolake.sources.feeds import Feeds
 from chronolake.streaming import commits, customers, orders, pending
 from chronolake.streaming.increments import drain

@@ -1,27 +1,10 @@
-"""Session set-up, shared working folders, and small helpers for running jobs."""
+"""Session set-up."""
 
 from __future__ import annotations
 
-import atexit
-import shutil
-import tempfile
-import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
-from contextvars import ContextVar, copy_context
-from functools import partial
-from typing import Any
+from collections.abc import Mapping
 
-import pyarrow as pa
-from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
-
-from chronolake.errors import LakeError
-from chronolake.folders import Folder
+from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -35,8 +18,6 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
-_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
-
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return the running session, or start one with the recommended settings. Results depend on none of them."""
@@ -46,102 +27,7 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def shared_dir(spark: SparkSession) -> str:
-    """Return the folder that all executors can reach, as named by ``spark.checkpoint.dir``.
-
-    Only a local session may go without the setting; it gets a temporary folder for the life of the process.
-    """
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    if not context.master.startswith("local"):
-        raise LakeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    own_folder = tempfile.mkdtemp(prefix="chronolake-")
-    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
-    context.setCheckpointDir(own_folder)
-    return context.getCheckpointDir()
-
-
-def work_dir(spark: SparkSession, label: str) -> str:
-    """Name a folder in shared storage that no other run uses."""
-    return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex}"
-
-
-@contextmanager
-def scratch(spark: SparkSession) -> Iterator[None]:
-    """Give ``materialize`` a new folder that is removed at the end, for a job whose results are stored elsewhere."""
-    with Folder(spark, shared_dir(spark)).temporary("scratch") as folder:
-        token = _scratch_folder.set(folder.path)
-        try:
-            yield
-        finally:
-            _scratch_folder.reset(token)
-
-
-def materialize(frame: DataFrame, label: str, *partition_by: str) -> DataFrame:
-    """Write a frame to shared storage and read it back.
-
-    The result survives the loss of executors, has no lineage, and tells the optimizer its true size.
-    """
-    spark = frame.sparkSession
-    path = f"{_scratch_folder.get() or shared_dir(spark)}/{label}-{uuid.uuid4().hex}"
-    frame.write.parquet(path, partitionBy=list(partition_by) or None)
-    return spark.read.schema(frame.schema).parquet(path)
-
-
-def materialize_all(*frames: DataFrame) -> list[DataFrame]:
-    """Materialize several frames side by side."""
-    return concurrently(frames[0].sparkSession, *(partial(materialize, frame, "reused") for frame in frames))
-
-
-def measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:
-    """Attach aggregates that are taken while the frame is written, which saves a scan.
-
-    No shuffle may lie between this and the write: only in a job's last stage does a repeated task count once.
-    """
-    observation = Observation()
-    return frame.observe(observation, *(measure.alias(name) for name, measure in measures.items())), observation
-
-
-def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list:
-    """Submit independent steps side by side, so that the tail of one does not leave the cluster idle."""
-    with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
-        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
-        return [future.result() for future in futures]
-
-
-def for_each(spark: SparkSession, items: Iterable[Any], step: Callable[[Any], Any]) -> dict:
-    """Run a step for every item, side by side, and return the results by item."""
-    items = list(items)
-    return dict(zip(items, concurrently(spark, *(partial(step, item) for item in items))))
-
-
-def overlapped(spark: SparkSession, items: Sequence[Any], *stages: Callable[[Any], Any]) -> None:
-    """Pass each item through stages, each of which gets the result of the one before and sees the items in order.
-
-    While a stage works on one item, the stage before it already works on the next.
-    """
-    carried = list(items)
-    for turn in range(len(carried) + len(stages) - 1):
-        due = {turn - delay: stage for delay, stage in enumerate(stages) if 0 <= turn - delay < len(carried)}
-        results = concurrently(spark, *(partial(stage, carried[index]) for index, stage in due.items()))
-        for index, result in zip(due, results):
-            carried[index] = result
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     """Return the number of partitions that the session gives a shuffle."""
     configured = spark.conf.get("spark.sql.shuffle.partitions")
     return int(configured) if configured.isdigit() else spark.sparkContext.defaultParallelism
-
-
-def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
-    """Return a frame that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
-    return spark.range(0).select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*").limit(0)
-
-
-def report_frame(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
-    """Turn a job's bookkeeping, a few rows per batch, into a frame. Keys outside the schema are ignored."""
-    struct = StructType.fromDDL(schema)
-    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(struct)), struct)

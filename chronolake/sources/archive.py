@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from chronolake.contract import Contract
 from chronolake.entities import ENTITIES
-from chronolake.session import materialize
+from chronolake.scratch import materialize
 from chronolake.sources import exact_json
 from chronolake.sources.json_files import decoded
 

@@ -11,8 +11,10 @@ from chronolake.contract import SAFE_BATCH_ID, Contract
 from chronolake.entities import CUSTOMERS, ENTITIES, ORDERS, PRODUCTS
 from chronolake.functions.parsing import matches
 from chronolake.functions.records import canonical_json, content_digest, first_where, rows_of
-from chronolake.operators.frames import bag_difference, per_entity, union_all
-from chronolake.session import for_each, materialize
+from chronolake.operators.frames import per_entity, union_all
+from chronolake.operators.skew import hot_keys, lookup
+from chronolake.parallel import for_each
+from chronolake.scratch import materialize
 from chronolake.sources.csv_files import csv_structure, scan_csv
 from chronolake.sources.files import records
 from chronolake.sources.json_files import json_array_structure, scan_json_arrays
@@ -90,13 +92,18 @@ def judge_deliveries(
 
 def redelivery_differences(scanned: Mapping[Contract, DataFrame], deliveries: DataFrame) -> DataFrame:
     """Count, per key, the copies of records that each ``changed`` delivery lacks or adds to the landed one."""
-    changed = materialize(deliveries.where("status = 'changed'").select(*DELIVERY, "landed_no"), "changed-deliveries")
+    changed = deliveries.where("status = 'changed'").select(*DELIVERY, "landed_no")
+    changed = materialize(changed, "changed-deliveries")
+    on_either_side = F.expr("sent_in in (landed_no, delivery_no)")
 
     def differences(contract: Contract) -> DataFrame:
-        rows = records(scanned[contract]).select(*DELIVERY, *contract.field_names)
-        landed = rows.withColumnRenamed("delivery_no", "landed_no").join(changed, ["batch_id", "landed_no"])
+        rows = records(scanned[contract]).selectExpr("batch_id", "delivery_no as sent_in", *contract.field_names)
         return (
-            bag_difference(landed.select(rows.columns), rows.join(changed, DELIVERY, "left_semi"))
+            lookup(rows, changed, "batch_id", hot=hot_keys(rows, "batch_id")["batch_id"], condition=on_either_side)
+            .where("delivery_no is not null")
+            .groupBy(*DELIVERY, *contract.field_names)
+            .agg(F.expr("sum(if(sent_in = landed_no, 1, -1)) as surplus"))
+            .where("surplus != 0")
             .groupBy(*DELIVERY, contract.key)
             .agg(
                 F.expr("sum(greatest(surplus, 0)) as missing_rows"),

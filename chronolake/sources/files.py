@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronolake.session import report_frame
+from chronolake.operators.frames import report_frame
 
 
 def whole_files(spark: SparkSession, *paths: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from chronolake.session import materialize
+from chronolake.scratch import materialize
 from chronolake.sources import crawler
 
 cloudpickle.register_pickle_by_value(crawler)

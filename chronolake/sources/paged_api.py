@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from chronolake.contract import Contract
 from chronolake.functions.records import first_where
 from chronolake.operators.graph import follow_links
-from chronolake.session import materialize
+from chronolake.scratch import materialize
 from chronolake.sources import exact_json
 from chronolake.sources.crawler import ATTEMPTS, MAX_PAGES, ORIGIN, RETRY_STATUSES
 from chronolake.sources.json_files import decoded, records_schema

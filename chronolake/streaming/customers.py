@@ -10,7 +10,8 @@ from chronolake.folders import Folder
 from chronolake.lake.dataset import Dataset
 from chronolake.operators.cleaning import clean
 from chronolake.operators.history import event_history
-from chronolake.session import concurrently, materialize
+from chronolake.parallel import concurrently
+from chronolake.scratch import materialize
 from chronolake.streaming.increments import into_tables, merge_increment
 
 _HISTORY_SCHEMA = (

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from chronolake.folders import Folder
 from chronolake.lake.dataset import Dataset
-from chronolake.session import scratch
+from chronolake.scratch import scratch
 
 # The column that says which increment wrote a row, and by which merged tables are stored.
 WRITTEN_BY = "written_by"

@@ -15,7 +15,8 @@ from chronolake.marts.star import with_customer_at_order
 from chronolake.operators.cleaning import accepted, clean, judge, rejected
 from chronolake.operators.frames import union_all
 from chronolake.operators.skew import hot_keys
-from chronolake.session import concurrently, materialize
+from chronolake.parallel import concurrently
+from chronolake.scratch import materialize
 from chronolake.streaming.increments import into_tables, merge_increment
 
 # Among equally new versions of the earliest batch, the greatest by these fields is kept.
@@ -65,7 +66,7 @@ def upsert_orders(raw: DataFrame, folder: Folder) -> DataStreamWriter:
     def apply(increment: DataFrame, tables: Dataset) -> None:
         judged = materialize(increment, "judged")
         arrived = accepted(judged, ORDERS)
-        keys = arrived.select("order_id")
+        keys = arrived.select("order_id").distinct()
         newest = _newest(arrived, read(tables, "orders").join(keys, "order_id", "left_semi"))
         concurrently(
             judged.sparkSession,

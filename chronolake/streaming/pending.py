@@ -15,7 +15,8 @@ from chronolake.lake.dataset import Dataset
 from chronolake.operators.cleaning import clean
 from chronolake.operators.frames import union_all
 from chronolake.operators.skew import hot_keys, lookup
-from chronolake.session import for_each, materialize
+from chronolake.parallel import for_each
+from chronolake.scratch import materialize
 from chronolake.streaming.increments import into_tables
 
 _IDS = {ORDERS: ["order_id", "customer_id", "product_id"], CUSTOMERS: ["customer_id"], PRODUCTS: ["product_id"]}
@@ -49,7 +50,7 @@ def hold_early_orders(raw: Mapping[Contract, DataFrame], folder: Folder) -> Data
         hot = hot_keys(union_all([arrived.where("order_id is not null"), read_waiting(tables)]), *_IDS[ORDERS][1:])
         for contract, known in for_each(arrived.sparkSession, (CUSTOMERS, PRODUCTS), record_arrivals).items():
             known = known.withColumnRenamed("arrival_batch", contract.name)
-            orders = lookup(orders, known, contract.key, hot=hot[contract.key], spread_by=["order_id"])
+            orders = lookup(orders, known, contract.key, hot=hot[contract.key])
         both_known = F.isnotnull(CUSTOMERS.name) & F.isnotnull(PRODUCTS.name)
         released = F.when(both_known, F.greatest("arrival_batch", CUSTOMERS.name, PRODUCTS.name))
         orders = orders.select(*_IDS[ORDERS], "arrival_batch", released.alias("released_batch"))

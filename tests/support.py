@@ -8,8 +8,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from chronolake.entities import ENTITIES
+from chronolake.operators.frames import report_frame
 from chronolake.plans.sql import statement
-from chronolake.session import report_frame
 from chronolake.sources.feeds import SCHEMAS
 
 ARROW_TYPES = {

@@ -6,7 +6,7 @@ import pytest
 from chronolake.entities import CUSTOMERS
 from chronolake.errors import BronzeDamaged, ExtractFailed, LandingRefused
 from chronolake.lake import ingest
-from chronolake.lake.runs import run_batch
+from chronolake.lake.runs import run_batch, run_from_sources
 from chronolake.plans.landing import bronze_land
 from chronolake.sources.feeds import Feeds
 from tests.support import by_sql, customer, extracts, order, rows
@@ -101,9 +101,10 @@ def test_a_failed_extract_commits_nothing(spark, lake, odd_dir):
         return *chosen, feeds.table("catalog_products")
 
     with pytest.raises(ExtractFailed, match="refused_file"):
-        ingest.ingest_batch(lake, "monday", *sources(2))
+        run_from_sources(lake, "monday", *sources(2))
     assert not lake.root.exists()
     assert ingest.ingest_batch(lake, "monday", *sources(1)) == ingest.ingest_batch(lake, "monday", *sources(1))
+    assert run_from_sources(lake, "monday", *sources(1))["current_customers"] == 3
 
 
 def test_deliveries_are_judged_against_what_earlier_runs_landed(spark, lake, odd_dir):

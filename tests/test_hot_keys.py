@@ -66,7 +66,7 @@ def test_a_salted_lookup_loads_all_tasks_evenly(lopsided, setting):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     setting("spark.sql.adaptive.enabled", "false")
     dimension = lopsided.groupBy("key").agg(F.min("id").alias("first_id"))
-    joined = skew.lookup(lopsided, dimension, "key", hot={"hot": 1 / 3, None: 1 / 3}, spread_by=["id"])
+    joined = skew.lookup(lopsided, dimension, "key", hot={"hot": 1 / 3, None: 1 / 3})
     assert rows(joined) == rows(lopsided.join(dimension, "key", "left"), *joined.columns)
     loads = [count for _, count in rows(joined.groupBy(F.spark_partition_id()).agg(F.count(F.hash("first_id"))))]
     assert max(loads) < sum(loads) / 4

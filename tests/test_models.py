@@ -139,7 +139,7 @@ def test_recommendations_equal_scoring_the_whole_catalogue(spark, monkeypatch):
     assert [row[3] for row in rows(recommendations.recommend(orders))] == pytest.approx(expected)
 
 
-@pytest.mark.parametrize(("plan", "count"), zip(MODELS, (14, 1, 1, 0, 1)))
+@pytest.mark.parametrize(("plan", "count"), list(zip(MODELS, (14, 1, 1, 0, 1))))
 def test_models_cope_with_next_to_no_data(spark, tmp_path, plan, count):
     orders = [order("O1", "2026-01-01", batch_no=1), order("O2", "2026-02-01", batch_no=1)]
     assert plan(spark, write_feeds(tmp_path, raw_orders=orders, raw_products=[product(batch_no=1)])).count() == count

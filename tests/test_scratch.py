@@ -4,7 +4,8 @@ import pytest
 
 from chronolake.errors import LakeError
 from chronolake.folders import Folder
-from chronolake.session import concurrently, materialize, overlapped, scratch, shared_dir
+from chronolake.parallel import concurrently, overlapped
+from chronolake.scratch import materialize, scratch, shared_dir
 
 
 def test_a_cluster_must_name_a_shared_folder():

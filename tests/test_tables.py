@@ -11,7 +11,7 @@ from chronolake.marts.star import FACT_COLUMNS
 from chronolake.operators.cleaning import rejected
 from chronolake.plans import gold
 from chronolake.plans.replay import Replay
-from chronolake.session import materialize
+from chronolake.scratch import materialize
 from tests.support import assert_matches_sql, rows
 
 
