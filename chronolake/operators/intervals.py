@@ -54,9 +54,13 @@ def join_history(facts: DataFrame, versions: DataFrame, key: str, at: str, hot:
     hot_histories = {value: count / total for value, count in longest if count >= skew.HOT_KEY_ROWS}
     short_facts, long_facts = _split(lookup(facts, levels.drop("_versions"), key, hot=hot))
     short_versions, long_versions = _split(lookup(versions, levels.drop("_versions"), key, hot=hot_histories))
-    found = _search_grid(long_facts, long_versions, key, at)
-    joined = join_short_history(short_facts, short_versions, key, at, hot)
-    return joined.unionByName(long_facts.drop("_levels").join(found, [key, at], "left"))
+
+    # The facts of a hot key may also share their time, so the join back to them is salted in its own right.
+    instant = F.expr(f"concat(string(unix_micros({at})), '|', string({key})) as _instant")
+    hot_instants = skew.hot_keys(facts.select(instant), "_instant")["_instant"] if hot else NONE_HOT
+    found = _search_grid(long_facts, long_versions, key, at).select("*", instant).drop(key, at)
+    in_long = lookup(long_facts.select("*", instant), found, "_instant", hot=hot_instants).drop("_levels", "_instant")
+    return join_short_history(short_facts, short_versions, key, at, hot).unionByName(in_long)
 
 
 def _levels_of_long_histories(versions: DataFrame, key: str, hot: Hot) -> DataFrame:
