@@ -35,7 +35,11 @@ def scd2_snapshot(spark: SparkSession, data_dir: str, root: str | None = None) -
         silver_tests({CUSTOMERS: customers}).run().require()
         return customers
 
-    overlapped(spark, feeds.batch_numbers("raw_customers"), upsert, test, history.snapshot)
+    stages = (upsert, test, history.snapshot)
+    # A run that was stopped may have left one Silver version per stage without its snapshot.
+    for version in range(1, silver.version + 1)[-len(stages) :]:
+        history.snapshot(test(lake.silver(CUSTOMERS, version).read()))
+    overlapped(spark, feeds.batch_numbers("raw_customers"), *stages)
     return publish(DIMENSION, customer_dimension(history.read()), root)
 
 

@@ -7,9 +7,10 @@ from chronolake.entities import CUSTOMERS, ORDERS
 from chronolake.errors import BatchOutOfOrder, LakeError
 from chronolake.lake.dataset import Dataset
 from chronolake.lake.facts import IncrementalFacts
+from chronolake.lake.history import History
 from chronolake.marts.star import FACT_COLUMNS
 from chronolake.operators.cleaning import rejected
-from chronolake.plans import gold
+from chronolake.plans import gold, histories
 from chronolake.plans.replay import Replay
 from chronolake.scratch import materialize
 from tests.support import assert_matches_sql, rows
@@ -51,6 +52,14 @@ def test_a_snapshot_never_rewrites_closed_versions_and_a_stop_leaves_the_history
         lake.history().adopt(feeds.preserved_history())
 
 
+def test_snapshots_that_a_stop_left_out_are_made_up_for(spark, odd_dir, lake, monkeypatch):
+    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+        patched.setattr(History, "snapshot", lambda *_: 1 / 0)
+        histories.scd2_snapshot(spark, odd_dir, lake.root.path)
+    assert lake.silver(CUSTOMERS).version > 1
+    assert_matches_sql(histories.scd2_snapshot(spark, odd_dir, lake.root.path), "scd2_snapshot", odd_dir)
+
+
 def test_a_version_that_was_closed_by_hand_is_reopened_under_an_unused_key(feeds, lake):
     closed_by_hand = feeds.history().withColumn("valid_to", F.coalesce("valid_to", "valid_from"))
     history = lake.history().adopt(closed_by_hand)
