@@ -53,13 +53,18 @@ def scratch(spark: SparkSession) -> Iterator[None]:
             _scratch_folder.reset(token)
 
 
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """Name a new folder for an intermediate result: in the innermost ``scratch``, or else in shared storage."""
+    return f"{_scratch_folder.get() or shared_dir(spark)}/{label}-{uuid.uuid4().hex}"
+
+
 def materialize(frame: DataFrame, label: str, *partition_by: str) -> DataFrame:
     """Write a frame to shared storage and read it back.
 
     The result survives the loss of executors, has no lineage, and tells the optimizer its true size.
     """
     spark = frame.sparkSession
-    path = f"{_scratch_folder.get() or shared_dir(spark)}/{label}-{uuid.uuid4().hex}"
+    path = scratch_path(spark, label)
     frame.write.parquet(path, partitionBy=list(partition_by) or None)
     return spark.read.schema(frame.schema).parquet(path)
 
