@@ -65,29 +65,18 @@ def piece_lengths(tokens: int, capacity: int, slack: int) -> Iterator[int]:
         tokens -= length
 
 
-@staged
 def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add to the pieces of ``cut_documents`` a ``sequence_id``, gapless from 0, and their ``offset`` in the sequence.
 
-    Other columns are carried along. The layout depends only on ``doc_id``, ``start`` and ``length``; pieces that tie
-    in these take neighbouring places. Each class has at most one incomplete sequence, and those are packed together.
-    There are fewer than ``2 * sqrt(capacity)`` classes, and only two numbers for each leave the executors.
+    The pieces are stored, and laid out by ``doc_id``, ``start`` and ``length`` alone; those that tie in these take
+    neighbouring places. Their ids and any other columns are shuffled once, to meet that layout.
     """
-    share, rank = unused_name("share"), unused_name("rank")
-    classed = materialize(pieces, "pieces").withColumn(share, F.expr(f"{capacity} div length"))
-    ranked = with_gapless_rank(classed, share, ["doc_id", "start", "length"], rank)
-
-    complete = {size: count // size for size, count in sorted(classed.groupBy(share).count().collect())}
-    firsts = dict(zip(complete, accumulate(complete.values(), initial=0)))
-    number = F.expr(f"{rank} div {share}")
-    is_complete = number < _by_class(share, complete)
-    leftovers = dict(ranked.where(~is_complete).groupBy(share).sum("length").collect())
-    shared = sum(complete.values()) + _by_class(share, _first_fit(leftovers, capacity))
-
-    sequence_id = F.when(is_complete, _by_class(share, firsts) + number).otherwise(shared)
-    so_far = F.sum("length").over(Window.partitionBy("sequence_id").orderBy(share, rank))
-    placed = ranked.withColumn("sequence_id", sequence_id).withColumn("offset", so_far - F.col("length"))
-    return placed.drop(share, rank)
+    row = unused_name("row")
+    stored = materialize(pieces.drop("sequence_id", "offset"), "pieces")
+    origin = stored.metadataColumn("_metadata")
+    stored = stored.withColumn(row, F.struct(origin.row_index.alias("index"), origin.file_name.alias("file")))
+    layout = _layout(stored.select(F.col(row).alias("row"), "doc_id", "start", "length"), capacity)
+    return stored.join(layout.withColumnRenamed("row", row), row).drop(row)
 
 
 def assemble_sequences(placed: DataFrame, pad_id: int, capacity: int = CAPACITY) -> DataFrame:
@@ -100,6 +89,27 @@ def assemble_sequences(placed: DataFrame, pad_id: int, capacity: int = CAPACITY)
     return grouped.select("sequence_id", padded.alias("ids"), layout.alias("pieces"))
 
 
+@staged
+def _layout(pieces: DataFrame, capacity: int) -> DataFrame:
+    """Fill the sequences of each class. A class has at most one incomplete sequence, and those are packed together.
+
+    There are fewer than ``2 * sqrt(capacity)`` classes, and only two numbers for each leave the executors.
+    """
+    classed = pieces.withColumn("share", F.expr(f"{capacity} div length"))
+    ranked = materialize(with_gapless_rank(classed, "share", ["doc_id", "start", "length"], "rank"), "ranks")
+
+    complete = {share: count // share for share, count in sorted(classed.groupBy("share").count().collect())}
+    firsts = dict(zip(complete, accumulate(complete.values(), initial=0)))
+    number = F.expr("rank div share")
+    is_complete = number < _by_class(complete)
+    leftovers = dict(ranked.where(~is_complete).groupBy("share").sum("length").collect())
+    shared = sum(complete.values()) + _by_class(_first_fit(leftovers, capacity))
+
+    placed = ranked.withColumn("sequence_id", F.when(is_complete, _by_class(firsts) + number).otherwise(shared))
+    so_far = F.sum("length").over(Window.partitionBy("sequence_id").orderBy("share", "rank"))
+    return placed.select("row", "sequence_id", (so_far - F.col("length")).alias("offset"))
+
+
 def _first_fit(loads: Mapping[int, int], capacity: int) -> dict[int, int]:
     """Number the sequences into which the loads go, the largest first and each into the first that has room."""
     room, chosen = [capacity] * len(loads), {}
@@ -109,6 +119,6 @@ def _first_fit(loads: Mapping[int, int], capacity: int) -> dict[int, int]:
     return chosen
 
 
-def _by_class(share: str, numbers: Mapping[int, int]) -> Column:
+def _by_class(numbers: Mapping[int, int]) -> Column:
     keys, values = (F.lit(list(part)).cast("array<bigint>") for part in (numbers, numbers.values()))
-    return F.try_element_at(F.map_from_arrays(keys, values), F.col(share))
+    return F.try_element_at(F.map_from_arrays(keys, values), F.col("share"))

@@ -66,15 +66,10 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign_shards(records, SHARDS).withColumn("grown_shard", shard_of("doc_id", SHARDS + 1))
 
 
-def sequence_layout(docs: DataFrame) -> DataFrame:
-    """Pack documents into training sequences, and list each piece with a checksum in place of its ids."""
-    pieces = packing.cut_documents(docs, bpe.default_tokenizer(), END_OF_DOCUMENT)
-    return packing.place_pieces(pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32"))
-
-
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lay out all documents in sequences of 2048 tokens."""
-    return sequence_layout(read_table(spark, data_dir, "documents"))
+    """Lay out all documents in sequences of 2048 tokens, and list each piece with a checksum in place of its ids."""
+    pieces = packing.cut_documents(read_table(spark, data_dir, "documents"), bpe.default_tokenizer(), END_OF_DOCUMENT)
+    return packing.place_pieces(pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32"))
 
 
 def embedding_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,8 +81,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all documents with a lexicon that is learned from the labels outside the held-out fifth."""
     docs = read_table(spark, data_dir, "documents")
     lexicon = learn_lexicon(docs, read_table(spark, data_dir, "labels").where(~is_held_out()))
-    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
-    return score_toxicity(docs, lexicon).select("doc_id", is_held_out().alias("held_out"), "score", predicted, "n_matches")
+    held_out, predicted = is_held_out().alias("held_out"), (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return score_toxicity(docs, lexicon).select("doc_id", held_out, "score", predicted, "n_matches")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

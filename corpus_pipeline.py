@@ -8,12 +8,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chronolake.llm.bpe import default_tokenizer
 from chronolake.llm.corpus import read_table
 from chronolake.llm.exact_dedup import drop_exact_duplicates
 from chronolake.llm.near_dedup import drop_near_duplicates
+from chronolake.llm.packing import cut_documents, place_pieces
 from chronolake.llm.pii import redact
 from chronolake.llm.quality import drop_low_quality
-from chronolake.llm.queries import sequence_layout
+from chronolake.llm.queries import END_OF_DOCUMENT
 from chronolake.llm.staging import staged
 from chronolake.scratch import materialize
 
@@ -39,8 +41,9 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return the pieces of every row with their places in sequences. A null or empty text is one closing token."""
-    return sequence_layout(docs)
+    """Return every row as pieces of ids with their places in sequences. A null or empty text is one closing id."""
+    pieces = cut_documents(docs, default_tokenizer(), END_OF_DOCUMENT)
+    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")))
 
 
 STAGES = [
@@ -59,6 +62,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 @staged
 def _through_stages(docs: DataFrame, sf_dir: str) -> DataFrame:
-    for name, stage in STAGES:
+    *leading, (_, last) = STAGES
+    for name, stage in leading:
         docs = materialize(stage(docs.sparkSession, docs, sf_dir), name)
-    return docs
+    return last(docs.sparkSession, docs, sf_dir)
