@@ -30,7 +30,9 @@ _LARGEST_CODE = 127
 _ROUNDING_MARGIN = 1e-9
 _CELLS_AT_ONCE = 2**20
 _TILE = ["space", "low", "high"]
-_MEMBER = "space string, low int, high int, block int, vec_id bigint, size bigint, codes binary, scale double, error double"
+_MEMBER = (
+    "space string, low int, high int, block int, vec_id bigint, size bigint, codes binary, scale double, error double"
+)
 
 
 @staged

@@ -98,23 +98,25 @@ def _estimate(texts: DataFrame, alphabet: Alphabet, min_count: int) -> DataFrame
 
     every_id = texts.sparkSession.range(1, alphabet.size + 1).toDF("gram")
     counted[1] = every_id.join(counted[1], "gram", "left").fillna(0)
-    lower = every_id.limit(1).selectExpr("0L as gram", f"1D / {alphabet.size} as chance", "0D as balance")
     levels = []
     for order in range(1, alphabet.order + 1):
         listed = counted[order].where("kept > 0") if order > 1 else counted[order]
         level = listed.withColumns({"context": context, "suffix": suffix(order - 1)})
         level = level.join(contexts[order], "context", "left").fillna({"total": 1, "back_off": 1.0})
-        level = level.join(lower.selectExpr("gram as suffix", "chance", "balance"), "suffix")
+        if levels:
+            level = level.join(levels[-1].selectExpr("gram as suffix", "chance", "balance"), "suffix")
+        else:
+            level = level.withColumns({"chance": F.lit(1 / alphabet.size), "balance": F.lit(0.0)})
         opens = F.lit(1.0)
         if order < alphabet.order:
             level = level.join(contexts[order + 1].selectExpr("context as gram", "back_off as opens"), "gram", "left")
             opens = F.coalesce("opens", opens)
         chance = F.expr("kept / total + back_off * chance")
         balance = F.col("balance") + F.log(opens) - F.log("back_off")
-        lower = materialize(level.select("gram", "count", chance.alias("chance"), balance.alias("balance")), "chances")
-        weight = F.rint((F.log("chance") + F.col("balance")) * UNITS_PER_NAT).cast("bigint")
-        levels.append(lower.select("gram", F.lit(order).alias("order"), "count", weight.alias("weight")))
-    return union_all(levels)
+        level = level.withColumns({"order": F.lit(order), "chance": chance, "balance": balance})
+        levels.append(materialize(level.select("gram", "order", "count", "chance", "balance"), "chances"))
+    weight = F.rint((F.log("chance") + F.col("balance")) * UNITS_PER_NAT).cast("bigint")
+    return union_all(levels).select("gram", "order", "count", weight.alias("weight"))
 
 
 def _discounted(counts: DataFrame, min_count: int) -> DataFrame:

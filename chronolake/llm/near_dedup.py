@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chronolake.llm import odd_sketch
@@ -120,8 +120,8 @@ def _links_to_pivots(members: DataFrame, contenders: DataFrame, similarity: Simi
     pairs = pairs.join(contenders.select("doc_id", "sketch"), "doc_id")
     pairs = salted_join(pairs, pivots.select("pivot", "pivot_sketch"), "pivot", "doc_id")
     differences = F.zip_with("sketch", "pivot_sketch", lambda ours, theirs: F.bit_count(ours.bitwiseXOR(theirs)))
-    is_plausible = F.aggregate(differences, F.lit(0), lambda total, bits: total + bits) <= similarity.most_differing_bits
-    pairs = materialize(pairs.where(is_plausible).select("pivot", "doc_id"), "plausible-pairs")
+    distance = F.aggregate(differences, F.lit(0), lambda total, bits: total + bits)
+    pairs = materialize(pairs.where(distance <= similarity.most_differing_bits).select("pivot", "doc_id"), "plausible")
     pairs = salted_join(pairs.join(contenders, "doc_id"), pivots, "pivot", "doc_id")
 
     def confirm(chunk: pa.RecordBatch) -> list[pa.Array]:
@@ -159,7 +159,8 @@ def _links_between_components(labelled: DataFrame, contenders: DataFrame, simila
     tiles = _tiles(labelled, contenders.select("doc_id", "sketch"), similarity.tile_rows)
     schema = "suspects array<struct<doc_id: bigint, component: bigint, is_stray: boolean>>"
     suspects = map_groups(tiles, ["bucket", "row", "column"], schema, screen).distinct()
-    suspects = materialize(suspects.select(F.md5(F.to_json("suspects")).alias("tile"), F.inline("suspects")), "suspects")
+    tile = F.md5(F.to_json("suspects")).alias("tile")
+    suspects = materialize(suspects.select(tile, F.inline("suspects")), "suspects")
     with_texts = salted_join(suspects, contenders.select("doc_id", "text"), "doc_id", "tile")
     return map_groups(with_texts, ["tile"], "left bigint, right bigint", confirm)
 
@@ -175,7 +176,7 @@ def _tiles(labelled: DataFrame, sketches: DataFrame, tile_rows: int) -> DataFram
     rows, columns = F.ceil(F.expr("size - largest.count") / tile_rows), F.ceil(F.col("size") / tile_rows)
     own_row, own_column = (F.pmod(F.xxhash64("doc_id"), count) for count in (rows, columns))
 
-    def cell(row, column, is_stray: bool):
+    def cell(row: Column, column: Column, is_stray: bool) -> Column:
         return F.struct(row.alias("row"), column.alias("column"), F.lit(is_stray).alias("is_stray"))
 
     down = F.transform(F.sequence(F.lit(0), rows - 1), lambda row: cell(row, own_column, False))

@@ -28,7 +28,7 @@ from chronolake.scratch import materialize, scratch
 
 MAX_ENTRIES = 20_000
 # Everyday English phrases that contain a word of abuse.
-HARMLESS_PHRASES = ("clown fish", "idiot proof", "pond scum", "soap scum", "take out the trash", "trash bag", "trash can")
+HARMLESS_PHRASES = ("clown fish", "idiot proof", "pond scum", "soap scum", "trash bag", "trash can")
 _STEM_LENGTHS = (4, 5, 6, 7)
 _LEAST_DOCUMENTS = 3
 _LEAST_WEIGHT = math.log(10)
@@ -46,7 +46,7 @@ class Lexicon:
     intercept: float = -4.0
 
     def matches(self, folded: str) -> dict[int, float]:
-        """Return the weight of each matching word, by the position of the blank before it. Its heaviest entry counts."""
+        """Return the weight of each matching word's heaviest entry, by the position of the blank before it."""
         found, excused = {}, set()
         for last, (length, weight) in self._automaton.iter(folded) if self.weights else ():
             start = last + 1 - length
