@@ -11,7 +11,7 @@ import unicodedata
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chronolake.functions.records import rows_of
+from chronolake.operators.frames import union_all
 from chronolake.operators.graph import connected_components
 from chronolake.operators.skew import hot_keys, lookup
 from chronolake.scratch import materialize
@@ -23,8 +23,11 @@ _BASE_LETTERS = {
     if not unicodedata.is_normalized("NFD", letter)
 } | {"đ": "d", "ħ": "h", "ł": "l", "ø": "o"}
 
-# Text longer than a name or a mailbox can be was not typed by hand, and is compared whole and exactly.
-_TYPED_LENGTH = 64
+# A mistake is one letter. In a text of more letters than this, it is anything within one of this many equal stretches.
+_STRETCHES = 64
+
+_BOTH_SIMILAR = "same_city_similar_name_and_address"
+_NAMELESS = "no_name_same_mailbox_and_city"
 
 
 def identity_groups(customers: DataFrame) -> DataFrame:
@@ -40,18 +43,25 @@ def probable_duplicates(customers: DataFrame) -> DataFrame:
     """Propose pairs of accounts of which some versions agree in two things, spelling aside.
 
     Case, accents, punctuation, the order of names, nicknames in quotes, and dots and tags in mailboxes are ignored.
-    ``evidence`` names the rules that hold, where "similar" allows one typing mistake. ``score``, up to 1, is the
-    likeness of the closest two versions in name, address and city.
+    ``evidence`` names the rules that hold, where "similar" allows one typing mistake in a text of any length. An
+    account without a name is matched by its mailbox and city. ``score``, up to 1, is the likeness of the closest two
+    versions in name, address and city.
     """
     spellings = materialize(_spellings(customers), "spellings")
-    keyed = _with_match_keys(spellings)
-    account = F.xxhash64("customer_id")
-    shared = keyed.groupBy("key").agg((F.min(account) != F.max(account)).alias("shared")).where("shared").select("key")
-    members = materialize(keyed.join(materialize(shared, "shared-keys"), "key", "left_semi"), "matches")
+    # Two mistakes are looked for one after the other, so that only the spellings that pass the first meet the second.
+    similar_mailboxes = _sharing_keys(_keyed(spellings, _BOTH_SIMILAR, ["city", "domain"], _variants("mailbox")))
+    keyed = [
+        _keyed(spellings, "same_address_similar_name", ["address"], _variants("name")),
+        _keyed(spellings, "same_name_and_mailbox", ["name"], F.array("mailbox")),
+        _keyed(spellings, "same_name_and_city_similar_mailbox", ["name", "city"], _variants("mailbox")),
+        _keyed(spellings, _NAMELESS, ["city"], F.array("mailbox")),
+        _keyed(similar_mailboxes, _BOTH_SIMILAR, ["key"], _variants("name")),
+    ]
     likeness = 0.45 * _likeness("name") + 0.4 * _likeness("address") + 0.15 * _likeness("city")
+    first = F.min(F.struct(F.isnull("name"), *spellings.columns)).alias("first")
     return (
-        _with_group(members, "key", F.min(F.struct(*spellings.columns)).alias("first"))
-        .where("customer_id != first.customer_id")
+        _with_group(_sharing_keys(union_all(keyed)), "key", first)
+        .where(f"customer_id != first.customer_id and (rule != '{_NAMELESS}' or name is null)")
         .drop("key")
         .distinct()
         .groupBy("customer_id", F.col("first.customer_id").alias("matched_customer_id"))
@@ -68,43 +78,52 @@ def _with_group(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
 
 
 def _spellings(customers: DataFrame) -> DataFrame:
-    mailbox = F.regexp_replace(_plain(F.substring_index("email", "@", 1)), r"\+.*|[\s._-]", "")
+    """Spell each account's details plainly. One that is missing or empty is null, and then equals no other."""
+    details = {
+        "name": F.array_join(F.sort_array(_words(F.regexp_replace("name", r"\"[^\"]*\"|'", ""))), " "),
+        "mailbox": F.regexp_replace(_plain(F.substring_index("email", "@", 1)), r"\+.*|[\s._-]", ""),
+        "domain": F.lower(F.trim(F.substring_index("email", "@", -1))),
+        "city": F.array_join(_words(F.col("city")), ""),
+    }
     return (
-        customers.select("customer_id", "name", "email", "city")
+        customers.where("customer_id is not null")
+        .select("customer_id", "name", "email", "city")
         .distinct()
-        .select(
-            "customer_id",
-            F.array_join(F.sort_array(_words(F.regexp_replace("name", r"\"[^\"]*\"|'", ""))), " ").alias("name"),
-            mailbox.alias("mailbox"),
-            F.concat(mailbox, F.lit("@"), F.lower(F.trim(F.substring_index("email", "@", -1)))).alias("address"),
-            F.nullif(F.array_join(_words(F.col("city")), ""), F.lit("")).alias("city"),
-        )
-        .where("customer_id is not null and name != '' and mailbox != ''")
+        .select("customer_id", *(F.nullif(detail, F.lit("")).alias(name) for name, detail in details.items()))
+        .withColumn("address", F.concat("mailbox", F.lit("@"), "domain"))
     )
 
 
-def _with_match_keys(spellings: DataFrame) -> DataFrame:
+def _keyed(spellings: DataFrame, rule: str, equal: list[str], variants: Column) -> DataFrame:
     """Give each spelling one ``key`` per way in which a ``rule`` can hold. Spellings with an equal key match."""
-    rules = {
-        "same_address_similar_name": (F.array("address"), _less_one_letter("name")),
-        "same_name_and_mailbox": (F.array("name"), F.array("mailbox")),
-        "same_name_and_city_similar_mailbox": (
-            F.array("name", "city"),
-            F.when(F.isnotnull("city"), _less_one_letter("mailbox")),
-        ),
-    }
-    ways = ({"rule": F.lit(rule), "equal": equal, "variants": variants} for rule, (equal, variants) in rules.items())
-    return (
-        spellings.select("*", rows_of(*ways))
-        .withColumn("variant", F.explode("variants"))
-        .select(*spellings.columns, "rule", F.xxhash64("rule", "equal", "variant").alias("key"))
-    )
+    ways = spellings.dropna(subset=equal).withColumn("variant", F.explode(F.array_compact(variants)))
+    return ways.withColumns({"rule": F.lit(rule), "key": F.xxhash64(F.lit(rule), *equal, "variant")}).drop("variant")
+
+
+def _sharing_keys(keyed: DataFrame) -> DataFrame:
+    """Store the rows whose key more than one account has."""
+    account = F.xxhash64("customer_id")
+    shared = keyed.groupBy("key").agg((F.min(account) != F.max(account)).alias("shared")).where("shared").select("key")
+    return materialize(keyed.join(materialize(shared, "shared-keys"), "key", "left_semi"), "matches")
+
+
+def _variants(text: str) -> Column:
+    """List what is left of a text without each of its stretches. Texts one mistake apart have one of these in common.
+
+    The stretches are measured for the text's own length and for one more, in case it is the one that lacks a letter.
+    Their number is bounded, so the cost is linear in the length.
+    """
+
+    def remainders(length: Column) -> Column:
+        count = F.least(length, F.lit(_STRETCHES))
+
+        def without(stretch: Column) -> Column:
+            start, end = (F.floor(bound * length / count).cast("int") for bound in (stretch - 1, stretch))
+            return F.concat(F.left(text, start), F.right(text, length - end))
 
+        return F.transform(F.sequence(F.lit(1), count), without)
 
-def _less_one_letter(text: str) -> Column:
-    """List a text and each that lacks one of its letters. Two texts that are one mistake apart have one in common."""
-    shortened = F.expr(f"transform(sequence(1, length({text}) + 1), place -> overlay({text}, '', place, 1))")
-    return F.when(F.length(text) <= _TYPED_LENGTH, F.array_distinct(shortened)).otherwise(F.array(text))
+    return F.array_distinct(F.concat(remainders(F.length(text)), remainders(F.length(text) + 1)))
 
 
 def _plain(text: Column) -> Column:

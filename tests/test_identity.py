@@ -32,6 +32,29 @@ def test_other_spellings_match_and_namesakes_or_placeholders_do_not(spark):
     assert matches[0][3] == pytest.approx(0.85)
 
 
+@pytest.mark.parametrize("length", [40, 70, 9000])
+def test_a_mistake_is_forgiven_in_a_name_of_any_length(spark, length):
+    name = ("abcdefghijk" * 900)[:length]
+    spellings = {"A": name, "wrong": f"{name[:33]}z{name[34:]}", "short": name[1:], "other": name[::-1]}
+    accounts = [(account, spelling, "ona@mail.example", None) for account, spelling in spellings.items()]
+    matches = probable_duplicates(frame(spark, accounts, SCHEMA))
+    assert rows(matches, "customer_id", "matched_customer_id") == [("short", "A"), ("wrong", "A")]
+
+
+def test_an_account_may_lack_its_name_or_differ_in_both_name_and_address(spark):
+    accounts = [
+        ("A", None, "john.smith@post.example", "Arden"),
+        ("B", "John Smith", "john.smith@mail.example", "Arden"),
+        ("C", "Jon Smith", "jon.smith@mail.example", "Arden"),
+        ("elsewhere", "Joan Smith", "joan.smith@mail.example", "Brook"),
+        ("no address", "John Smith", None, "Arden"),
+    ]
+    assert [row[:3] for row in rows(probable_duplicates(frame(spark, accounts, SCHEMA)))] == [
+        ("A", "B", "no_name_same_mailbox_and_city"),
+        ("C", "B", "same_city_similar_name_and_address"),
+    ]
+
+
 def test_many_copies_of_one_person_give_one_link_each(spark):
     person = ("'Ona Pell' as name", "'ona@mail.example' as email", "'Arden' as city")
     copies = spark.range(8_000).selectExpr("string(id) as customer_id", *person)
