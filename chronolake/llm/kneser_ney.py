@@ -106,7 +106,8 @@ def _estimate(texts: DataFrame, alphabet: Alphabet, min_count: int) -> DataFrame
         if levels:
             level = level.join(levels[-1].selectExpr("gram as suffix", "chance", "balance"), "suffix")
         else:
-            level = level.withColumns({"chance": F.lit(1 / alphabet.size), "balance": F.lit(0.0)})
+            # No n-gram opens the empty context, so a unigram must not be credited with sparing it.
+            level = level.withColumns({"chance": F.lit(1 / alphabet.size), "balance": F.log("back_off")})
         opens = F.lit(1.0)
         if order < alphabet.order:
             level = level.join(contexts[order + 1].selectExpr("context as gram", "back_off as opens"), "gram", "left")
