@@ -10,17 +10,20 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from typing import Any, NamedTuple
 
+from pyspark.sql import DataFrame
+
 from chronolake.entities import ENTITIES
 from chronolake.errors import LakeError
-from chronolake.lake import ingest, runs
+from chronolake.lake import catalog, ingest, resubmission, runs
 from chronolake.lake.bronze import Manifest
 from chronolake.lake.layout import Lake
 from chronolake.lake.ledger import Stage, queue_order
+from chronolake.lake.resolution import resolve_and_retry
 from chronolake.operators.frames import report_frame
 from chronolake.scratch import scratch
 from chronolake.session import get_session
 from chronolake.sources.database import Database
-from chronolake.sources.files import whole_files
+from chronolake.sources.feeds import SCHEMAS
 from chronolake.sources.live_api import fetch_responses
 
 
@@ -47,17 +50,19 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def ingest_files(lake: Lake, options: argparse.Namespace) -> Outcome:
     """Land a batch from CSV files of customers and products and JSON files of orders."""
-    files = {contract: whole_files(lake.spark, *getattr(options, contract.name)) for contract in ENTITIES}
+    files = {contract: getattr(options, contract.name) for contract in ENTITIES}
     return Outcome(asdict(ingest.ingest_files(lake, options.batch, files)))
 
 
 def ingest_live(lake: Lake, options: argparse.Namespace) -> Outcome:
     """Land a batch from CSV files of customers, the paged order service and the product database."""
-    starts = report_frame(lake.spark, ({"start_url": url} for url in options.orders_url), "start_url string")
-    responses = fetch_responses(starts, os.environ[options.token_variable] if options.token_variable else None)
-    catalogue = Database(os.environ[options.jdbc_url_variable], options.products_table).read(lake.spark)
-    exports = whole_files(lake.spark, *options.customers)
-    return Outcome(asdict(ingest.ingest_batch(lake, options.batch, exports, responses, catalogue)))
+    return Outcome(asdict(ingest.ingest_batch(lake, options.batch, *_live_sources(lake, options))))
+
+
+def run_live(lake: Lake, options: argparse.Namespace) -> Outcome:
+    """Take one batch from the live sources to tested Gold."""
+    summary = runs.run_from_sources(lake, options.batch, *_live_sources(lake, options))
+    return Outcome(summary, summary["status"] == "passed")
 
 
 def verify(lake: Lake, options: argparse.Namespace) -> Outcome:
@@ -68,10 +73,29 @@ def verify(lake: Lake, options: argparse.Namespace) -> Outcome:
 
 
 def run(lake: Lake, options: argparse.Namespace) -> Outcome:
-    """Take landed batches through Silver, the snapshot and Gold. The last batch decides the exit code."""
+    """Take landed batches through Silver, the snapshot and Gold. One that is named runs again if refused or undone."""
     batch_ids = _batches(lake, options)
-    report = runs.summaries(runs.run_batches(lake, batch_ids, silver_only=options.silver_only), batch_ids)
-    return Outcome(report, all(row["status"] in ("applied", "passed") for row in report[-1:]))
+    ledger = runs.run_batches(lake, batch_ids, silver_only=options.silver_only, retry=bool(options.batches))
+    report = runs.summaries(ledger, batch_ids)
+    return Outcome(report, all(row["status"] in ("applied", "passed", "resubmitted") for row in report[-1:]))
+
+
+def resolve(lake: Lake, options: argparse.Namespace) -> Outcome:
+    """Run a refused batch again without its ambiguous and stale rows, which are kept for review."""
+    summary = resolve_and_retry(lake, options.batch)
+    return Outcome(summary, summary["status"] == "passed")
+
+
+def resubmit(lake: Lake, options: argparse.Namespace) -> Outcome:
+    """Load a Parquet table of corrected copies of quarantined rows, and count the rejects by outcome."""
+    result = resubmission.resubmit(lake, lake.spark.read.schema(SCHEMAS["resubmissions"]).parquet(options.path))
+    outcomes = dict(result.outcomes.groupBy("outcome").count().collect())
+    return Outcome({"rejects": outcomes, "unmatched_resubmissions": result.unmatched.count()})
+
+
+def publish(lake: Lake, options: argparse.Namespace) -> Outcome:
+    """Give the lake's tables lasting names in the catalog, which every later job keeps current."""
+    return Outcome(catalog.publish_names(lake, options.silver, options.gold, options.marts))
 
 
 def status(lake: Lake, options: argparse.Namespace) -> Outcome:
@@ -96,9 +120,25 @@ def restore(lake: Lake, options: argparse.Namespace) -> Outcome:
 
 
 def sql(lake: Lake, options: argparse.Namespace) -> Outcome:
-    """Show the first rows of a query on Silver, the quarantine, the history or the published Gold tables."""
+    """Query the lake's tables by name. A result that is too long to print in full is an error; write it to a path."""
     lake.register_views()
-    return Outcome([row.asDict() for row in lake.spark.sql(options.query).take(options.rows)])
+    catalog.update_names(lake)
+    result = lake.spark.sql(options.query)
+    if options.output:
+        result.write.parquet(options.output)
+        return Outcome({"output": options.output, "rows": lake.spark.read.parquet(options.output).count()})
+    rows = [row.asDict() for row in result.take(options.rows + 1)]
+    if is_cut := len(rows) > options.rows:
+        print(f"only the first {options.rows} rows are shown; raise --rows or use --output", file=sys.stderr)
+    return Outcome(rows[: options.rows], not is_cut)
+
+
+def _live_sources(lake: Lake, options: argparse.Namespace) -> tuple[list[str], DataFrame, DataFrame]:
+    url = os.environ[options.jdbc_url_variable]
+    database = Database(url, options.products_table, slices=options.slice, pin_snapshot=options.pin_snapshot)
+    starts = report_frame(lake.spark, ({"start_url": url} for url in options.orders_url), "start_url string")
+    responses = fetch_responses(starts, os.environ[options.token_variable] if options.token_variable else None)
+    return options.customers, responses, database.read(lake.spark)
 
 
 def _batches(lake: Lake, options: argparse.Namespace) -> list[str]:
@@ -120,13 +160,15 @@ def _parser() -> argparse.ArgumentParser:
     for contract in ENTITIES:
         files.add_argument(f"--{contract.name}", nargs="+", required=True, metavar="PATH")
 
-    live = add(ingest_live)
-    live.add_argument("batch")
-    live.add_argument("--customers", nargs="+", required=True, metavar="PATH")
-    live.add_argument("--orders-url", nargs="+", required=True, metavar="URL", help="where each chain of pages starts")
-    live.add_argument("--token-variable", help="the environment variable that holds the service's bearer token")
-    live.add_argument("--jdbc-url-variable", required=True, help="the one that holds the database's JDBC address")
-    live.add_argument("--products-table", default="products")
+    for live in map(add, (ingest_live, run_live)):
+        live.add_argument("batch")
+        live.add_argument("--customers", nargs="+", required=True, metavar="PATH")
+        live.add_argument("--orders-url", nargs="+", required=True, metavar="URL", help="where a chain of pages starts")
+        live.add_argument("--token-variable", help="the environment variable that holds the service's bearer token")
+        live.add_argument("--jdbc-url-variable", required=True, help="the one that holds the database's JDBC address")
+        live.add_argument("--products-table", default="products")
+        live.add_argument("--slice", action="append", default=[], help="a condition for the rows that one task reads")
+        live.add_argument("--pin-snapshot", help="the statement that puts all slices on one state of the table")
 
     queue = {command: add(command) for command in (verify, run, status)}
     for added in queue.values():
@@ -134,6 +176,12 @@ def _parser() -> argparse.ArgumentParser:
     queue[run].add_argument("--silver-only", action="store_true")
 
     add(rerun_gold)
+    add(resolve).add_argument("batch")
+    add(resubmit).add_argument("path")
+
+    names = add(publish)
+    for layer in ("silver", "gold", "marts"):
+        names.add_argument(f"--{layer}", default=layer, metavar="SCHEMA")
 
     undo = add(restore)
     undo.add_argument("entity", choices=[contract.name for contract in ENTITIES])
@@ -141,5 +189,6 @@ def _parser() -> argparse.ArgumentParser:
 
     query = add(sql)
     query.add_argument("query")
-    query.add_argument("--rows", type=int, default=100)
+    query.add_argument("--rows", type=int, default=100, help="the most rows to print")
+    query.add_argument("--output", metavar="PATH", help="a new folder for the whole result, as Parquet")
     return parser

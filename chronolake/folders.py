@@ -24,6 +24,11 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def address(self) -> str:
+        """The path with its file system, which means the same from any working directory."""
+        return self._file_system.makeQualified(self._location).toString()
+
     def exists(self) -> bool:
         """Tell whether anything is at this path."""
         return self._file_system.exists(self._location)

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chronolake.functions.times import clock_text, utc_clock
+
 _LOSSLESS_JSON = {
     "ignoreNullFields": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'",
@@ -17,6 +19,17 @@ _LOSSLESS_JSON = {
 EMPTY_DIGEST = hashlib.sha256(b"0").hexdigest()
 
 
+def as_text(rows: DataFrame, fields: Collection[str]) -> DataFrame:
+    """Turn some typed columns into text. Times are written in UTC; one without a zone is taken as UTC."""
+
+    def text(name: str, kind: str) -> Column:
+        if kind == "timestamp":
+            return clock_text(utc_clock(name))
+        return clock_text(F.col(name)) if kind == "timestamp_ntz" else F.col(name).cast("string")
+
+    return rows.withColumns({name: text(name, kind) for name, kind in rows.dtypes if name in fields})
+
+
 def canonical_json(fields: Iterable[str], within: str | None = None) -> Column:
     """Write columns, or the fields ``within`` a struct, as a JSON object with sorted keys, text and explicit nulls."""
     values = (F.col(f"{within}.{name}" if within else name).cast("string").alias(name) for name in sorted(fields))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from chronolake.contract import SAFE_BATCH_ID, Contract
 from chronolake.errors import BronzeDamaged, ConcurrentWrite, LandingRefused
 from chronolake.folders import Folder
-from chronolake.functions.records import EMPTY_DIGEST, canonical_json, content_digest
+from chronolake.functions.records import EMPTY_DIGEST, as_text, canonical_json, content_digest
 from chronolake.operators.frames import empty_frame, union_all
 from chronolake.parallel import for_each
 
@@ -134,7 +134,8 @@ class Bronze:
         fields = self._contracts[entity].field_names
         if missing := sorted(set(fields) - set(rows.columns)):
             raise LandingRefused(f"the {entity} extract lacks {missing}")
-        return rows.select("batch_id", F.lit(entity).alias("entity"), canonical_json(fields).alias("value"))
+        line = canonical_json(fields).alias("value")
+        return as_text(rows, fields).select("batch_id", F.lit(entity).alias("entity"), line)
 
     def _write(self, lines: DataFrame, entity: str, slots: Sequence[_Slot]) -> None:
         """Write aside first, so that an entity's folder is either absent or complete."""

@@ -7,7 +7,7 @@ see half a write, a stopped job leaves the last version whole, and older version
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -15,14 +15,17 @@ from pyspark.sql import functions as F
 
 from chronolake.errors import LakeError
 from chronolake.folders import Folder
+from chronolake.lake.buckets import bucket_count, read_bucketed, write_bucketed
 from chronolake.lake.journal import Journal
 from chronolake.operators.frames import empty_frame
+from chronolake.scratch import measured
 
 
 class Dataset:
     """One version of some tables, by default the newest, plus the caller's writes until they are committed.
 
-    A table consists of named parts that can be replaced one by one. Different tables may be written side by side.
+    A table either consists of named parts that can be replaced one by one, or is bucketed by a key for ``upsert``.
+    Different tables may be written side by side.
     """
 
     def __init__(self, folder: Folder, version: int | None = None) -> None:
@@ -34,6 +37,9 @@ class Dataset:
     def __contains__(self, table: str) -> bool:
         return table in self._tables
 
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._tables)
+
     def read(self, table: str, schema: str | None = None, parts: Iterable | None = None) -> DataFrame:
         """Read a table or some of its parts. With a ``schema``, a table that was never written counts as empty."""
         if table not in self and schema is None:
@@ -42,8 +48,15 @@ class Dataset:
         wanted = stored["parts"].keys() if parts is None else set(map(str, parts))
         paths = [f"{self.folder.path}/{path}" for part, path in stored["parts"].items() if part in wanted]
         spark = self.folder.spark
+        if paths and "bucketing" in stored:
+            return read_bucketed(spark, Folder(spark, *paths).address, stored["schema"], *stored["bucketing"])
         return spark.read.schema(stored["schema"]).parquet(*paths) if paths else empty_frame(spark, stored["schema"])
 
+    def files(self, table: str) -> str | None:
+        """Return a pattern that matches the folders of a table, or None if it has none."""
+        parts = self._parts(table).values()
+        return f"{self.folder.address}/{{{','.join(parts)}}}" if parts else None
+
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Write a table anew, and return it as written."""
         self._record(table, rows, {"all": self._write(table, rows.write)})
@@ -62,20 +75,31 @@ class Dataset:
         written = {name.removeprefix("part="): f"{path}/{name}" for name in folders}
         self._record(table, rows, self._parts(table, without=emptied) | written)
 
-    def merge(
-        self, table: str, rows: DataFrame, keys: DataFrame, part_by: str, touched: Sequence | None = None
-    ) -> None:
-        """Put ``rows`` in the place of the stored rows that match ``keys``, in a table with one part per ``part_by``.
+    def upsert(self, table: str, rows: DataFrame, key: str, most_added: int, replaces: str = "true") -> None:
+        """Write a table anew with ``rows``, one per key, added or put in the place of those with their key.
 
-        Only the parts that lose a row are rewritten; a caller who knows them names them as ``touched``. New rows go
-        to parts that are touched or new. ``keys`` should be stored, so that Spark can judge its size.
+        ``replaces`` is a condition on the ``new`` and the ``old`` row. The table is bucketed by the key, so only the
+        incoming rows are shuffled, unless it outgrows its buckets with ``most_added`` more rows.
         """
-        schema = _schema_of(rows)
-        if touched is None:
-            losing = self.read(table, schema).join(keys, keys.columns, "left_semi")
-            touched = [row[0] for row in losing.select(part_by).distinct().collect()]
-        kept = self.read(table, schema, parts=touched).join(keys, keys.columns, "left_anti")
-        self.replace_parts(table, rows.unionByName(kept), F.col(part_by), emptied=touched)
+        before = self._tables.get(table, {})
+        buckets = bucket_count(self.folder.spark, before.get("rows", 0) + most_added)
+        bucketing = max([key, buckets], before.get("bucketing", [key, 0]))
+        stored = self.read(table, _schema_of(rows))
+        old, new = (side.select(key, F.struct(*rows.drop(key).columns)) for side in (stored, rows))
+        merged = (
+            old.toDF(key, "old")
+            .join(new.toDF(key, "new"), key, "full")
+            .selectExpr(key, f"if(old is null or (new is not null and {replaces}), new, old) as kept")
+            .select(key, "kept.*")
+            .select(rows.columns)
+        )
+        if bucketing != before.get("bucketing") or not before.get("parts"):
+            merged = merged.repartition(bucketing[1], key)
+        merged, observation = measured(merged, rows=F.count("*"))
+        path = _new_path(table)
+        write_bucketed(merged, (self.folder / path).address, *bucketing)
+        self._record(table, rows, {"all": path} if observation.get["rows"] else {})
+        self._tables[table] |= {"bucketing": bucketing, **observation.get}
 
     def drop(self, table: str) -> None:
         """Leave a table out of the next version. Its files stay with the earlier ones."""
@@ -104,7 +128,7 @@ class Dataset:
         self.notes: dict[str, Any] = entry.get("notes", {})
 
     def _write(self, table: str, writer) -> str:
-        path = f"{table}/{uuid.uuid4().hex}"
+        path = _new_path(table)
         writer.parquet(f"{self.folder.path}/{path}")
         return path
 
@@ -117,5 +141,9 @@ class Dataset:
         self._tables[table] = {"schema": _schema_of(rows), "parts": parts}
 
 
+def _new_path(table: str) -> str:
+    return f"{table}/{uuid.uuid4().hex}"
+
+
 def _schema_of(rows: DataFrame) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)

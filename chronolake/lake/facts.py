@@ -7,22 +7,17 @@ from decimal import Context, Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chronolake.entities import ORDERS
 from chronolake.errors import BatchOutOfOrder
 from chronolake.folders import Folder
 from chronolake.functions.money import total
 from chronolake.functions.records import differs
 from chronolake.lake.dataset import Dataset
+from chronolake.lake.gold import FACTS, SCHEMAS
 from chronolake.marts.star import FACT_COLUMNS, ORDER_COLUMNS, HotKeys, order_facts
+from chronolake.operators.frames import union_all
 from chronolake.operators.skew import lookup
-from chronolake.scratch import measured
+from chronolake.scratch import materialize, measured, scratch
 
-_FACTS = "fact_orders"
-_REPLACED = "replaced_facts"
-_MOST_REPLACED_SHARE = 0.5
-
-_LOOKED_UP = [name for name in FACT_COLUMNS if name not in ORDER_COLUMNS]
-_SCHEMA = ", ".join([ORDERS.schema(ORDER_COLUMNS), *(f"{name} string" for name in _LOOKED_UP), "batch_no bigint"])
 _REPORTED = [name for name in FACT_COLUMNS if name != "customer_version_key"]
 _EXACT = Context(prec=38)
 
@@ -30,9 +25,8 @@ _EXACT = Context(prec=38)
 class IncrementalFacts:
     """Order facts, each with the ``batch_no`` that last wrote it.
 
-    One renamed product has orders in every file, so replacing facts in place would rewrite the table for each batch.
-    A merge therefore adds the new facts and lists those they replace, which readers leave out. The table is only
-    rewritten once that list has grown to half its size.
+    The table is bucketed by order. The orders that a batch affects are found from key columns alone, and only those are
+    joined again; whole stored facts are never shuffled.
     """
 
     def __init__(self, folder: Folder) -> None:
@@ -40,14 +34,16 @@ class IncrementalFacts:
 
     def read(self) -> DataFrame:
         """Read the facts, one per order."""
-        replaced = self._dataset.read(_REPLACED, "order_id string, batch_no bigint")
-        current = self._dataset.read(_FACTS, _SCHEMA).join(replaced, replaced.columns, "left_anti")
-        return current.select(*FACT_COLUMNS, "batch_no")
+        return self._dataset.read(FACTS, f"{SCHEMAS[FACTS]}, batch_no bigint")
 
     def is_past(self, batch_no: int) -> bool:
         """Tell whether the facts already reflect a later batch."""
         return batch_no < self._dataset.notes.get("batch_no", batch_no)
 
+    def counts(self) -> list[dict]:
+        """Return the counts of every batch that has been merged."""
+        return [_counts(Dataset(self._dataset.folder, done + 1)) for done in range(self._dataset.version)]
+
     def refresh(self, batch_no: int, orders: DataFrame, products: DataFrame, history: DataFrame, hot: HotKeys) -> dict:
         """Merge in what one batch changed, given Silver and the history as that batch left them.
 
@@ -58,53 +54,52 @@ class IncrementalFacts:
             raise BatchOutOfOrder(f"the facts already reflect a batch after {batch_no}")
         if self._dataset.notes.get("batch_no") != batch_no:
             affected = self._affected_orders(batch_no, orders, products, history, hot)
-            self._merge(batch_no, order_facts(affected, products, history, hot, "old", "old_batch_no"))
-        return self._dataset.notes | {"revenue": Decimal(self._dataset.notes["revenue"])}
+            with scratch(orders.sparkSession):
+                self._merge(batch_no, order_facts(affected, products, history, hot, "old"))
+        return _counts(self._dataset)
 
     def _affected_orders(
         self, batch_no: int, orders: DataFrame, products: DataFrame, history: DataFrame, hot: HotKeys
     ) -> DataFrame:
-        """Return the orders to join again, each with its ``old`` fact and the ``old_batch_no`` that wrote it."""
-        old = {"old": F.struct(*FACT_COLUMNS), "old_batch_no": F.col("batch_no")}
-        stored = self.read().withColumns(old).select(*ORDER_COLUMNS, *old)
-        in_batch = F.col("batch_no") == batch_no
-        orders = orders.where(in_batch).select(ORDER_COLUMNS)
-        changes = {
-            "product_id": products.where(in_batch).selectExpr("product_id", "true as product_changed"),
-            "customer_id": history.where(F.col("opened_by") == batch_no).select("customer_id", "valid_from"),
-        }
-        flagged = stored
-        for key, changed in changes.items():
-            flagged = lookup(flagged, changed, key, hot=hot[key])
-        restated = flagged.where("product_changed or valid_from <= ordered_at").join(orders, "order_id", "left_anti")
-        revised = stored.join(orders, "order_id", "left_semi").select("order_id", *old)
-        return orders.join(revised, "order_id", "left").unionByName(restated.select(stored.columns))
+        """Return the orders to join again, each with its ``old`` fact."""
+        stored, in_batch = self.read(), F.col("batch_no") == batch_no
+        renamed = products.where(in_batch).select("product_id", "batch_no")
+        opened = history.where(F.col("opened_by") == batch_no).select("customer_id", "valid_from")
+        by_product = lookup(stored.select("order_id", "product_id"), renamed, "product_id", hot=hot["product_id"])
+        by_customer = stored.select("order_id", "customer_id", "ordered_at")
+        by_customer = lookup(by_customer, opened, "customer_id", hot=hot["customer_id"])
+        causes = [
+            by_product.where(in_batch).select("order_id"),
+            by_customer.where("valid_from <= ordered_at").select("order_id"),
+            orders.where(in_batch).select("order_id", F.struct(*ORDER_COLUMNS).alias("revised")),
+        ]
+        affected = union_all(causes).groupBy("order_id").agg(F.max("revised").alias("revised"))
+        old = stored.select("order_id", F.struct(*FACT_COLUMNS).alias("old"))
+        current = F.coalesce("revised", F.struct(*(f"old.{name}" for name in ORDER_COLUMNS)))
+        return affected.join(old, "order_id", "left").select(current.alias("order"), "old").select("order.*", "old")
 
     def _merge(self, batch_no: int, facts: DataFrame) -> None:
         visibly = differs(F.struct(*_REPORTED), F.struct(*(f"old.{name}" for name in _REPORTED)))
         changes, observation = measured(
             facts.where(differs(F.struct(*FACT_COLUMNS), "old")).withColumn("batch_no", F.lit(batch_no).cast("bigint")),
+            changed=F.count("*"),
             inserted=F.count_if(F.isnull("old")),
-            replaced=F.count("old"),
             restated=F.count_if(F.isnotnull("old") & visibly),
             growth=(total() - total("old.order_amount")).cast("string"),
         )
-        written = self._dataset.append(_FACTS, changes.drop("old"))
-        seen, before = observation.get, {"fact_rows": 0, "replaced_rows": 0, "revenue": 0} | self._dataset.notes
-        if seen["replaced"]:
-            self._dataset.append(_REPLACED, written.selectExpr("order_id", "old_batch_no as batch_no").dropna())
-
-        fact_rows, replaced_rows = before["fact_rows"] + seen["inserted"], before["replaced_rows"] + seen["replaced"]
-        if replaced_rows > _MOST_REPLACED_SHARE * fact_rows:
-            self._dataset.replace(_FACTS, self.read())
-            self._dataset.drop(_REPLACED)
-            replaced_rows = 0
+        changes = materialize(changes.drop("old"), "changed-facts")
+        seen, before = observation.get, {"fact_rows": 0, "revenue": 0} | self._dataset.notes
+        if seen["changed"]:
+            self._dataset.upsert(FACTS, changes, "order_id", seen["inserted"])
         self._dataset.commit(
             batch_no=batch_no,
             inserted=seen["inserted"],
             restated=seen["restated"],
             unchanged=before["fact_rows"] - seen["restated"],
-            fact_rows=fact_rows,
-            replaced_rows=replaced_rows,
+            fact_rows=before["fact_rows"] + seen["inserted"],
             revenue=str(_EXACT.add(Decimal(before["revenue"]), Decimal(seen["growth"]))),
         )
+
+
+def _counts(version: Dataset) -> dict:
+    return version.notes | {"revenue": Decimal(version.notes["revenue"])}

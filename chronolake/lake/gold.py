@@ -7,8 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chronolake.entities import CUSTOMERS, ORDERS
 from chronolake.folders import Folder
-from chronolake.functions.money import total
+from chronolake.functions.money import TOTAL, total
 from chronolake.lake.dataset import Dataset
 from chronolake.marts import quality, star
 from chronolake.marts.quality import Verdict
@@ -19,6 +20,14 @@ from chronolake.scratch import measured
 DIMENSION = "dim_customer_scd2"
 FACTS = "fact_orders"
 REVENUE = "revenue_by_city"
+SCHEMAS = {
+    DIMENSION: (
+        f"customer_version_key string, {CUSTOMERS.schema([CUSTOMERS.key, *CUSTOMERS.attributes])}, "
+        "valid_from timestamp, valid_to timestamp, is_current boolean"
+    ),
+    FACTS: ", ".join([ORDERS.schema(star.ORDER_COLUMNS), *(f"{name} string" for name in star.LOOKED_UP)]),
+    REVENUE: f"customer_city_at_order string, order_count bigint, revenue {TOTAL}",
+}
 
 
 @dataclass(frozen=True)

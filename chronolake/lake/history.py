@@ -13,7 +13,13 @@ from chronolake.folders import Folder
 from chronolake.lake.dataset import Dataset
 from chronolake.marts.quality import timeline_tests
 from chronolake.operators.frames import empty_frame, union_all
-from chronolake.operators.history import advance_open_versions, apply_corrections, rebuild_intervals
+from chronolake.operators.history import (
+    advance_open_versions,
+    advance_sound_versions,
+    apply_corrections,
+    rebuild_intervals,
+    unrecorded,
+)
 from chronolake.operators.intervals import LONG_HISTORY_VERSIONS
 from chronolake.operators.skew import hot_keys
 from chronolake.parallel import concurrently
@@ -42,6 +48,11 @@ class History:
         """The number of commits that led to this state."""
         return self._dataset.version
 
+    @property
+    def files(self) -> str | None:
+        """A pattern that matches the folders of the versions, if there are any."""
+        return self._dataset.files(_VERSIONS)
+
     @property
     def is_short(self) -> bool:
         """Whether so few snapshots, and nothing else, made this history that no key can have many versions."""
@@ -55,16 +66,24 @@ class History:
         """Read the rows that repairs dropped."""
         return self._dataset.read(_SET_ASIDE)
 
-    def snapshot(self, current: DataFrame) -> None:
-        """Advance by one snapshot of current state, which must have unique keys. Repeating it adds nothing."""
-        key = self.contract.key
+    def snapshot(self, current: DataFrame, silver_version: int | None = None) -> None:
+        """Advance by one snapshot of current state, which must have unique keys. Repeating it writes nothing.
+
+        A caller who names the ``silver_version`` that ``current`` is saves the scan that looks for changes.
+        """
+        key, notes = self.contract.key, self._dataset.notes
         open_versions = self._dataset.read(_VERSIONS, self._schema, parts=[_OPEN])
-        if self._dataset.notes.get("edited"):
+        if silver_version is None:
+            if unrecorded(open_versions, current, self.contract).isEmpty():
+                return
+        elif silver_version <= notes.get("silver_version", -1):
+            return
+        if notes.get("edited"):
             # A key may have many open versions here, or a closed one with the start that is about to be given out.
             self._write(advance_open_versions(self.read(), current, self.contract, hot_keys(open_versions, key)[key]))
         else:
-            self._write(advance_open_versions(open_versions, current, self.contract))
-        self._dataset.commit()
+            self._write(advance_sound_versions(open_versions, current, self.contract))
+        self._dataset.commit(**({} if silver_version is None else {"silver_version": silver_version}))
 
     def adopt(self, versions: DataFrame) -> History:
         """Start from a history that was kept elsewhere, exactly as it is."""
@@ -88,7 +107,7 @@ class History:
 
     def _commit_if_sound(self) -> History:
         timeline_tests(self.read(), self.contract.key, "version_key").run().require()
-        self._dataset.commit(edited=True)
+        self._dataset.commit(edited=True, silver_version=-1)
         return self
 
     def _rewrite(self, versions: DataFrame) -> None:

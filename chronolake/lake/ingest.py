@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronolake.contract import Contract
@@ -16,22 +17,32 @@ from chronolake.operators.frames import report_frame, union_all
 from chronolake.parallel import concurrently, for_each
 from chronolake.scratch import materialize
 from chronolake.sources import drops
-from chronolake.sources.csv_files import scan_csv
+from chronolake.sources.csv_files import read_large_csv, scan_csv
 from chronolake.sources.database import as_text_records
-from chronolake.sources.files import records, refused_files
+from chronolake.sources.files import LARGEST_ROW, records, refused_files, whole_files
 from chronolake.sources.paged_api import read_extracts
 
+# Delivered files: the paths or patterns where they lie, or rows that hold their ``content``.
+Files = Sequence[str] | DataFrame
 
-def ingest_batch(lake: Lake, batch_id: str, exports: DataFrame, responses: DataFrame, catalogue: DataFrame) -> Manifest:
+# A larger CSV file is read in splits, by many tasks.
+LARGE_CSV_BYTES = 64 * 2**20
+
+
+def ingest_batch(lake: Lake, batch_id: str, exports: Files, responses: DataFrame, catalogue: DataFrame) -> Manifest:
     """Land one batch from customer CSV files, the order service's responses and the product table.
 
     Raises ``ExtractFailed``, and writes nothing, if a file is refused or an extract fails.
     """
-    exports, responses = (rows.withColumn("batch_id", F.lit(batch_id)) for rows in (exports, responses))
-    outcome = ingest_batches(lake, [batch_id], exports, responses, catalogue)[batch_id]
-    if isinstance(outcome, ExtractFailed):
-        raise outcome
-    return outcome
+    customers, orders, products = concurrently(
+        lake.spark,
+        lambda: _records_of(lake.spark, exports, CUSTOMERS),
+        lambda: read_extracts(responses.withColumn("batch_id", F.lit(batch_id)), ORDERS, ["batch_id"]),
+        lambda: materialize(as_text_records(catalogue, PRODUCTS), "catalogue"),
+    )
+    if failed := orders.failures.first():
+        raise ExtractFailed(f"failed {failed.asDict()}")
+    return lake.bronze.land(batch_id, {CUSTOMERS.name: customers, ORDERS.name: orders.records, PRODUCTS.name: products})
 
 
 def ingest_batches(
@@ -60,14 +71,10 @@ def ingest_batches(
     return {batch_id: outcomes[batch_id] for batch_id in batch_ids}
 
 
-def ingest_files(lake: Lake, batch_id: str, files: Mapping[Contract, DataFrame]) -> Manifest:
+def ingest_files(lake: Lake, batch_id: str, files: Mapping[Contract, Files]) -> Manifest:
     """Land one batch from each entity's files: CSV for customers and products, JSON arrays for orders."""
-    scanned = for_each(
-        lake.spark, files, lambda contract: materialize(drops.SCANNERS[contract](files[contract], contract), "files")
-    )
-    if refused := union_all(map(refused_files, scanned.values())).first():
-        raise ExtractFailed(f"batch {batch_id}: refused {refused.asDict()}")
-    return lake.bronze.land(batch_id, {contract.name: records(rows) for contract, rows in scanned.items()})
+    extracts = for_each(lake.spark, files, lambda contract: _records_of(lake.spark, files[contract], contract))
+    return lake.bronze.land(batch_id, {contract.name: rows for contract, rows in extracts.items()})
 
 
 def ingest_drops(lake: Lake, files: DataFrame) -> DataFrame:
@@ -86,3 +93,18 @@ def ingest_drops(lake: Lake, files: DataFrame) -> DataFrame:
     extracts = {contract.name: records(rows).where(is_chosen) for contract, rows in scanned.items()}
     lake.bronze.land_all(list(chosen), extracts)
     return deliveries.drop("landed_no")
+
+
+def _records_of(spark: SparkSession, files: Files, contract: Contract) -> DataFrame:
+    """Read an entity's files, or raise ``ExtractFailed`` if one is refused."""
+    scan, large = drops.SCANNERS[contract], []
+    if not isinstance(files, DataFrame):
+        files = whole_files(spark, *files, up_to=LARGE_CSV_BYTES if scan is scan_csv else LARGEST_ROW)
+        if scan is scan_csv:
+            files = materialize(files, "delivered")
+            large = [unquote(row.path) for row in files.where("content is null").collect()]
+            files = files.where("content is not null")
+    scanned = materialize(scan(files, contract), "files")
+    for refused in refused_files(scanned).take(1):
+        raise ExtractFailed(f"refused_file {refused.asDict()}")
+    return union_all([records(scanned), *(read_large_csv(spark, path, contract) for path in large)])

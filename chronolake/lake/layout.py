@@ -8,6 +8,7 @@ from chronolake.contract import Contract
 from chronolake.entities import CUSTOMERS, ENTITIES
 from chronolake.folders import Folder
 from chronolake.lake.bronze import Bronze
+from chronolake.lake.dataset import Dataset
 from chronolake.lake.gold import Gold
 from chronolake.lake.history import History
 from chronolake.lake.ledger import Ledger
@@ -41,10 +42,28 @@ class Lake:
         """Return the lock that serialises runs."""
         return RunLock(self.root / "lock", **timing)
 
+    def job_folder(self, job: str) -> Folder:
+        """Return the folder for the tables of a job that is no part of the batch run."""
+        return self.root / "marts" / job
+
+    def marts(self) -> dict[str, tuple[Dataset, str]]:
+        """Find the tables of those jobs. Each goes by its job's name, followed by its own if that is another."""
+        jobs = {job: Dataset(self.job_folder(job)) for job in (self.root / "marts").names()}
+        return {
+            job if table == job else f"{job}_{table}": (tables, table)
+            for job, tables in jobs.items()
+            for table in tables
+        }
+
     def register_views(self) -> None:
-        """Let SQL in this session read Silver, the quarantine, the history and the published Gold tables by name."""
+        """Let SQL in this session read Silver, the quarantine, the history, the marts and published Gold by name.
+
+        A published Gold table takes the place of a mart of the same name.
+        """
         for contract in ENTITIES:
             self.silver(contract).read().createOrReplaceTempView(f"silver_{contract.name}")
         self.quarantine.read().createOrReplaceTempView("quarantine")
         self.history().read().createOrReplaceTempView("customer_history")
+        for name, (tables, table) in self.marts().items():
+            tables.read(table).createOrReplaceTempView(name)
         self.gold.published().register_views()

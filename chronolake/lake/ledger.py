@@ -12,6 +12,9 @@ from chronolake.errors import BatchOutOfOrder
 from chronolake.folders import Folder
 from chronolake.lake.journal import Journal
 
+# The end of the id of a batch that holds the sound rows of a refused one. It runs in that one's place.
+RESOLVED = "-resolved"
+
 
 class Stage(StrEnum):
     """The stages of a batch, in order. A refused batch ends with the first."""
@@ -23,7 +26,10 @@ class Stage(StrEnum):
 
 
 class Ledger:
-    """Entries of a ``batch_id``, a ``stage`` and what that stage found, numbered by ``step``."""
+    """Entries of a ``batch_id``, a ``stage`` and what that stage found, numbered by ``step``.
+
+    Each check of a batch begins a new attempt, and so does undoing it. Earlier ones stay on record but do not count.
+    """
 
     def __init__(self, folder: Folder) -> None:
         self._journal = Journal(folder)
@@ -41,33 +47,54 @@ class Ledger:
         self.entries.append(entry)
         return entry
 
+    @property
+    def standing(self) -> list[dict]:
+        """The entries of each batch's newest attempt."""
+        began = {entry["batch_id"]: entry["step"] for entry in self.entries if entry["stage"] == Stage.CHECKED}
+        return [entry for entry in self.entries if entry["step"] >= began.get(entry["batch_id"], 0)]
+
     def last(self, stage: Stage, **wanted: Any) -> dict | None:
-        """Return the newest entry of a stage that has the wanted values."""
+        """Return the newest standing entry of a stage that has the wanted values."""
         pattern = {"stage": stage, **wanted}.items()
-        return next((entry for entry in reversed(self.entries) if pattern <= entry.items()), None)
+        return next((entry for entry in reversed(self.standing) if pattern <= entry.items()), None)
 
     def require(self, stage: Stage, before: str) -> None:
         """Raise ``BatchOutOfOrder`` unless all batches that were admitted before a batch have finished a stage."""
-        finished = {entry["batch_id"] for entry in self.entries if entry["stage"] == stage}
-        for entry in takewhile(lambda entry: entry["batch_id"] != before, self.entries):
-            if entry.get("status") == "applied" and entry["batch_id"] not in finished:
-                raise BatchOutOfOrder(f"finish the {stage} stage of batch {entry['batch_id']} before batch {before}")
-
-    def numbers(self, batch_ids: Iterable[str]) -> dict[str, int]:
-        """Number new batches in the order in which they will run. An id that is a number stands for itself."""
-        previous = (self.last(Stage.CHECKED) or {}).get("batch_no")
+        finished = {entry["batch_id"] for entry in self.standing if entry["stage"] == stage}
+        admitted = (entry["batch_id"] for entry in self.standing if entry.get("status") == "applied")
+        for batch_id in takewhile(lambda batch_id: batch_id != before, admitted):
+            if batch_id not in finished:
+                raise BatchOutOfOrder(f"finish the {stage} stage of batch {batch_id} before batch {before}")
+
+    def numbers(self, batch_ids: Iterable[str], *, late_too: bool = False) -> dict[str, int]:
+        """Number batches in the order in which they will run. An id that is a number stands for itself.
+
+        A batch keeps its number over all attempts. One that comes after a higher number is left out, unless
+        ``late_too``.
+        """
+        given = {entry["batch_id"]: entry["batch_no"] for entry in self.entries if entry.get("batch_no") is not None}
         numbers = {}
         for batch_id in batch_ids:
-            number = int(batch_id) if _is_number(batch_id) else (previous or 0) + 1
-            if previous is not None and number <= previous:
-                raise BatchOutOfOrder(f"batch {batch_id} cannot follow batch number {previous}")
-            numbers[batch_id] = previous = number
+            following = max(given.values(), default=0) + 1
+            number = given.get(batch_id, given.get(batch_id.removesuffix(RESOLVED)))
+            if number is None:
+                number = int(batch_id) if _is_number(batch_id) else following
+                if given and number < following and not late_too:
+                    continue
+                number = following if number in given.values() else number
+            numbers[batch_id] = given[batch_id] = number
         return numbers
 
 
 def queue_order(batch_ids: Iterable[str]) -> list[str]:
-    """Sort batch ids: numbers by value, then names alphabetically."""
-    return sorted(batch_ids, key=lambda batch_id: (0, int(batch_id)) if _is_number(batch_id) else (1, batch_id))
+    """Sort batch ids: numbers by value, then names alphabetically, with their runs of digits by value."""
+
+    def place(batch_id: str) -> tuple:
+        name = batch_id.removesuffix(RESOLVED)
+        runs = [int(run) if index % 2 else run for index, run in enumerate(re.split(r"([0-9]+)", name))]
+        return (0, int(name), batch_id) if _is_number(name) else (1, runs, batch_id)
+
+    return sorted(batch_ids, key=place)
 
 
 def _is_number(batch_id: str) -> bool:

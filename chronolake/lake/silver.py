@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,16 +13,15 @@ from chronolake.contract import Contract
 from chronolake.folders import Folder
 from chronolake.lake.dataset import Dataset
 from chronolake.operators.cleaning import REJECT_SCHEMA
-from chronolake.operators.versions import REFUSING_VERDICTS, WRITING_VERDICTS, compare_with_stored
-from chronolake.scratch import materialize, measured
+from chronolake.operators.versions import REFUSING_VERDICTS, compare_with_stored
 
 
 @dataclass(frozen=True)
 class Upsert:
     """What incoming rows would do to a table. ``refusals`` counts those that are stale or change an equal time."""
 
-    changes: DataFrame
-    touched_batches: list[int]
+    incoming: DataFrame
+    batch_no: int | None
     inserted: int
     updated: int
     refusals: int
@@ -31,14 +31,24 @@ class Upsert:
 class SilverTable:
     """An entity's newest row per key, with the ``batch_no`` that wrote it.
 
-    Rows are stored by that batch. An upsert adds a part and rewrites only those that lose a row, so orders that are
-    no longer revised are never written again.
+    Every batch that changes a row writes the table anew, as a version that can be restored. Versions are bucketed by
+    the key, so the stored rows are read but not shuffled by the guard, the upsert and the key test.
     """
 
     def __init__(self, folder: Folder, contract: Contract, version: int | None = None) -> None:
         self.contract = contract
         self._dataset = Dataset(folder, version)
 
+    @property
+    def files(self) -> str | None:
+        """A pattern that matches the table's folders, if it has any."""
+        return self._dataset.files(self.contract.name)
+
+    @property
+    def batch_no(self) -> int | None:
+        """The newest batch that has changed the table."""
+        return self._dataset.notes.get("batch_no")
+
     @property
     def version(self) -> int:
         """The number of commits that led to this state."""
@@ -54,60 +64,46 @@ class SilverTable:
         return self._dataset.read(self.contract.name, f"{self.contract.schema()}, batch_no bigint")
 
     def compare(self, incoming: DataFrame, **measures: Column) -> Upsert:
-        """Work out an upsert of one row per key without applying it, taking further ``measures`` of these rows."""
+        """Work out an upsert of stored rows, one per key, without applying it, taking further ``measures`` of them."""
         verdict = F.col("verdict")
-        writes = verdict.isin(*WRITING_VERDICTS)
-        compared, observation = measured(
-            compare_with_stored(incoming, self.read(), self.contract),
-            losing=F.collect_set(F.when(writes, F.col("stored.batch_no"))),
-            gaining=F.collect_set(F.when(writes, F.col("batch_no"))),
-            inserted=F.count_if(verdict == "new"),
-            updated=F.count_if(verdict == "newer"),
-            refusals=F.count_if(verdict.isin(*REFUSING_VERDICTS)),
-            **measures,
-        )
-        changes = materialize(compared.where(writes).select(*self.contract.columns, "batch_no"), "changes")
-        seen = observation.get
-        return Upsert(
-            changes,
-            sorted({*seen["losing"], *seen["gaining"]}),
-            seen["inserted"],
-            seen["updated"],
-            seen["refusals"],
-            {name: seen[name] or 0 for name in measures},
-        )
+        counts = map(F.count_if, (verdict == "new", verdict == "newer", verdict.isin(*REFUSING_VERDICTS)))
+        compared = compare_with_stored(incoming, self.read(), self.contract)
+        seen = compared.agg(F.max("batch_no"), *counts, *measures.values()).collect()[0]
+        return Upsert(incoming, *seen[:4], {name: value or 0 for name, value in zip(measures, seen[4:])})
 
     def write(self, upsert: Upsert) -> None:
         """Insert the new keys and replace the older rows, unseen by others until ``commit``."""
         if self._is_changed_by(upsert):
-            keys = upsert.changes.select(self.contract.key)
-            self._dataset.merge(self.contract.name, upsert.changes, keys, "batch_no", upsert.touched_batches)
+            rows = upsert.incoming.select(*self.contract.columns, "batch_no")
+            is_newer = "new.updated_at > old.updated_at"
+            self._dataset.upsert(self.contract.name, rows, self.contract.key, upsert.inserted, is_newer)
 
     def commit(self, upsert: Upsert) -> None:
         """Make a written upsert the current table. A replay leaves no new version."""
         if self._is_changed_by(upsert):
-            self._dataset.commit(row_count=self.row_count + upsert.inserted)
+            newest = max({self.batch_no, upsert.batch_no} - {None}, default=None)
+            self._dataset.commit(row_count=self.row_count + upsert.inserted, batch_no=newest)
 
     def upsert(self, incoming: DataFrame) -> None:
-        """Upsert one row per key, ignoring those that are not newer than the stored one. Absent keys stay.
-
-        The first load creates the table in one pass. Later ones read their rows twice, so those should be stored.
-        """
-        if self.row_count:
-            upsert = self.compare(incoming)
-            self.write(upsert)
-            self.commit(upsert)
-        else:
-            rows, observation = measured(incoming.select(*self.contract.columns, "batch_no"), row_count=F.count("*"))
-            self._dataset.replace_parts(self.contract.name, rows, F.col("batch_no"))
-            self._dataset.commit(**observation.get)
+        """Upsert stored rows, one per key, ignoring those that are not newer than the table's. Absent keys stay."""
+        upsert = self.compare(incoming)
+        self.write(upsert)
+        self.commit(upsert)
 
     def restore(self, version: int) -> None:
         """Make an earlier version the current table again."""
         self._dataset.restore(version)
 
+    def undo(self, batch_no: int) -> None:
+        """Restore the newest version that holds nothing of this batch or a later one, unless that is the current."""
+        earlier = self
+        while earlier.batch_no is not None and earlier.batch_no >= batch_no:
+            earlier = SilverTable(self._dataset.folder, self.contract, earlier.version - 1)
+        if earlier is not self:
+            self.restore(earlier.version)
+
     def _is_changed_by(self, upsert: Upsert) -> bool:
-        return bool(upsert.touched_batches) or self.contract.name not in self._dataset
+        return bool(upsert.inserted or upsert.updated) or not self.version
 
 
 class Quarantine:
@@ -122,7 +118,7 @@ class Quarantine:
 
     def replace(self, rejects: DataFrame, batch_nos: Iterable[int] = (), entities: Iterable[str] = ()) -> None:
         """Replace the rejects of each batch and entity that the rows hold or the lists name. Others stay."""
-        emptied = [f"{batch_no}.{entity}" for entity in entities for batch_no in batch_nos]
+        emptied = [f"{batch_no}.{entity}" for batch_no, entity in product(batch_nos, entities)]
         dataset = Dataset(self._folder)
         dataset.replace_parts("rejects", rejects, F.concat_ws(".", "batch_no", "entity"), emptied)
         dataset.commit()

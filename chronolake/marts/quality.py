@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from chronolake.contract import Contract
 from chronolake.entities import CUSTOMERS
 from chronolake.errors import DataTestsFailed
-from chronolake.functions.records import first_where
+from chronolake.functions.records import first_where, rows_of
 from chronolake.marts.star import HotKeys, with_product
 from chronolake.operators import checks
 from chronolake.operators.frames import union_all
@@ -95,7 +95,12 @@ def dimension_tests(dimension: DataFrame, hot: Hot | None = None) -> Suite:
 def fact_tests(facts: DataFrame, orders: DataFrame) -> Suite:
     """Test that every order is one fact, with its full amount, a customer version and a product."""
     keys = _key_tests(_Keyed("facts", facts, "order_id", ["customer_version_key", "product_name"]))
-    return keys + _counted(checks.reconcile(orders, facts, "order_amount").where("mismatch"), "facts", "reconcile")
+    return keys + reconciliation(facts, orders)
+
+
+def reconciliation(facts: DataFrame, orders: DataFrame) -> Suite:
+    """Test that the facts have the number and the total amount of the orders."""
+    return _counted(checks.reconcile(orders, facts, "order_amount").where("mismatch"), "facts", "reconcile")
 
 
 def unmatched_orders(orders: DataFrame, products: DataFrame, history: DataFrame, hot: HotKeys) -> DataFrame:
@@ -120,11 +125,20 @@ def unmatched_orders(orders: DataFrame, products: DataFrame, history: DataFrame,
 def _key_tests(*tables: _Keyed) -> Suite:
     tests = [(f"{table.name}.{table.key}", "unique") for table in tables]
     tests += [(f"{table.name}.{name}", "not_null") for table in tables for name in (table.key, *table.required)]
-    cells = union_all(checks.key_cells(table.rows, table.key, table.required, f"{table.name}.") for table in tables)
-    findings = checks.repeated_or_missing(cells).selectExpr(
-        "column_name as subject", "test", "if(test = 'unique', 1, row_count) as violations"
+    return Suite(tests, union_all(map(_key_findings, tables)))
+
+
+def _key_findings(table: _Keyed) -> DataFrame:
+    """Group a table by its key alone, which needs no shuffle where it is bucketed."""
+    nulls = {name: f"nulls_in_{name}" for name in (table.key, *table.required)}
+    counts = (F.count_if(F.isnull(name)).alias(count) for name, count in nulls.items())
+    groups = table.rows.groupBy(table.key).agg((F.count(table.key) > 1).cast("bigint").alias("repeated"), *counts)
+    outcomes = [(table.key, "unique", "repeated"), *((name, "not_null", count) for name, count in nulls.items())]
+    findings = (
+        {"subject": F.lit(f"{table.name}.{name}"), "test": F.lit(test), "violations": F.col(count)}
+        for name, test, count in outcomes
     )
-    return Suite(tests, findings)
+    return groups.where(F.greatest("repeated", *nulls.values()) > 0).select(rows_of(*findings))
 
 
 def _counted(defects: DataFrame, subject: str, test: str) -> Suite:

@@ -17,15 +17,15 @@ HotKeys = Mapping[str, Hot]
 
 ORDER_COLUMNS = ["order_id", "customer_id", "product_id", "ordered_at", "quantity", "unit_price", "order_amount"]
 CUSTOMER_AT_ORDER = ["customer_version_key", "customer_city_at_order", "customer_tier_at_order"]
-FACT_COLUMNS = [*ORDER_COLUMNS, "product_name", "category", *CUSTOMER_AT_ORDER]
+LOOKED_UP = ["product_name", "category", *CUSTOMER_AT_ORDER]
+FACT_COLUMNS = [*ORDER_COLUMNS, *LOOKED_UP]
 VERSION_COLUMNS = ["customer_id", *CUSTOMERS.attributes, "valid_from", "valid_to"]
 
 
-def customer_dimension(history: DataFrame) -> DataFrame:
+def customer_dimension(history: DataFrame, *keep: str) -> DataFrame:
     """Present the history to analysts. The last version is current even where it records a deletion."""
-    return history.select(
-        F.col("version_key").alias("customer_version_key"), *VERSION_COLUMNS, F.isnull("valid_to").alias("is_current")
-    )
+    key, is_current = F.col("version_key").alias("customer_version_key"), F.isnull("valid_to").alias("is_current")
+    return history.select(key, *VERSION_COLUMNS, is_current, *keep)
 
 
 def with_customer_at_order(orders: DataFrame, history: DataFrame, hot: HotKeys, *, short: bool = True) -> DataFrame:

@@ -17,13 +17,14 @@ REJECT_SCHEMA = (
 )
 
 
-def judge(raw: DataFrame, contract: Contract) -> DataFrame:
+def judge(raw: DataFrame, contract: Contract, *keep: str) -> DataFrame:
     """Clean rows that hold a ``batch_no`` and the contract's fields as text, and say whether each ``is_valid``.
 
-    Invalid rows also get ``business_key``, ``failed_fields`` and ``raw_record``. Works on streams too.
+    Invalid rows also get ``business_key``, ``failed_fields`` and ``raw_record``. Of other columns, those named in
+    ``keep`` stay. Works on streams too.
     """
     parsed, derived, verdict = _expressions(contract)
-    return raw.select(*parsed).select("*", *derived).select(*verdict)
+    return raw.select(*parsed, *keep).select("*", *derived).select(*verdict, *keep)
 
 
 def accepted(judged: DataFrame, contract: Contract) -> DataFrame:

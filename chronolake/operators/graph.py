@@ -42,8 +42,12 @@ def _walk_by_doubling(starts: DataFrame, links: DataFrame, group: Sequence[str],
     state = visits.unionByName(strides, allowMissingColumns=True)
     for power in range(steps.bit_length()):
         jumps = state.where("origin is not null").select(*group, "origin", "node").toDF(*group, "node", "to")
+        # Many links may lead to one node, so each of a group's stops is looked up under one key that can be salted.
+        stop = F.to_json(F.struct(*group, "node")).alias("stop")
+        stops, jumps = state.select("*", stop), jumps.select(stop, "to")
         moved = (
-            state.join(jumps, [*group, "node"])
+            skew.lookup(stops, jumps, "stop", hot=skew.hot_keys(stops, "stop")["stop"])
+            .where(F.isnotnull("to"))
             .select(*group, F.col("to").alias("node"), (F.col("step") + 2**power).alias("step"), "origin")
             .where(F.isnull("step") | (F.col("step") <= steps))
         )

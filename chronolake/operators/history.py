@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from chronolake.contract import Contract
 from chronolake.functions.records import differs
 from chronolake.operators.frames import bag_difference, union_all
-from chronolake.operators.ordered import with_next
+from chronolake.operators.ordered import with_next, with_running_total
 from chronolake.operators.skew import NONE_HOT, Hot, lookup
 from chronolake.operators.versions import distinct_instants, written_versions
 from chronolake.scratch import materialize
@@ -49,6 +49,26 @@ def history_after(history: DataFrame, batch_no: int) -> DataFrame:
     )
 
 
+def advance_sound_versions(open_versions: DataFrame, current: DataFrame, contract: Contract) -> DataFrame:
+    """Give the result of ``advance_open_versions`` in one join, for a history that snapshots alone have made.
+
+    Such a history has one open version per key, and no closed one that starts later.
+    """
+    key = contract.key
+    opened = union_all([open_versions.limit(0), _opened(current, contract)])
+    old, new = (side.select(key, F.struct(*open_versions.columns)) for side in (open_versions, opened))
+    closed = F.col("old").withField("valid_to", F.col("new.valid_from")).withField("closed_by", F.col("new.opened_by"))
+    outcome = F.when(F.expr("old.valid_from < new.valid_from"), F.array(closed, "new"))
+    joined = old.toDF(key, "old").join(new.toDF(key, "new"), key, "full")
+    return joined.select(F.inline(outcome.otherwise(F.array(F.coalesce("old", "new")))))
+
+
+def unrecorded(open_versions: DataFrame, current: DataFrame, contract: Contract) -> DataFrame:
+    """Return the rows of current state for which a snapshot would open or close a version."""
+    oldest = open_versions.groupBy(contract.key).agg(F.min("valid_from").alias("valid_from"))
+    return current.join(oldest, contract.key, "left").where("valid_from is null or valid_from < updated_at")
+
+
 def advance_open_versions(history: DataFrame, current: DataFrame, contract: Contract, hot: Hot = NONE_HOT) -> DataFrame:
     """Take one snapshot of current state, and return the rows that take the place of the history's open ones.
 
@@ -69,18 +89,18 @@ def advance_open_versions(history: DataFrame, current: DataFrame, contract: Cont
         F.count("*").alias("_versions"),
     )
     reissue = F.when(F.col("_last_from") >= F.col("updated_at"), F.col("_versions")).otherwise(0)
-    opened = (
-        current.join(stored, key, "left")
-        .where("_open_from is null or _open_from < updated_at")
-        .select(
-            version_key(key, "updated_at", reissue).alias("version_key"),
-            key,
-            *contract.attributes,
-            F.col("updated_at").alias("valid_from"),
-            F.col("batch_no").alias("opened_by"),
-        )
+    newer = current.join(stored, key, "left").where("_open_from is null or _open_from < updated_at")
+    return union_all([carried.select(history.columns), _opened(newer, contract, reissue)])
+
+
+def _opened(current: DataFrame, contract: Contract, reissue: Column | None = None) -> DataFrame:
+    return current.select(
+        version_key(contract.key, "updated_at", reissue).alias("version_key"),
+        contract.key,
+        *contract.attributes,
+        F.col("updated_at").alias("valid_from"),
+        F.col("batch_no").alias("opened_by"),
     )
-    return carried.select(history.columns).unionByName(opened, allowMissingColumns=True)
 
 
 def close_intervals(starts: DataFrame, key: str) -> DataFrame:
@@ -142,6 +162,27 @@ def rebuild_intervals(history: DataFrame, contract: Contract) -> tuple[DataFrame
     return rebuilt, bag_difference(history, starts.select(history.columns)).withColumnRenamed("surplus", "copies")
 
 
+def uncovered_spans(history: DataFrame, key: str) -> DataFrame:
+    """List the longest spans, from each key's earliest start on, that none of its versions covers.
+
+    The history may be damaged in any way. Its bounds are swept in order, counting the versions in force, so a hot key's
+    long timeline is cut into slices like any running total. A span that never ends has a null ``valid_to``.
+    """
+    keyed = history.where(F.isnotnull(key))
+    covering = keyed.where("valid_to is null or valid_from < valid_to")
+    changes = union_all(
+        [
+            keyed.groupBy(key).agg(F.min("valid_from").alias("valid_from"), F.lit(0).alias("change")),
+            covering.selectExpr(key, "valid_from", "1 as change"),
+            covering.where("valid_to is not null").selectExpr(key, "valid_to as valid_from", "-1 as change"),
+        ]
+    )
+    bounds = changes.groupBy(key, "valid_from").agg(F.expr("sum(change) as net"), F.expr("any(change = 0) as first"))
+    swept = with_running_total(materialize(bounds.where("first or net != 0"), "bounds"), key, "valid_from", "net")
+    edges = swept.where("running_total = 0 or running_total = net").select(key, "valid_from", "running_total")
+    return close_intervals(materialize(edges, "edges"), key).where("running_total = 0").drop("running_total")
+
+
 def merge_unchanged_versions(history: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
     """Merge each run of consecutive snapshot versions that agree in the ``tracked`` columns."""
     timeline = Window.partitionBy(key).orderBy("valid_from")

@@ -74,15 +74,15 @@ def lookup(
 ) -> DataFrame:
     """Left-join facts to a dimension on ``key`` and an optional further condition.
 
-    The facts of ``hot`` keys are salted by a hash of their values, which is the same when a task is retried, and only
-    those keys' dimension rows are replicated. Nothing is broadcast by force: Spark does so when it has measured the
-    dimension as small.
+    The facts of ``hot`` keys are salted by a hash of their values and their partition, which spreads identical rows too
+    and is the same when a task is retried. Only those keys' dimension rows are replicated. Nothing is broadcast by
+    force: Spark does so when it has measured the dimension as small.
     """
     spark = facts.sparkSession
     dimension = dimension.withColumnRenamed(key, "_key")
     on = [F.col(key) == F.col("_key")] + ([] if condition is None else [condition])
     if hot:
-        salt = F.pmod(F.hash(*facts.columns), salt_count(spark, key, hot))
+        salt = F.pmod(F.hash(*facts.columns, F.spark_partition_id()), salt_count(spark, key, hot))
         facts = facts.withColumn("_salt", F.when(is_hot(key, hot), salt).otherwise(0))
         dimension = dimension.withColumn("_copy", F.explode(F.sequence(F.lit(0), salt_count(spark, "_key", hot) - 1)))
         on.append(F.col("_salt") == F.col("_copy"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from chronolake.contract import Contract
 from chronolake.operators.frames import union_all
+from chronolake.operators.skew import Hot, is_hot
 
 WRITING_VERDICTS = ("new", "newer")
 REFUSING_VERDICTS = ("stale", "conflict")
@@ -60,6 +61,21 @@ def current_state(tops: DataFrame, contract: Contract) -> DataFrame:
     )
 
 
+def final_state(rows: DataFrame, contract: Contract, hot: Hot) -> DataFrame:
+    """Give the ``current_state`` of cleaned rows, with one shuffle for all but the ``hot`` keys.
+
+    Where most keys have a row or two, reducing them before the shuffle only costs a second one.
+    """
+
+    def reduced(some: DataFrame) -> DataFrame:
+        return current_state(batch_tops(some, contract), contract)
+
+    if not hot:
+        return reduced(rows.repartition(contract.key))
+    heavy = is_hot(contract.key, hot)
+    return reduced(rows.where(~heavy).repartition(contract.key)).unionByName(reduced(rows.where(heavy)))
+
+
 def conflicting_versions(rows: DataFrame, contract: Contract) -> DataFrame:
     """List the instants at which one batch holds differing rows of a key, superseded instants included."""
     return (
@@ -101,7 +117,7 @@ def compare_with_stored(incoming: DataFrame, stored: DataFrame, contract: Contra
     """Give each incoming row, one per key, the ``stored`` row of its key as a struct, and a ``verdict``.
 
     The table is narrowed to the incoming keys first. Where Spark finds these few enough to broadcast, the table is
-    only scanned; otherwise both joins share one shuffle.
+    only scanned; otherwise both joins use the table's buckets, or share one shuffle if it has none.
     """
     current = stored.join(incoming.select(contract.key), contract.key, "left_semi").selectExpr(
         contract.key, f"struct(updated_at, batch_no, {_content(contract)} as content) as stored"
@@ -109,9 +125,13 @@ def compare_with_stored(incoming: DataFrame, stored: DataFrame, contract: Contra
     return incoming.join(current, contract.key, "left").withColumn("verdict", _verdict(contract))
 
 
-def compare_with_earlier_batches(winners: DataFrame, contract: Contract) -> DataFrame:
-    """Like ``compare_with_stored`` for many batches in one pass, each facing the state that those before it leave."""
-    stored = F.expr(f"max(struct(updated_at, ~batch_no, {_content(contract)} as content))").over(_earlier(contract))
+def compare_with_earlier_batches(winners: DataFrame, contract: Contract, counting: str = "true") -> DataFrame:
+    """Like ``compare_with_stored`` for many batches in one pass, each facing the state that those before it leave.
+
+    Only the winners for which the condition ``counting`` holds make up that state.
+    """
+    version = f"if({counting}, struct(updated_at, ~batch_no, {_content(contract)} as content), null)"
+    stored = F.expr(f"max({version})").over(_earlier(contract))
     return winners.withColumn("stored", stored).withColumn("verdict", _verdict(contract))
 
 

@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chronolake.entities import CUSTOMERS, ENTITIES, ORDERS, PRODUCTS
 from chronolake.functions.times import utc_month
+from chronolake.lake.dataset import Dataset
 from chronolake.lake.facts import IncrementalFacts
-from chronolake.lake.gold import FACTS, REVENUE
-from chronolake.marts import quality, star
+from chronolake.lake.gold import DIMENSION, FACTS, REVENUE
+from chronolake.marts import placeholders, quality, star
 from chronolake.operators import checks
 from chronolake.operators.frames import report_frame
 from chronolake.operators.history import history_after
+from chronolake.operators.skew import hot_keys
 from chronolake.operators.versions import written_versions
 from chronolake.parallel import concurrently
 from chronolake.plans.outputs import job_folder, open_lake, publish
@@ -22,8 +24,39 @@ from chronolake.scratch import materialize, materialize_all
 
 
 def fact_orders(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Rebuild the order facts, with the current product and the customer's city and tier at order time."""
-    return publish(FACTS, Replay(spark, data_dir).facts(), root)
+    """Rebuild the order facts, with the current product and the customer's city and tier at order time.
+
+    Silver and the history are read from the lake at ``root``. Those that it lacks are worked out from the feeds.
+    """
+    orders, products, history, hot, short = _star_inputs(Replay(spark, data_dir), root)
+    return publish(FACTS, star.order_facts(orders, products, history, hot, short=short), root)
+
+
+def inferred_members(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Rebuild the star with placeholders for the customers and products that orders name too early, and list those.
+
+    The completed tables are tested and stored apart from Silver and the history, with the orders that still lack a
+    customer version because they were placed during a deletion. Each rebuild has only the placeholders still needed.
+    """
+    orders, products, history, hot, short = _star_inputs(Replay(spark, data_dir), root)
+    orders, products = orders.select(star.ORDER_COLUMNS), products.select(PRODUCTS.columns)
+    orders, products, history = materialize_all(orders, products, history)
+    tables = Dataset(job_folder(spark, "inferred", root))
+    versions = placeholders.completed_history(history, orders)
+    dimension, products = concurrently(
+        spark,
+        lambda: tables.replace(DIMENSION, star.customer_dimension(versions, "is_inferred")),
+        lambda: tables.replace("dim_product", placeholders.completed_products(products, orders)),
+    )
+    versions = dimension.withColumnRenamed("customer_version_key", "version_key")
+    facts = tables.replace(FACTS, star.order_facts(orders, products, versions, hot, short=short))
+    concurrently(
+        spark,
+        lambda: (quality.dimension_tests(dimension) + quality.reconciliation(facts, orders)).run().require(),
+        lambda: tables.replace("orders_without_customer", facts.where("customer_version_key is null")),
+    )
+    tables.commit()
+    return placeholders.placeholder_usage(facts, dimension, products)
 
 
 def revenue_by_city(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -40,7 +73,7 @@ def incremental_fact_refresh(spark: SparkSession, data_dir: str, root: str | Non
 
 
 def refresh_facts(facts: IncrementalFacts, feeds: Replay) -> list[dict]:
-    """Merge the batches from the table's last one on, each against Silver and the history of its time."""
+    """Merge the batches that the table lacks, each against the state of its time, and return the counts of all."""
     orders, products, history, batch_nos, hot = concurrently(
         feeds.spark,
         lambda: materialize(written_versions(feeds.winners(ORDERS), ORDERS), "orders", "batch_no"),
@@ -54,7 +87,10 @@ def refresh_facts(facts: IncrementalFacts, feeds: Replay) -> list[dict]:
         current = history_after(products, batch_no).where("valid_to is null").withColumnRenamed("opened_by", "batch_no")
         return facts.refresh(batch_no, orders, current, history_after(history, batch_no), hot)
 
-    return [refresh(batch_no) for batch_no in batch_nos if not facts.is_past(batch_no)]
+    for batch_no in batch_nos:
+        if not facts.is_past(batch_no):
+            refresh(batch_no)
+    return facts.counts()
 
 
 def gold_rerun(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -120,6 +156,15 @@ def check_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.reconcile(orders, facts, "order_amount", utc_month("ordered_at")).withColumnRenamed("period", "month")
 
 
+def _star_inputs(feeds: Replay, root: str | None) -> tuple[DataFrame, DataFrame, DataFrame, star.HotKeys, bool]:
+    """Return orders, products, history, the hot keys and whether the history is short, stored ones where there are."""
+    lake = open_lake(feeds.spark, root)
+    tables, history = [lake.silver(contract) for contract in (ORDERS, PRODUCTS)], lake.history()
+    orders, products = (table.read() if table.version else feeds.silver(table.contract) for table in tables)
+    hot = hot_keys(orders, "customer_id", "product_id") if tables[0].version else feeds.hot
+    return orders, products, history.read() if history.version else feeds.history(), hot, history.is_short
+
+
 def _log(verdict: quality.Verdict) -> None:
     logger = logging.getLogger(__name__)
     if verdict.passed:

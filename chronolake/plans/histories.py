@@ -5,14 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronolake.entities import CUSTOMERS, PRODUCTS
+from chronolake.entities import CUSTOMERS, ORDERS, PRODUCTS
 from chronolake.lake.dataset import Dataset
 from chronolake.lake.gold import DIMENSION
 from chronolake.lake.history import History
+from chronolake.lake.layout import Lake
 from chronolake.marts.customers import ATTRIBUTION
 from chronolake.marts.quality import silver_tests
 from chronolake.marts.star import VERSION_COLUMNS, customer_dimension
-from chronolake.operators.history import event_history, merge_unchanged_versions
+from chronolake.operators.cleaning import clean
+from chronolake.operators.frames import union_all
+from chronolake.operators.history import event_history, merge_unchanged_versions, uncovered_spans
+from chronolake.operators.intervals import join_history
+from chronolake.operators.skew import hot_keys
+from chronolake.operators.versions import batch_tops, current_state
 from chronolake.parallel import concurrently, overlapped
 from chronolake.plans.outputs import job_folder, open_lake, publish
 from chronolake.plans.replay import Replay
@@ -23,24 +29,30 @@ _KEYED_VERSION = ["version_key as customer_version_key", *VERSION_COLUMNS]
 
 def scd2_snapshot(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Upsert, test and snapshot the customers batch by batch, and publish the history as the customer dimension."""
-    feeds, lake = Replay(spark, data_dir), open_lake(spark, root)
+    history = snapshot_batches(open_lake(spark, root), Replay(spark, data_dir))
+    return publish(DIMENSION, customer_dimension(history.read()), root)
+
+
+def snapshot_batches(lake: Lake, feeds: Replay) -> History:
+    """Take each batch of customers through Silver, its tests and a snapshot, and return the history."""
     silver, history = lake.silver(CUSTOMERS), lake.history()
     winners = materialize(feeds.winners(CUSTOMERS), "winners", "batch_no")
 
-    def upsert(batch_no: int) -> DataFrame:
+    def upsert(batch_no: int) -> int:
         silver.upsert(winners.where(F.col("batch_no") == batch_no))
-        return silver.read()
+        return silver.version
 
-    def test(customers: DataFrame) -> DataFrame:
+    def test(version: int) -> tuple[DataFrame, int]:
+        customers = lake.silver(CUSTOMERS, version).read()
         silver_tests({CUSTOMERS: customers}).run().require()
-        return customers
+        return customers, version
 
-    stages = (upsert, test, history.snapshot)
+    stages = (upsert, test, lambda tested: history.snapshot(*tested))
     # A run that was stopped may have left one Silver version per stage without its snapshot.
     for version in range(1, silver.version + 1)[-len(stages) :]:
-        history.snapshot(test(lake.silver(CUSTOMERS, version).read()))
-    overlapped(spark, feeds.batch_numbers("raw_customers"), *stages)
-    return publish(DIMENSION, customer_dimension(history.read()), root)
+        history.snapshot(*test(version))
+    overlapped(lake.spark, feeds.batch_numbers("raw_customers"), *stages)
+    return history
 
 
 def product_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -89,6 +101,22 @@ def history_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_unchanged_versions(Replay(spark, data_dir).history(), CUSTOMERS.key, ATTRIBUTION)
 
 
+def history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the gaps of the preserved history, which its interval tests let pass, with the orders that lie in them."""
+    feeds, key = Replay(spark, data_dir), CUSTOMERS.key
+    raw = feeds.spread("raw_orders").unionByName(feeds.table("backfill_orders"))
+    orders = current_state(batch_tops(clean(raw, ORDERS), ORDERS), ORDERS)
+    orders, gaps = concurrently(
+        spark,
+        lambda: materialize(orders.select(key, "order_id", "ordered_at", "order_amount"), "orders"),
+        lambda: materialize(uncovered_spans(feeds.table("stored_history"), key), "gaps"),
+    )
+    matched = join_history(orders, gaps, key, "ordered_at", hot_keys(orders, key)[key])
+    lost = materialize(matched.where("valid_from is not null"), "orders-in-gaps")
+    listed = union_all([gaps.join(lost.select(key, "valid_from").distinct(), [key, "valid_from"], "left_anti"), lost])
+    return listed.selectExpr(key, "valid_from as gap_from", "valid_to as gap_to", *orders.drop(key).columns)
+
+
 def _history_or(versions: DataFrame, root: str | None) -> History:
     """Open the lake's history, starting it from these versions if it has none."""
     history = open_lake(versions.sparkSession, root).history()

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chronolake.folders import Folder
+from chronolake.lake.catalog import update_names
 from chronolake.lake.dataset import Dataset
 from chronolake.lake.layout import Lake
 from chronolake.scratch import work_dir
@@ -17,12 +18,14 @@ def open_lake(spark: SparkSession, root: str | None = None) -> Lake:
 
 def job_folder(spark: SparkSession, name: str, root: str | None = None) -> Folder:
     """Return the folder for the tables of a job that is no part of the batch run."""
-    return open_lake(spark, root).root / "marts" / name
+    return open_lake(spark, root).job_folder(name)
 
 
 def publish(table: str, rows: DataFrame, root: str | None = None) -> DataFrame:
     """Replace a table in full, let SQL read it by name, and return it as stored."""
-    dataset = Dataset(job_folder(rows.sparkSession, table, root))
+    lake = open_lake(rows.sparkSession, root)
+    dataset = Dataset(lake.job_folder(table))
     stored = dataset.replace(table, rows)
     dataset.commit().register_views()
+    update_names(lake)
     return stored

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chronolake.contract import Contract
 from chronolake.entities import CUSTOMERS, ENTITIES, ORDERS, PRODUCTS
 from chronolake.functions.records import fingerprint
+from chronolake.lake.catalog import update_names
 from chronolake.lake.dataset import Dataset
 from chronolake.lake.silver import SilverTable
 from chronolake.marts.restatements import order_changes
@@ -16,7 +17,7 @@ from chronolake.operators.frames import per_entity
 from chronolake.parallel import concurrently
 from chronolake.plans.outputs import job_folder, open_lake
 from chronolake.plans.replay import Replay
-from chronolake.scratch import materialize
+from chronolake.scratch import materialize, scratch
 
 
 def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,8 +37,9 @@ def clean_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_rows(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Quarantine the invalid rows of all entities, with the fields at fault and the raw record as evidence."""
-    quarantine = open_lake(spark, root).quarantine
-    quarantine.replace(Replay(spark, data_dir).rejects())
+    feeds, quarantine = Replay(spark, data_dir), open_lake(spark, root).quarantine
+    # A batch that has no rejects now may have had some before, unless the lake is a new one.
+    quarantine.replace(feeds.rejects(), feeds.batch_numbers() if root else (), [entity.name for entity in ENTITIES])
     return quarantine.read()
 
 
@@ -87,40 +89,37 @@ def silver_products(spark: SparkSession, data_dir: str, root: str | None = None)
 
 def silver_restore(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Load all order batches, then undo the newest one by restoring the table's version from before it."""
-    table = open_lake(spark, root).silver(ORDERS)
-    table.restore(catch_up(table, Replay(spark, data_dir)))
-    return table.read()
+    return _loaded(Replay(spark, data_dir), ORDERS, root, undo_newest=True)
 
 
 def silver_change_feed(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Publish the inserts and updates that each batch makes to Silver orders. A batch replaces its own changes."""
-    changes = order_changes(versions.written_versions(Replay(spark, data_dir).winners(ORDERS), ORDERS))
+    feeds = Replay(spark, data_dir)
+    changes = order_changes(versions.written_versions(feeds.winners(ORDERS), ORDERS))
     feed = Dataset(job_folder(spark, "change_feed", root))
-    feed.replace_parts("order_changes", changes, F.col("batch_no"))
+    feed.replace_parts("order_changes", changes, F.col("batch_no"), emptied=feeds.batch_numbers("raw_orders"))
     return feed.commit().read("order_changes")
 
 
-def catch_up(table: SilverTable, feeds: Replay) -> int:
-    """Upsert all batches of an entity, and return the table's version from before the newest of them.
-
-    Upserts are associative, so the older batches are folded into one and the table is written twice, not once per
-    batch. The newest gets a version of its own, because it is the one that may have to be undone.
-    """
+def catch_up(table: SilverTable, feeds: Replay) -> list[int]:
+    """Upsert an entity's batches one after the other, and return their numbers. Each change is a version of its own."""
     contract = table.contract
-    newest = max(feeds.batch_numbers(f"raw_{contract.name}"), default=0)
-    cleaned = feeds.cleaned(contract)
-    older, latest = cleaned.where(F.col("batch_no") < newest), cleaned.where(F.col("batch_no") == newest)
-    _, winners = concurrently(
+    winners, batch_nos = concurrently(
         feeds.spark,
-        lambda: table.upsert(versions.current_state(versions.batch_tops(older, contract), contract)),
-        lambda: materialize(versions.batch_winners(latest, contract), "winners"),
+        lambda: materialize(feeds.winners(contract), "winners", "batch_no"),
+        lambda: feeds.batch_numbers(f"raw_{contract.name}"),
     )
-    before_newest = table.version
-    table.upsert(winners)
-    return before_newest
-
-
-def _loaded(feeds: Replay, contract: Contract, root: str | None) -> DataFrame:
-    table = open_lake(feeds.spark, root).silver(contract)
-    catch_up(table, feeds)
+    for batch_no in batch_nos:
+        table.upsert(winners.where(F.col("batch_no") == batch_no))
+    return batch_nos
+
+
+def _loaded(feeds: Replay, contract: Contract, root: str | None, *, undo_newest: bool = False) -> DataFrame:
+    lake = open_lake(feeds.spark, root)
+    table = lake.silver(contract)
+    with scratch(feeds.spark):
+        batch_nos = catch_up(table, feeds)
+    if undo_newest and batch_nos:
+        table.undo(batch_nos[-1])
+    update_names(lake)
     return table.read()

@@ -45,6 +45,8 @@ class Replay(Feeds):
 
     def silver(self, contract: Contract) -> DataFrame:
         """The newest version of each key."""
+        if contract is ORDERS:
+            return versions.final_state(self.cleaned(ORDERS), ORDERS, self.hot[ORDERS.key])
         return versions.current_state(versions.batch_tops(self.cleaned(contract), contract), contract)
 
     def history(self, contract: Contract = CUSTOMERS) -> DataFrame:
@@ -65,8 +67,8 @@ class Replay(Feeds):
 
     @cached_property
     def hot(self) -> HotKeys:
-        """The customers and products whose orders are spread over several tasks in joins."""
-        keys = ("customer_id", "product_id")
+        """The orders, customers and products whose order rows are spread over several tasks."""
+        keys = ("order_id", "customer_id", "product_id")
         return hot_keys(self.raw(ORDERS).withColumns({key: F.trim(key) for key in keys}), *keys)
 
     @cached_property

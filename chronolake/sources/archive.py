@@ -11,11 +11,16 @@ from pyspark.sql import functions as F
 
 from chronolake.contract import Contract
 from chronolake.entities import ENTITIES
+from chronolake.functions.records import evaluated_once
+from chronolake.operators.frames import union_all
 from chronolake.scratch import materialize
 from chronolake.sources import exact_json
 from chronolake.sources.json_files import decoded
 
 _OBJECT_KEY = r"\Abronze/([^/]+)/([^/]+)\z"
+_TEXT = r'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u(?![dD][89a-fA-F])[0-9a-fA-F]{4})*+"'
+_MEMBER = rf" *+{_TEXT} *+: *+(?:{_TEXT}|null) *+"
+_FLAT_OBJECT = rf"\A\{{{_MEMBER}(?:,{_MEMBER})*+\}}\r?\z"
 _ENTITY_NAMES = sorted(contract.name for contract in ENTITIES)
 
 
@@ -69,14 +74,24 @@ def verify_archive(objects: DataFrame) -> DataFrame:
 def scan_archive(objects: DataFrame, contract: Contract) -> DataFrame:
     """Read an entity's records from all intact batches, with the declared text schema. A broken line gives nulls."""
     intact = materialize(verify_archive(objects).where("status = 'ok'").select("batch_id"), "intact-batches")
-    return (
-        _locate(objects.where(F.col("object_key").endswith(f"/{contract.name}.jsonl")))
-        .join(intact, "batch_id", "left_semi")
-        .select("batch_id", F.explode(_lines()).alias("line"))
-        .hint("rebalance")
-        .select("batch_id", decoded("line", exact_json.read_record, contract.field_names, contract.text_schema))
-        .select("batch_id", "document.*")
+    return read_records(objects, contract, intact)
+
+
+def read_records(objects: DataFrame, contract: Contract, batches: DataFrame) -> DataFrame:
+    """Read an entity's records from some stored ``batches``, each record with the columns of its batch.
+
+    Spark's own parser reads the usual line, a flat object of text and nulls. Only the others, where a value must be
+    kept as it was written, go to the exact decoder.
+    """
+    located = _locate(objects.where(F.col("object_key").endswith(f"/{contract.name}.jsonl")))
+    lines = located.join(batches, "batch_id").select(*batches.columns, F.explode(_lines()).alias("line"))
+    is_flat = F.col("line").rlike(_FLAT_OBJECT)
+    readers = (
+        (is_flat, evaluated_once(document=F.from_json("line", contract.text_schema))),
+        (~is_flat, decoded("line", exact_json.read_record, contract.field_names, contract.text_schema)),
     )
+    documents = union_all(lines.where(applies).select(*batches.columns, read) for applies, read in readers)
+    return documents.select(*batches.columns, "document.*")
 
 
 def _locate(objects: DataFrame) -> DataFrame:

@@ -57,11 +57,14 @@ def csv_structure(files: DataFrame, contract: Contract) -> DataFrame:
     )
 
 
-def read_large_csv(spark: SparkSession, path: str, contract: Contract, *, line_breaks: bool = False) -> DataFrame:
+def read_large_csv(spark: SparkSession, path: str, contract: Contract, *, line_breaks: bool | None = None) -> DataFrame:
     """Read one export that is too large for a row with Spark's own reader, after the same check of its header.
 
-    The file is split over many tasks, unless its quoted values may hold ``line_breaks``.
+    The file is split over many tasks, unless its quoted values hold ``line_breaks``; then one task streams it. By
+    default a scan finds out, by looking for a line with an unclosed quote.
     """
+    if line_breaks is None:
+        line_breaks = not spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
     reader = spark.read.options(escape='"', multiLine=line_breaks, inferSchema=False)
     header = list(reader.csv(path).first() or ())
     if len(set(header)) < len(header) or not set(contract.field_names) <= set(header):

@@ -5,11 +5,10 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from chronolake.contract import Contract
-from chronolake.functions.times import clock_text, utc_clock
+from chronolake.functions.records import as_text
 
 
 @dataclass(frozen=True)
@@ -41,11 +40,4 @@ class Database:
 
 def as_text_records(table: DataFrame, contract: Contract) -> DataFrame:
     """Keep a typed table's contract fields, as text. Times are written in UTC; one without a zone is taken as UTC."""
-    fields = table.select(contract.field_names)
-    return fields.select(*(_as_text(name, kind).alias(name) for name, kind in fields.dtypes))
-
-
-def _as_text(name: str, kind: str) -> Column:
-    if kind == "timestamp":
-        return clock_text(utc_clock(name))
-    return clock_text(F.col(name)) if kind == "timestamp_ntz" else F.col(name).cast("string")
+    return as_text(table.select(contract.field_names), contract.field_names)

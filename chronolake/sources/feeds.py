@@ -7,12 +7,17 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from chronolake.contract import Contract
-from chronolake.entities import CUSTOMERS, ENTITIES, PRODUCTS
+from chronolake.entities import CUSTOMERS, ENTITIES, ORDERS, PRODUCTS
 from chronolake.folders import Folder
 from chronolake.operators.frames import union_all
 
+# A record with the fields of all entities.
+_ANY = f"struct<{','.join({f'{name}:string': None for contract in ENTITIES for name in contract.field_names})}>"
+
 SCHEMAS = {
     **{f"raw_{contract.name}": f"{contract.text_schema}, batch_no bigint" for contract in ENTITIES},
+    "backfill_orders": f"{ORDERS.text_schema}, batch_no bigint",
+    "resubmissions": f"resubmission_id bigint, entity string, batch_no bigint, original {_ANY}, corrected {_ANY}",
     "batch_calendar": "batch_no bigint, cutoff_at timestamp",
     "stored_history": (
         f"customer_version_key string, {CUSTOMERS.schema([CUSTOMERS.key, *CUSTOMERS.attributes])}, "

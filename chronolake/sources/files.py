@@ -5,19 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronolake.operators.frames import report_frame
+from chronolake.operators.frames import report_frame, union_all
 
+LARGEST_ROW = 2**30
 
-def whole_files(spark: SparkSession, *paths: str) -> DataFrame:
+
+def whole_files(spark: SparkSession, *paths: str, up_to: int = LARGEST_ROW) -> DataFrame:
     """Read the files at some paths or patterns as rows of ``path`` and ``content``, spread over the executors.
 
-    Spark skips a file of no bytes. That is a failed export and must be refused, so it is added from the listing.
+    A file of more than ``up_to`` bytes is not read, and has a null content. Spark skips a file of no bytes. That is a
+    failed export and must be refused, so it is added from the listing.
     """
     files = spark.read.load(list(paths), "binaryFile")
     path = F.regexp_replace("uri", ":///", ":/").alias("path")
-    read = files.withColumn("uri", F.col("_metadata.file_path")).select(path, F.col("content").cast("string"))
+    found = files.withColumn("uri", F.col("_metadata.file_path")).select(path, "length", "content")
     listed = report_frame(spark, ({"uri": uri} for uri in files.inputFiles()), "uri string").select(path)
-    return read.unionByName(listed.join(read, "path", "left_anti").withColumn("content", F.lit("")))
+    return union_all(
+        [
+            found.where(F.col("length") <= up_to).select("path", F.col("content").cast("string")),
+            found.where(F.col("length") > up_to).select("path"),
+            listed.join(found, "path", "left_anti").withColumn("content", F.lit("")),
+        ]
+    )
 
 
 def records(scanned: DataFrame) -> DataFrame:

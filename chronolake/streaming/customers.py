@@ -3,46 +3,70 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from chronolake.entities import CUSTOMERS
 from chronolake.folders import Folder
+from chronolake.functions.records import differs
 from chronolake.lake.dataset import Dataset
 from chronolake.operators.cleaning import clean
+from chronolake.operators.frames import union_all
 from chronolake.operators.history import event_history
+from chronolake.operators.skew import hot_keys, lookup
 from chronolake.parallel import concurrently
 from chronolake.scratch import materialize
-from chronolake.streaming.increments import into_tables, merge_increment
+from chronolake.streaming.increments import into_tables
 
-_HISTORY_SCHEMA = (
-    f"{CUSTOMERS.schema([CUSTOMERS.key, *CUSTOMERS.attributes])}, "
-    "valid_from timestamp, valid_to timestamp, version_key string"
+_START = [CUSTOMERS.key, "valid_from"]
+_CONTENT = [*CUSTOMERS.attributes, "valid_to", "version_key"]
+_REVISIONS_SCHEMA = (
+    f"{CUSTOMERS.key} string, valid_from timestamp, revision int, "
+    f"version struct<{CUSTOMERS.schema(CUSTOMERS.attributes)}, valid_to timestamp, version_key string>"
 )
 
 
 def read_history(tables: Dataset) -> DataFrame:
     """Read the versions that ``maintain_history`` has recorded."""
-    return tables.read("history", _HISTORY_SCHEMA)
+    return _in_force(tables.read("revisions", _REVISIONS_SCHEMA))
 
 
 def maintain_history(raw: DataFrame, folder: Folder) -> DataStreamWriter:
-    """Keep every version of each customer in ``history``, and rows that contradict each other in ``ambiguous``.
+    """Keep every version of each customer, and in ``ambiguous`` the rows that contradict each other.
 
-    Together the two tables hold every distinct row that ever arrived. An increment's customers get their timelines
-    anew from those and the new rows, which splits intervals for late versions and withdraws contradicted ones.
+    A customer's timeline is rebuilt from the version before the increment's earliest row of theirs, which splits
+    intervals for late versions and withdraws contradicted ones. Only the versions that this changes are written: each
+    is appended to ``revisions``, a withdrawn one as null.
     """
+    key = CUSTOMERS.key
 
     def apply(increment: DataFrame, tables: Dataset) -> None:
         arrived = materialize(increment.distinct(), "arrived")
-        customers = arrived.select(CUSTOMERS.key).distinct()
-        recorded = read_history(tables).withColumnRenamed("valid_from", "updated_at").select(CUSTOMERS.columns)
-        known = recorded.unionByName(tables.read("ambiguous", CUSTOMERS.schema()).select(CUSTOMERS.columns))
-        affected = known.join(customers, CUSTOMERS.key, "left_semi")
-        history, ambiguous = event_history(arrived.unionByName(affected), CUSTOMERS)
+        earliest = arrived.groupBy(key).agg(F.min("updated_at").alias("earliest"))
+
+        def of_these_customers(table: str, schema: str) -> DataFrame:
+            stored = tables.read(table, schema)
+            return lookup(stored, earliest, key, hot=hot_keys(stored, key)[key]).where("earliest is not null")
+
+        before = _in_force(of_these_customers("revisions", _REVISIONS_SCHEMA), "earliest")
+        before = materialize(before.where("valid_to is null or valid_to >= earliest"), "affected")
+        set_aside = of_these_customers("ambiguous", CUSTOMERS.schema()).where("updated_at >= earliest")
+        known = union_all([arrived, set_aside, before.withColumnRenamed("valid_from", "updated_at")])
+        after, ambiguous = event_history(known.select(CUSTOMERS.columns), CUSTOMERS)
+
+        old, new = (side.select(*_START, F.struct(*_CONTENT)) for side in (before, after))
+        compared = new.toDF(*_START, "version").join(old.toDF(*_START, "old"), _START, "full")
+        revision = F.lit(tables.version).alias("revision")
+        revised = compared.where(differs("version", "old")).select(*_START, revision, "version")
         concurrently(
             arrived.sparkSession,
-            lambda: merge_increment(tables, "history", history, customers),
-            lambda: merge_increment(tables, "ambiguous", ambiguous, customers),
+            lambda: tables.append("revisions", revised),
+            lambda: tables.append("ambiguous", ambiguous.subtract(set_aside.select(CUSTOMERS.columns))),
         )
 
     return into_tables(clean(raw, CUSTOMERS).select(CUSTOMERS.columns), folder, apply)
+
+
+def _in_force(revisions: DataFrame, *keep: str) -> DataFrame:
+    newest = revisions.groupBy(*_START, *keep).agg(F.max_by("version", "revision").alias("version"))
+    return newest.where("version is not null").select(*_START, *keep, "version.*")

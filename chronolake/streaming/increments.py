@@ -5,16 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from chronolake.folders import Folder
 from chronolake.lake.dataset import Dataset
 from chronolake.scratch import scratch
 
-# The column that says which increment wrote a row, and by which merged tables are stored.
-WRITTEN_BY = "written_by"
-
 
 def into_tables(stream: DataFrame, folder: Folder, apply: Callable[[DataFrame, Dataset], None]) -> DataStreamWriter:
     """Return a writer that lets ``apply`` change the tables in a folder for each increment. The caller starts it.
@@ -40,8 +36,3 @@ def into_tables(stream: DataFrame, folder: Folder, apply: Callable[[DataFrame, D
 def drain(writer: DataStreamWriter) -> None:
     """Process everything that has arrived, then stop."""
     writer.trigger(availableNow=True).start().awaitTermination()
-
-
-def merge_increment(tables: Dataset, table: str, rows: DataFrame, keys: DataFrame) -> None:
-    """Replace a table's rows with these ``keys``. Parts that hold none of them are not written again."""
-    tables.merge(table, rows.withColumn(WRITTEN_BY, F.lit(tables.version)), keys, WRITTEN_BY)

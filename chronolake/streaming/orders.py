@@ -16,8 +16,8 @@ from chronolake.operators.cleaning import accepted, clean, judge, rejected
 from chronolake.operators.frames import union_all
 from chronolake.operators.skew import hot_keys
 from chronolake.parallel import concurrently
-from chronolake.scratch import materialize
-from chronolake.streaming.increments import into_tables, merge_increment
+from chronolake.scratch import materialize, measured
+from chronolake.streaming.increments import into_tables
 
 # Among equally new versions of the earliest batch, the greatest by these fields is kept.
 _TIE_BREAKERS = "ordered_at, quantity, unit_price, customer_id, product_id"
@@ -70,7 +70,7 @@ def upsert_orders(raw: DataFrame, folder: Folder) -> DataStreamWriter:
         newest = _newest(arrived, read(tables, "orders").join(keys, "order_id", "left_semi"))
         concurrently(
             judged.sparkSession,
-            lambda: merge_increment(tables, "orders", newest, keys),
+            lambda: _upsert(tables, "orders", newest),
             lambda: tables.append("quarantine", rejected(judged, ORDERS)),
         )
 
@@ -92,14 +92,10 @@ def track_revenue(raw: DataFrame, history: DataFrame, folder: Folder) -> DataStr
         keys = arrived.select("order_id")
         before = read(tables, "attributed_orders").join(keys, "order_id", "left_semi")
         after = with_customer_at_order(_newest(arrived, before), history, hot_keys(arrived, "customer_id"))
-        after = materialize(after.drop("version_key", "tier"), "attributed")
+        after = _upsert(tables, "attributed_orders", after.drop("version_key", "tier"))
         changes = union_all([bookings(after, 1), bookings(before, -1)])
         revenue = _added(read(tables, "daily_revenue"), changes, "order_date", "city").where("order_count > 0")
-        concurrently(
-            arrived.sparkSession,
-            lambda: merge_increment(tables, "attributed_orders", after, keys),
-            lambda: tables.replace("daily_revenue", revenue),
-        )
+        tables.replace("daily_revenue", revenue)
 
     return into_tables(clean(raw, ORDERS), folder, apply)
 
@@ -130,6 +126,14 @@ def track_activity(raw: DataFrame, folder: Folder) -> DataStreamWriter:
     return into_tables(clean(raw, ORDERS).select("order_id", "updated_at"), folder, apply)
 
 
+def _upsert(tables: Dataset, table: str, orders: DataFrame) -> DataFrame:
+    """Put orders in the place of the stored ones with their ids, and return them as stored."""
+    orders, observation = measured(orders, rows=F.count("*"))
+    orders = materialize(orders, "changed-orders")
+    tables.upsert(table, orders, "order_id", observation.get["rows"])
+    return orders
+
+
 def _newest(*versions: DataFrame) -> DataFrame:
     """Reduce versions to one per order, ``ambiguous`` if the newest differ. Reducing in steps gives the same result."""
     rows = union_all(versions)

@@ -21,40 +21,52 @@ from chronolake.streaming.increments import into_tables
 
 _IDS = {ORDERS: ["order_id", "customer_id", "product_id"], CUSTOMERS: ["customer_id"], PRODUCTS: ["product_id"]}
 _WAITING_SCHEMA = "order_id string, customer_id string, product_id string, arrival_batch bigint, released_batch bigint"
+_HAS_TO_WAIT = "released_batch is null or released_batch > arrival_batch"
 
 
 def read_waiting(tables: Dataset) -> DataFrame:
     """Read the orders that had to wait. ``released_batch`` is null for those that still do."""
-    return tables.read("waiting", _WAITING_SCHEMA)
+    findings = tables.read("waiting", _WAITING_SCHEMA).groupBy(*_IDS[ORDERS])
+    return findings.agg(*(F.min(name).alias(name) for name in ("arrival_batch", "released_batch"))).where(_HAS_TO_WAIT)
 
 
 def hold_early_orders(raw: Mapping[Contract, DataFrame], folder: Folder) -> DataStreamWriter:
     """Match the raw streams of the three entities, keeping the orders that came too early in ``waiting``.
 
-    An order that did not have to wait is forgotten: arrivals only ever move to earlier batches, so it can only come to
+    Arrivals and releases only ever move to earlier batches, so all tables are appended to and the smallest number
+    counts. An increment adds the customers and products that it brings sooner than was known, and judges only its own
+    orders and those that wait for one of these. An order that did not have to wait is forgotten: it can only come to
     wait through an earlier row of its own, which brings it back.
     """
 
     def apply(increment: DataFrame, tables: Dataset) -> None:
         arrived = materialize(_first_arrivals(increment, "entity", *_IDS[ORDERS]), "arrived")
+        waiting = tables.read("waiting", _WAITING_SCHEMA)
+        orders = arrived.where(F.col("entity") == ORDERS.name)
+        hot = hot_keys(union_all([orders, waiting]), CUSTOMERS.key, PRODUCTS.key)
 
-        def new_and_stored(contract: Contract, stored: DataFrame) -> DataFrame:
-            new = arrived.where(F.col("entity") == contract.name)
-            return _first_arrivals(union_all([new, stored]), *_IDS[contract])
-
-        def record_arrivals(contract: Contract) -> DataFrame:
+        def known(contract: Contract, among: DataFrame) -> DataFrame:
             stored = tables.read(contract.name, f"{contract.key} string, arrival_batch bigint")
-            return tables.replace(contract.name, new_and_stored(contract, stored))
+            wanted = stored.join(among.select(contract.key).distinct(), contract.key, "left_semi")
+            return _first_arrivals(wanted, contract.key).withColumnRenamed("arrival_batch", contract.name)
 
-        orders = new_and_stored(ORDERS, read_waiting(tables))
-        hot = hot_keys(union_all([arrived.where("order_id is not null"), read_waiting(tables)]), *_IDS[ORDERS][1:])
-        for contract, known in for_each(arrived.sparkSession, (CUSTOMERS, PRODUCTS), record_arrivals).items():
-            known = known.withColumnRenamed("arrival_batch", contract.name)
-            orders = lookup(orders, known, contract.key, hot=hot[contract.key])
+        def record_arrivals(contract: Contract) -> DataFrame:
+            """Append an entity's new first arrivals, and return the waiting orders that name them."""
+            new = arrived.where(F.col("entity") == contract.name).select(contract.key, "arrival_batch")
+            is_sooner = f"{contract.name} is null or arrival_batch < {contract.name}"
+            sooner = new.join(known(contract, new), contract.key, "left").where(is_sooner).select(new.columns)
+            sooner = tables.append(contract.name, sooner).withColumnRenamed("arrival_batch", "woken_by")
+            return lookup(waiting, sooner, contract.key, hot=hot[contract.key]).where("woken_by is not null")
+
+        woken = for_each(arrived.sparkSession, (CUSTOMERS, PRODUCTS), record_arrivals)
+        due = union_all([orders, *woken.values()]).groupBy(*_IDS[ORDERS])
+        judged = due = materialize(due.agg(*(F.min(name).alias(name) for name in ("arrival_batch", "woken_by"))), "due")
+        for contract in woken:
+            judged = lookup(judged, known(contract, due), contract.key, hot=hot[contract.key])
         both_known = F.isnotnull(CUSTOMERS.name) & F.isnotnull(PRODUCTS.name)
         released = F.when(both_known, F.greatest("arrival_batch", CUSTOMERS.name, PRODUCTS.name))
-        orders = orders.select(*_IDS[ORDERS], "arrival_batch", released.alias("released_batch"))
-        tables.replace("waiting", orders.where("released_batch is null or released_batch > arrival_batch"))
+        findings = judged.withColumn("released_batch", released).where(f"woken_by is not null or {_HAS_TO_WAIT}")
+        tables.append("waiting", findings.select(waiting.columns))
 
     arrivals = (
         clean(raw[contract], contract).selectExpr(f"'{contract.name}' as entity", *ids, "batch_no as arrival_batch")

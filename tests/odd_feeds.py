@@ -24,7 +24,7 @@ SERVICE = "https://shop.example/orders"
 
 def odd_tables(seed):
     dice = random.Random(seed)
-    return {
+    tables = {
         **_raw_feeds(dice),
         "batch_calendar": [{"batch_no": 9 - step, "cutoff_at": dice.choice(INSTANTS[1:8])} for step in range(6)],
         "stored_history": [_stored_version(dice) for _ in range(40)] + [_stored_version(dice)] * 3,
@@ -38,6 +38,9 @@ def odd_tables(seed):
         "drop_files": _drops(dice),
         "bronze_objects": _archive(dice),
     }
+    tables["bronze_objects"] += _archived_feeds(tables)
+    tables["backfill_orders"] = [_order(dice, dice.choice(INSTANTS)) | {"batch_no": 11} for _ in range(30)]
+    return tables | {"resubmissions": _resubmissions(dice, tables)}
 
 
 def _spelled(dice, instant):
@@ -200,14 +203,7 @@ def _archive(dice):
         lines = [json.dumps(_order(dice, INSTANTS[0])), "", '{"order_id": 7, "quantity": [1,2]}']
         lines += ["[1]", '{"order_id": "x"} y']
         stored = {"customers": "{}\n{}", "orders": "\n".join(lines) + "\n", "products": ""}
-        claims = {
-            entity: {
-                "key": f"{prefix}/{entity}.jsonl",
-                "rows": sum(map(bool, text.split("\n"))),
-                "sha256": hashlib.sha256(text.encode()).hexdigest(),
-            }
-            for entity, text in stored.items()
-        }
+        claims = _claims(prefix, stored)
         for entity in dice.sample(sorted(stored), dice.choice([0, 1, 2])):
             claims[entity][dice.choice(["key", "rows", "sha256"])] = dice.choice([None, "x", 9])
         manifest = json.dumps({"batch_id": f"b{number}", "entities": claims})
@@ -216,3 +212,40 @@ def _archive(dice):
         files["manifest.json"] = dice.choice([manifest] * 10 + wrong)
         objects |= {f"{prefix}/{name}": text for name, text in files.items() if dice.random() > 0.08}
     return [{"object_key": key, "content": text} for key, text in objects.items()]
+
+
+def _claims(prefix, stored):
+    return {
+        entity: {
+            "key": f"{prefix}/{entity}.jsonl",
+            "rows": sum(map(bool, text.split("\n"))),
+            "sha256": hashlib.sha256(text.encode()).hexdigest(),
+        }
+        for entity, text in stored.items()
+    }
+
+
+def _archived_feeds(tables):
+    """The raw batches as an intact archive, in an order in which a stale batch is newer than a later, sound one."""
+    objects = {}
+    for place, numbers in enumerate([(2,), (4,), (-1, 10), (5,), (9,), (7,), (10,)]):
+        prefix = f"bronze/feed{place}"
+        stored = {
+            entity: "\n".join(json.dumps(row) for row in tables[f"raw_{entity}"] if row["batch_no"] in numbers)
+            for entity in ("customers", "orders", "products")
+        }
+        objects |= {f"{prefix}/{entity}.jsonl": text for entity, text in stored.items()}
+        manifest = {"batch_id": f"feed{place}", "entities": _claims(prefix, stored)}
+        objects[f"{prefix}/manifest.json"] = json.dumps(manifest)
+    return [{"object_key": key, "content": text} for key, text in objects.items()]
+
+
+def _resubmissions(dice, tables):
+    sent = []
+    for entity, make in (("customers", _customer), ("orders", _order), ("products", _product)):
+        delivered = tables[f"raw_{entity}"]
+        for row in [row for row in delivered if {None, "", " "} & set(row.values())] * 2:
+            copies = [None, row, dice.choice(delivered), *(make(dice, dice.choice(INSTANTS[7:])) for _ in range(4))]
+            named = {"entity": dice.choice([entity, entity, "coupons"]), "batch_no": row["batch_no"]}
+            sent.append(named | {"original": dice.choice([row, row, row, None]), "corrected": dice.choice(copies)})
+    return [resubmission | {"resubmission_id": number} for number, resubmission in enumerate(sent)]

@@ -1,7 +1,9 @@
 """Builders for small inputs, and comparisons. All people, addresses and orders are made up for the tests."""
 
+import re
 from collections import Counter
 from datetime import UTC, datetime
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -58,7 +60,7 @@ def rows(result, *columns):
 
 
 def write_table(path, name, records):
-    schema = pa.schema((column, ARROW_TYPES[kind]) for column, kind in map(str.split, SCHEMAS[name].split(", ")))
+    schema = pa.schema((column, _arrow_type(kind)) for column, kind in map(str.split, SCHEMAS[name].split(", ")))
     pq.write_table(pa.Table.from_pylist(records, schema), path)
 
 
@@ -84,5 +86,16 @@ def assert_matches_sql(result, name, data_dir):
     assert actual == expected, f"unexpected {list(actual - expected)[:3]}, missing {list(expected - actual)[:3]}"
 
 
+def assert_has_documented_columns(result, name):
+    documented = dict(line.split(": ") for line in (Path(__file__).parent / "columns.txt").read_text().splitlines())
+    assert ", ".join(f"{column} {kind}" for column, kind in result.dtypes) == documented[name]
+
+
+def _arrow_type(kind):
+    if kind in ARROW_TYPES:
+        return ARROW_TYPES[kind]
+    return pa.struct((name, ARROW_TYPES[inner]) for name, inner in re.findall(r"(\w+):(\w+)", kind))
+
+
 def _tuples(table):
     return list(zip(*(column.to_pylist() for column in table.columns)))

@@ -3,13 +3,13 @@ from pathlib import Path
 
 import pytest
 
-from chronolake.entities import CUSTOMERS
+from chronolake.entities import CUSTOMERS, PRODUCTS
 from chronolake.errors import BronzeDamaged, ExtractFailed, LandingRefused
 from chronolake.lake import ingest
 from chronolake.lake.runs import run_batch, run_from_sources
 from chronolake.plans.landing import bronze_land
 from chronolake.sources.feeds import Feeds
-from tests.support import by_sql, customer, extracts, order, rows
+from tests.support import at, by_sql, customer, extracts, frame, order, product, rows
 
 PEOPLE = [customer("C1", name=' "x"\n'), customer("C2", city=None), customer("C2", city=None)]
 
@@ -115,3 +115,11 @@ def test_deliveries_are_judged_against_what_earlier_runs_landed(spark, lake, odd
     again = [(batch, number, status.replace("landed", "replayed"), count) for batch, number, status, count in first]
     assert rows(ingest.ingest_drops(lake, files)) == again
     assert stored_files(lake) == before
+
+
+def test_typed_times_land_alike_in_every_session_zone(spark, lake, setting):
+    typed = frame(spark, [product(updated_at=at("2026-01-01 12:00:00.25"))], PRODUCTS.schema())
+    for zone in ("UTC", "America/New_York"):
+        setting("spark.sql.session.timeZone", zone)
+        lake.bronze.land("typed", extracts(spark) | {"products": typed})
+    assert rows(lake.bronze.read(PRODUCTS), "updated_at") == [("2026-01-01 12:00:00.250000",)]

@@ -42,20 +42,47 @@ def test_a_batch_goes_from_files_to_a_query(command, tmp_path):
     assert command("restore", "orders", "monday") == (0, {"silver_rows": 1})
     assert command("rerun-gold")[0] == 0
     assert command("sql", "select revenue from revenue_by_city") == (0, [{"revenue": "30.00"}])
+    assert command("publish", "--silver=cli_silver", "--gold=cli_gold")[0] == 0
+    assert command("sql", "select order_id from cli_silver.orders") == (0, [{"order_id": "O1"}])
 
 
-def test_a_batch_is_landed_from_the_live_sources(spark, command, tmp_path, monkeypatch):
+def test_a_query_is_never_cut_silently(command, tmp_path):
+    assert command("sql", "select * from range(2)", "--rows=2") == (0, [{"id": 0}, {"id": 1}])
+    assert command("sql", "select * from range(3)", "--rows=2") == (1, [{"id": 0}, {"id": 1}])
+    assert command("sql", "select * from range(300)", f"--output={tmp_path / 'result'}")[1]["rows"] == 300
+
+
+@pytest.mark.parametrize(("name", "is_split"), [('Pell, "Ona"', True), ("two\nlines", False)])
+def test_a_large_export_lands_alike_from_several_tasks(command, tmp_path, setting, monkeypatch, name, is_split):
+    options = delivered(tmp_path, "[]")
+    with open(tmp_path / "customers", "a", newline="") as file:
+        csv.writer(file).writerows(customer(f"C{number}", name=name, city="").values() for number in range(3000))
+    whole = command("ingest-files", "whole", *options)[1]["entities"]["customers"]
+    setting("spark.sql.files.maxPartitionBytes", "50000")
+    monkeypatch.setattr("chronolake.lake.ingest.LARGE_CSV_BYTES", 50_000)
+    split = command("ingest-files", "split", *options)[1]["entities"]["customers"]
+    assert (split["row_count"], split["digest"]) == (3001, whole["digest"])
+    assert (len(list((tmp_path / "lake" / split["path"]).glob("part-*"))) > 2) == is_split
+
+
+def test_a_batch_is_landed_from_the_live_sources_or_taken_on_to_gold(spark, command, tmp_path, monkeypatch):
     """The token and the database address are made up for the test."""
     monkeypatch.setenv("SHOP_TOKEN", TOKEN)
     monkeypatch.setenv("SHOP_DATABASE", "jdbc:made-up")
     transport = service({START: [page(f"{START}/2", "O1")], f"{START}/2": [page(None, "O2", "O3")]})
     monkeypatch.setattr("chronolake.cli.fetch_responses", partial(fetch_responses, transport=transport))
-    monkeypatch.setattr(Database, "read", lambda *_: frame(spark, [product(), product("P2")], PRODUCTS.text_schema))
-    secrets = ["--token-variable=SHOP_TOKEN", "--jdbc-url-variable=SHOP_DATABASE"]
+    opened, catalogue = [], frame(spark, [product(), product("P2")], PRODUCTS.text_schema)
+    monkeypatch.setattr(Database, "read", lambda database, _: opened.append(database) or catalogue)
+    sources = [delivered(tmp_path, "")[0], f"--orders-url={START}"]
+    sources += ["--token-variable=SHOP_TOKEN", "--jdbc-url-variable=SHOP_DATABASE"]
 
-    code, manifest = command("ingest-live", "monday", delivered(tmp_path, "")[0], f"--orders-url={START}", *secrets)
+    code, manifest = command("ingest-live", "monday", *sources)
     assert (code, [entry["row_count"] for entry in manifest["entities"].values()]) == (0, [1, 3, 2])
 
+    code, summary = command("run-live", "tuesday", *sources, "--slice=a < 5", "--slice=a >= 5", "--pin-snapshot=begin")
+    assert (code, summary["status"], summary["fact_rows"]) == (0, "passed", 3)
+    assert (opened[-1].slices, opened[-1].pin_snapshot) == (["a < 5", "a >= 5"], "begin")
+
 
 @pytest.mark.parametrize("orders", ["[{}]", ""])
 def test_a_broken_or_empty_file_is_named_and_nothing_lands(command, tmp_path, orders):

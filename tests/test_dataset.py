@@ -1,7 +1,6 @@
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
-from pyspark.sql import functions as F
 
 from chronolake.errors import ConcurrentWrite, LakeError, LockTimeout
 from chronolake.lake.dataset import Dataset
@@ -32,17 +31,17 @@ def test_the_second_of_two_writers_fails(spark, folder):
     assert Dataset(folder).read("table").count() == 1
 
 
-def test_a_merge_rewrites_only_the_parts_that_lose_a_row_and_can_be_undone(spark, folder):
+def test_an_upsert_adds_and_replaces_rows_as_the_buckets_grow_and_can_be_undone(spark, folder, monkeypatch):
+    monkeypatch.setattr("chronolake.lake.buckets.MOST_ROWS_PER_BUCKET", 5)
     tables = Dataset(folder)
-    first = frame(spark, [("a", 1), ("b", 2), ("c", 2), ("d", 3)], "key string, day int")
-    tables.replace_parts("table", first, F.col("day"))
+    tables.upsert("table", frame(spark, [("a", 1), ("b", 2), ("c", 2), ("d", 3)], "key string, day int"), "key", 4)
     before = tables.commit().read("table")
-    changes = frame(spark, [("b", 4), ("d", 4), ("e", 4)], "key string, day int")
-    tables.merge("table", changes, changes.select("key"), "day")
+    changes = frame(spark, [("b", 4), ("c", 1), ("d", 4), ("e", 4)], "key string, day int")
+    tables.upsert("table", changes, "key", 4, replaces="new.day > old.day")
     after = tables.commit().read("table")
 
     assert rows(after) == [("a", 1), ("b", 4), ("c", 2), ("d", 4), ("e", 4)]
-    assert set(before.inputFiles()) & set(after.inputFiles()) == set(tables.read("table", parts=[1]).inputFiles())
+    assert (len(before.inputFiles()), len(after.inputFiles())) == (1, 2)
     assert rows(Dataset(folder).restore(1).read("table")) == rows(before)
     assert rows(Dataset(folder, 2).read("table")) == rows(after)
 

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from chronolake.entities import PRODUCTS
 from chronolake.errors import ExtractFailed
-from chronolake.sources import exact_json
+from chronolake.sources import archive, exact_json
 from chronolake.sources.csv_files import read_large_csv, scan_csv
 from chronolake.sources.files import records, refused_files
 from chronolake.sources.json_files import scan_json_arrays
@@ -110,3 +110,24 @@ def test_any_json_value_but_text_and_null_comes_back_as_written(values):
     texts = [json.dumps(value, indent=1) for value in values]
     document = "[" + " , ".join(f'{{"value" : {text} }}' for text in texts) + "]"
     assert exact_json.read_array(exact_json.new_decoder(), document, ["value"])["records"] == list(zip(texts))
+
+
+def test_flat_archive_lines_stay_in_the_jvm_and_read_as_the_exact_decoder_reads_them(spark, monkeypatch):
+    flat = [
+        '{"product_id": "P1", "category": null, "extra": "x"}',
+        r'{ "product_id":"a\"\\\/\b\f\n\r\té\u0000" , "category":"🌿" }' + "\r",
+        r'{"product_id": "first", "product_id": "last", "Category": "other case"}',
+        '{"product_id": "first", "product_id": null, "category": ""}',
+    ]
+    odd = ['{"product_id": 1.50}', '{"product_id": "x"} y', r'{"product_id": "\ud83c"}', '{"product_id": "\t"}', "{}"]
+
+    def read(lines):
+        objects = frame(spark, [("bronze/b/products.jsonl", "\n".join(lines))], "object_key string, content string")
+        return rows(archive.read_records(objects, PRODUCTS, frame(spark, [("b",)], "batch_id string")))
+
+    both_ways, in_the_jvm = read(flat + odd), read(flat)
+    with monkeypatch.context() as patched:
+        patched.setattr(exact_json, "read_record", lambda *_: 1 / 0)
+        assert read(flat) == in_the_jvm
+    monkeypatch.setattr(archive, "_FLAT_OBJECT", "(?!)")
+    assert read(flat + odd) == both_ways

@@ -1,9 +1,17 @@
 """What the lazy plans may and may not ask of a cluster."""
 
+import re
+
 import pytest
 
+from chronolake.entities import ORDERS
+from chronolake.lake import dataset
+from chronolake.marts.quality import silver_tests
+from chronolake.operators.versions import compare_with_stored, final_state
 from chronolake.plans import extraction, gold, histories, refining, reports, restatements
 from chronolake.plans.replay import Replay
+from chronolake.scratch import materialize
+from tests.support import rows
 
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BroadcastExchange", "SinglePartition", "Python")
 
@@ -37,3 +45,28 @@ def test_facts_scan_each_feed_once_and_skip_the_notes(spark, sample_dir, capsys)
     text = explained(Replay(spark, sample_dir("0.1")).facts(), capsys)
     assert text.count("ReadSchema") == 3
     assert "note" not in text
+
+
+def test_ordinary_orders_cross_one_exchange_and_hot_ones_give_the_same_state(spark, odd_dir, capsys):
+    feeds = Replay(spark, odd_dir)
+    assert len(re.findall(r"\) Exchange", explained(feeds.silver(ORDERS), capsys))) == 1
+    assert rows(final_state(feeds.cleaned(ORDERS), ORDERS, {"O1": 0.3, "O2": 0.3})) == rows(feeds.silver(ORDERS))
+
+
+def stored_scans(node, shuffled=False):
+    """Tell for each scan of a bucketed table in a physical plan whether an exchange lies above it."""
+    if "chronolake_" in node.nodeName():
+        return [shuffled]
+    children = (node.children().apply(index) for index in range(node.children().size()))
+    return [found for child in children for found in stored_scans(child, shuffled or node.nodeName() == "Exchange")]
+
+
+def test_guard_upsert_and_key_test_do_not_shuffle_stored_silver(spark, odd_dir, lake, setting, monkeypatch):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    winners, table = materialize(Replay(spark, odd_dir).winners(ORDERS), "winners"), lake.silver(ORDERS)
+    table.upsert(winners.where("batch_no = 2"))
+    incoming, write = winners.where("batch_no = 5"), dataset.write_bucketed
+    steps = [compare_with_stored(incoming, table.read(), ORDERS), silver_tests({ORDERS: table.read()}).findings]
+    monkeypatch.setattr(dataset, "write_bucketed", lambda merged, *place: (steps.append(merged), write(merged, *place)))
+    table.upsert(incoming)
+    assert [stored_scans(step._jdf.queryExecution().executedPlan().executedPlan()) for step in steps] == [[False]] * 3

@@ -1,32 +1,39 @@
 """Every plan whose result SQL can state is compared with that statement, on the sample feeds and on odd ones."""
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 from importlib import import_module
 from importlib.resources import files
-from inspect import getmembers, isfunction
+from inspect import getmembers, isfunction, signature
 from pkgutil import iter_modules
+from threading import Lock
 
 import pytest
 
 from chronolake import plans
-from tests.support import assert_matches_sql, by_sql, write_feeds
+from tests.support import assert_has_documented_columns, assert_matches_sql, by_sql, write_feeds
 
 MODULES = [import_module(f"{plans.__name__}.{found.name}") for found in iter_modules(plans.__path__)]
-PLANS = {
+ALL_PLANS = {
     name: plan
     for module in MODULES
     for name, plan in getmembers(module, isfunction)
-    if plan.__module__ == module.__name__ and files(plans).joinpath(f"sql/{name}.sql").is_file()
+    if plan.__module__ == module.__name__ and list(signature(plan).parameters)[:2] == ["spark", "data_dir"]
 }
+PLANS = {name: plan for name, plan in ALL_PLANS.items() if files(plans).joinpath(f"sql/{name}.sql").is_file()}
 
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark, sample_dir, odd_dir):
     """Start the selected comparisons side by side, since one plan on so few rows leaves most cores idle."""
-    folders = {"sample": sample_dir("0.001"), "odd": odd_dir}
+    folders, default_names = {"sample": sample_dir("0.001"), "odd": odd_dir}, Lock()
 
     def compare(name, feeds):
-        assert_matches_sql(PLANS[name](spark, folders[feeds]), name, folders[feeds])
+        # All lakes of a session share its catalog, and so the default names.
+        with default_names if name == "catalog_publish" else nullcontext():
+            result = PLANS[name](spark, folders[feeds])
+        assert_matches_sql(result, name, folders[feeds])
+        assert_has_documented_columns(result, name)
 
     selected = [test for test in request.session.items if "comparisons" in test.fixturenames]
     pool = ThreadPoolExecutor(4)
@@ -40,6 +47,11 @@ def test_a_plan_returns_what_its_sql_states(request, comparisons, name, feeds):
     comparisons[request.node.name].result()
 
 
+@pytest.mark.parametrize("name", sorted(ALL_PLANS.keys() - PLANS.keys()))
+def test_a_plan_without_sql_has_its_documented_columns(spark, sample_dir, name):
+    assert_has_documented_columns(ALL_PLANS[name](spark, sample_dir("0.001")), name)
+
+
 @pytest.mark.parametrize(
     "name", ["apply_batches", "check_reconcile", "gold_promotion", "quality_gate", "revenue_rollup", "silver_restore"]
 )
@@ -48,7 +60,15 @@ def test_on_empty_feeds(spark, tmp_path, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["history_correction", "revenue_by_city", "silver_change_feed", "silver_products", "snapshot_resume"]
+    "name",
+    [
+        "archive_to_silver",
+        "history_correction",
+        "revenue_by_city",
+        "silver_change_feed",
+        "silver_products",
+        "snapshot_resume",
+    ],
 )
 def test_repeating_a_plan_on_one_lake_changes_nothing(spark, odd_dir, tmp_path, name):
     PLANS[name](spark, odd_dir, str(tmp_path))

@@ -132,7 +132,7 @@ def test_refused_and_failing_batches_leave_readers_the_last_good_gold(spark, lan
 def test_no_snapshot_is_taken_of_silver_with_a_repeated_key(landed):
     runs.load_silver(landed, "day_1")
     tables = Dataset(landed.root / "silver/customers")
-    tables.append("customers", tables.read("customers"))
+    tables.replace("customers", tables.read("customers").union(tables.read("customers")))
     tables.commit()
     with pytest.raises(DataTestsFailed, match="customers.customer_id unique"):
         runs.take_snapshot(landed)
@@ -141,8 +141,9 @@ def test_no_snapshot_is_taken_of_silver_with_a_repeated_key(landed):
 
 def test_batches_run_by_number_and_never_backwards(lake):
     assert queue_order(["b", "10", "a", "9", "-1"]) == ["-1", "9", "10", "a", "b"]
+    assert queue_order(["day_10", "day_2-resolved", "day_2", "3"]) == ["3", "day_2", "day_2-resolved", "day_10"]
     ledger = lake.ledger()
     ledger.record("9", Stage.CHECKED, batch_no=9, status="stale")
     assert ledger.numbers(["12", "a"]) == {"12": 12, "a": 13}
-    with pytest.raises(BatchOutOfOrder):
-        ledger.numbers(["8"])
+    assert ledger.numbers(["8", "12"]) == {"12": 12}
+    assert ledger.numbers(["8", "9"], late_too=True) == {"8": 8, "9": 9}

@@ -12,7 +12,7 @@ from chronolake.operators.cleaning import rejected
 from chronolake.operators.history import event_history
 from chronolake.plans import streams
 from chronolake.plans.replay import Replay
-from tests.support import assert_matches_sql, rows, write_table
+from tests.support import assert_matches_sql, customer, order, product, rows, write_table
 
 INCREMENTS = 3
 
@@ -85,3 +85,28 @@ def test_a_batch_is_released_once_whichever_object_comes_last(disturbed):
 
 def test_orders_wait_for_their_customer_and_product(disturbed):
     disturbed(streams.stream_pending_orders, "raw_orders", "raw_customers", "raw_products")
+
+
+@pytest.mark.parametrize(
+    ("plan", "arrival", "table", "written"),
+    [
+        (streams.stream_customer_history, customer("C1", "2026-01-01 00:00:30"), "revisions", 2),
+        (streams.stream_pending_orders, customer("C7"), "waiting", 1),
+    ],
+)
+def test_one_arriving_row_writes_only_the_rows_that_it_changes(spark, tmp_path, lake, plan, arrival, table, written):
+    state = {
+        "raw_customers": [customer("C1", f"2026-01-01 00:{minute:02}:00") for minute in range(60)],
+        "raw_orders": [order(f"O{number}", customer_id=f"C{number}") for number in range(60)],
+        "raw_products": [product()],
+    }
+    sizes = []
+    for batch_no, delivery in enumerate([state, {"raw_customers": [arrival]}]):
+        for name, records in delivery.items():
+            (tmp_path / f"{name}.parquet").mkdir(exist_ok=True)
+            numbered = [record | {"batch_no": batch_no} for record in records]
+            write_table(tmp_path / f"{name}.parquet/{batch_no}.parquet", name, numbered)
+        plan(spark, str(tmp_path), lake.root.path)
+        sizes.append({name: tables.read(name).count() for tables, name in lake.marts().values()})
+    assert sizes[1][table] - sizes[0][table] == written
+    assert sum(sizes[1].values()) - sum(sizes[0].values()) == 2

@@ -81,11 +81,20 @@ def test_a_repair_accounts_for_every_stored_row(feeds, lake):
     assert history.read().count() + dropped == lake.history(1).read().count() == feeds.preserved_history().count()
 
 
-@pytest.mark.parametrize("share", [0, 100], ids=["always rewritten", "never rewritten"])
-def test_incremental_facts_end_as_a_full_rebuild_and_ignore_a_repeat(feeds, folder, odd_dir, monkeypatch, share):
-    monkeypatch.setattr("chronolake.lake.facts._MOST_REPLACED_SHARE", share)
-    last = gold.refresh_facts(IncrementalFacts(folder), feeds)[-1]
+def test_an_unchanged_snapshot_writes_nothing(feeds, lake):
+    customers = materialize(feeds.silver(CUSTOMERS), "customers")
+    lake.history().snapshot(customers, silver_version=1)
+    size = lake.root.size()
+    lake.history().snapshot(customers, silver_version=1)
+    lake.history().snapshot(customers)
+    assert lake.root.size() == size
+
+
+def test_incremental_facts_end_as_a_full_rebuild_and_ignore_a_repeat(feeds, folder, odd_dir):
+    *_, last = counts = gold.refresh_facts(IncrementalFacts(folder), feeds)
     version = Dataset(folder).version
+    assert gold.refresh_facts(IncrementalFacts(folder), feeds) == counts
+    assert [batch["batch_no"] for batch in counts] == feeds.batch_numbers()
     inputs = (feeds.silver(ORDERS), feeds.table("catalog_products"), feeds.history(), feeds.hot)
     assert IncrementalFacts(folder).refresh(last["batch_no"], *inputs) == last
     with pytest.raises(BatchOutOfOrder):
