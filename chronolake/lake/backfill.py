@@ -6,6 +6,7 @@ An archive may hold very many small batches, so they are judged together: their
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,7 +56,8 @@ def load_archive(lake: Lake, objects: DataFrame) -> DataFrame:
             lake.silver(contract).upsert(materialize(state, "state"))
 
         rejects = union_all(rejected(rows, contract) for contract, rows in judged.items())
-        concurrently(spark, lambda: lake.quarantine.replace(rejects), lambda: for_each(spark, ENTITIES, upsert))
+        quarantine = partial(lake.quarantine.replace, rejects, range(-batches.count(), 0), [of.name for of in ENTITIES])
+        concurrently(spark, quarantine, lambda: for_each(spark, ENTITIES, upsert))
         update_names(lake)
 
     refusals = ambiguous.selectExpr("*", "'conflict' as refusal").union(stale.selectExpr("*", "'stale'"))

@@ -18,11 +18,12 @@ from chronolake.operators.history import history_after
 from chronolake.operators.skew import hot_keys
 from chronolake.operators.versions import written_versions
 from chronolake.parallel import concurrently
-from chronolake.plans.outputs import job_folder, open_lake, publish
+from chronolake.plans.outputs import job_folder, lake_job, open_lake, publish
 from chronolake.plans.replay import Replay
-from chronolake.scratch import materialize, materialize_all
+from chronolake.scratch import materialize, materialize_all, scratch
 
 
+@lake_job
 def fact_orders(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Rebuild the order facts, with the current product and the customer's city and tier at order time.
 
@@ -32,6 +33,7 @@ def fact_orders(spark: SparkSession, data_dir: str, root: str | None = None) ->
     return publish(FACTS, star.order_facts(orders, products, history, hot, short=short), root)
 
 
+@lake_job
 def inferred_members(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Rebuild the star with placeholders for the customers and products that orders name too early, and list those.
 
@@ -65,6 +67,7 @@ def revenue_by_city(spark: SparkSession, data_dir: str, root: str | None = None)
     return publish(REVENUE, star.city_revenue(orders), root)
 
 
+@lake_job
 def incremental_fact_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Keep a fact table current batch by batch, and count the facts that each batch inserts and restates."""
     counts = refresh_facts(IncrementalFacts(job_folder(spark, "facts", root)), Replay(spark, data_dir))
@@ -93,6 +96,7 @@ def refresh_facts(facts: IncrementalFacts, feeds: Replay) -> list[dict]:
     return facts.counts()
 
 
+@lake_job
 def gold_rerun(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Rebuild and test Gold from Silver and the preserved history, log the verdict and return the facts."""
     feeds, gold = Replay(spark, data_dir), open_lake(spark, root).gold
@@ -103,7 +107,8 @@ def gold_rerun(spark: SparkSession, data_dir: str, root: str | None = None) -> D
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the result of each of the seventeen data tests. ``gate_verdict`` gives them as one verdict."""
-    verdict = gate_verdict(Replay(spark, data_dir))
+    with scratch(spark):
+        verdict = gate_verdict(Replay(spark, data_dir))
     _log(verdict)
     return report_frame(spark, verdict.results, quality.RESULT_SCHEMA)
 

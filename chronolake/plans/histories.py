@@ -20,13 +20,14 @@ from chronolake.operators.intervals import join_history
 from chronolake.operators.skew import hot_keys
 from chronolake.operators.versions import batch_tops, current_state
 from chronolake.parallel import concurrently, overlapped
-from chronolake.plans.outputs import job_folder, open_lake, publish
+from chronolake.plans.outputs import job_folder, lake_job, open_lake, publish
 from chronolake.plans.replay import Replay
 from chronolake.scratch import materialize
 
 _KEYED_VERSION = ["version_key as customer_version_key", *VERSION_COLUMNS]
 
 
+@lake_job
 def scd2_snapshot(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Upsert, test and snapshot the customers batch by batch, and publish the history as the customer dimension."""
     history = snapshot_batches(open_lake(spark, root), Replay(spark, data_dir))
@@ -61,6 +62,7 @@ def product_history(spark: SparkSession, data_dir: str, root: str | None = None)
     return publish("dim_product_scd2", versions.withColumn("is_current", F.isnull("valid_to")), root)
 
 
+@lake_job
 def snapshot_resume(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Advance a preserved history by a snapshot of Silver, retry it, and say what became of each row."""
     feeds = Replay(spark, data_dir)
@@ -75,6 +77,7 @@ def snapshot_resume(spark: SparkSession, data_dir: str, root: str | None = None)
     return history.read().selectExpr(*_KEYED_VERSION, f"{action} as action")
 
 
+@lake_job
 def customer_event_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Write a history of every source version, also those that snapshots miss, and set ambiguous rows aside."""
     events, ambiguous = event_history(Replay(spark, data_dir).cleaned(CUSTOMERS), CUSTOMERS)
@@ -83,6 +86,7 @@ def customer_event_history(spark: SparkSession, data_dir: str, root: str | None
     return tables.commit().read("events").select(VERSION_COLUMNS)
 
 
+@lake_job
 def history_correction(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Apply the approved, backdated corrections to the history by splitting or replacing versions."""
     feeds = Replay(spark, data_dir)
@@ -90,6 +94,7 @@ def history_correction(spark: SparkSession, data_dir: str, root: str | None = No
     return history.read().select(*VERSION_COLUMNS, "correction_id")
 
 
+@lake_job
 def history_repair(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Rebuild the intervals of the preserved history so that each customer has one unbroken timeline."""
     history = _history_or(Replay(spark, data_dir).preserved_history(), root).repair()

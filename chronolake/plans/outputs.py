@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chronolake.folders import Folder
 from chronolake.lake.catalog import update_names
 from chronolake.lake.dataset import Dataset
 from chronolake.lake.layout import Lake
-from chronolake.scratch import work_dir
+from chronolake.scratch import scratch, work_dir
 
 
 def open_lake(spark: SparkSession, root: str | None = None) -> Lake:
@@ -21,6 +24,19 @@ def job_folder(spark: SparkSession, name: str, root: str | None = None) -> Folde
     return open_lake(spark, root).job_folder(name)
 
 
+def lake_job(plan: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Mark a plan that returns what it has stored: its intermediate results are removed, and published names follow."""
+
+    @wraps(plan)
+    def run(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+        with scratch(spark):
+            result = plan(spark, data_dir, root)
+        update_names(open_lake(spark, root))
+        return result
+
+    return run
+
+
 def publish(table: str, rows: DataFrame, root: str | None = None) -> DataFrame:
     """Replace a table in full, let SQL read it by name, and return it as stored."""
     lake = open_lake(rows.sparkSession, root)

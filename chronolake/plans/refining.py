@@ -8,16 +8,15 @@ from pyspark.sql import functions as F
 from chronolake.contract import Contract
 from chronolake.entities import CUSTOMERS, ENTITIES, ORDERS, PRODUCTS
 from chronolake.functions.records import fingerprint
-from chronolake.lake.catalog import update_names
 from chronolake.lake.dataset import Dataset
 from chronolake.lake.silver import SilverTable
 from chronolake.marts.restatements import order_changes
 from chronolake.operators import versions
 from chronolake.operators.frames import per_entity
 from chronolake.parallel import concurrently
-from chronolake.plans.outputs import job_folder, open_lake
+from chronolake.plans.outputs import job_folder, lake_job, open_lake
 from chronolake.plans.replay import Replay
-from chronolake.scratch import materialize, scratch
+from chronolake.scratch import materialize
 
 
 def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,26 +71,34 @@ def stale_update_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_entity(ENTITIES, verdicts)
 
 
+@lake_job
 def silver_customers(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Upsert the customer batches into a table with one row per customer."""
     return _loaded(Replay(spark, data_dir), CUSTOMERS, root)
 
 
+@lake_job
 def silver_orders(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Upsert the order batches, with their revisions and resends, into a table with one row per order."""
     return _loaded(Replay(spark, data_dir), ORDERS, root)
 
 
+@lake_job
 def silver_products(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Upsert the catalogue extracts into a table with one row per product."""
     return _loaded(Replay(spark, data_dir), PRODUCTS, root)
 
 
+@lake_job
 def silver_restore(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Load all order batches, then undo the newest one by restoring the table's version from before it."""
-    return _loaded(Replay(spark, data_dir), ORDERS, root, undo_newest=True)
+    table = open_lake(spark, root).silver(ORDERS)
+    if batch_nos := catch_up(table, Replay(spark, data_dir)):
+        table.undo(batch_nos[-1])
+    return table.read()
 
 
+@lake_job
 def silver_change_feed(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Publish the inserts and updates that each batch makes to Silver orders. A batch replaces its own changes."""
     feeds = Replay(spark, data_dir)
@@ -114,12 +121,7 @@ def catch_up(table: SilverTable, feeds: Replay) -> list[int]:
     return batch_nos
 
 
-def _loaded(feeds: Replay, contract: Contract, root: str | None, *, undo_newest: bool = False) -> DataFrame:
-    lake = open_lake(feeds.spark, root)
-    table = lake.silver(contract)
-    with scratch(feeds.spark):
-        batch_nos = catch_up(table, feeds)
-    if undo_newest and batch_nos:
-        table.undo(batch_nos[-1])
-    update_names(lake)
+def _loaded(feeds: Replay, contract: Contract, root: str | None) -> DataFrame:
+    table = open_lake(feeds.spark, root).silver(contract)
+    catch_up(table, feeds)
     return table.read()

@@ -17,7 +17,7 @@ from chronolake.operators.frames import union_all
 from chronolake.operators.history import snapshot_history
 from chronolake.operators.skew import hot_keys
 from chronolake.plans.outputs import open_lake
-from chronolake.scratch import materialize_all
+from chronolake.scratch import materialize_all, scratch
 from chronolake.sources.feeds import Feeds
 
 
@@ -79,7 +79,8 @@ class Replay(Feeds):
     def forecast_statuses(self) -> dict[int, str]:
         """The status that each batch would get from a load that refuses batches as a whole."""
         candidates = [versions.batch_candidates(self.cleaned(contract), contract) for contract in ENTITIES]
-        refusals = versions.forecast_refusals(dict(zip(ENTITIES, materialize_all(*candidates))))
+        with scratch(self.spark):
+            refusals = versions.forecast_refusals(dict(zip(ENTITIES, materialize_all(*candidates))))
         return dict.fromkeys(self.batch_numbers(), "applied") | refusals
 
     def extracts(self) -> dict[str, DataFrame]:

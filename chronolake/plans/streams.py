@@ -10,14 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from chronolake.entities import ENTITIES, ORDERS
 from chronolake.lake.dataset import Dataset
 from chronolake.marts.star import customer_dimension
-from chronolake.plans.outputs import job_folder
+from chronolake.plans.outputs import job_folder, lake_job
 from chronolake.plans.replay import Replay
-from chronolake.scratch import materialize, scratch
+from chronolake.scratch import materialize
 from chronolake.sources.feeds import Feeds
 from chronolake.streaming import commits, customers, orders, pending
 from chronolake.streaming.increments import drain
 
 
+@lake_job
 def stream_validate_orders(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Send each arriving order row to the clean table or to quarantine, and keep counts per batch."""
     folder = job_folder(spark, "validated_orders", root)
@@ -25,6 +26,7 @@ def stream_validate_orders(spark: SparkSession, data_dir: str, root: str | None
     return orders.read(Dataset(folder), "batch_counts")
 
 
+@lake_job
 def stream_silver_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Keep a current-state order table from versions that may arrive in any order."""
     folder = job_folder(spark, "current_orders", root)
@@ -32,6 +34,7 @@ def stream_silver_upsert(spark: SparkSession, data_dir: str, root: str | None =
     return orders.read(Dataset(folder), "orders").select(*ORDERS.columns, "ambiguous")
 
 
+@lake_job
 def stream_customer_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Maintain customer history from a change stream, splitting intervals when earlier versions arrive late."""
     folder = job_folder(spark, "streamed_history", root)
@@ -39,15 +42,16 @@ def stream_customer_history(spark: SparkSession, data_dir: str, root: str | None
     return customer_dimension(customers.read_history(Dataset(folder))).drop("customer_version_key")
 
 
+@lake_job
 def stream_revenue_by_city(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Keep daily revenue by city current as orders arrive, taking back the amounts of revised ones."""
     feeds, folder = Replay(spark, data_dir), job_folder(spark, "daily_revenue", root)
-    with scratch(spark):
-        history = materialize(feeds.history().drop("name", "email"), "history")
-        drain(orders.track_revenue(feeds.stream("raw_orders"), history, folder))
+    history = materialize(feeds.history().drop("name", "email"), "history")
+    drain(orders.track_revenue(feeds.stream("raw_orders"), history, folder))
     return orders.read(Dataset(folder), "daily_revenue")
 
 
+@lake_job
 def stream_order_activity(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Monitor the order source by hour of change, counting each version once however often it is sent."""
     folder = job_folder(spark, "order_activity", root)
@@ -55,6 +59,7 @@ def stream_order_activity(spark: SparkSession, data_dir: str, root: str | None =
     return orders.read(Dataset(folder), "hourly_activity")
 
 
+@lake_job
 def stream_batch_commits(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Watch the archive's objects arrive, and release each batch once it is complete and intact."""
     folder = job_folder(spark, "released_batches", root)
@@ -62,6 +67,7 @@ def stream_batch_commits(spark: SparkSession, data_dir: str, root: str | None =
     return commits.read_queue(Dataset(folder))
 
 
+@lake_job
 def stream_pending_orders(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Match the three raw streams, and list the orders that arrived before their customer or product."""
     feeds, folder = Feeds(spark, data_dir), job_folder(spark, "waiting_orders", root)

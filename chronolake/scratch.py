@@ -9,7 +9,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -31,10 +31,7 @@ def shared_dir(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not context.master.startswith("local"):
         raise LakeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    own_folder = tempfile.mkdtemp(prefix="chronolake-")
-    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
-    context.setCheckpointDir(own_folder)
-    return context.getCheckpointDir()
+    return _folder_of_this_process()
 
 
 def work_dir(spark: SparkSession, label: str) -> str:
@@ -81,3 +78,10 @@ def measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, Observati
     """
     observation = Observation()
     return frame.observe(observation, *(measure.alias(name) for name, measure in measures.items())), observation
+
+
+@cache
+def _folder_of_this_process() -> str:
+    own_folder = tempfile.mkdtemp(prefix="chronolake-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    return f"file:{own_folder}"

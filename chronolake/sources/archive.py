@@ -22,19 +22,20 @@ _TEXT = r'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u(?![dD][89a-fA-F])[0-9a-fA-F]{4
 _MEMBER = rf" *+{_TEXT} *+: *+(?:{_TEXT}|null) *+"
 _FLAT_OBJECT = rf"\A\{{{_MEMBER}(?:,{_MEMBER})*+\}}\r?\z"
 _ENTITY_NAMES = sorted(contract.name for contract in ENTITIES)
+EVIDENCE = ["manifest", *_ENTITY_NAMES]
 
 
 def gather_evidence(objects: DataFrame) -> DataFrame:
-    """Reduce objects to one row per batch: its ``manifest``, and each entity's hash and rows. Works on streams too."""
+    """Reduce objects to one row per batch: its ``manifest``, and each entity's hash and rows."""
     found = F.struct(F.sha2("content", 256).alias("sha256"), F.size(_lines()).cast("bigint").alias("rows"))
-    return (
-        _locate(objects)
-        .groupBy("batch_id")
-        .agg(
-            F.max(F.when(F.col("file") == "manifest.json", F.col("content"))).alias("manifest"),
-            *(F.max(F.when(F.col("file") == f"{name}.jsonl", found)).alias(name) for name in _ENTITY_NAMES),
-        )
-    )
+    manifest = F.when(F.col("file") == "manifest.json", F.col("content")).alias("manifest")
+    entities = (F.when(F.col("file") == f"{name}.jsonl", found).alias(name) for name in _ENTITY_NAMES)
+    return pool_evidence(_locate(objects).select("batch_id", manifest, *entities))
+
+
+def pool_evidence(*parts: DataFrame) -> DataFrame:
+    """Combine what is known about each batch from several sets of its objects."""
+    return union_all(parts).groupBy("batch_id").agg(*(F.max(name).alias(name) for name in EVIDENCE))
 
 
 def judge_batches(evidence: DataFrame) -> DataFrame:

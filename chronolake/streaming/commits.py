@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from chronolake.folders import Folder
 from chronolake.lake.dataset import Dataset
-from chronolake.sources.archive import gather_evidence, judge_batches
+from chronolake.scratch import materialize
+from chronolake.sources.archive import EVIDENCE, gather_evidence, judge_batches, pool_evidence
 from chronolake.streaming.increments import into_tables
 
 _QUEUE_SCHEMA = "batch_id string, customer_rows bigint, order_rows bigint, product_rows bigint"
@@ -21,13 +23,17 @@ def read_queue(tables: Dataset) -> DataFrame:
 def release_batches(objects: DataFrame, folder: Folder) -> DataStreamWriter:
     """Append a batch to ``queue``, once, as soon as its manifest and all its objects are there and agree.
 
-    Spark's state store holds one small row per batch: the manifest and the hashes, never the objects.
+    Each object arrives once, so a batch is decided when it is complete. Until then ``incomplete`` holds one small row
+    for it, with the manifest and the hashes; afterwards nothing is kept.
     """
 
-    def apply(evidence: DataFrame, tables: Dataset) -> None:
-        queue = read_queue(tables)
-        intact = judge_batches(evidence).where("status = 'ok'")
-        released = intact.select("batch_id", "customers.rows", "orders.rows", "products.rows").toDF(*queue.columns)
-        tables.append("queue", released.join(queue, "batch_id", "left_anti"))
+    def apply(increment: DataFrame, tables: Dataset) -> None:
+        earlier = [tables.read("incomplete")] if "incomplete" in tables else []
+        evidence = materialize(pool_evidence(gather_evidence(increment), *earlier), "evidence")
+        intact = judge_batches(evidence.dropna()).where("status = 'ok'")
+        released = intact.select("batch_id", "customers.rows", "orders.rows", "products.rows")
+        tables.append("queue", released.toDF(*read_queue(tables).columns))
+        lacks_some = F.array_contains(F.array(*map(F.isnull, EVIDENCE)), True)
+        tables.replace("incomplete", evidence.dropna("all", subset=EVIDENCE).where(lacks_some))
 
-    return into_tables(gather_evidence(objects), folder, apply)
+    return into_tables(objects, folder, apply)

@@ -25,9 +25,6 @@ def into_tables(stream: DataFrame, folder: Folder, apply: Callable[[DataFrame, D
             with scratch(folder.spark):
                 apply(increment, tables)
             tables.commit(increment=number)
-        else:
-            # Spark's own state only advances for an increment that is evaluated.
-            increment.write.format("noop").mode("append").save()
 
     checkpoint = (folder / "_checkpoint").path
     return stream.writeStream.outputMode("update").foreachBatch(commit_once).option("checkpointLocation", checkpoint)

@@ -16,6 +16,14 @@ def test_a_cluster_must_name_a_shared_folder():
         shared_dir(cluster)
 
 
+def test_a_local_session_gets_a_folder_without_having_its_settings_changed():
+    local = MagicMock()
+    local.sparkContext.master = "local[2]"
+    local.conf.get.return_value = local.sparkContext.getCheckpointDir.return_value = None
+    assert shared_dir(local) == shared_dir(local)
+    local.sparkContext.setCheckpointDir.assert_not_called()
+
+
 def test_scratch_removes_only_what_was_written_inside_it(spark):
     lasting = materialize(spark.range(3), "lasting")
     with scratch(spark):

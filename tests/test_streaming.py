@@ -80,7 +80,8 @@ def test_activity_counts_a_resent_version_once(disturbed):
 
 
 def test_a_batch_is_released_once_whichever_object_comes_last(disturbed):
-    disturbed(streams.stream_batch_commits, "bronze_objects")
+    tables = disturbed(streams.stream_batch_commits, "bronze_objects")
+    assert tables.read("incomplete").dropna().isEmpty() and not tables.read("incomplete").isEmpty()
 
 
 def test_orders_wait_for_their_customer_and_product(disturbed):
