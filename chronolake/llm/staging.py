@@ -14,27 +14,36 @@ from chronolake.scratch import scratch, scratch_path
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def staged(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Make an operator run at once, store its result, and leave nothing else behind.
+@contextmanager
+def staging(spark: SparkSession, label: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Run the steps of an operator, and yield a function that stores the one frame that is to outlive them.
 
-    The shuffle files of a step are released when its table is written, and those tables when the result is. So the
-    disk in use is that of the largest step, not the sum of all.
+    The shuffle files of a step are released when its table is written, and those tables at the end. So the disk in use
+    is that of the largest step, not the sum of all.
     """
+    path = scratch_path(spark, label)
+
+    def keep(result: DataFrame) -> DataFrame:
+        result.write.parquet(path)
+        return spark.read.schema(result.schema).parquet(path)
+
+    with scratch(spark), _releasing_shuffles(spark):
+        yield keep
+
+
+def staged(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator run at once in its own ``staging``, and leave nothing behind but its result."""
 
     @wraps(operator)
     def run(frame: DataFrame, *args: Any, **kwargs: Any) -> DataFrame:
-        spark = frame.sparkSession
-        path = scratch_path(spark, operator.__name__.strip("_"))
-        with scratch(spark), releasing_shuffles(spark):
-            result = operator(frame, *args, **kwargs)
-            result.write.parquet(path)
-        return spark.read.schema(result.schema).parquet(path)
+        with staging(frame.sparkSession, operator.__name__.strip("_")) as keep:
+            return keep(operator(frame, *args, **kwargs))
 
     return run
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark release the shuffle files of each statement when it ends, and not at some later garbage collection."""
     before = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")

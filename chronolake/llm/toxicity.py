@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 from chronolake.llm.arrays import places, run_starts, split_words
 from chronolake.llm.corpus import named_texts_of, texts_of
 from chronolake.llm.folding import fold
-from chronolake.llm.joins import narrowed
-from chronolake.llm.staging import releasing_shuffles
+from chronolake.llm.staging import staging
 from chronolake.llm.tasks import Rows, map_chunks, map_rows
-from chronolake.scratch import materialize, scratch
+from chronolake.scratch import materialize
 
+MAX_EXAMPLES = 1_000_000
 MAX_ENTRIES = 20_000
 # Everyday English phrases that contain a word of abuse.
 HARMLESS_PHRASES = ("clown fish", "idiot proof", "pond scum", "soap scum", "trash bag", "trash can")
@@ -80,18 +80,23 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 
 def learn_lexicon(
-    docs: DataFrame, labels: DataFrame, exceptions: Iterable[str] = HARMLESS_PHRASES, max_entries: int = MAX_ENTRIES
+    docs: DataFrame,
+    labels: DataFrame,
+    exceptions: Iterable[str] = HARMLESS_PHRASES,
+    max_examples: int = MAX_EXAMPLES,
+    max_entries: int = MAX_ENTRIES,
 ) -> Lexicon:
-    """Learn a lexicon from all documents that ``labels`` marks with ``toxic`` 0 or 1.
+    """Learn a lexicon from the documents that ``labels`` marks with ``toxic`` 0 or 1.
 
-    Only the model leaves the executors: at most ``max_entries`` entries, as many exception phrases, and a histogram.
+    Of more than ``max_examples`` labels, that many are drawn by a hash of the id. They are broadcast, so the corpus is
+    not shuffled to meet them. The model has at most ``max_entries`` entries and as many learned exception phrases.
     Texts that fold alike count once, null labels not at all, and ties are broken alphabetically. Without examples of
     both classes the lexicon is empty.
     """
     known = labels.where(F.col("toxic").isin(0, 1)).selectExpr("cast(doc_id as bigint)", "toxic = 1 as toxic")
-    labelled = narrowed(named_texts_of(docs), known).join(known, "doc_id").select("toxic", "text")
+    labelled = named_texts_of(docs).join(F.broadcast(_drawn(known, max_examples)), "doc_id").select("toxic", "text")
     folded = map_chunks(labelled, "toxic boolean, text string", lambda chunk: (chunk["toxic"], fold(chunk["text"])))
-    with scratch(docs.sparkSession), releasing_shuffles(docs.sparkSession):
+    with staging(docs.sparkSession, "lexicon"):
         examples = materialize(folded.distinct(), "examples")
         lexicon = Lexicon(_telling_entries(examples, max_entries))
         given = fold(pa.array(list(exceptions), pa.string()))
@@ -99,6 +104,12 @@ def learn_lexicon(
         return _calibrated(examples, lexicon)
 
 
+def _drawn(known: DataFrame, size: int) -> DataFrame:
+    """Return the labels with the lowest lots. Those that stand no chance are dropped before any is shuffled."""
+    lot = F.pmod(F.xxhash64("doc_id"), F.lit(max(known.count(), 1)))
+    return known.where(lot < 2 * size).orderBy(lot, "doc_id", "toxic").limit(size)
+
+
 def _evidence(lexicon: Lexicon, folded: list[str]) -> tuple[list[int], np.ndarray]:
     matches = [lexicon.matches(text) for text in folded]
     weight, words = np.array([(sum(found.values()), text.count(" ") - 1) for found, text in zip(matches, folded)]).T

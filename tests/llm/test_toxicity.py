@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from chronolake.llm.folding import fold
-from chronolake.llm.toxicity import Lexicon, learn_lexicon, score_toxicity
+from chronolake.llm.toxicity import MAX_EXAMPLES, Lexicon, learn_lexicon, score_toxicity
 from tests.llm.corpora import documents, labels, plan_of, prose
 from tests.support import rows
 
@@ -34,13 +34,14 @@ def test_the_same_words_weigh_less_in_a_longer_text_and_count_at_its_very_end(sp
     assert short > medium > 0.5 > long > clean
 
 
-def test_a_learned_lexicon_finds_unseen_forms_and_spares_harmless_phrases(spark):
+@pytest.mark.parametrize("max_examples", [700, MAX_EXAMPLES])
+def test_a_learned_lexicon_finds_unseen_forms_and_spares_harmless_phrases(spark, max_examples):
     draw = random.Random(2)
     endings = ["", "s", "ish", "face", "head", "ling", "ed", "y"]
     texts = [f"{prose(seed)} grelk{draw.choice(endings)} {prose(-seed, 1)} blarg" for seed in range(80)]
     texts += [prose(seed) + " blarg berry" * (seed % 150 == 0) for seed in range(100, 900)]
     known = {doc_id: int(doc_id < 80) for doc_id in range(len(texts))} | {5: None, 10**6: 1}
-    lexicon = learn_lexicon(documents(spark, texts), labels(spark, toxic=known))
+    lexicon = learn_lexicon(documents(spark, texts), labels(spark, toxic=known), max_examples=max_examples)
     probes = [f"{prose(1000)} {words}" for words in ("GR3LKOID bl@rg", "blarg berry, blarg berry", "")]
     assert [score >= 0.5 for score in scores(spark, probes, lexicon)] == [True, False, False]
 
