@@ -102,7 +102,7 @@ def test_a_failed_extract_commits_nothing(spark, lake, odd_dir):
 
     with pytest.raises(ExtractFailed, match="refused_file"):
         run_from_sources(lake, "monday", *sources(2))
-    assert not lake.root.exists()
+    assert lake.root.names() == ["lock"]
     assert ingest.ingest_batch(lake, "monday", *sources(1)) == ingest.ingest_batch(lake, "monday", *sources(1))
     assert run_from_sources(lake, "monday", *sources(1))["current_customers"] == 3
 
