@@ -75,31 +75,37 @@ class Dataset:
         written = {name.removeprefix("part="): f"{path}/{name}" for name in folders}
         self._record(table, rows, self._parts(table, without=emptied) | written)
 
-    def upsert(self, table: str, rows: DataFrame, key: str, most_added: int, replaces: str = "true") -> None:
+    def upsert(self, table: str, rows: DataFrame, key: str, most_added: int, replaces: str = "true") -> int:
         """Write a table anew with ``rows``, one per key, added or put in the place of those with their key.
 
         ``replaces`` is a condition on the ``new`` and the ``old`` row. The table is bucketed by the key, so only the
-        incoming rows are shuffled, unless it outgrows its buckets with ``most_added`` more rows.
+        incoming rows are shuffled, unless it outgrows its buckets with ``most_added`` more rows. Returns the number of
+        rows that were added or replaced.
         """
         before = self._tables.get(table, {})
-        buckets = bucket_count(self.folder.spark, before.get("rows", 0) + most_added)
+        buckets = bucket_count(self.folder.spark, self.row_count(table) + most_added)
         bucketing = max([key, buckets], before.get("bucketing", [key, 0]))
         stored = self.read(table, _schema_of(rows))
         old, new = (side.select(key, F.struct(*rows.drop(key).columns)) for side in (stored, rows))
         merged = (
             old.toDF(key, "old")
             .join(new.toDF(key, "new"), key, "full")
-            .selectExpr(key, f"if(old is null or (new is not null and {replaces}), new, old) as kept")
-            .select(key, "kept.*")
-            .select(rows.columns)
+            .withColumn("is_changed", F.expr(f"old is null or (new is not null and {replaces})"))
+            .selectExpr(key, "is_changed", "if(is_changed, new, old) as kept")
         )
         if bucketing != before.get("bucketing") or not before.get("parts"):
             merged = merged.repartition(bucketing[1], key)
-        merged, observation = measured(merged, rows=F.count("*"))
+        merged, observation = measured(merged, rows=F.count("*"), changed=F.count_if("is_changed"))
         path = _new_path(table)
-        write_bucketed(merged, (self.folder / path).address, *bucketing)
-        self._record(table, rows, {"all": path} if observation.get["rows"] else {})
-        self._tables[table] |= {"bucketing": bucketing, **observation.get}
+        write_bucketed(merged.select(key, "kept.*").select(rows.columns), (self.folder / path).address, *bucketing)
+        seen = observation.get
+        self._record(table, rows, {"all": path} if seen["rows"] else {})
+        self._tables[table] |= {"bucketing": bucketing, "rows": seen["rows"]}
+        return seen["changed"]
+
+    def row_count(self, table: str) -> int:
+        """Return the size of a table that ``upsert`` wrote, and 0 for any other."""
+        return self._tables.get(table, {}).get("rows", 0)
 
     def drop(self, table: str) -> None:
         """Leave a table out of the next version. Its files stay with the earlier ones."""

@@ -74,21 +74,23 @@ class SilverTable:
     def write(self, upsert: Upsert) -> None:
         """Insert the new keys and replace the older rows, unseen by others until ``commit``."""
         if self._is_changed_by(upsert):
-            rows = upsert.incoming.select(*self.contract.columns, "batch_no")
-            is_newer = "new.updated_at > old.updated_at"
-            self._dataset.upsert(self.contract.name, rows, self.contract.key, upsert.inserted, is_newer)
+            self._write(upsert.incoming, upsert.inserted)
 
     def commit(self, upsert: Upsert) -> None:
         """Make a written upsert the current table. A replay leaves no new version."""
         if self._is_changed_by(upsert):
-            newest = max({self.batch_no, upsert.batch_no} - {None}, default=None)
-            self._dataset.commit(row_count=self.row_count + upsert.inserted, batch_no=newest)
+            self._commit(upsert.batch_no)
 
     def upsert(self, incoming: DataFrame) -> None:
-        """Upsert stored rows, one per key, ignoring those that are not newer than the table's. Absent keys stay."""
-        upsert = self.compare(incoming)
-        self.write(upsert)
-        self.commit(upsert)
+        """Upsert stored rows, one per key, ignoring those that are not newer than the table's. Absent keys stay.
+
+        A new batch takes one pass over the table. Any other is compared first, so that a replay writes nothing.
+        """
+        count, batch_no = incoming.agg(F.count("*"), F.max("batch_no")).collect()[0]
+        is_new = count and (self.batch_no is None or batch_no > self.batch_no)
+        is_due = is_new or self._is_changed_by(self.compare(incoming))
+        if is_due and (self._write(incoming, count) or not self.version):
+            self._commit(batch_no)
 
     def restore(self, version: int) -> None:
         """Make an earlier version the current table again."""
@@ -102,6 +104,14 @@ class SilverTable:
         if earlier is not self:
             self.restore(earlier.version)
 
+    def _write(self, incoming: DataFrame, most_added: int) -> int:
+        rows, is_newer = incoming.select(*self.contract.columns, "batch_no"), "new.updated_at > old.updated_at"
+        return self._dataset.upsert(self.contract.name, rows, self.contract.key, most_added, is_newer)
+
+    def _commit(self, batch_no: int | None) -> None:
+        newest = max({self.batch_no, batch_no} - {None}, default=None)
+        self._dataset.commit(row_count=self._dataset.row_count(self.contract.name), batch_no=newest)
+
     def _is_changed_by(self, upsert: Upsert) -> bool:
         return bool(upsert.inserted or upsert.updated) or not self.version
 
