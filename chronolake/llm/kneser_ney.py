@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from chronolake.llm.arrays import run_starts
 from chronolake.llm.corpus import texts_of
 from chronolake.llm.ngrams import RESERVED_IDS, UNKNOWN, Alphabet, ngrams_of, split_tokens
-from chronolake.llm.staging import staged
+from chronolake.llm.staging import staging
 from chronolake.llm.tasks import map_chunks
 from chronolake.operators.frames import union_all
 from chronolake.scratch import materialize, measured
@@ -44,7 +44,7 @@ class LanguageModel(NamedTuple):
 def train_language_model(
     trusted: DataFrame, order: int = ORDER, token_bits: int = TOKEN_BITS, min_count: int = 2
 ) -> LanguageModel:
-    """Estimate a model from the whole of all ``trusted`` documents, which are read twice.
+    """Estimate a model from the whole of all ``trusted`` documents.
 
     The most frequent tokens, ties alphabetically, fill the ``2**token_bits`` ids. N-grams of the highest order that
     occur fewer than ``min_count`` times are counted but not listed, and their mass goes to the lower orders. A null
@@ -57,12 +57,13 @@ def train_language_model(
         tokens = split_tokens(chunk["text"])
         return tokens.distinct, np.bincount(tokens.codes)
 
-    texts = texts_of(trusted).select("text")
-    counts = map_chunks(texts, "token string, count bigint", count_tokens, size=_TEXT_PER_CHUNK)
-    counts = counts.groupBy("token").agg(F.sum("count").alias("count")).where("count > 1")
-    frequent = counts.orderBy(F.desc("count"), "token").take(2**token_bits - RESERVED_IDS)
-    alphabet = Alphabet(pa.array([row.token for row in frequent], pa.string()), order, token_bits)
-    return LanguageModel(alphabet, _estimate(texts, alphabet, min_count))
+    with staging(trusted.sparkSession, "language-model") as keep:
+        texts = materialize(texts_of(trusted).select("text"), "trusted")
+        counts = map_chunks(texts, "token string, count bigint", count_tokens, size=_TEXT_PER_CHUNK)
+        counts = counts.groupBy("token").agg(F.sum("count").alias("count")).where("count > 1")
+        frequent = counts.orderBy(F.desc("count"), "token").take(2**token_bits - RESERVED_IDS)
+        alphabet = Alphabet(pa.array([row.token for row in frequent], pa.string()), order, token_bits)
+        return LanguageModel(alphabet, keep(_estimate(texts, alphabet, min_count)))
 
 
 def discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, ...]:
@@ -74,7 +75,6 @@ def discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, ...]:
     return estimates if min(estimates) > 0 else _DEFAULT_DISCOUNTS
 
 
-@staged
 def _estimate(texts: DataFrame, alphabet: Alphabet, min_count: int) -> DataFrame:
     def count_ngrams(chunk: pa.RecordBatch) -> tuple:
         grams, _ = ngrams_of(chunk["text"], alphabet)
