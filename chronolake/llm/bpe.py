@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import os
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chronolake.llm.byte_bpe import decode_ids, encode_texts, load_vocabulary
+from chronolake.llm.byte_bpe import Vocabulary, decode_ids, encode_texts, load_vocabulary
 from chronolake.llm.corpus import texts_of
 from chronolake.llm.tasks import map_chunks
 
 # The more text is encoded at once, the more of its fragments are repeats that need no merging of their own.
 TEXT_PER_CHUNK = 2**22
+_DECODED = "doc_id bigint, ids array<int>, text string"
 
 
 def default_tokenizer() -> str:
@@ -25,15 +27,10 @@ def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
     """Return ``doc_id`` and the ``ids`` of its whole text, as the ``tokenizers`` library gives them for that file.
 
     Special tokens that a text spells out get their own ids, and none is added. A null or empty text has no ids. Each
-    row gives one row, also a repeated one or one without an id; other columns are ignored. Only the process that
-    plans the job reads the tokenizer's file.
+    row gives one row, also a repeated one or one without an id, and an empty table none. Other columns are ignored.
+    Only the process that plans the job reads the tokenizer's file.
     """
-    vocabulary = load_vocabulary(tokenizer)
-
-    def step(chunk: pa.RecordBatch) -> tuple:
-        ids, offsets = encode_texts(vocabulary, chunk["text"])
-        return chunk["doc_id"], pa.ListArray.from_arrays(offsets, ids)
-
+    step = partial(_encoded, load_vocabulary(tokenizer))
     return map_chunks(texts_of(docs), "doc_id bigint, ids array<int>", step, size=TEXT_PER_CHUNK)
 
 
@@ -43,10 +40,24 @@ def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
     A null list is an empty one, null and unknown ids are skipped, and bytes that are no UTF-8 become U+FFFD.
     """
     vocabulary = load_vocabulary(tokenizer)
-    return map_chunks(
-        encoded.select(F.col("doc_id").cast("bigint"), F.col("ids").cast("array<int>")),
-        "doc_id bigint, ids array<int>, text string",
-        lambda chunk: (*chunk.columns, decode_ids(vocabulary, chunk["ids"])),
-        by="ids",
-        size=TEXT_PER_CHUNK // 4,
-    )
+    ids = encoded.select(F.col("doc_id").cast("bigint"), F.col("ids").cast("array<int>"))
+    return map_chunks(ids, _DECODED, lambda chunk: _decoded(vocabulary, *chunk.columns), by="ids")
+
+
+def round_trip(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """Give the result of ``decode`` after ``encode`` from one Python worker per task instead of two."""
+    vocabulary = load_vocabulary(tokenizer)
+
+    def step(chunk: pa.RecordBatch) -> tuple:
+        return _decoded(vocabulary, *_encoded(vocabulary, chunk))
+
+    return map_chunks(texts_of(docs), _DECODED, step, size=TEXT_PER_CHUNK)
+
+
+def _encoded(vocabulary: Vocabulary, chunk: pa.RecordBatch) -> tuple[pa.Array, pa.Array]:
+    ids, offsets = encode_texts(vocabulary, chunk["text"])
+    return chunk["doc_id"], pa.ListArray.from_arrays(offsets, ids)
+
+
+def _decoded(vocabulary: Vocabulary, doc_ids: pa.Array, ids: pa.Array) -> tuple:
+    return doc_ids, ids, decode_ids(vocabulary, ids)

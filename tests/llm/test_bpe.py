@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from chronolake.llm.bpe import decode, default_tokenizer, encode
+from chronolake.llm.bpe import decode, default_tokenizer, encode, round_trip
 from chronolake.llm.byte_bpe import decode_ids, encode_texts, forced_cuts, load_vocabulary
 from tests.llm.corpora import documents, plan_of, prose
 from tests.support import frame, rows
@@ -64,6 +64,7 @@ def test_odd_rows_make_the_round_trip(spark):
     pairs = [(None, "no id"), (1, None), (2, ""), *[(3, "it's<|endoftext|>")] * 2, (4, prose(1, 30_000))]
     result = decode(encode(documents(spark, pairs), default_tokenizer()), default_tokenizer())
     assert rows(result) == [(doc_id, by_library(text), text or "") for doc_id, text in pairs]
+    assert rows(round_trip(documents(spark, pairs), default_tokenizer())) == rows(result)
     assert "Exchange" not in plan_of(result)
 
 
