@@ -59,10 +59,11 @@ def update_names(lake: Lake) -> list[str]:
     return sorted(f"{schemas[layer]}.{name}" for layer, name in tables)
 
 
-def _select(table: DataFrame, files: str | None) -> str:
-    if files is None:
+def _select(table: DataFrame, files: list[str]) -> str:
+    if not files:
         return f"select {', '.join(f'cast(null as {kind}) as `{name}`' for name, kind in table.dtypes)} where false"
-    return f"select {', '.join(f'`{name}`' for name in table.columns)} from parquet.`{files.replace('`', '``')}`"
+    columns = ", ".join(f"`{name}`" for name in table.columns)
+    return " union all ".join(f"select {columns} from parquet.`{path.replace('`', '``')}`" for path in files)
 
 
 def _journal(lake: Lake) -> Journal:

@@ -20,6 +20,9 @@ from chronolake.lake.journal import Journal
 from chronolake.operators.frames import empty_frame
 from chronolake.scratch import measured
 
+# Spark logs a warning whenever it reads a pattern, but plans each named folder on its own.
+_MOST_FOLDERS_NAMED = 16
+
 
 class Dataset:
     """One version of some tables, by default the newest, plus the caller's writes until they are committed.
@@ -52,10 +55,11 @@ class Dataset:
             return read_bucketed(spark, Folder(spark, *paths).address, stored["schema"], *stored["bucketing"])
         return spark.read.schema(stored["schema"]).parquet(*paths) if paths else empty_frame(spark, stored["schema"])
 
-    def files(self, table: str) -> str | None:
-        """Return a pattern that matches the folders of a table, or None if it has none."""
-        parts = self._parts(table).values()
-        return f"{self.folder.address}/{{{','.join(parts)}}}" if parts else None
+    def files(self, table: str) -> list[str]:
+        """Return the folders of a table, or one pattern for them all if they are many."""
+        parts = list(self._parts(table).values())
+        named = parts if len(parts) <= _MOST_FOLDERS_NAMED else ["{" + ",".join(parts) + "}"]
+        return [f"{self.folder.address}/{path}" for path in named]
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Write a table anew, and return it as written."""

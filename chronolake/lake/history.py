@@ -49,8 +49,8 @@ class History:
         return self._dataset.version
 
     @property
-    def files(self) -> str | None:
-        """A pattern that matches the folders of the versions, if there are any."""
+    def files(self) -> list[str]:
+        """Where the versions lie."""
         return self._dataset.files(_VERSIONS)
 
     @property

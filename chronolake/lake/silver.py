@@ -40,8 +40,8 @@ class SilverTable:
         self._dataset = Dataset(folder, version)
 
     @property
-    def files(self) -> str | None:
-        """A pattern that matches the table's folders, if it has any."""
+    def files(self) -> list[str]:
+        """Where the table's rows lie."""
         return self._dataset.files(self.contract.name)
 
     @property

@@ -7,7 +7,7 @@ from chronolake.plans import gold
 from tests.support import customer, extracts, order, product, rows, write_feeds
 
 
-def test_names_follow_every_batch_in_other_sessions_and_come_back_from_the_root(spark, lake):
+def test_names_follow_every_batch_in_other_sessions_and_come_back_from_the_root(spark, lake, monkeypatch):
     names = catalog.publish_names(lake, "shop_silver", "shop_gold")
     reader = spark.newSession()
     assert [reader.table(name).count() for name in names] == [0] * 7
@@ -16,9 +16,11 @@ def test_names_follow_every_batch_in_other_sessions_and_come_back_from_the_root(
     failing = {"customers": [customer("C1", "2026-02-01")], "orders": [order("O2", product_id="P9")]}
     runs.run_batch(lake, "2", extracts(spark, **failing))
     assert rows(reader.sql("select * from shop_gold.revenue_by_city")) == [("Arden", 2, 20)]
+    assert reader.table("shop_gold.customer_history").count() == 2
 
     for schema in ("shop_silver", "shop_gold"):
         spark.sql(f"drop schema {schema} cascade")
+    monkeypatch.setattr("chronolake.lake.dataset._MOST_FOLDERS_NAMED", 1)
     assert catalog.update_names(Lake(reader, lake.root.path)) == names
     assert [reader.table(name).count() for name in names] == [2, 2, 2, 1, 1, 2, 1]
 
