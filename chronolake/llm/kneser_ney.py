@@ -31,7 +31,7 @@ TOKEN_BITS = 13
 UNITS_PER_NAT = 2**24
 # The discounts of an order that has too few n-grams to estimate its own.
 _DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
-_TEXT_PER_CHUNK = 2**23
+_TEXT_PER_CHUNK = 2**22
 
 
 class LanguageModel(NamedTuple):

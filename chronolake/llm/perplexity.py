@@ -31,7 +31,7 @@ from chronolake.session import shuffle_partitions
 
 FREQUENT_GRAMS = 2**21
 _GRAMS_PER_SHARD = 2**21
-_TALLIES_AT_ONCE = 2**19
+_ENTRIES_AT_ONCE = 2**19
 # The kinds of parcel, in the order in which a shard needs them.
 _MODEL, _QUESTIONS, _TALLIES = range(3)
 _PARCELS = "shard int, kind int, columns binary, doc_ids binary"
@@ -95,7 +95,7 @@ def perplexities(docs: DataFrame, model: LanguageModel, frequent_grams: int = FR
         return tallies
 
     listed = model.grams.where("order > 1").select("gram", "weight")
-    parcels = map_chunks(listed, _PARCELS, deal_model, by=None, size=_GRAMS_PER_SHARD)
+    parcels = map_chunks(listed, _PARCELS, deal_model, by=None, size=_ENTRIES_AT_ONCE)
     parcels = parcels.union(map_chunks(named_texts_of(docs), _PARCELS, ask, size=2**22))
     at_shards = parcels.repartitionById(shards, "shard").sortWithinPartitions("kind")
     answers = materialize(map_rows(at_shards, _PARCELS, lambda rows: _tally_parcels(answer(rows), shards)), "tallies")
@@ -131,7 +131,7 @@ def _gathered(tallies: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
     waiting, size = [], 0
     for some in tallies:
         waiting.append(some)
-        if (size := size + some.shape[1]) >= _TALLIES_AT_ONCE:
+        if (size := size + some.shape[1]) >= _ENTRIES_AT_ONCE:
             yield _added(waiting)
             waiting, size = [], 0
     if waiting:

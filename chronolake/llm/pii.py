@@ -17,6 +17,7 @@ from pyspark.sql.types import DataType
 
 from chronolake.llm.corpus import texts_of
 from chronolake.llm.pii_parsers import RULES
+from chronolake.llm.tasks import prefer_small_batches
 
 Span = tuple[str, int, int]
 
@@ -26,18 +27,19 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     Positions count code points, and the end is exclusive. Spans come in the order of the kinds in ``RULES``, then by
     start. Those of one kind never overlap; those of different kinds may. A null or empty text has none. Each row gives
-    one row, also a repeated one or one without an id; other columns are ignored.
+    one row, also a repeated one or one without an id, and an empty table none; other columns are ignored.
     """
-    spans = _per_text("array<struct<kind: string, start: int, end: int>>", lambda _, found: found)
+    spans = _per_text(docs, "array<struct<kind: string, start: int, end: int>>", lambda _, found: found)
     return texts_of(docs).select("doc_id", spans.alias("spans"))
 
 
 def redact(docs: DataFrame) -> DataFrame:
     """Replace the personal data in ``text`` by markers like ``<EMAIL>``, keeping all rows and all other columns.
 
-    Overlapping spans become one marker, of the kind that starts first. A null text stays null.
+    Overlapping spans become one marker, of the kind that starts first. Texts of any length are read whole, a null or
+    empty one stays as it is, and so does an empty table.
     """
-    return docs.withColumn("text", _per_text("string", _with_markers))
+    return docs.withColumn("text", _per_text(docs, "string", _with_markers))
 
 
 def anchor_automaton() -> ahocorasick.Automaton:
@@ -72,7 +74,8 @@ def _with_markers(text: str, spans: list[Span]) -> str:
     return "".join([*pieces, text[done:]])
 
 
-def _per_text(result: str, finish: Callable[[str, list[Span]], object]) -> Column:
+def _per_text(docs: DataFrame, result: str, finish: Callable[[str, list[Span]], object]) -> Column:
+    prefer_small_batches(docs.sparkSession)
     result_type = to_arrow_type(DataType.fromDDL(result))
 
     def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

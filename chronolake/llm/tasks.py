@@ -10,13 +10,14 @@ from operator import attrgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHUNK_SIZE = 2**21
 _ROWS_PER_BATCH = 1024
 _SIZE_OF_EMPTY_ROW = 256
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Rows = Iterator[tuple]
 
@@ -38,7 +39,7 @@ def map_chunks(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_batch_of(step(chunk), layout) for chunk in _chunks(batches, by, size))
 
-    return frame.mapInArrow(run, schema)
+    return _map_batches(frame, run, schema)
 
 
 def map_rows(frame: DataFrame, schema: str, step: Callable[[Rows], Iterable[tuple]]) -> DataFrame:
@@ -52,7 +53,7 @@ def map_rows(frame: DataFrame, schema: str, step: Callable[[Rows], Iterable[tupl
         while some := list(islice(results, _ROWS_PER_BATCH)):
             yield _batch_of(zip(*some), layout)
 
-    return frame.mapInArrow(run, schema)
+    return _map_batches(frame, run, schema)
 
 
 def map_groups(
@@ -74,6 +75,26 @@ def map_groups(
     return map_rows(frame.repartition(*keys).sortWithinPartitions(*keys, *order), schema, each_group)
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Hand Python a megabyte at a time, unless the session says otherwise. No result depends on this.
+
+    With Spark's default of 64, each task holds several copies of that much text outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "1m")
+
+
+def _map_batches(frame: DataFrame, run: Callable, schema: str) -> DataFrame:
+    def run_and_release(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        # A worker lives on between tasks, and would keep the memory of its most demanding one.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    prefer_small_batches(frame.sparkSession)
+    return frame.mapInArrow(run_and_release, schema)
+
+
 def _chunks(batches: Iterator[pa.RecordBatch], by: str | None, size: int) -> Iterator[pa.RecordBatch]:
     waiting, filled = [], 0
     for batch in filter(len, batches):
