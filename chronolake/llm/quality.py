@@ -6,7 +6,7 @@ loses nothing, whereas a fixed share would always be cut from it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chronolake.llm.corpus import is_held_out, named_texts_of
@@ -59,9 +59,6 @@ def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _quantiles(scored: DataFrame, quantile: float) -> DataFrame:
-    """Read each language's ``quantile`` from a histogram of all its rows, in steps of a tenth of a percent."""
-    step = F.ceil(F.log("perplexity") * _STEPS_PER_NAT).alias("step")
-    language = Window.partitionBy("language")
-    counts = {"so_far": F.sum("count").over(language.orderBy("step")), "size": F.sum("count").over(language)}
-    reached = scored.groupBy("language", step).count().withColumns(counts).where(F.expr("so_far / size") >= quantile)
-    return reached.groupBy("language", "size").agg(F.exp(F.min("step") / _STEPS_PER_NAT).alias("quantile"))
+    """Take each language's ``quantile`` over all its rows. Steps of 0.1 percent bound the aggregate's state."""
+    step = F.percentile(F.round(F.log("perplexity") * _STEPS_PER_NAT), quantile)
+    return scored.groupBy("language").agg(F.count("*").alias("size"), F.exp(step / _STEPS_PER_NAT).alias("quantile"))

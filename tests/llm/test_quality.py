@@ -1,5 +1,6 @@
 import math
 import random
+import statistics
 from collections import Counter, defaultdict
 
 import pyarrow as pa
@@ -85,7 +86,7 @@ def test_junk_goes_and_each_language_is_judged_by_its_own_limit(spark):
     assert result.count() == docs.count() - 1
     (_, foreign_limit), (_, limit) = rows(result.select("lang", "limit").distinct())
     others = [value for (value,) in rows(result.where("lang = 'en' and not trained_on").dropna(), "perplexity")]
-    assert foreign_limit > limit == pytest.approx(3 * others[(len(others) - 1) // 2], rel=1e-3)
+    assert foreign_limit > limit == pytest.approx(3 * statistics.median(others), rel=1e-3)
 
 
 def test_without_trusted_text_every_text_is_kept(spark):
