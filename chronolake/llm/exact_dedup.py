@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chronolake.llm.corpus import named_texts_of
-from chronolake.llm.joins import narrowed, salted_join
+from chronolake.llm.joins import narrowed, only_kept, salted_join
 from chronolake.llm.staging import staged
 from chronolake.scratch import materialize
 
@@ -57,8 +57,7 @@ def exact_duplicates(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) -> DataF
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """Keep, with all its columns, one row of each group of ``exact_duplicates``, also where that row is repeated."""
-    kept = exact_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return only_kept(docs, exact_duplicates(docs))
 
 
 def _sharing(keys: DataFrame, key: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chronolake.operators.skew import piece_count
+from chronolake.scratch import materialize
 
 MAX_HOT_KEYS = 4096
 ROWS_PER_LANE = 512
@@ -52,6 +53,22 @@ def narrowed(rows: DataFrame, wanted: DataFrame, key: str = "doc_id") -> DataFra
     The ids are hashed into ``ID_SLOTS`` slots, and only the slots in use are broadcast. The more ids there are, the
     more unwanted rows slip through, so an exact join must follow.
     """
-    slot = F.pmod(F.hash(key), F.lit(ID_SLOTS))
+    return _by_slot(rows, wanted, key, "left_semi")
+
+
+def only_kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Keep, with all its columns, one row of each document that is ``kept`` by stored verdicts, one for each row.
+
+    Most documents are kept and not repeated. Those of them that share no slot with another kind are not shuffled.
+    """
+    per_id = verdicts.groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
+    special = materialize(per_id.where("not kept or rows > 1"), "special-ids")
+    named = docs.where(F.isnotnull("doc_id"))
+    examined = narrowed(named, special).join(special.where("not kept").select("doc_id"), "doc_id", "left_anti")
+    return _by_slot(named, special, "doc_id", "left_anti").unionByName(examined.dropDuplicates(["doc_id", "text"]))
+
+
+def _by_slot(rows: DataFrame, wanted: DataFrame, key: str, how: str) -> DataFrame:
+    slot = F.pmod(F.hash(F.col(key).cast("bigint")), F.lit(ID_SLOTS))
     in_use = wanted.select(slot.alias("slot")).distinct()
-    return rows.withColumn("slot", slot).join(F.broadcast(in_use), "slot", "left_semi").drop("slot")
+    return rows.join(F.broadcast(in_use), slot == in_use.slot, how)

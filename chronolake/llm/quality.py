@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chronolake.llm.corpus import is_held_out, named_texts_of
-from chronolake.llm.joins import narrowed, salted_join
+from chronolake.llm.joins import narrowed, only_kept, salted_join
 from chronolake.llm.kneser_ney import ORDER, train_language_model
 from chronolake.llm.perplexity import perplexities
 from chronolake.llm.staging import staged
@@ -54,8 +54,8 @@ def classify_quality(
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Keep, with all their columns, the rows that ``classify_quality`` keeps."""
-    return docs.join(classify_quality(docs, labels).where("kept").select("doc_id"), "doc_id", "left_semi")
+    """Keep, with all its columns, one row of each document that ``classify_quality`` keeps."""
+    return only_kept(docs, classify_quality(docs, labels))
 
 
 def _quantiles(scored: DataFrame, quantile: float) -> DataFrame:

@@ -1,6 +1,8 @@
 """From raw documents to training sequences: filter, deduplicate twice, redact and pack.
 
-Each stage takes a session, the documents that the stage before has kept, and the folder of the corpus tables.
+Each stage takes a session, the documents that the stage before has kept, and the folder of the corpus tables. All read
+texts of any length whole and turn an empty table into an empty one. All but the last pass on every column that they
+get, whatever its name.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from chronolake.scratch import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the model of trusted text rejects, and with it null and empty texts and rows without an id."""
+    """Drop what the model of trusted text rejects, and also empty texts, repeated rows and rows without an id."""
     return drop_low_quality(docs, read_table(spark, sf_dir, "labels"))
 
 

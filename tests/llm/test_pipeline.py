@@ -38,7 +38,7 @@ def outputs(spark, corpus):
 def test_each_stage_takes_out_what_was_planted_for_it_and_nothing_else(spark, outputs):
     ids = {name: [doc_id for (doc_id,) in rows(docs, "doc_id")] for name, docs in outputs.items()}
     without_shorter_copy = [doc_id for doc_id in range(150) if doc_id != 130]
-    assert ids["quality"] == [*range(150), 210, 211, 211, 220, 230]
+    assert ids["quality"] == [*range(150), 210, 211, 220, 230]
     assert ids["exact_dedup"] == [*without_shorter_copy, 210, 211, 220, 230]
     assert ids["near_dedup"] == ids["pii"] == sorted(set(ids["packing"])) == [*without_shorter_copy, 210, 211, 230]
     assert [docs.dtypes for docs in outputs.values()][:-1] == [documents(spark, []).dtypes] * 4
