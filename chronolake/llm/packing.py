@@ -38,7 +38,8 @@ def cut_documents(
 
     Returns ``doc_id``, the piece's ``start`` and ``length``, its ``ids`` as little-endian unsigned 32-bit integers,
     and ``doc_tokens``. A null or empty text is the closing id alone, and a long one gives as many pieces as it needs.
-    Every row is cut, also a repeated one or one without an id; other columns are ignored.
+    Every row is cut, also a repeated one or one without an id, and an empty table has no pieces. Other columns are
+    ignored.
     """
     vocabulary = load_vocabulary(tokenizer)
 

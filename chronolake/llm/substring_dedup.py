@@ -53,7 +53,7 @@ def remove_repeated_spans(
     Windows are judged on the input, so the first occurrence of a passage always stays. A word goes with the white space
     after it, and all else is left as it is. A null text is an empty one, and texts of any length are matched whole.
     Each row gives one row: a repeated row is no repeat of itself, and a row without an id is neither matched nor cut.
-    Other columns are ignored.
+    Other columns are ignored, and an empty table gives an empty result.
     """
 
     def cut(rows: Rows) -> Iterator[tuple]:

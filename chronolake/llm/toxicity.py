@@ -69,7 +69,8 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Return ``doc_id``, the ``n_matches`` and the ``evidence`` in its whole text, and a ``score`` from 0 to 1.
 
     Only the text is an input of the score. A null or empty text has no evidence and the lowest score. Each row gives
-    one row, also a repeated one or one without an id; other columns are ignored. Nothing is shuffled.
+    one row, also a repeated one or one without an id, and an empty table none. Other columns are ignored, and nothing
+    is shuffled.
     """
     scored = map_chunks(
         texts_of(docs),
