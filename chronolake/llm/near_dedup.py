@@ -11,8 +11,9 @@ sweeps, neither of which lists the pairs of a bucket:
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +23,14 @@ from pyspark.sql import functions as F
 from chronolake.llm import odd_sketch
 from chronolake.llm.components import components_of, named_by_smallest, unite
 from chronolake.llm.corpus import named_texts_of
-from chronolake.llm.joins import narrowed, salted_join
+from chronolake.llm.joins import narrowed, only_kept, salted_join
 from chronolake.llm.staging import staged
 from chronolake.llm.tasks import Rows, map_chunks, map_groups
 from chronolake.scratch import materialize
 
+# Where full sets are compared, a long document takes the room of several in its tile.
+_SHINGLES_PER_ROW = 2000
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -71,13 +75,13 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     distinct = sketches.join(equal_sets.selectExpr("node as doc_id"), "doc_id", "left_semi")
 
     members = _bucket_members(distinct)
-    contenders = sketches.join(members.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "sketch")
+    contenders = sketches.drop("digest", "buckets").join(members.select("doc_id").distinct(), "doc_id", "left_semi")
     contenders = narrowed(texts, members).join(contenders, "doc_id").dropDuplicates(["doc_id"])
     contenders = materialize(contenders, "contenders")
 
     components = components_of(_links_to_pivots(members, contenders, similarity))
     labelled = members.join(components.toDF("doc_id", "component"), "doc_id", "left")
-    labelled = materialize(labelled.selectExpr("bucket", "doc_id", "coalesce(component, doc_id) as component"), "parts")
+    labelled = materialize(labelled.withColumn("component", F.coalesce("component", "doc_id")), "labelled-members")
     bridges = materialize(_links_between_components(labelled, contenders, similarity), "bridges")
     if not bridges.isEmpty():
         components = components_of(components.toDF("left", "right").union(bridges))
@@ -90,8 +94,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep, with all its columns, one row of each group of ``near_duplicates``, also where that row is repeated."""
-    kept = near_duplicates(docs, similarity).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return only_kept(docs, near_duplicates(docs, similarity))
 
 
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -111,7 +114,8 @@ def _bucket_members(sketches: DataFrame) -> DataFrame:
     entries = sketches.select("doc_id", F.explode("buckets").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("size"))
     buckets = materialize(buckets.where("size > 1"), "buckets")
-    return materialize(salted_join(entries, buckets, "bucket", "doc_id", sizes=buckets).drop("size"), "members")
+    members = salted_join(narrowed(entries, buckets, "bucket"), buckets, "bucket", "doc_id", sizes=buckets)
+    return materialize(members.drop("size"), "members")
 
 
 def _links_to_pivots(members: DataFrame, contenders: DataFrame, similarity: Similarity) -> DataFrame:
@@ -142,12 +146,13 @@ def _links_between_components(labelled: DataFrame, contenders: DataFrame, simila
         if strays and others:
             sketches = (np.array([row.sketch for row in side]) for side in (strays, others))
             plausible = _apart(strays, others) & (odd_sketch.differing_bits(*sketches) <= most_differing_bits)
-            involved = zip(strays + others, np.concatenate([plausible.any(axis=1), plausible.any(axis=0)]))
-            if suspects := [(row.doc_id, row.component, row.is_stray) for row, is_in in involved if is_in]:
-                yield (sorted(suspects),)
+            for row in compress(strays + others, [*plausible.any(axis=1), *plausible.any(axis=0)]):
+                yield row.pivot, row.doc_id, row.component, row.is_stray, 1 + row.n_shingles // _SHINGLES_PER_ROW
 
-    def confirm(tile: Rows) -> Iterator[tuple]:
+    def confirm(tile: Rows) -> Iterable[tuple]:
         strays, others = _sides(tile)
+        if not (strays and others):
+            return ()
         texts = (pa.array([row.text for row in side]) for side in (strays, others))
         left, right = (odd_sketch.shingle_sets(side, similarity.shingle_words) for side in texts)
         size_sums = np.add.outer(list(map(len, left)), list(map(len, right)))
@@ -156,33 +161,39 @@ def _links_between_components(labelled: DataFrame, contenders: DataFrame, simila
         roots = names[unite(np.arange(len(names)), of_row[stray], of_row[len(strays) + other])]
         return zip(roots[roots != names].tolist(), names[roots != names].tolist())
 
-    tiles = _tiles(labelled, contenders.select("doc_id", "sketch"), similarity.tile_rows)
-    schema = "suspects array<struct<doc_id: bigint, component: bigint, is_stray: boolean>>"
-    suspects = map_groups(tiles, ["bucket", "row", "column"], schema, screen).distinct()
-    tile = F.md5(F.to_json("suspects")).alias("tile")
-    suspects = materialize(suspects.select(tile, F.inline("suspects")), "suspects")
-    with_texts = salted_join(suspects, contenders.select("doc_id", "text"), "doc_id", "tile")
-    return map_groups(with_texts, ["tile"], "left bigint, right bigint", confirm)
+    tiles = _tiled(_mixed_buckets(labelled).join(contenders.drop("text"), "doc_id"), similarity.tile_rows)
+    schema = "pivot bigint, doc_id bigint, component bigint, is_stray boolean, load bigint"
+    # The buckets of one pivot hold much the same documents, so their suspects are pooled before any text is fetched.
+    suspects = materialize(map_groups(tiles, ["bucket", "row", "column"], schema, screen).distinct(), "suspects")
+    loads = ("sum(if(is_stray, load, 0)) as strays", "sum(if(is_stray, 0, load)) as size")
+    pools = suspects.groupBy("pivot").agg(*map(F.expr, loads))
+    pooled = salted_join(suspects, pools, "pivot", "doc_id", sizes=pools)
+    with_texts = salted_join(pooled, narrowed(contenders.select("doc_id", "text"), suspects), "doc_id", "pivot")
+    tiles = _tiled(with_texts, similarity.tile_rows)
+    return map_groups(tiles, ["pivot", "row", "column"], "left bigint, right bigint", confirm)
 
 
-def _tiles(labelled: DataFrame, sketches: DataFrame, tile_rows: int) -> DataFrame:
-    """Lay out each bucket's strays, those outside its largest component, in rows, and all its members in columns."""
+def _mixed_buckets(labelled: DataFrame) -> DataFrame:
+    """List the members of buckets with several components, and again as strays those outside the largest."""
     sizes = labelled.groupBy("bucket", "component").count()
     largest = F.max(F.struct("count", "component")).alias("largest")
-    mixed = sizes.groupBy("bucket").agg(F.sum("count").alias("size"), largest).where("size > largest.count")
-    mixed = materialize(mixed, "mixed-buckets")
-    members = salted_join(labelled, mixed, "bucket", "doc_id", sizes=mixed).join(sketches, "doc_id")
+    buckets = sizes.groupBy("bucket").agg(F.sum("count").alias("size"), largest)
+    buckets = buckets.selectExpr("bucket", "size", "size - largest.count as strays", "largest.component as largest")
+    mixed = materialize(buckets.where("strays > 0"), "mixed-buckets")
+    roles = F.explode(F.expr("array_distinct(array(false, component != largest))"))
+    return salted_join(labelled, mixed, "bucket", "doc_id", sizes=mixed).withColumn("is_stray", roles).drop("largest")
+
 
-    rows, columns = F.ceil(F.expr("size - largest.count") / tile_rows), F.ceil(F.col("size") / tile_rows)
-    own_row, own_column = (F.pmod(F.xxhash64("doc_id"), count) for count in (rows, columns))
+def _tiled(entries: DataFrame, tile_rows: int) -> DataFrame:
+    """Deal a group's ``strays`` into rows of tiles and its ``size`` other entries into columns, so that all meet."""
+    rows, columns = (F.ceil(F.col(count) / tile_rows) for count in ("strays", "size"))
 
-    def cell(row: Column, column: Column, is_stray: bool) -> Column:
-        return F.struct(row.alias("row"), column.alias("column"), F.lit(is_stray).alias("is_stray"))
+    def places(count: Column, in_one: Column) -> Column:
+        own = F.array(F.pmod(F.xxhash64("doc_id"), count))
+        return F.explode(F.when(in_one, own).otherwise(F.sequence(F.lit(0), count - 1)))
 
-    down = F.transform(F.sequence(F.lit(0), rows - 1), lambda row: cell(row, own_column, False))
-    across = F.transform(F.sequence(F.lit(0), columns - 1), lambda column: cell(own_row, column, True))
-    cells = F.when(F.expr("component = largest.component"), down).otherwise(F.concat(down, across))
-    return members.select("bucket", "doc_id", "component", "sketch", F.inline(cells))
+    in_rows = entries.withColumn("row", places(rows, F.col("is_stray")))
+    return in_rows.withColumn("column", places(columns, ~F.col("is_stray"))).drop("strays", "size")
 
 
 def _sides(tile: Rows) -> tuple[list, list]:
