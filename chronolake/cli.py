@@ -16,6 +16,7 @@ from chronolake.entities import ENTITIES
 from chronolake.errors import LakeError
 from chronolake.lake import catalog, ingest, resubmission, runs
 from chronolake.lake.bronze import Manifest
+from chronolake.lake.erasure import erase_customers
 from chronolake.lake.layout import Lake
 from chronolake.lake.ledger import Stage, queue_order
 from chronolake.lake.resolution import resolve_and_retry
@@ -93,6 +94,12 @@ def resubmit(lake: Lake, options: argparse.Namespace) -> Outcome:
     return Outcome({"rejects": outcomes, "unmatched_resubmissions": result.unmatched.count()})
 
 
+def erase(lake: Lake, options: argparse.Namespace) -> Outcome:
+    """Blank the names and emails of the customers in a Parquet table of requests, and tell where they still lie."""
+    requests = lake.spark.read.schema(SCHEMAS["erasure_requests"]).parquet(options.path)
+    return Outcome(asdict(erase_customers(lake, requests)))
+
+
 def publish(lake: Lake, options: argparse.Namespace) -> Outcome:
     """Give the lake's tables lasting names in the catalog, which every later job keeps current."""
     return Outcome(catalog.publish_names(lake, options.silver, options.gold, options.marts))
@@ -178,6 +185,7 @@ def _parser() -> argparse.ArgumentParser:
     add(rerun_gold)
     add(resolve).add_argument("batch")
     add(resubmit).add_argument("path")
+    add(erase).add_argument("path")
 
     names = add(publish)
     for layer in ("silver", "gold", "marts"):

@@ -7,7 +7,7 @@ see half a write, a stopped job leaves the last version whole, and older version
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -34,6 +34,7 @@ class Dataset:
     def __init__(self, folder: Folder, version: int | None = None) -> None:
         self.folder = folder
         self._versions = Journal(folder / "_versions")
+        self._rewrites = Journal(folder / "_rewrites")
         self.version = self._versions.last_number() if version is None else version
         self._load(self.version)
 
@@ -127,6 +128,26 @@ class Dataset:
         self._load(version)
         return self.commit()
 
+    def rewrite(self, change: Callable[[DataFrame], DataFrame | None]) -> list[str]:
+        """Turn all versions at once to changed copies of their folders. ``change`` returns ``None`` to keep a folder.
+
+        Returns the originals of this and earlier rewrites that still exist. No version reads them any more.
+        """
+        number, copies = self._rewrites.last_number(), {}
+        for version in range(1, self.version + 1):
+            state = Dataset(self.folder, version)
+            for table in state:
+                for part, path in state._parts(table).items():
+                    if path not in copies:
+                        changed = change(state.read(table, parts=[part]))
+                        copies[path] = path if changed is None else state._write_alike(table, changed)
+        made = {path: copy for path, copy in copies.items() if copy != path}
+        replaced = {path: made.get(copy, copy) for path, copy in self._rewrites.read(number).items()} | made
+        if made:
+            self._rewrites.write(number + 1, replaced)
+            self._load(self.version)
+        return [(self.folder / path).address for path in replaced if (self.folder / path).exists()]
+
     def register_views(self) -> None:
         """Let SQL in this session read each table by its name."""
         for table in self._tables:
@@ -136,6 +157,17 @@ class Dataset:
         entry = self._versions.read(version)
         self._tables: dict[str, dict] = entry.get("tables", {})
         self.notes: dict[str, Any] = entry.get("notes", {})
+        replaced = self._rewrites.read(self._rewrites.last_number())
+        for stored in self._tables.values():
+            stored["parts"] = {part: replaced.get(path, path) for part, path in stored["parts"].items()}
+
+    def _write_alike(self, table: str, rows: DataFrame) -> str:
+        """Write rows to a new folder in the layout that a table has."""
+        if "bucketing" not in self._tables[table]:
+            return self._write(table, rows.write)
+        path, (key, buckets) = _new_path(table), self._tables[table]["bucketing"]
+        write_bucketed(rows.repartition(buckets, key), (self.folder / path).address, key, buckets)
+        return path
 
     def _write(self, table: str, writer) -> str:
         path = _new_path(table)

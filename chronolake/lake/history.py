@@ -11,6 +11,7 @@ from chronolake.contract import Contract
 from chronolake.errors import LakeError
 from chronolake.folders import Folder
 from chronolake.lake.dataset import Dataset
+from chronolake.lake.suppressions import Suppressions
 from chronolake.marts.quality import timeline_tests
 from chronolake.operators.frames import empty_frame, union_all
 from chronolake.operators.history import (
@@ -35,8 +36,9 @@ class History:
     Open versions are stored apart from closed ones. A snapshot rewrites the former and only adds to the latter.
     """
 
-    def __init__(self, folder: Folder, contract: Contract, version: int | None = None) -> None:
+    def __init__(self, folder: Folder, contract: Contract, erased: Suppressions, version: int | None = None) -> None:
         self.contract = contract
+        self._erased = erased
         self._dataset = Dataset(folder, version)
         self._schema = (
             f"version_key string, {contract.schema([contract.key, *contract.attributes])}, "
@@ -116,4 +118,4 @@ class History:
 
     def _write(self, versions: DataFrame) -> None:
         part = F.when(F.isnull("valid_to"), _OPEN).otherwise(f"closed-{self.version + 1}")
-        self._dataset.replace_parts(_VERSIONS, versions, part, emptied=[_OPEN])
+        self._dataset.replace_parts(_VERSIONS, self._erased.screen(versions), part, emptied=[_OPEN])

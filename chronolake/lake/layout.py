@@ -14,6 +14,7 @@ from chronolake.lake.history import History
 from chronolake.lake.ledger import Ledger
 from chronolake.lake.lock import RunLock
 from chronolake.lake.silver import Quarantine, SilverTable
+from chronolake.lake.suppressions import Suppressions
 
 
 class Lake:
@@ -23,16 +24,17 @@ class Lake:
         self.spark = spark
         self.root = Folder(spark, root)
         self.bronze = Bronze(self.root, ENTITIES)
-        self.quarantine = Quarantine(self.root / "quarantine")
+        self.suppressions = Suppressions(self.root / "suppressions")
+        self.quarantine = Quarantine(self.root / "quarantine", self.suppressions)
         self.gold = Gold(self.root / "gold")
 
     def silver(self, contract: Contract, version: int | None = None) -> SilverTable:
         """Open an entity's Silver table, by default at its newest version."""
-        return SilverTable(self.root / "silver" / contract.name, contract, version)
+        return SilverTable(self.root / "silver" / contract.name, contract, self.suppressions, version)
 
     def history(self, version: int | None = None) -> History:
         """Open the customer history, by default at its newest version."""
-        return History(self.root / "history" / CUSTOMERS.name, CUSTOMERS, version)
+        return History(self.root / "history" / CUSTOMERS.name, CUSTOMERS, self.suppressions, version)
 
     def ledger(self) -> Ledger:
         """Read the record of finished stages."""
@@ -55,6 +57,12 @@ class Lake:
             for table in tables
         }
 
+    def customer_datasets(self) -> list[Dataset]:
+        """Open all datasets after Bronze that may hold the details of customers."""
+        layers = [f"silver/{CUSTOMERS.name}", f"history/{CUSTOMERS.name}", "quarantine", "gold"]
+        marts = [f"marts/{job}" for job in (self.root / "marts").names()]
+        return [Dataset(self.root / path) for path in layers + marts]
+
     def register_views(self) -> None:
         """Let SQL in this session read Silver, the quarantine, the history, the marts and published Gold by name.
 

@@ -74,11 +74,12 @@ def _judge_resubmissions(lake: Lake, resubmissions: DataFrame, tables: Dataset)
     outcomes = lookup(rejects, corrections, "reject", hot=hot_keys(rejects, "reject")["reject"])
     outcomes = outcomes.fillna({"outcome": "open"}).withColumn("settled", F.col("outcome").isin(*_SETTLING))
     numbers = union_all(rows.select("batch_no") for rows in (rejects, *stored.values()))
+    unmatched = offers.join(named, "reject", "left_anti").select(resubmissions.columns)
     (lowest,), *_ = concurrently(
         lake.spark,
         numbers.agg(F.least(F.min("batch_no"), F.lit(0))).first,
         lambda: tables.replace("outcomes", outcomes.drop("reject")),
-        lambda: tables.replace("unmatched", offers.join(named, "reject", "left_anti").select(resubmissions.columns)),
+        lambda: tables.replace("unmatched", lake.suppressions.screen(unmatched)),
     )
     tables.commit(batch_no=lowest - 1)
 

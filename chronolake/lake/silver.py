@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from chronolake.contract import Contract
 from chronolake.folders import Folder
 from chronolake.lake.dataset import Dataset
+from chronolake.lake.suppressions import Suppressions
 from chronolake.operators.cleaning import REJECT_SCHEMA
 from chronolake.operators.versions import REFUSING_VERDICTS, compare_with_stored
 
@@ -35,8 +36,9 @@ class SilverTable:
     the key, so the stored rows are read but not shuffled by the guard, the upsert and the key test.
     """
 
-    def __init__(self, folder: Folder, contract: Contract, version: int | None = None) -> None:
+    def __init__(self, folder: Folder, contract: Contract, erased: Suppressions, version: int | None = None) -> None:
         self.contract = contract
+        self._erased = erased
         self._dataset = Dataset(folder, version)
 
     @property
@@ -67,7 +69,7 @@ class SilverTable:
         """Work out an upsert of stored rows, one per key, without applying it, taking further ``measures`` of them."""
         verdict = F.col("verdict")
         counts = map(F.count_if, (verdict == "new", verdict == "newer", verdict.isin(*REFUSING_VERDICTS)))
-        compared = compare_with_stored(incoming, self.read(), self.contract)
+        compared = compare_with_stored(self._erased.screen(incoming), self.read(), self.contract)
         seen = compared.agg(F.max("batch_no"), *counts, *measures.values()).collect()[0]
         return Upsert(incoming, *seen[:4], {name: value or 0 for name, value in zip(measures, seen[4:])})
 
@@ -100,12 +102,13 @@ class SilverTable:
         """Restore the newest version that holds nothing of this batch or a later one, unless that is the current."""
         earlier = self
         while earlier.batch_no is not None and earlier.batch_no >= batch_no:
-            earlier = SilverTable(self._dataset.folder, self.contract, earlier.version - 1)
+            earlier = SilverTable(self._dataset.folder, self.contract, self._erased, earlier.version - 1)
         if earlier is not self:
             self.restore(earlier.version)
 
     def _write(self, incoming: DataFrame, most_added: int) -> int:
-        rows, is_newer = incoming.select(*self.contract.columns, "batch_no"), "new.updated_at > old.updated_at"
+        rows = self._erased.screen(incoming.select(*self.contract.columns, "batch_no"))
+        is_newer = "new.updated_at > old.updated_at"
         return self._dataset.upsert(self.contract.name, rows, self.contract.key, most_added, is_newer)
 
     def _commit(self, batch_no: int | None) -> None:
@@ -119,8 +122,9 @@ class SilverTable:
 class Quarantine:
     """Rejected rows, stored per batch and entity."""
 
-    def __init__(self, folder: Folder) -> None:
+    def __init__(self, folder: Folder, erased: Suppressions) -> None:
         self._folder = folder
+        self._erased = erased
 
     def read(self) -> DataFrame:
         """Read the rejected rows of all batches."""
@@ -130,5 +134,5 @@ class Quarantine:
         """Replace the rejects of each batch and entity that the rows hold or the lists name. Others stay."""
         emptied = [f"{batch_no}.{entity}" for batch_no, entity in product(batch_nos, entities)]
         dataset = Dataset(self._folder)
-        dataset.replace_parts("rejects", rejects, F.concat_ws(".", "batch_no", "entity"), emptied)
+        dataset.replace_parts("rejects", self._erased.screen(rejects), F.concat_ws(".", "batch_no", "entity"), emptied)
         dataset.commit()

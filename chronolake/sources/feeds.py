@@ -24,6 +24,7 @@ SCHEMAS = {
         "valid_from timestamp, valid_to timestamp"
     ),
     "customer_corrections": f"correction_id bigint, {CUSTOMERS.schema()}",
+    "erasure_requests": "request_id bigint, customer_id string, requested_at timestamp",
     "crm_exports": "file_id bigint, batch_no bigint, content string",
     "api_responses": (
         "response_id bigint, batch_no bigint, start_url string, url string, "

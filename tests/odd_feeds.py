@@ -29,6 +29,7 @@ def odd_tables(seed):
         "batch_calendar": [{"batch_no": 9 - step, "cutoff_at": dice.choice(INSTANTS[1:8])} for step in range(6)],
         "stored_history": [_stored_version(dice) for _ in range(40)] + [_stored_version(dice)] * 3,
         "customer_corrections": [_correction(dice, number) for number in range(25)],
+        "erasure_requests": [{"customer_id": key} for key in (" C1 ", "C1", "c3", "c4", "Ç7", "C99", "", " ", None)],
         "crm_exports": _exports(dice),
         "api_responses": _responses(dice),
         "catalog_products": [

@@ -63,6 +63,7 @@ def test_on_empty_feeds(spark, tmp_path, name):
     "name",
     [
         "archive_to_silver",
+        "customer_erasure",
         "history_correction",
         "revenue_by_city",
         "silver_change_feed",
