@@ -1,7 +1,8 @@
 """Toxicity by a weighted lexicon, matched with Aho-Corasick in folded text and normalised by length.
 
-The lexicon is learned from labelled documents. Its entries are whole words and stems, weighted by their log odds ratio.
-Exception phrases cancel the matches inside them, and a logistic curve turns the weight per word into a probability.
+The lexicon is learned from labelled documents. Its entries are whole words and stems, weighted by the log of how much
+more often toxic texts use them. Exception phrases cancel the matches inside them, and a logistic curve turns the weight
+per word into a probability.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from chronolake.llm.corpus import named_texts_of, texts_of
 from chronolake.llm.folding import fold
 from chronolake.llm.staging import staging
 from chronolake.llm.tasks import Rows, map_chunks, map_rows
-from chronolake.scratch import materialize
+from chronolake.scratch import materialize, measured
 
 MAX_EXAMPLES = 1_000_000
 MAX_ENTRIES = 20_000
@@ -38,7 +39,7 @@ _PRIOR_WORDS = 100
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Folded entries with their weights: ``" word "`` matches a whole word, and ``" stem"`` the start of one."""
+    """Folded entries with their weights: ``" word "`` matches a word, and ``" stem"`` the start of a longer one."""
 
     weights: Mapping[str, float]
     exceptions: frozenset[str] = frozenset()
@@ -52,7 +53,7 @@ class Lexicon:
             start = last + 1 - length
             if weight is None:
                 excused.update(range(start, last))
-            else:
+            elif folded[last + 1 : last + 2] != " ":
                 found[start] = max(weight, found.get(start, weight))
         return {start: weight for start, weight in found.items() if start not in excused}
 
@@ -119,35 +120,53 @@ def _evidence(lexicon: Lexicon, folded: list[str]) -> tuple[list[int], np.ndarra
 
 def _telling_entries(examples: DataFrame, max_entries: int) -> dict[str, float]:
     """Keep the entries that lean to toxic texts by more than chance would give any one of so many candidates."""
-    totals = dict(examples.groupBy("toxic").count().collect())
-    if len(totals) < 2:
+    texts = dict(examples.groupBy("toxic").count().collect())
+    if len(texts) < 2:
         return {}
-    share = totals[True] / (totals[True] + totals[False])
-    counts = map_chunks(examples, "entry string, toxic bigint, clean bigint", _count_entries, size=2**23)
-    counts = counts.groupBy("entry").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    schema = "entry string, toxic bigint, clean bigint, toxic_texts bigint"
+    counts = map_chunks(examples, schema, _count_entries, size=2**23)
+    counts = counts.groupBy("entry").sum().toDF(*counts.columns)
+    is_word = F.col("entry").endswith(" ")
+    counts, uses = measured(counts, **{side: F.sum(F.when(is_word, F.col(side))) for side in ("toxic", "clean")})
     candidates = materialize(counts.where(F.expr("toxic + clean") >= _LEAST_DOCUMENTS), "candidates")
+    if candidates.isEmpty() or not all(uses.get.values()):
+        return {}
+    # By chance, a rare word goes with the toxic texts' share of all uses, and a common one with their share of texts.
+    share = max(uses.get["toxic"] / sum(uses.get.values()), texts[True] / sum(texts.values()))
 
     def surprise(count: str, expected_share: float) -> Column:
         return F.col(count) * F.log(F.greatest(count, F.lit(1)) / (F.expr("toxic + clean") * expected_share))
 
     weight = F.log((F.col("toxic") / share + 1) / (F.col("clean") / (1 - share) + 1))
     strength = surprise("toxic", share) + surprise("clean", 1 - share)
-    telling = candidates.where((weight >= _LEAST_WEIGHT) & (strength >= math.log1p(candidates.count())))
+    widespread = candidates.where(F.col("toxic_texts") >= _LEAST_DOCUMENTS)
+    telling = widespread.where((weight >= _LEAST_WEIGHT) & (strength >= math.log1p(candidates.count())))
     return dict(telling.orderBy(strength.desc(), "entry").select("entry", weight).take(max_entries))
 
 
 def _count_entries(chunk: pa.RecordBatch) -> list[pa.Array]:
-    """Count in how many toxic and clean texts of a chunk each word and each stem occurs."""
+    """Count the uses of each word and stem in the toxic and the clean texts of a chunk, and the toxic texts with any.
+
+    Every distinct word of a text is one use. So several forms of a stem count for more than one form repeated, and a
+    long clean text, which holds almost any stem somewhere, speaks against it only as much as its length warrants.
+    """
     words, is_toxic = split_words(chunk["text"]), chunk["toxic"].to_numpy(zero_copy_only=False)
-    text, _ = places(np.diff(words.offsets))
+
+    def once_per_text(codes: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        sightings = np.sort(codes.astype(np.int64) * len(chunk) + texts)
+        return np.divmod(sightings[run_starts(sightings)], len(chunk))
+
+    word, text = once_per_text(words.codes, places(np.diff(words.offsets))[0])
+    word_length = pc.utf8_length(words.distinct).to_numpy()[word]
     whole, parts = pc.binary_join_element_wise("", words.distinct, "", " "), []
-    for length in (None, *_STEM_LENGTHS):
+    for length in (0, *_STEM_LENGTHS):
         entries = (pc.utf8_slice_codeunits(whole, 0, 1 + length) if length else whole).dictionary_encode()
-        sightings = np.sort(entries.indices.to_numpy().astype(np.int64)[words.codes] * len(chunk) + text)
-        entry, seen_in = np.divmod(sightings[run_starts(sightings)], len(chunk))
-        counts = np.bincount(2 * entry + is_toxic[seen_in], minlength=2 * len(entries.dictionary))
-        part = pa.record_batch({"entry": entries.dictionary, "toxic": counts[1::2], "clean": counts[::2]})
-        parts.append(part.filter(pc.invert(pc.ends_with(part["entry"], " "))) if length else part)
+        entry = entries.indices.to_numpy()[word]
+        toxic, clean = ((word_length > length) & (is_toxic[text] == side) for side in (True, False))
+        counted = entry[toxic], entry[clean], once_per_text(entry[toxic], text[toxic])[0]
+        counts = [np.bincount(some, minlength=len(entries.dictionary)) for some in counted]
+        part = pa.record_batch([entries.dictionary, *counts], ["entry", "toxic", "clean", "toxic_texts"])
+        parts.append(part.filter(counts[0] + counts[1] > 0))
     return pa.concat_batches(parts).columns
 
 

@@ -28,6 +28,26 @@ def test_entries_match_whole_words_or_their_starts_outside_exceptions():
     assert lexicon.matches(text) == {0: 2, 13: 3, 40: 2}
 
 
+def test_a_stem_does_not_match_the_word_that_is_spelled_like_it():
+    assert Lexicon({" lose": 3}).matches(" lose losers lose ") == {5: 3}
+
+
+def test_a_stem_is_learned_from_a_few_texts_although_long_clean_ones_hold_it_too(spark):
+    toxic = [f"{prose(seed)} grelk{seed}a grelk{seed}b grelk{seed}c" for seed in range(4)]
+    long = [" ".join(f"w{seed}x{number}" for number in range(3000)) + " grelkwood" for seed in range(4)]
+    texts = [*toxic, *long, *(f"{prose(seed)} grelk" for seed in range(100, 130))]
+    known = labels(spark, toxic={doc_id: int(doc_id < len(toxic)) for doc_id in range(len(texts))})
+    lexicon = learn_lexicon(documents(spark, texts), known)
+    probes = [f"{prose(1000)} {words}" for words in ("grelkish grelkface grelkoid", "grelk grelk grelk")]
+    assert [score >= 0.5 for score in scores(spark, [*probes, long[0]], lexicon)] == [True, False, False]
+
+
+def test_one_text_cannot_put_a_stem_into_the_lexicon(spark):
+    texts = [" ".join(f"grelk{number}x" for number in range(200)), *map(prose, range(40))]
+    known = labels(spark, toxic={doc_id: int(doc_id == 0) for doc_id in range(len(texts))})
+    assert not learn_lexicon(documents(spark, texts), known).weights
+
+
 def test_the_same_words_weigh_less_in_a_longer_text_and_count_at_its_very_end(spark):
     texts = ["idiot moron", prose(1) + " idiot moron", prose(1, 50_000) + " idiot moron", prose(1)]
     short, medium, long, clean = scores(spark, texts, Lexicon({" idiot ": 4, " moron ": 4}))
