@@ -31,11 +31,16 @@ def split_words(texts: pa.Array) -> Words:
     return Words(encoded.dictionary, encoded.indices.to_numpy()[is_word], offsets)
 
 
+def hashes_of(values: pa.Array, seed: int = 0) -> np.ndarray:
+    """Return a 64-bit hash for each of some non-null strings."""
+    encoded = values.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    digest = xxhash.xxh3_64_intdigest
+    return np.fromiter((digest(value, seed) for value in encoded), np.uint64, len(encoded))
+
+
 def word_hashes(words: Words, seed: int = 0) -> np.ndarray:
     """Return a 64-bit hash for every word, computing it once for equal words."""
-    distinct = words.distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    digest = xxhash.xxh3_64_intdigest
-    return np.fromiter((digest(word, seed) for word in distinct), np.uint64, len(distinct))[words.codes]
+    return hashes_of(words.distinct, seed)[words.codes]
 
 
 def run_hashes(hashes: np.ndarray, width: int) -> np.ndarray:

@@ -1,7 +1,7 @@
 """Estimating an interpolated modified Kneser-Ney model (Chen and Goodman, 1998) with aggregates and joins.
 
-The highest order counts occurrences, and each lower one counts distinct tokens to the left. Every order has its own
-discounts for counts of one, two and more. A context or a suffix has at most one row per token id, so no key is hot.
+Every order has its own discounts for counts of one, two and more. A context or a suffix has at most one listed n-gram
+per token id, which bounds the rows of a key in every join.
 
 The model is one table of n-grams. Each carries its log probability together with the back-off weights that it opens
 less those that it spares (Heafield, Koehn and Lavie, 2012). The log probability of a text is then a plain sum, over its
@@ -10,60 +10,53 @@ positions, of the ``weight`` of the longest n-gram that the table holds.
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chronolake.llm.arrays import run_starts
 from chronolake.llm.corpus import texts_of
-from chronolake.llm.ngrams import RESERVED_IDS, UNKNOWN, Alphabet, ngrams_of, split_tokens
+from chronolake.llm.ngram_counts import Census, count_ngrams, take_census
+from chronolake.llm.ngrams import RESERVED_IDS, UNKNOWN, Alphabet
 from chronolake.llm.staging import staging
-from chronolake.llm.tasks import map_chunks
 from chronolake.operators.frames import union_all
+from chronolake.parallel import for_each
 from chronolake.scratch import materialize, measured
 
 ORDER = 3
-TOKEN_BITS = 13
 # Weights are whole multiples of this fraction of a nat, so that their sums do not depend on the order of adding.
 UNITS_PER_NAT = 2**24
 # The discounts of an order that has too few n-grams to estimate its own.
 _DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
-_TEXT_PER_CHUNK = 2**22
 
 
 class LanguageModel(NamedTuple):
-    """An alphabet, and a stored table of each ``gram`` with its ``order``, ``count`` and ``weight``."""
+    """An alphabet, and a stored table of each ``gram`` with its ``order``, ``occurrences`` and ``weight``."""
 
     alphabet: Alphabet
     grams: DataFrame
 
 
 def train_language_model(
-    trusted: DataFrame, order: int = ORDER, token_bits: int = TOKEN_BITS, min_count: int = 2
+    trusted: DataFrame, order: int = ORDER, token_bits: int | None = None, min_count: int = 2
 ) -> LanguageModel:
-    """Estimate a model from the whole of all ``trusted`` documents.
+    """Estimate a model from the whole of all ``trusted`` documents. Its vocabulary and n-grams grow with them.
 
-    The most frequent tokens, ties alphabetically, fill the ``2**token_bits`` ids. N-grams of the highest order that
-    occur fewer than ``min_count`` times are counted but not listed, and their mass goes to the lower orders. A null
-    text is an empty one. Without any text, every token is equally likely.
+    Every token that occurs more than once has an id, as far as ``token_bits`` reach: by default all that an n-gram has
+    room for, which is two million ids for trigrams. The other tokens are counted by their shape, and each has an equal
+    share of its chance. Longer n-grams that occur fewer than ``min_count`` times are counted but not listed, and their
+    mass goes to the lower orders. A null text is an empty one. Without any text, every token is equally likely.
     """
-    if order < 2 or order * token_bits > 63 or 2**token_bits < RESERVED_IDS:
-        raise ValueError(f"{order} tokens of {token_bits} bits make no n-gram that fits 63 bits")
-
-    def count_tokens(chunk: pa.RecordBatch) -> tuple:
-        tokens = split_tokens(chunk["text"])
-        return tokens.distinct, np.bincount(tokens.codes)
-
+    bits = 63 // max(order, 1) if token_bits is None else token_bits
+    if order < 2 or order * bits > 63 or 2**bits < RESERVED_IDS:
+        raise ValueError(f"{order} tokens of {bits} bits make no n-gram that fits 63 bits")
     with staging(trusted.sparkSession, "language-model") as keep:
         texts = materialize(texts_of(trusted).select("text"), "trusted")
-        counts = map_chunks(texts, "token string, count bigint", count_tokens, size=_TEXT_PER_CHUNK)
-        counts = counts.groupBy("token").agg(F.sum("count").alias("count")).where("count > 1")
-        frequent = counts.orderBy(F.desc("count"), "token").take(2**token_bits - RESERVED_IDS)
-        alphabet = Alphabet(pa.array([row.token for row in frequent], pa.string()), order, token_bits)
-        return LanguageModel(alphabet, keep(_estimate(texts, alphabet, min_count)))
+        census = take_census(texts, order, bits)
+        counts = count_ngrams(texts, census, min_count)
+        counted = for_each(trusted.sparkSession, counts, lambda length: _discounted(counts[length]))
+        return LanguageModel(census.alphabet, keep(_estimate(counted, census)))
 
 
 def discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, ...]:
@@ -75,32 +68,29 @@ def discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, ...]:
     return estimates if min(estimates) > 0 else _DEFAULT_DISCOUNTS
 
 
-def _estimate(texts: DataFrame, alphabet: Alphabet, min_count: int) -> DataFrame:
-    def count_ngrams(chunk: pa.RecordBatch) -> tuple:
-        grams, _ = ngrams_of(chunk["text"], alphabet)
-        grams = np.sort(grams[grams & alphabet.mask(1) != UNKNOWN])
-        starts = run_starts(grams)
-        return grams[starts], np.diff(starts, append=len(grams))
+def _contexts(counted: dict[int, DataFrame], order: int, alphabet: Alphabet) -> DataFrame:
+    """Store the ``total`` count and the ``back_off`` weight of each ``context`` with a listed n-gram of this order."""
+    totals = counted[order].groupBy(F.shiftright("gram", alphabet.bits).alias("context"))
+    totals = totals.agg(F.expr("sum(count * n_grams) as total"), F.expr("sum(kept) as kept")).where("kept > 0")
+    if order == alphabet.order:
+        shorter = counted[order - 1].where("occurrences > 0").selectExpr("gram as context", "occurrences as total")
+        totals = totals.drop("total").join(shorter, "context")
+    return materialize(totals.selectExpr("context", "total", "1 - kept / total as back_off"), "contexts")
+
+
+def _estimate(counted: dict[int, DataFrame], census: Census) -> DataFrame:
+    spark, alphabet = counted[1].sparkSession, census.alphabet
 
     def suffix(order: int) -> Column:
         return F.col("gram").bitwiseAND(alphabet.mask(order))
 
     context = F.shiftright("gram", alphabet.bits)
-    counted, contexts = {}, {}
-    sightings = map_chunks(texts, "gram bigint, count bigint", count_ngrams, size=_TEXT_PER_CHUNK)
-    for order in range(alphabet.order, 0, -1):
-        counts = sightings.groupBy("gram").agg(F.sum("count").alias("count"))
-        counted[order] = _discounted(counts, min_count if order == alphabet.order else 1)
-        totals = counted[order].groupBy(context.alias("context")).agg(F.sum("count"), F.sum("kept"))
-        totals = totals.toDF("context", "total", "kept").where("kept > 0")
-        contexts[order] = materialize(totals.selectExpr("context", "total", "1 - kept / total as back_off"), "contexts")
-        sightings = counted[order].select(suffix(order - 1).alias("gram"), F.lit(1).alias("count"))
-
-    every_id = texts.sparkSession.range(1, alphabet.size + 1).toDF("gram")
-    counted[1] = every_id.join(counted[1], "gram", "left").fillna(0)
+    contexts = for_each(spark, counted, lambda order: _contexts(counted, order, alphabet))
+    every_id = spark.range(1, alphabet.size + 1).toDF("gram")
+    unigrams = every_id.join(counted[1], "gram", "left").fillna(0)
     levels = []
     for order in range(1, alphabet.order + 1):
-        listed = counted[order].where("kept > 0") if order > 1 else counted[order]
+        listed = counted[order].where("kept > 0") if order > 1 else unigrams
         level = listed.withColumns({"context": context, "suffix": suffix(order - 1)})
         level = level.join(contexts[order], "context", "left").fillna({"total": 1, "back_off": 1.0})
         if levels:
@@ -115,15 +105,18 @@ def _estimate(texts: DataFrame, alphabet: Alphabet, min_count: int) -> DataFrame
         chance = F.expr("kept / total + back_off * chance")
         balance = F.col("balance") + F.log(opens) - F.log("back_off")
         level = level.withColumns({"order": F.lit(order), "chance": chance, "balance": balance})
-        levels.append(materialize(level.select("gram", "order", "count", "chance", "balance"), "chances"))
-    weight = F.rint((F.log("chance") + F.col("balance")) * UNITS_PER_NAT).cast("bigint")
-    return union_all(levels).select("gram", "order", "count", weight.alias("weight"))
+        levels.append(materialize(level.select("gram", "order", "occurrences", "chance", "balance"), "chances"))
+    # Were a shape as likely as all its tokens together, a text of nothing but unknown words would look fluent.
+    sharing = F.when(suffix(1).between(UNKNOWN, RESERVED_IDS - 1), math.log1p(census.unlisted)).otherwise(0.0)
+    weight = F.rint((F.log("chance") + F.col("balance") - sharing) * UNITS_PER_NAT).cast("bigint")
+    return union_all(levels).select("gram", "order", "occurrences", weight.alias("weight"))
 
 
-def _discounted(counts: DataFrame, min_count: int) -> DataFrame:
-    """Store the counts of one order, and add what is ``kept`` of each after its discount."""
-    counts, seen = measured(counts, **{f"n{count}": F.count_if(F.col("count") == count) for count in range(1, 5)})
+def _discounted(counts: DataFrame) -> DataFrame:
+    """Store the counts of one order, and add what is ``kept`` of each after its discount: of a pool, nothing."""
+    how_many = {f"n{count}": F.expr(f"sum(if(count = {count}, n_grams, 0))") for count in range(1, 5)}
+    counts, seen = measured(counts, **how_many)
     counts, count = materialize(counts, "counts"), F.col("count")
     once, twice, more = discounts(**seen.get)
-    discount = F.when(count < min_count, count).when(count == 1, once).when(count == 2, twice).otherwise(more)
+    discount = F.when(F.col("occurrences") == 0, count).when(count == 1, once).when(count == 2, twice).otherwise(more)
     return counts.withColumn("kept", count - discount)

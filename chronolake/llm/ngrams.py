@@ -13,8 +13,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 
-from chronolake.llm.arrays import Words, cut_bytes, flat_bytes
+from chronolake.llm.arrays import Words, cut_bytes, flat_bytes, hashes_of
 
 BOUNDARY, UNKNOWN, _FIRST_SHAPE = 1, 2, 3
 _SHAPE_TESTS = ("utf8_is_digit", "utf8_is_lower", "utf8_is_title", "utf8_is_upper", "utf8_is_alnum")
@@ -31,17 +32,16 @@ _BYTE_CLASSES = bytes(
 
 
 class Alphabet(NamedTuple):
-    """The ``words`` that have an id of their own, and the ``order`` and ``bits`` per token of the n-grams."""
+    """The ids from 1 to ``size``, and the ``order`` and ``bits`` per token of the n-grams.
 
-    words: pa.Array
+    ``words`` holds an index of the hashes of the tokens that have an id of their own, in the order of those ids.
+    """
+
+    words: Broadcast
+    size: int
     order: int
     bits: int
 
-    @property
-    def size(self) -> int:
-        """The number of ids, which run from 1."""
-        return RESERVED_IDS - 1 + len(self.words)
-
     def mask(self, order: int) -> int:
         """Return the bits of an n-gram that hold its last ``order`` tokens."""
         return (1 << self.bits * order) - 1
@@ -60,18 +60,18 @@ def split_tokens(texts: pa.Array) -> Words:
     return Words(tokens.dictionary.cast(pa.string()), tokens.indices.to_numpy(), offsets)
 
 
-def ngrams_of(texts: pa.Array, alphabet: Alphabet) -> tuple[np.ndarray, np.ndarray]:
+def ngrams_of(texts: pa.Array, alphabet: Alphabet, is_trusted: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Return the n-grams of some texts end to end, and how many each text has.
 
-    A text is read between two runs of ``order - 1`` boundaries, so it begins and ends in the same context.
+    A text is read between two runs of ``order - 1`` boundaries, so it begins and ends in the same context. Trusted
+    text is never taken to be stuck on a word, so a model does not learn to expect that.
     """
     tokens, gap = split_tokens(texts), alphabet.order - 1
     codes = np.insert(tokens.codes, np.repeat(tokens.offsets, gap), -1)
     ids = np.append(_ids_of(tokens.distinct, alphabet), BOUNDARY)[codes]
-    is_stuck = codes >= 0
-    for back in range(1, _LONGEST_REPEAT + 1):
-        is_stuck &= codes == np.roll(codes, back)
-    ids[is_stuck] = UNKNOWN
+    if not is_trusted:
+        repeats = [codes == np.roll(codes, back) for back in range(1, _LONGEST_REPEAT + 1)]
+        ids[np.all([codes >= 0, *repeats], axis=0)] = UNKNOWN
 
     grams = np.zeros(len(ids) - gap, np.int64)
     for step in range(alphabet.order):
@@ -80,8 +80,14 @@ def ngrams_of(texts: pa.Array, alphabet: Alphabet) -> tuple[np.ndarray, np.ndarr
 
 
 def _ids_of(tokens: pa.Array, alphabet: Alphabet) -> np.ndarray:
+    ids = RESERVED_IDS + alphabet.words.value.get_indexer(hashes_of(tokens).view(np.int64))
+    is_unlisted = ids < RESERVED_IDS
+    ids[is_unlisted] = _shapes_of(tokens.filter(is_unlisted))
+    return ids
+
+
+def _shapes_of(tokens: pa.Array) -> np.ndarray:
     tests = [pc.call_function(test, [tokens]).to_numpy(zero_copy_only=False) for test in _SHAPE_TESTS]
     shape = np.select(tests, range(len(tests)), len(tests))
     length = np.searchsorted(_SHAPE_LENGTHS, pc.utf8_length(tokens).to_numpy())
-    known = pc.index_in(tokens, alphabet.words).fill_null(-1).to_numpy()
-    return np.where(known >= 0, RESERVED_IDS + known, _FIRST_SHAPE + shape * (len(_SHAPE_LENGTHS) + 1) + length)
+    return _FIRST_SHAPE + shape * (len(_SHAPE_LENGTHS) + 1) + length

@@ -1,167 +1,155 @@
 """Per-document perplexity by a sharded join of the documents' n-grams with a model of any size.
 
-The model is dealt into shards by the last two tokens of each n-gram, so one shard holds all that a position can back
-off to. Unigrams and the most frequent n-grams are weighed where the text is read, which keeps the shards even. Every
-other n-gram is sent to its shard, and the shards' subtotals are added up by document.
-
-A corpus has about as many n-grams as words, and a shuffle row for each would be several times the size of the text. So
-they travel in parcels: one row with the compressed columns of all that a chunk of text has for a shard.
+Unigrams and the most frequent n-grams are broadcast, and give every position a first weight where the text is read. All
+other n-grams, the model's and the documents' alike, go to the shard of their shortest suffix that is not broadcast. So
+one shard holds all that a position can still match, and nothing that is frequent in the model is a key. Each shard
+reports by how much its matches change a document's weight, and these tallies are added up by document.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import groupby, pairwise
+from itertools import groupby
 from operator import attrgetter
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import zstandard
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chronolake.llm.arrays import offsets_of, run_starts, scramble
+from chronolake.llm.arrays import offsets_of, run_starts
 from chronolake.llm.corpus import named_texts_of
 from chronolake.llm.kneser_ney import UNITS_PER_NAT, LanguageModel
-from chronolake.llm.ngrams import ngrams_of
+from chronolake.llm.ngrams import Alphabet, ngrams_of
+from chronolake.llm.parcels import RECORDS_AT_ONCE, dealt, pack, subtotals, total, unpack
 from chronolake.llm.staging import staged
 from chronolake.llm.tasks import Rows, map_chunks, map_rows
+from chronolake.operators.frames import union_all
 from chronolake.scratch import materialize
 from chronolake.session import shuffle_partitions
 
 FREQUENT_GRAMS = 2**21
+SWEEPS = 2
 _GRAMS_PER_SHARD = 2**21
-_ENTRIES_AT_ONCE = 2**19
 # The kinds of parcel, in the order in which a shard needs them.
 _MODEL, _QUESTIONS, _TALLIES = range(3)
-_PARCELS = "shard int, kind int, columns binary, doc_ids binary"
+_PARCELS = "shard int, kind int, records binary"
+_TALLY = "doc_id bigint, weight bigint, positions bigint, copies bigint"
 
 
 @staged
-def perplexities(docs: DataFrame, model: LanguageModel, frequent_grams: int = FREQUENT_GRAMS) -> DataFrame:
+def perplexities(
+    docs: DataFrame, model: LanguageModel, frequent_grams: int = FREQUENT_GRAMS, sweeps: int = SWEEPS
+) -> DataFrame:
     """Return one row per ``doc_id`` with its ``n_tokens`` and the ``perplexity`` of its whole text.
 
     The perplexity is null for a text that is null or has no tokens. A repeated row counts once, rows without an id are
-    left out, and other columns are ignored. Beside the unigrams, at most ``frequent_grams`` n-grams are broadcast; that
-    number changes only where the work is done.
+    left out, other columns are ignored, and an empty table gives an empty result.
+
+    Beside the unigrams, at most ``frequent_grams`` n-grams of each order are broadcast. The documents take turns in
+    ``sweeps`` joins, each of which scans the table and needs that share of the shuffle space. Neither changes a result.
     """
-    spark, alphabet = docs.sparkSession, model.alphabet
-    is_highest = F.col("order") == alphabet.order
-    size, occurrences = model.grams.agg(F.count("*"), F.sum(F.when(is_highest, F.col("count")))).first()
-    shards = max(shuffle_partitions(spark), size // _GRAMS_PER_SHARD)
-    is_frequent = is_highest & (F.col("count") * float(frequent_grams) > (occurrences or 0))
-    common = model.grams.where((F.col("order") == 1) | is_frequent).select("gram", "weight").toArrow().sort_by("gram")
-    at_hand = spark.sparkContext.broadcast(np.stack([column.to_numpy() for column in common.columns]))
-
-    def deal_model(chunk: pa.RecordBatch) -> Iterator[tuple]:
-        table = np.stack([column.to_numpy() for column in chunk.sort_by("gram").columns])
-        parts = _dealt(table, table[0] & alphabet.mask(2), shards)
-        return zip(*((shard, _MODEL, _pack(part), None) for shard, part in parts))
-
-    def ask(chunk: pa.RecordBatch) -> Iterator[tuple]:
-        grams, lengths = ngrams_of(chunk["text"], alphabet)
-        doc_ids, order = chunk["doc_id"].to_numpy(), np.argsort(grams)
-        questions = np.stack([grams[order], np.repeat(np.arange(len(chunk)), lengths)[order]])
-        weights = np.zeros(len(grams), np.int64)
-        is_answered, weights[order] = _look_up(at_hand.value, questions[0])
-        subtotals = np.add.reduceat(weights, offsets_of(lengths)[:-1])
-        parcels = list(_tally_parcels([np.stack([doc_ids, subtotals, lengths, np.ones_like(lengths)])], shards))
-        questions = questions[:, ~is_answered]
-        for shard, part in _dealt(questions, questions[0] & alphabet.mask(2), shards):
-            is_asking = np.bincount(part[1], minlength=len(chunk)) > 0
-            part[1] = offsets_of(is_asking)[part[1]]
-            parcels.append((shard, _QUESTIONS, _pack(part), _pack(doc_ids[None, is_asking])))
-        return zip(*parcels)
-
-    def answer(parcels: Rows) -> Iterator[np.ndarray]:
-        table = np.zeros((2, 1), np.int64)
-        for kind, of_kind in groupby(parcels, attrgetter("kind")):
-            if kind == _MODEL:
-                table = np.concatenate([_unpack(parcel.columns) for parcel in of_kind], axis=1)
-                table = table[:, np.argsort(table[0])].copy()
-            elif kind == _TALLIES:
-                yield from (_unpack(parcel.columns) for parcel in of_kind)
-            else:
-                yield from (weigh(table, *_unpack(parcel.columns), *_unpack(parcel.doc_ids)) for parcel in of_kind)
-
-    def weigh(table: np.ndarray, grams: np.ndarray, asker: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
-        weights = at_hand.value[1, (grams & alphabet.mask(1)) - 1]
-        for order in range(2, alphabet.order + 1):
-            is_listed, longer = _look_up(table, grams & alphabet.mask(order))
-            weights = np.where(is_listed, longer, weights)
-        tallies = np.zeros((4, len(doc_ids)), np.int64)
-        tallies[0] = doc_ids
-        np.add.at(tallies[1], asker, weights)
-        return tallies
-
-    listed = model.grams.where("order > 1").select("gram", "weight")
-    parcels = map_chunks(listed, _PARCELS, deal_model, by=None, size=_ENTRIES_AT_ONCE)
-    parcels = parcels.union(map_chunks(named_texts_of(docs), _PARCELS, ask, size=2**22))
-    at_shards = parcels.repartitionById(shards, "shard").sortWithinPartitions("kind")
-    answers = materialize(map_rows(at_shards, _PARCELS, lambda rows: _tally_parcels(answer(rows), shards)), "tallies")
-    schema = "doc_id bigint, weight bigint, positions bigint, copies bigint"
-    totals = map_rows(answers.repartitionById(shards, "shard"), schema, _totals)
-    n_tokens = F.expr("positions div copies") - (alphabet.order - 1)
+    is_unigram = F.col("order") == 1
+    size, positions = model.grams.agg(F.count("*"), F.sum(F.when(is_unigram, F.col("occurrences")))).first()
+    is_common = is_unigram | (F.col("occurrences") * float(frequent_grams) > positions)
+    shards = max(shuffle_partitions(docs.sparkSession), size // _GRAMS_PER_SHARD)
+    router = _Router(model.alphabet, _broadcast(model.grams.where(is_common), model.alphabet), shards)
+
+    listed = model.grams.where(~is_common).select("gram", "weight")
+    listed, tallies = map_chunks(listed, _PARCELS, router.deal_model, by=None, size=RECORDS_AT_ONCE), []
+    for sweep in range(sweeps):
+        due = named_texts_of(docs).where(F.pmod(F.hash("doc_id"), F.lit(sweeps)) == sweep)
+        met = listed.union(map_chunks(due, _PARCELS, router.ask)).repartitionById(shards, "shard")
+        tallies.append(materialize(map_rows(met.sortWithinPartitions("kind"), _PARCELS, router.answer), "tallies"))
+
+    totals = map_rows(union_all(tallies).repartitionById(shards, "shard"), _TALLY, _totals)
+    n_tokens = F.expr("positions div copies") - (model.alphabet.order - 1)
     perplexity = F.when(n_tokens > 0, F.exp(-F.col("weight") / F.col("positions") / UNITS_PER_NAT))
     return totals.select("doc_id", n_tokens.alias("n_tokens"), perplexity.alias("perplexity"))
 
 
-def _look_up(table: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Tell which n-grams a sorted table holds, and their weights; the others weigh 0."""
-    at = np.minimum(np.searchsorted(table[0], grams), table.shape[1] - 1)
-    is_listed = table[0, at] == grams
-    return is_listed, table[1, at] * is_listed
-
-
-def _tally_parcels(tallies: Iterable[np.ndarray], shards: int) -> Iterator[tuple]:
-    """Address tallies, which are columns of a document's id, weight, positions and rows, to that document's shard."""
-    for some in _gathered(tallies):
-        yield from ((shard, _TALLIES, _pack(part), None) for shard, part in _dealt(some, some[0], shards))
-
-
-def _totals(parcels: Rows) -> list[list[int]]:
-    totals = np.zeros((4, 0), np.int64)
-    for some in _gathered(_unpack(parcel.columns) for parcel in parcels):
-        totals = _added([totals, some])
-    return totals.T.tolist()
-
-
-def _gathered(tallies: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
-    """Add up tallies, a bounded number at a time."""
-    waiting, size = [], 0
-    for some in tallies:
-        waiting.append(some)
-        if (size := size + some.shape[1]) >= _ENTRIES_AT_ONCE:
-            yield _added(waiting)
-            waiting, size = [], 0
-    if waiting:
-        yield _added(waiting)
-
-
-def _added(tallies: list[np.ndarray]) -> np.ndarray:
-    table = np.concatenate(tallies, axis=1)
-    table = table[:, np.argsort(table[0])]
-    starts = run_starts(table[0])
-    return np.vstack([table[0, starts], np.add.reduceat(table[1:], starts, axis=1)])
-
-
-def _dealt(table: np.ndarray, keys: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Split the columns of a table by the shard of their keys, keeping their order."""
-    shard = (scramble(scramble(keys.astype(np.uint64))) % shards).astype(np.min_scalar_type(shards))
-    order = np.argsort(shard, kind="stable")
-    for start, end in pairwise([*run_starts(shard[order]), len(order)]):
-        yield int(shard[order[start]]), table.take(order[start:end], axis=1)
-
-
-def _pack(table: np.ndarray) -> bytes:
-    """Compress a few rows of integers: the first as differences, and all byte by byte, so that zeros come together."""
-    steps = np.vstack([np.diff(table[0], prepend=0), table[1:]]).astype("<i8", order="C")
-    planes = steps.view(np.uint8).reshape(*steps.shape, 8).transpose(0, 2, 1)
-    return bytes([len(table)]) + zstandard.compress(planes.tobytes(), 1)
-
-
-def _unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], 8, -1)
-    table = planes.transpose(0, 2, 1).copy().view("<i8")[:, :, 0]
-    table[0] = np.cumsum(table[0])
-    return table
+class _Router(NamedTuple):
+    """The steps of the join. ``common`` holds the unigrams' weights by id, and a series of the frequent n-grams'."""
+
+    alphabet: Alphabet
+    common: Broadcast
+    shards: int
+
+    def deal_model(self, chunk: pa.RecordBatch) -> Iterator[tuple]:
+        """Send n-grams of the model to their shards, each with what it adds to the first weight."""
+        grams, weights = (column.to_numpy() for column in chunk.sort_by("gram").columns)
+        first, keys = self._first_weights(grams)
+        parts = dealt(np.stack([grams, weights - first]), keys, self.shards)
+        return zip(*((shard, _MODEL, pack(part)) for shard, part in parts))
+
+    def ask(self, chunk: pa.RecordBatch) -> Iterator[tuple]:
+        """Tally the first weights of some texts, and send the n-grams that may match more to their shards."""
+        (grams, lengths), doc_ids = ngrams_of(chunk["text"], self.alphabet), chunk["doc_id"].to_numpy()
+        first, keys = self._first_weights(grams)
+        tallies = np.stack([doc_ids, np.add.reduceat(first, offsets_of(lengths)[:-1]), lengths, np.ones_like(lengths)])
+        is_open = keys != 0
+        parts = dealt(np.stack([np.repeat(doc_ids, lengths)[is_open], grams[is_open]]), keys[is_open], self.shards)
+        return zip(*self._to_documents([tallies]), *((shard, _QUESTIONS, pack(part)) for shard, part in parts))
+
+    def answer(self, parcels: Rows) -> Iterator[tuple]:
+        """Join what a shard has got, and send the tallies on."""
+        return self._to_documents(_joined(parcels, self.alphabet))
+
+    def _first_weights(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Return the weight of each n-gram's longest broadcast suffix, and the next longer suffix or else 0."""
+        unigrams, frequent = self.common.value
+        weights, keys = unigrams[(grams & self.alphabet.mask(1)) - 1], np.zeros_like(grams)
+        matching = np.arange(len(grams))
+        for order in range(2, self.alphabet.order + 1):
+            keys[matching] = suffixes = grams[matching] & self.alphabet.mask(order)
+            is_frequent, longer = _look_up(frequent, suffixes)
+            matching = matching[is_frequent]
+            weights[matching], keys[matching] = longer, 0
+        return weights, keys
+
+    def _to_documents(self, tallies: Iterable[np.ndarray]) -> Iterator[tuple]:
+        for table in subtotals(tallies):
+            yield from ((shard, _TALLIES, pack(part)) for shard, part in dealt(table, table[0], self.shards))
+
+
+def _broadcast(common: DataFrame, alphabet: Alphabet) -> Broadcast:
+    table = common.select("gram", "weight").toArrow().sort_by("gram")
+    grams, weights = (column.to_numpy() for column in table.columns)
+    frequent = pd.Series(weights[alphabet.size :], grams[alphabet.size :])
+    return common.sparkSession.sparkContext.broadcast((weights[: alphabet.size], frequent))
+
+
+def _joined(parcels: Rows, alphabet: Alphabet) -> Iterator[np.ndarray]:
+    """Hold a shard's part of the model, stream the questions past it, and yield tallies."""
+    listed = pd.Series([], np.zeros(0, np.int64), np.int64)
+    for kind, of_kind in groupby(parcels, attrgetter("kind")):
+        tables = (unpack(parcel.records) for parcel in of_kind)
+        if kind == _MODEL:
+            grams, changes = np.concatenate(list(tables), axis=1)
+            listed = pd.Series(changes, grams)
+        elif kind == _QUESTIONS:
+            yield from (_changes(listed, alphabet, *questions) for questions in tables)
+        else:
+            yield from tables
+
+
+def _changes(listed: pd.Series, alphabet: Alphabet, doc_ids: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    """Tally by document what the longest listed suffix of each n-gram adds to its first weight."""
+    changes, starts = np.zeros_like(grams), run_starts(doc_ids)
+    for order in range(2, alphabet.order + 1):
+        is_listed, longer = _look_up(listed, grams & alphabet.mask(order))
+        changes[is_listed] = longer
+    return np.stack([doc_ids[starts], np.add.reduceat(changes, starts), *np.zeros((2, len(starts)), np.int64)])
+
+
+def _look_up(table: pd.Series, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Tell which n-grams a table holds, and return the values of those."""
+    at = table.index.get_indexer(grams)
+    return at >= 0, table.to_numpy()[at[at >= 0]]
+
+
+def _totals(parcels: Rows) -> Iterator[list[int]]:
+    return map(np.ndarray.tolist, total((parcel.records for parcel in parcels), fields=4).T)

@@ -18,6 +18,8 @@ from chronolake.scratch import materialize
 
 QUANTILE = 0.5
 TOLERANCE = 3.0
+# A few rare words make a short text surprising, so each is judged together with this many usual tokens of its language.
+PRIOR_TOKENS = 32
 _STEPS_PER_NAT = 1000
 
 
@@ -25,15 +27,16 @@ _STEPS_PER_NAT = 1000
 def classify_quality(
     docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE, tolerance: float = TOLERANCE, order: int = ORDER
 ) -> DataFrame:
-    """Return, per row, ``doc_id``, ``lang``, ``n_tokens``, ``perplexity``, ``trained_on``, ``limit`` and ``kept``.
+    """Judge each row: ``doc_id``, ``lang``, ``n_tokens``, ``perplexity``, ``smoothed``, ``limit`` and ``kept``.
 
-    The model learns from every document whose ``quality`` in ``labels`` is 1, but for a held-out fifth. A language's
-    limit is ``tolerance`` times the ``quantile`` over all its other documents, since a model flatters its own text.
+    The model learns from every document whose ``quality`` in ``labels`` is 1, but for a held-out fifth, and these are
+    ``trained_on``. A language's limit is ``tolerance`` times the ``quantile`` over all its other documents, since a
+    model flatters its own text. ``smoothed`` is the perplexity with ``PRIOR_TOKENS`` more tokens at that quantile.
 
-    A document is kept up to and including the limit, and also if its language has none. One that is null or has no
+    A document is kept if that is at most the limit, and also if its language has none. One that is null or has no
     tokens has no perplexity and goes. Null is a language of its own, and a null label is no label. Without trusted text
     all documents with tokens are kept. A repeated row gets its result again. Rows without an id are left out, other
-    columns are ignored, and an empty table gives an empty result.
+    columns are ignored, and an empty table gives an empty result. Texts of any length are scored whole.
     """
     trusted = labels.where((F.col("quality") == 1) & ~is_held_out()).select(F.col("doc_id").cast("bigint")).distinct()
     texts = named_texts_of(docs)
@@ -48,9 +51,11 @@ def classify_quality(
     scored = materialize(scored, "perplexities")
     limits = materialize(_quantiles(scored.where("not trained_on and perplexity is not null"), quantile), "quantiles")
     judged = salted_join(scored, limits, "language", "doc_id", "left", sizes=limits)
-    judged = judged.withColumn("limit", tolerance * F.col("quantile"))
-    kept = F.coalesce(F.col("perplexity") <= F.col("limit"), F.isnotnull("perplexity"))
-    return judged.select("doc_id", "lang", "n_tokens", "perplexity", "trained_on", "limit", kept.alias("kept"))
+    trust = F.col("n_tokens") / (F.col("n_tokens") + PRIOR_TOKENS)
+    smoothed = F.col("quantile") * F.pow(F.col("perplexity") / F.col("quantile"), trust)
+    judged = judged.withColumns({"smoothed": smoothed, "limit": tolerance * F.col("quantile")})
+    kept = F.coalesce(F.col("smoothed") <= F.col("limit"), F.isnotnull("perplexity")).alias("kept")
+    return judged.select("doc_id", "lang", "n_tokens", "perplexity", "smoothed", "trained_on", "limit", kept)
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:

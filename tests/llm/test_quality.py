@@ -7,10 +7,11 @@ import pyarrow as pa
 import pytest
 
 from chronolake.llm.kneser_ney import discounts, train_language_model
-from chronolake.llm.ngrams import split_tokens
+from chronolake.llm.ngram_counts import take_census
+from chronolake.llm.ngrams import RESERVED_IDS, split_tokens
 from chronolake.llm.perplexity import FREQUENT_GRAMS, perplexities
 from chronolake.llm.quality import classify_quality
-from tests.llm.corpora import documents, labels, prose
+from tests.llm.corpora import documents, labels, prose, words
 from tests.support import rows
 
 
@@ -19,13 +20,15 @@ class TextbookModel:
 
     def __init__(self, texts, order, size, min_count):
         self.order, self.size, self.followers, self.taken = order, size, defaultdict(dict), {}
-        counts = Counter(gram for text in texts for gram in self.grams(text))
+        longest = [gram for text in texts for gram in self.grams(text)]
+        counts = Counter(longest)
         for length in range(order, 0, -1):
+            occurrences = Counter(gram[-length:] for gram in longest)
             frequencies = Counter(counts.values())
             taken = discounts(*(frequencies[count] for count in range(1, 5)))
             for gram, count in counts.items():
                 self.followers[gram[:-1]][gram] = count
-                self.taken[gram] = count if length == order and count < min_count else taken[min(count, 3) - 1]
+                self.taken[gram] = count if length > 1 and occurrences[gram] < min_count else taken[min(count, 3) - 1]
             counts = Counter(gram[1:] for gram in counts)
 
     def grams(self, text):
@@ -67,8 +70,8 @@ def test_sharded_perplexities_equal_those_of_the_textbook_model(spark, order, mi
     texts = [*trusted[:5], *map(skewed_text, range(200, 230)), "a1 unseen b2", "unseen"]
     model = train_language_model(documents(spark, trusted), order, min_count=min_count)
     textbook = TextbookModel(trusted, order, model.alphabet.size, min_count)
-    for frequent_grams in (0, 300, FREQUENT_GRAMS):
-        scored = rows(perplexities(documents(spark, texts), model, frequent_grams))
+    for frequent_grams, sweeps in ((0, 1), (300, 3), (FREQUENT_GRAMS, 1)):
+        scored = rows(perplexities(documents(spark, texts), model, frequent_grams, sweeps))
         assert [n_tokens for _, n_tokens, _ in scored] == [len(text.split()) for text in texts]
         assert [value for *_, value in scored] == pytest.approx(list(map(textbook.perplexity, texts)), rel=1e-6)
 
@@ -89,6 +92,30 @@ def test_junk_goes_and_each_language_is_judged_by_its_own_limit(spark):
     assert foreign_limit > limit == pytest.approx(3 * statistics.median(others), rel=1e-3)
 
 
+def test_every_repeated_word_has_an_id_and_the_rarest_yield_when_ids_run_out(spark):
+    def listed(prefix, count):
+        return " ".join(f"{prefix}{number}" for number in range(count))
+
+    texts = documents(spark, [listed("a", 100)] * 3 + [listed("b", 70_000)] * 2 + [listed("c", 50)]).select("text")
+    for bits, with_ids in ((21, 70_100), (13, 100)):
+        alphabet, tokens, unlisted = take_census(texts, 3, bits)
+        assert (alphabet.size - RESERVED_IDS + 1, tokens, unlisted) == (with_ids, 140_350, 70_150 - with_ids)
+
+
+def test_unknown_words_and_rare_words_out_of_order_do_not_pass_for_fluent(spark):
+    # A language of 3,000 set phrases, and junk in it, made up for the test.
+    phrases = [words(seed, 5) for seed in range(3000)]
+
+    def fluent(seed, count=60):
+        return [word for phrase in random.Random(seed).choices(phrases, k=count) for word in phrase]
+
+    junk = [words("unknown", 300), random.Random(0).sample(fluent(500), 300)]
+    texts = [*map(fluent, range(400)), *junk, [*fluent(501, 1), "newcomer"]]
+    trusted = labels(spark, quality=dict.fromkeys(range(350), 1))
+    result = classify_quality(documents(spark, map(" ".join, texts)), trusted)
+    assert rows(result.where("not kept"), "doc_id") == [(400,), (401,)]
+
+
 def test_without_trusted_text_every_text_is_kept(spark):
     result = classify_quality(documents(spark, [prose(1), "$$$ !!", None]), labels(spark))
     assert rows(result, "doc_id", "kept") == [(0, True), (1, True), (2, False)]
