@@ -22,7 +22,7 @@ from chronolake.llm.ngrams import RESERVED_IDS, UNKNOWN, Alphabet
 from chronolake.llm.staging import staging
 from chronolake.operators.frames import union_all
 from chronolake.parallel import for_each
-from chronolake.scratch import materialize, measured
+from chronolake.scratch import materialize
 
 ORDER = 3
 # Weights are whole multiples of this fraction of a nat, so that their sums do not depend on the order of adding.
@@ -52,11 +52,11 @@ def train_language_model(
     if order < 2 or order * bits > 63 or 2**bits < RESERVED_IDS:
         raise ValueError(f"{order} tokens of {bits} bits make no n-gram that fits 63 bits")
     with staging(trusted.sparkSession, "language-model") as keep:
-        texts = materialize(texts_of(trusted).select("text"), "trusted")
-        census = take_census(texts, order, bits)
-        counts = count_ngrams(texts, census, min_count)
-        counted = for_each(trusted.sparkSession, counts, lambda length: _discounted(counts[length]))
-        return LanguageModel(census.alphabet, keep(_estimate(counted, census)))
+        with staging(trusted.sparkSession, "ngram-counts") as keep_counts:
+            texts = materialize(texts_of(trusted).select("text"), "trusted")
+            census = take_census(texts, order, bits)
+            counts = keep_counts(count_ngrams(texts, census, min_count))
+        return LanguageModel(census.alphabet, keep(_estimate(_discounted(counts, order), census)))
 
 
 def discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, ...]:
@@ -112,11 +112,14 @@ def _estimate(counted: dict[int, DataFrame], census: Census) -> DataFrame:
     return union_all(levels).select("gram", "order", "occurrences", weight.alias("weight"))
 
 
-def _discounted(counts: DataFrame) -> DataFrame:
-    """Store the counts of one order, and add what is ``kept`` of each after its discount: of a pool, nothing."""
-    how_many = {f"n{count}": F.expr(f"sum(if(count = {count}, n_grams, 0))") for count in range(1, 5)}
-    counts, seen = measured(counts, **how_many)
-    counts, count = materialize(counts, "counts"), F.col("count")
-    once, twice, more = discounts(**seen.get)
-    discount = F.when(F.col("occurrences") == 0, count).when(count == 1, once).when(count == 2, twice).otherwise(more)
-    return counts.withColumn("kept", count - discount)
+def _discounted(counts: DataFrame, highest: int) -> dict[int, DataFrame]:
+    """Split the counts by order, and add what is ``kept`` of each after its discount: of a pool, nothing."""
+    count, by_order = F.col("count"), {}
+    sums = counts.where(count <= 4).groupBy("order", "count").sum("n_grams").collect()
+    how_many = {(order, value): n_grams for order, value, n_grams in sums}
+    for order in range(1, highest + 1):
+        once, twice, more = discounts(*(how_many.get((order, value), 0) for value in range(1, 5)))
+        discount = F.when(count == 1, once).when(count == 2, twice).otherwise(more)
+        kept = F.when(F.col("occurrences") > 0, count - discount).otherwise(0.0)
+        by_order[order] = counts.where(F.col("order") == order).withColumn("kept", kept)
+    return by_order

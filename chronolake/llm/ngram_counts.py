@@ -20,6 +20,7 @@ from chronolake.llm import parcels
 from chronolake.llm.arrays import hashes_of
 from chronolake.llm.ngrams import RESERVED_IDS, Alphabet, ngrams_of, split_tokens
 from chronolake.llm.tasks import Rows, map_chunks, map_rows
+from chronolake.operators.frames import union_all
 from chronolake.scratch import materialize
 from chronolake.session import shuffle_partitions
 
@@ -61,8 +62,8 @@ def take_census(texts: DataFrame, order: int, bits: int) -> Census:
     return Census(alphabet, int(uses @ distinct), int(distinct[is_rare].sum()))
 
 
-def count_ngrams(texts: DataFrame, census: Census, min_count: int) -> dict[int, DataFrame]:
-    """Return for each order its n-grams as ``gram``, ``count``, ``occurrences`` and the ``n_grams`` that a row is for.
+def count_ngrams(texts: DataFrame, census: Census, min_count: int) -> DataFrame:
+    """Return each ``gram`` with its ``count``, ``occurrences`` and ``order``, and the ``n_grams`` that the row is for.
 
     Above the unigrams, those with fewer than ``min_count`` occurrences are pooled by count, in rows without occurrences
     whose last token is 0. A pool keeps its context, but for the highest order: there the total of a context is simply
@@ -92,12 +93,13 @@ def count_ngrams(texts: DataFrame, census: Census, min_count: int) -> dict[int,
             tables.append(np.stack([pool, np.full_like(pool, count), np.zeros_like(pool), sizes]))
         return np.ascontiguousarray(np.concatenate(tables, axis=1))
 
-    counted, sightings = {}, map_chunks(texts, _PARCELS, of_texts, size=_TEXT_PER_CHUNK)
+    counted, sightings = [], map_chunks(texts, _PARCELS, of_texts, size=_TEXT_PER_CHUNK)
     for order in range(alphabet.order, 0, -1):
         blocks = materialize(map_rows(sightings.repartitionById(shards, "shard"), "records binary", _summed), "ngrams")
-        counted[order] = map_chunks(blocks, _COUNTS, partial(as_rows, order), by="records")
+        counts = map_chunks(blocks, _COUNTS, partial(as_rows, order), by="records")
+        counted.append(counts.withColumn("order", F.lit(order)))
         sightings = map_chunks(blocks, _PARCELS, partial(of_suffixes, order - 1), by="records")
-    return counted
+    return union_all(counted)
 
 
 def _summed(rows: Rows) -> Iterator[tuple]:
