@@ -87,11 +87,9 @@ def ingest_drops(lake: Lake, files: DataFrame) -> DataFrame:
     earlier = report_frame(lake.spark, committed, "batch_id string, entity string, digest string")
     scanned = drops.scan_drops(files)
     deliveries = materialize(drops.judge_deliveries(files, scanned, earlier), "deliveries")
-    delivery = F.concat_ws("/", *drops.DELIVERY)
-    chosen = dict(deliveries.where("status = 'landed'").select("batch_id", delivery).collect())
-    is_chosen = delivery.isin(list(chosen.values()))
-    extracts = {contract.name: records(rows).where(is_chosen) for contract, rows in scanned.items()}
-    lake.bronze.land_all(list(chosen), extracts)
+    chosen = deliveries.where("status = 'landed'").select(*drops.DELIVERY)
+    extracts = {entity.name: records(rows).join(chosen, chosen.columns, "semi") for entity, rows in scanned.items()}
+    lake.bronze.land_all([delivery.batch_id for delivery in chosen.collect()], extracts)
     return deliveries.drop("landed_no")
 
 
