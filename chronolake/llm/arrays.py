@@ -51,6 +51,14 @@ def run_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return runs
 
 
+def leading_hashes(table: np.ndarray) -> np.ndarray:
+    """Hash the columns of a table of integers: row ``i`` is for their first ``i + 1`` values, zeros left out."""
+    hashes, running = np.empty(table.shape, np.uint64), np.uint64(0)
+    for row, values in enumerate(table.view(np.uint64)):
+        hashes[row] = running = np.where(values == 0, running, scramble(running + values))
+    return hashes.view(np.int64)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Permute unsigned 64-bit values so that near ones end up far apart."""
     mixed = values * _MULTIPLIER

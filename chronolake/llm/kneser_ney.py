@@ -13,12 +13,12 @@ from __future__ import annotations
 import math
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chronolake.llm.corpus import texts_of
-from chronolake.llm.ngram_counts import Census, count_ngrams, take_census
-from chronolake.llm.ngrams import RESERVED_IDS, UNKNOWN, Alphabet
+from chronolake.llm.ngram_counts import FREQUENT_WORDS, Census, count_ngrams, take_census
+from chronolake.llm.ngrams import RESERVED_IDS, UNKNOWN, Alphabet, token_columns
 from chronolake.llm.staging import staging
 from chronolake.operators.frames import union_all
 from chronolake.parallel import for_each
@@ -32,29 +32,29 @@ _DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
 
 
 class LanguageModel(NamedTuple):
-    """An alphabet, and a stored table of each ``gram`` with its ``order``, ``occurrences`` and ``weight``."""
+    """An alphabet, and a stored table of each n-gram's tokens with its ``order``, ``occurrences`` and ``weight``."""
 
     alphabet: Alphabet
     grams: DataFrame
 
 
 def train_language_model(
-    trusted: DataFrame, order: int = ORDER, token_bits: int | None = None, min_count: int = 2
+    trusted: DataFrame, order: int = ORDER, frequent_words: int = FREQUENT_WORDS, min_count: int = 2
 ) -> LanguageModel:
     """Estimate a model from the whole of all ``trusted`` documents. Its vocabulary and n-grams grow with them.
 
-    Every token that occurs more than once has an id, as far as ``token_bits`` reach: by default all that an n-gram has
-    room for, which is two million ids for trigrams. The other tokens are counted by their shape, and each has an equal
-    share of its chance. Longer n-grams that occur fewer than ``min_count`` times are counted but not listed, and their
-    mass goes to the lower orders. A null text is an empty one. Without any text, every token is equally likely.
+    Every token that occurs more than once has an id. At most ``frequent_words`` of them are broadcast and the rest are
+    joined, which changes no result. Tokens seen once stand in for unseen ones: they are counted by their shape, and
+    each has an equal share of its chance. Longer n-grams that occur fewer than ``min_count`` times are counted but not
+    listed, and their mass goes to the lower orders. A null text is an empty one. Without any text, every token is
+    equally likely.
     """
-    bits = 63 // max(order, 1) if token_bits is None else token_bits
-    if order < 2 or order * bits > 63 or 2**bits < RESERVED_IDS:
-        raise ValueError(f"{order} tokens of {bits} bits make no n-gram that fits 63 bits")
+    if order < 2:
+        raise ValueError(f"the order must be at least 2, not {order}")
     with staging(trusted.sparkSession, "language-model") as keep:
         with staging(trusted.sparkSession, "ngram-counts") as keep_counts:
-            texts = materialize(texts_of(trusted).select("text"), "trusted")
-            census = take_census(texts, order, bits)
+            texts = materialize(texts_of(trusted), "trusted")
+            census = take_census(texts, order, frequent_words)
             counts = keep_counts(count_ngrams(texts, census, min_count))
         return LanguageModel(census.alphabet, keep(_estimate(_discounted(counts, order), census)))
 
@@ -68,48 +68,50 @@ def discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, ...]:
     return estimates if min(estimates) > 0 else _DEFAULT_DISCOUNTS
 
 
+def _context(order: int) -> list[str]:
+    """Name the columns of an n-gram's context. That of a unigram is its padding."""
+    return token_columns(max(order, 2))[1:]
+
+
 def _contexts(counted: dict[int, DataFrame], order: int, alphabet: Alphabet) -> DataFrame:
-    """Store the ``total`` count and the ``back_off`` weight of each ``context`` with a listed n-gram of this order."""
-    totals = counted[order].groupBy(F.shiftright("gram", alphabet.bits).alias("context"))
+    """Store the ``total`` count and the ``back_off`` weight of each context with a listed n-gram of this order."""
+    context = _context(order)
+    totals = counted[order].groupBy(context)
     totals = totals.agg(F.expr("sum(count * n_grams) as total"), F.expr("sum(kept) as kept")).where("kept > 0")
     if order == alphabet.order:
-        shorter = counted[order - 1].where("occurrences > 0").selectExpr("gram as context", "occurrences as total")
-        totals = totals.drop("total").join(shorter, "context")
-    return materialize(totals.selectExpr("context", "total", "1 - kept / total as back_off"), "contexts")
+        shorter = counted[order - 1].where("occurrences > 0").select(*token_columns(order - 1), "occurrences")
+        totals = totals.drop("total").join(shorter.toDF(*context, "total"), context)
+    return materialize(totals.selectExpr(*context, "total", "1 - kept / total as back_off"), "contexts")
 
 
 def _estimate(counted: dict[int, DataFrame], census: Census) -> DataFrame:
     spark, alphabet = counted[1].sparkSession, census.alphabet
-
-    def suffix(order: int) -> Column:
-        return F.col("gram").bitwiseAND(alphabet.mask(order))
-
-    context = F.shiftright("gram", alphabet.bits)
+    tokens = token_columns(alphabet.order)
     contexts = for_each(spark, counted, lambda order: _contexts(counted, order, alphabet))
-    every_id = spark.range(1, alphabet.size + 1).toDF("gram")
-    unigrams = every_id.join(counted[1], "gram", "left").fillna(0)
+    reserved = spark.range(1, RESERVED_IDS).toDF(tokens[0])
+    unigrams = reserved.join(counted[1], tokens[0], "full").fillna(0)
     levels = []
     for order in range(1, alphabet.order + 1):
+        gram, suffix = tokens[:order], tokens[: order - 1]
         listed = counted[order].where("kept > 0") if order > 1 else unigrams
-        level = listed.withColumns({"context": context, "suffix": suffix(order - 1)})
-        level = level.join(contexts[order], "context", "left").fillna({"total": 1, "back_off": 1.0})
+        level = listed.join(contexts[order], _context(order), "left").fillna({"total": 1, "back_off": 1.0})
         if levels:
-            level = level.join(levels[-1].selectExpr("gram as suffix", "chance", "balance"), "suffix")
+            level = level.join(levels[-1].select(*suffix, "chance", "balance"), suffix)
         else:
             # No n-gram opens the empty context, so a unigram must not be credited with sparing it.
             level = level.withColumns({"chance": F.lit(1 / alphabet.size), "balance": F.log("back_off")})
         opens = F.lit(1.0)
         if order < alphabet.order:
-            level = level.join(contexts[order + 1].selectExpr("context as gram", "back_off as opens"), "gram", "left")
+            level = level.join(contexts[order + 1].drop("total").toDF(*gram, "opens"), gram, "left")
             opens = F.coalesce("opens", opens)
         chance = F.expr("kept / total + back_off * chance")
         balance = F.col("balance") + F.log(opens) - F.log("back_off")
         level = level.withColumns({"order": F.lit(order), "chance": chance, "balance": balance})
-        levels.append(materialize(level.select("gram", "order", "occurrences", "chance", "balance"), "chances"))
+        levels.append(materialize(level.select(*gram, "order", "occurrences", "chance", "balance"), "chances"))
     # Were a shape as likely as all its tokens together, a text of nothing but unknown words would look fluent.
-    sharing = F.when(suffix(1).between(UNKNOWN, RESERVED_IDS - 1), math.log1p(census.unlisted)).otherwise(0.0)
+    sharing = F.when(F.col(tokens[0]).between(UNKNOWN, RESERVED_IDS - 1), math.log1p(census.unlisted)).otherwise(0.0)
     weight = F.rint((F.log("chance") + F.col("balance") - sharing) * UNITS_PER_NAT).cast("bigint")
-    return union_all(levels).select("gram", "order", "occurrences", weight.alias("weight"))
+    return union_all(levels).select(*tokens, "order", "occurrences", weight.alias("weight")).fillna(0, tokens)
 
 
 def _discounted(counts: DataFrame, highest: int) -> dict[int, DataFrame]:

@@ -17,34 +17,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chronolake.llm import parcels
-from chronolake.llm.arrays import hashes_of
-from chronolake.llm.ngrams import RESERVED_IDS, Alphabet, ngrams_of, split_tokens
+from chronolake.llm.arrays import hashes_of, leading_hashes
+from chronolake.llm.ngrams import RESERVED_IDS, Alphabet, ngrams_of, split_tokens, token_columns, with_rare_words
 from chronolake.llm.tasks import Rows, map_chunks, map_rows
 from chronolake.operators.frames import union_all
 from chronolake.scratch import materialize
 from chronolake.session import shuffle_partitions
 
+FREQUENT_WORDS = 2**21 - RESERVED_IDS
 _TEXT_PER_CHUNK = 2**22
 _TOKENS_PER_SHARD = 2**20
 _GRAMS_PER_BLOCK = 2**16
-# A parcel's records are an n-gram, its count and its occurrences.
+# A parcel's records are the tokens of an n-gram, its count and its occurrences.
 _PARCELS = "shard int, records binary"
-_COUNTS = "gram bigint, count bigint, occurrences bigint, n_grams bigint"
 
 
 class Census(NamedTuple):
-    """The ``alphabet`` of some texts, the number of their ``tokens``, and how many distinct ones are ``unlisted``."""
+    """The ``alphabet`` of some texts, the number of their ``tokens``, and how many distinct ones are ``unlisted``.
+
+    ``rare_words`` has the ids that the alphabet does not broadcast.
+    """
 
     alphabet: Alphabet
     tokens: int
     unlisted: int
+    rare_words: DataFrame
 
 
-def take_census(texts: DataFrame, order: int, bits: int) -> Census:
-    """Give an id to every token that occurs more than once, the most frequent first and ties by their hash.
+def take_census(texts: DataFrame, order: int, frequent_words: int = FREQUENT_WORDS) -> Census:
+    """Give an id to every token that occurs more than once, however many those are.
 
-    Should those outnumber the ``2**bits`` ids, the count that a token needs rises until they fit. That bounds the
-    broadcast, which has eight bytes per id however long the tokens are.
+    At most ``frequent_words`` of them are numbered, the most frequent first and ties by their hash. That bounds the
+    broadcast, which has eight bytes per word however long it is. The others stay in a table.
     """
 
     def count_tokens(chunk: pa.RecordBatch) -> tuple:
@@ -55,15 +59,17 @@ def take_census(texts: DataFrame, order: int, bits: int) -> Census:
     counts = materialize(counts.groupBy("token").agg(F.sum("uses").alias("uses")), "tokens")
     histogram = counts.groupBy("uses").count().toArrow().sort_by([("uses", "descending")])
     uses, distinct = (column.to_numpy() for column in histogram.columns)
-    is_rare = (uses == 1) | (np.cumsum(distinct) > 2**bits - RESERVED_IDS)
-    listed = counts.where(F.col("uses") > int(uses[is_rare].max(initial=0))).toArrow()
-    words = pd.Index(listed.sort_by([("uses", "descending"), ("token", "ascending")])["token"].to_numpy())
-    alphabet = Alphabet(texts.sparkSession.sparkContext.broadcast(words), RESERVED_IDS - 1 + len(words), order, bits)
-    return Census(alphabet, int(uses @ distinct), int(distinct[is_rare].sum()))
+    most_rare_uses = int(uses[np.cumsum(distinct) > frequent_words].max(initial=1))
+    frequent = counts.where(F.col("uses") > most_rare_uses).toArrow()
+    words = pd.Index(frequent.sort_by([("uses", "descending"), ("token", "ascending")])["token"].to_numpy())
+    numbered, size = RESERVED_IDS - 1 + len(words), RESERVED_IDS - 1 + int(distinct[uses > 1].sum())
+    alphabet = Alphabet(texts.sparkSession.sparkContext.broadcast(words), numbered, size, order)
+    rare_words = counts.where(F.col("uses").between(2, most_rare_uses)).select("token")
+    return Census(alphabet, int(uses @ distinct), int(distinct[uses == 1].sum()), rare_words)
 
 
 def count_ngrams(texts: DataFrame, census: Census, min_count: int) -> DataFrame:
-    """Return each ``gram`` with its ``count``, ``occurrences`` and ``order``, and the ``n_grams`` that the row is for.
+    """Return each n-gram with its ``count``, ``occurrences`` and ``order``, and the ``n_grams`` that the row is for.
 
     Above the unigrams, those with fewer than ``min_count`` occurrences are pooled by count, in rows without occurrences
     whose last token is 0. A pool keeps its context, but for the highest order: there the total of a context is simply
@@ -72,38 +78,41 @@ def count_ngrams(texts: DataFrame, census: Census, min_count: int) -> DataFrame:
     alphabet = census.alphabet
     shards = max(shuffle_partitions(texts.sparkSession), census.tokens // _TOKENS_PER_SHARD)
 
-    def addressed(table: np.ndarray) -> Iterator[tuple]:
-        return zip(*((shard, parcels.pack(part)) for shard, part in parcels.dealt(table, table[0], shards)))
+    def addressed(grams: np.ndarray, occurrences: np.ndarray) -> Iterator[tuple]:
+        table = parcels.added([np.vstack([grams, np.ones_like(occurrences), occurrences])], len(grams))
+        parts = parcels.dealt(table, leading_hashes(table[: len(grams)])[-1], shards)
+        return zip(*((shard, parcels.pack(part)) for shard, part in parts))
 
     def of_texts(chunk: pa.RecordBatch) -> Iterator[tuple]:
-        grams, counts = np.unique(ngrams_of(chunk["text"], alphabet, is_trusted=True)[0], return_counts=True)
-        return addressed(np.stack([grams, counts, counts]))
+        grams, _ = ngrams_of(chunk, alphabet, is_trusted=True)
+        return addressed(grams, np.ones_like(grams[0]))
 
     def of_suffixes(order: int, chunk: pa.RecordBatch) -> Iterator[tuple]:
-        grams, _, occurrences = _records(chunk)
-        return addressed(parcels.added([np.stack([grams & alphabet.mask(order), np.ones_like(grams), occurrences])]))
+        table = _records(chunk)
+        return addressed(table[:order], table[-1])
 
     def as_rows(order: int, chunk: pa.RecordBatch) -> np.ndarray:
-        grams, counts, occurrences = _records(chunk)
-        is_rare = occurrences < (min_count if order > 1 else 1)
-        pools = grams & (~alphabet.mask(1) if order < alphabet.order else 0)
-        tables = [np.stack([grams, counts, occurrences, np.ones_like(grams)])[:, ~is_rare]]
-        for count in np.unique(counts[is_rare]):
-            pool, sizes = np.unique(pools[is_rare & (counts == count)], return_counts=True)
-            tables.append(np.stack([pool, np.full_like(pool, count), np.zeros_like(pool), sizes]))
-        return np.ascontiguousarray(np.concatenate(tables, axis=1))
-
+        table = _records(chunk)
+        is_rare = table[-1] < (min_count if order > 1 else 1)
+        table = np.vstack([table, np.ones_like(table[0])])
+        pools = table[:, is_rare]
+        pools[: 1 if order < alphabet.order else order] = pools[-2] = 0
+        return np.ascontiguousarray(np.hstack([table[:, ~is_rare], parcels.added([pools], order + 1)]))
+
+    texts = with_rare_words(texts, alphabet, census.rare_words)
     counted, sightings = [], map_chunks(texts, _PARCELS, of_texts, size=_TEXT_PER_CHUNK)
     for order in range(alphabet.order, 0, -1):
-        blocks = materialize(map_rows(sightings.repartitionById(shards, "shard"), "records binary", _summed), "ngrams")
-        counts = map_chunks(blocks, _COUNTS, partial(as_rows, order), by="records")
+        blocks = map_rows(sightings.repartitionById(shards, "shard"), "records binary", partial(_summed, order))
+        blocks = materialize(blocks, "ngrams")
+        schema = ", ".join(f"{name} bigint" for name in [*token_columns(order), "count", "occurrences", "n_grams"])
+        counts = map_chunks(blocks, schema, partial(as_rows, order), by="records")
         counted.append(counts.withColumn("order", F.lit(order)))
         sightings = map_chunks(blocks, _PARCELS, partial(of_suffixes, order - 1), by="records")
-    return union_all(counted)
+    return union_all(counted).fillna(0)
 
 
-def _summed(rows: Rows) -> Iterator[tuple]:
-    table = parcels.total((row.records for row in rows), fields=3)
+def _summed(order: int, rows: Rows) -> Iterator[tuple]:
+    table = parcels.total((row.records for row in rows), fields=order + 2, keys=order)
     for start in range(0, table.shape[1], _GRAMS_PER_BLOCK):
         yield (parcels.pack(table[:, start : start + _GRAMS_PER_BLOCK]),)
 

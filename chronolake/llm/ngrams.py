@@ -1,8 +1,8 @@
 """The tokens and n-grams of the quality model, for the texts of one task.
 
 A token is a word in its own case, a run of signs, or a line break. Words outside the vocabulary stand for their shape,
-so that a rare name is unremarkable while shouting or a row of signs is not. An n-gram is one integer that holds the ids
-of its tokens, the last in the lowest bits; no id is 0, so n-grams of different orders never coincide.
+so that a rare name is unremarkable while shouting or a row of signs is not. N-grams are the columns of a table of
+token ids, with the last token in the first row. No id is 0, which pads the n-grams of lower orders.
 """
 
 from __future__ import annotations
@@ -14,8 +14,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chronolake.llm.arrays import Words, cut_bytes, flat_bytes, hashes_of
+from chronolake.llm.tasks import map_chunks
+from chronolake.scratch import materialize
 
 BOUNDARY, UNKNOWN, _FIRST_SHAPE = 1, 2, 3
 _SHAPE_TESTS = ("utf8_is_digit", "utf8_is_lower", "utf8_is_title", "utf8_is_upper", "utf8_is_alnum")
@@ -32,19 +36,21 @@ _BYTE_CLASSES = bytes(
 
 
 class Alphabet(NamedTuple):
-    """The ids from 1 to ``size``, and the ``order`` and ``bits`` per token of the n-grams.
+    """The ``size`` token ids of a model, however many they are, and the ``order`` of its n-grams.
 
-    ``words`` holds an index of the hashes of the tokens that have an id of their own, in the order of those ids.
+    The reserved ids and the most frequent words go from 1 to ``numbered``; ``words`` holds an index of those words'
+    hashes, in the order of their ids. Any other word of the vocabulary is a rare word, and its id is its hash.
     """
 
     words: Broadcast
+    numbered: int
     size: int
     order: int
-    bits: int
 
-    def mask(self, order: int) -> int:
-        """Return the bits of an n-gram that hold its last ``order`` tokens."""
-        return (1 << self.bits * order) - 1
+
+def token_columns(order: int) -> list[str]:
+    """Name the columns that hold an n-gram, from its last token backwards."""
+    return [f"token_{back}" for back in range(order)]
 
 
 def split_tokens(texts: pa.Array) -> Words:
@@ -60,28 +66,47 @@ def split_tokens(texts: pa.Array) -> Words:
     return Words(tokens.dictionary.cast(pa.string()), tokens.indices.to_numpy(), offsets)
 
 
-def ngrams_of(texts: pa.Array, alphabet: Alphabet, is_trusted: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """Return the n-grams of some texts end to end, and how many each text has.
+def with_rare_words(texts: DataFrame, alphabet: Alphabet, rare_words: DataFrame) -> DataFrame:
+    """Give each text those of the ``rare_words``, a column of ids, that occur in it. This is a join of any size."""
+    if alphabet.numbered == alphabet.size:
+        return texts.withColumn("rare_words", F.lit(None).cast("array<bigint>"))
+
+    def unnumbered(chunk: pa.RecordBatch) -> tuple:
+        tokens = split_tokens(chunk["text"])
+        hashes = hashes_of(tokens.distinct).view(np.int64)
+        is_open = (alphabet.words.value.get_indexer(hashes) < 0)[tokens.codes]
+        return np.repeat(chunk["asker"].to_numpy(), np.diff(tokens.offsets))[is_open], hashes[tokens.codes[is_open]]
+
+    # Texts that share this hash only get some words that they have no use for.
+    texts = texts.withColumn("asker", F.xxhash64("doc_id", "text"))
+    asked = map_chunks(texts, "asker bigint, token bigint", unnumbered)
+    found = asked.join(rare_words.toDF("token"), "token", "left_semi")
+    found = materialize(found.groupBy("asker").agg(F.collect_set("token").alias("rare_words")), "rare-words")
+    return texts.join(found, "asker", "left").drop("asker")
+
+
+def ngrams_of(texts: pa.RecordBatch, alphabet: Alphabet, is_trusted: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Return the n-grams of some rows of ``with_rare_words`` end to end, and how many each text has.
 
     A text is read between two runs of ``order - 1`` boundaries, so it begins and ends in the same context. Trusted
     text is never taken to be stuck on a word, so a model does not learn to expect that.
     """
-    tokens, gap = split_tokens(texts), alphabet.order - 1
+    tokens, gap = split_tokens(texts["text"]), alphabet.order - 1
     codes = np.insert(tokens.codes, np.repeat(tokens.offsets, gap), -1)
-    ids = np.append(_ids_of(tokens.distinct, alphabet), BOUNDARY)[codes]
+    ids = np.append(_ids_of(tokens.distinct, alphabet, texts["rare_words"].flatten().to_numpy()), BOUNDARY)[codes]
     if not is_trusted:
         repeats = [codes == np.roll(codes, back) for back in range(1, _LONGEST_REPEAT + 1)]
         ids[np.all([codes >= 0, *repeats], axis=0)] = UNKNOWN
 
-    grams = np.zeros(len(ids) - gap, np.int64)
-    for step in range(alphabet.order):
-        grams = grams << alphabet.bits | ids[step : step + len(grams)]
+    grams = np.stack([ids[gap - back : len(ids) - back] for back in range(alphabet.order)])
     return grams, np.diff(tokens.offsets) + gap
 
 
-def _ids_of(tokens: pa.Array, alphabet: Alphabet) -> np.ndarray:
-    ids = RESERVED_IDS + alphabet.words.value.get_indexer(hashes_of(tokens).view(np.int64))
-    is_unlisted = ids < RESERVED_IDS
+def _ids_of(tokens: pa.Array, alphabet: Alphabet, rare_words: np.ndarray) -> np.ndarray:
+    hashes = hashes_of(tokens).view(np.int64)
+    ranks = alphabet.words.value.get_indexer(hashes)
+    ids = np.where(ranks < 0, hashes, RESERVED_IDS + ranks)
+    is_unlisted = (ranks < 0) & ~np.isin(hashes, rare_words)
     ids[is_unlisted] = _shapes_of(tokens.filter(is_unlisted))
     return ids
 

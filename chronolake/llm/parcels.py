@@ -4,11 +4,13 @@ A corpus has about as many n-grams as words, and a shuffle row for each would be
 they travel in parcels: one row with the compressed columns of all that a chunk of work has for a shard.
 
 Inside a task, a table of records is a two-dimensional array of integers: one row per field, the first being the key.
+Where a function takes ``keys``, that many leading fields make up the key.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -42,29 +44,38 @@ def dealt(table: np.ndarray, keys: np.ndarray, shards: int) -> Iterator[tuple[in
         yield int(shard[order[start]]), table.take(order[start:end], axis=1)
 
 
-def added(tables: list[np.ndarray]) -> np.ndarray:
+def ordered(table: np.ndarray, keys: int = 1) -> np.ndarray:
+    """Sort records by their key. Fields that fit one integer together are sorted as that, which is faster."""
+    bits = 63 // keys
+    if keys > 1 and (table[:keys] >> bits).any():
+        return table.take(np.lexsort(table[:keys][::-1]), axis=1)
+    return table.take(np.argsort(reduce(lambda high, low: high << bits | low, table[:keys])), axis=1)
+
+
+def added(tables: list[np.ndarray], keys: int = 1) -> np.ndarray:
     """Return one record per key, in the order of the keys, with the sums of the other fields."""
-    table = np.concatenate(tables, axis=1)
-    table = table.take(np.argsort(table[0]), axis=1)
-    starts = run_starts(table[0])
-    return np.vstack([table[0, starts], np.add.reduceat(table[1:], starts, axis=1)])
+    table = ordered(np.concatenate(tables, axis=1), keys)
+    begins = np.ones(table.shape[1], bool)
+    begins[1:] = (table[:keys, 1:] != table[:keys, :-1]).any(axis=0)
+    starts = np.flatnonzero(begins)
+    return np.vstack([table[:keys].take(starts, axis=1), np.add.reduceat(table[keys:], starts, axis=1)])
 
 
-def subtotals(tables: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+def subtotals(tables: Iterable[np.ndarray], keys: int = 1) -> Iterator[np.ndarray]:
     """Add up tables, a bounded number of records at a time. A key may come again in a later result."""
     waiting, size = [], 0
     for table in tables:
         waiting.append(table)
         if (size := size + table.shape[1]) >= RECORDS_AT_ONCE:
-            yield added(waiting)
+            yield added(waiting, keys)
             waiting, size = [], 0
     if size:
-        yield added(waiting)
+        yield added(waiting, keys)
 
 
-def total(parcels: Iterable[bytes], fields: int) -> np.ndarray:
+def total(parcels: Iterable[bytes], fields: int, keys: int = 1) -> np.ndarray:
     """Add up any number of packed tables, in memory that grows only with their distinct keys."""
     sums = np.zeros((fields, 0), np.int64)
-    for table in subtotals(map(unpack, parcels)):
-        sums = added([sums, table]) if sums.size else table
+    for table in subtotals(map(unpack, parcels), keys):
+        sums = added([sums, table], keys) if sums.size else table
     return sums

@@ -1,9 +1,10 @@
 """Per-document perplexity by a sharded join of the documents' n-grams with a model of any size.
 
-Unigrams and the most frequent n-grams are broadcast, and give every position a first weight where the text is read. All
+The most frequent words and n-grams are broadcast, and give every position a first weight where the text is read. All
 other n-grams, the model's and the documents' alike, go to the shard of their shortest suffix that is not broadcast. So
 one shard holds all that a position can still match, and nothing that is frequent in the model is a key. Each shard
-reports by how much its matches change a document's weight, and these tallies are added up by document.
+reports by how much its matches change a document's weight, and these tallies are added up by document. Within a
+shard or the broadcast, an n-gram is found by a 64-bit hash of its tokens.
 """
 
 from __future__ import annotations
@@ -20,11 +21,11 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chronolake.llm.arrays import offsets_of, run_starts
+from chronolake.llm.arrays import leading_hashes, offsets_of, run_starts
 from chronolake.llm.corpus import named_texts_of
 from chronolake.llm.kneser_ney import UNITS_PER_NAT, LanguageModel
-from chronolake.llm.ngrams import Alphabet, ngrams_of
-from chronolake.llm.parcels import RECORDS_AT_ONCE, dealt, pack, subtotals, total, unpack
+from chronolake.llm.ngrams import Alphabet, ngrams_of, token_columns, with_rare_words
+from chronolake.llm.parcels import RECORDS_AT_ONCE, dealt, ordered, pack, subtotals, total, unpack
 from chronolake.llm.staging import staged
 from chronolake.llm.tasks import Rows, map_chunks, map_rows
 from chronolake.operators.frames import union_all
@@ -49,19 +50,24 @@ def perplexities(
     The perplexity is null for a text that is null or has no tokens. A repeated row counts once, rows without an id are
     left out, other columns are ignored, and an empty table gives an empty result.
 
-    Beside the unigrams, at most ``frequent_grams`` n-grams of each order are broadcast. The documents take turns in
-    ``sweeps`` joins, each of which scans the table and needs that share of the shuffle space. Neither changes a result.
+    Beside the numbered words, at most ``frequent_grams`` n-grams of each order are broadcast. The documents take turns
+    in ``sweeps`` joins, each of which scans the table and needs that share of the shuffle space. Neither changes a
+    result.
     """
+    tokens = token_columns(model.alphabet.order)
+    is_numbered = F.col(tokens[0]).between(1, model.alphabet.numbered)
     is_unigram = F.col("order") == 1
     size, positions = model.grams.agg(F.count("*"), F.sum(F.when(is_unigram, F.col("occurrences")))).first()
-    is_common = is_unigram | (F.col("occurrences") * float(frequent_grams) > positions)
+    is_common = (is_unigram & is_numbered) | (F.col("occurrences") * float(frequent_grams) > positions)
     shards = max(shuffle_partitions(docs.sparkSession), size // _GRAMS_PER_SHARD)
-    router = _Router(model.alphabet, _broadcast(model.grams.where(is_common), model.alphabet), shards)
+    router = _Router(model.alphabet, _broadcast(model.grams.where(is_common).select(*tokens, "weight")), shards)
+    rare_words = model.grams.where(is_unigram & ~is_numbered).select(tokens[0])
 
-    listed = model.grams.where(~is_common).select("gram", "weight")
+    listed = model.grams.where(~is_common).select(*tokens, "weight")
     listed, tallies = map_chunks(listed, _PARCELS, router.deal_model, by=None, size=RECORDS_AT_ONCE), []
     for sweep in range(sweeps):
         due = named_texts_of(docs).where(F.pmod(F.hash("doc_id"), F.lit(sweeps)) == sweep)
+        due = with_rare_words(due, model.alphabet, rare_words)
         met = listed.union(map_chunks(due, _PARCELS, router.ask)).repartitionById(shards, "shard")
         tallies.append(materialize(map_rows(met.sortWithinPartitions("kind"), _PARCELS, router.answer), "tallies"))
 
@@ -72,7 +78,7 @@ def perplexities(
 
 
 class _Router(NamedTuple):
-    """The steps of the join. ``common`` holds the unigrams' weights by id, and a series of the frequent n-grams'."""
+    """The steps of the join. ``common`` holds a series of the frequent n-grams' weights by their hashes."""
 
     alphabet: Alphabet
     common: Broadcast
@@ -80,32 +86,33 @@ class _Router(NamedTuple):
 
     def deal_model(self, chunk: pa.RecordBatch) -> Iterator[tuple]:
         """Send n-grams of the model to their shards, each with what it adds to the first weight."""
-        grams, weights = (column.to_numpy() for column in chunk.sort_by("gram").columns)
-        first, keys = self._first_weights(grams)
-        parts = dealt(np.stack([grams, weights - first]), keys, self.shards)
+        table = ordered(np.stack([column.to_numpy() for column in chunk.columns]), self.alphabet.order)
+        first, keys = self._first_weights(table[:-1])
+        table[-1] -= first
+        parts = dealt(table, keys, self.shards)
         return zip(*((shard, _MODEL, pack(part)) for shard, part in parts))
 
     def ask(self, chunk: pa.RecordBatch) -> Iterator[tuple]:
         """Tally the first weights of some texts, and send the n-grams that may match more to their shards."""
-        (grams, lengths), doc_ids = ngrams_of(chunk["text"], self.alphabet), chunk["doc_id"].to_numpy()
+        (grams, lengths), doc_ids = ngrams_of(chunk, self.alphabet), chunk["doc_id"].to_numpy()
         first, keys = self._first_weights(grams)
         tallies = np.stack([doc_ids, np.add.reduceat(first, offsets_of(lengths)[:-1]), lengths, np.ones_like(lengths)])
         is_open = keys != 0
-        parts = dealt(np.stack([np.repeat(doc_ids, lengths)[is_open], grams[is_open]]), keys[is_open], self.shards)
+        questions = np.vstack([np.repeat(doc_ids, lengths), grams]).compress(is_open, axis=1)
+        parts = dealt(questions, keys[is_open], self.shards)
         return zip(*self._to_documents([tallies]), *((shard, _QUESTIONS, pack(part)) for shard, part in parts))
 
     def answer(self, parcels: Rows) -> Iterator[tuple]:
         """Join what a shard has got, and send the tallies on."""
-        return self._to_documents(_joined(parcels, self.alphabet))
+        return self._to_documents(_joined(parcels))
 
     def _first_weights(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Return the weight of each n-gram's longest broadcast suffix, and the next longer suffix or else 0."""
-        unigrams, frequent = self.common.value
-        weights, keys = unigrams[(grams & self.alphabet.mask(1)) - 1], np.zeros_like(grams)
-        matching = np.arange(len(grams))
-        for order in range(2, self.alphabet.order + 1):
-            keys[matching] = suffixes = grams[matching] & self.alphabet.mask(order)
-            is_frequent, longer = _look_up(frequent, suffixes)
+        """Return the weight of each n-gram's longest broadcast suffix, and the next longer one's hash. None is 0."""
+        weights, keys = np.zeros((2, grams.shape[1]), np.int64)
+        matching = np.arange(grams.shape[1])
+        for hashes in leading_hashes(grams):
+            keys[matching] = suffixes = hashes[matching]
+            is_frequent, longer = _look_up(self.common.value, suffixes)
             matching = matching[is_frequent]
             weights[matching], keys[matching] = longer, 0
         return weights, keys
@@ -115,32 +122,35 @@ class _Router(NamedTuple):
             yield from ((shard, _TALLIES, pack(part)) for shard, part in dealt(table, table[0], self.shards))
 
 
-def _broadcast(common: DataFrame, alphabet: Alphabet) -> Broadcast:
-    table = common.select("gram", "weight").toArrow().sort_by("gram")
-    grams, weights = (column.to_numpy() for column in table.columns)
-    frequent = pd.Series(weights[alphabet.size :], grams[alphabet.size :])
-    return common.sparkSession.sparkContext.broadcast((weights[: alphabet.size], frequent))
+def _broadcast(common: DataFrame) -> Broadcast:
+    table = np.stack([column.to_numpy() for column in common.toArrow().columns])
+    return common.sparkSession.sparkContext.broadcast(_by_hash([table]))
+
+
+def _by_hash(tables: Iterable[np.ndarray]) -> pd.Series:
+    """Index the last field of some tables by the hash of the n-gram in the other fields."""
+    hashes, values = np.hstack([np.stack([leading_hashes(table[:-1])[-1], table[-1]]) for table in tables])
+    return pd.Series(values, hashes)
 
 
-def _joined(parcels: Rows, alphabet: Alphabet) -> Iterator[np.ndarray]:
+def _joined(parcels: Rows) -> Iterator[np.ndarray]:
     """Hold a shard's part of the model, stream the questions past it, and yield tallies."""
     listed = pd.Series([], np.zeros(0, np.int64), np.int64)
     for kind, of_kind in groupby(parcels, attrgetter("kind")):
         tables = (unpack(parcel.records) for parcel in of_kind)
         if kind == _MODEL:
-            grams, changes = np.concatenate(list(tables), axis=1)
-            listed = pd.Series(changes, grams)
+            listed = _by_hash(tables)
         elif kind == _QUESTIONS:
-            yield from (_changes(listed, alphabet, *questions) for questions in tables)
+            yield from (_changes(listed, questions[0], questions[1:]) for questions in tables)
         else:
             yield from tables
 
 
-def _changes(listed: pd.Series, alphabet: Alphabet, doc_ids: np.ndarray, grams: np.ndarray) -> np.ndarray:
+def _changes(listed: pd.Series, doc_ids: np.ndarray, grams: np.ndarray) -> np.ndarray:
     """Tally by document what the longest listed suffix of each n-gram adds to its first weight."""
-    changes, starts = np.zeros_like(grams), run_starts(doc_ids)
-    for order in range(2, alphabet.order + 1):
-        is_listed, longer = _look_up(listed, grams & alphabet.mask(order))
+    changes, starts = np.zeros_like(doc_ids), run_starts(doc_ids)
+    for suffixes in leading_hashes(grams):
+        is_listed, longer = _look_up(listed, suffixes)
         changes[is_listed] = longer
     return np.stack([doc_ids[starts], np.add.reduceat(changes, starts), *np.zeros((2, len(starts)), np.int64)])
 

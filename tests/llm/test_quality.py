@@ -92,14 +92,26 @@ def test_junk_goes_and_each_language_is_judged_by_its_own_limit(spark):
     assert foreign_limit > limit == pytest.approx(3 * statistics.median(others), rel=1e-3)
 
 
-def test_every_repeated_word_has_an_id_and_the_rarest_yield_when_ids_run_out(spark):
+def test_every_repeated_word_has_an_id_however_few_are_broadcast(spark):
     def listed(prefix, count):
         return " ".join(f"{prefix}{number}" for number in range(count))
 
     texts = documents(spark, [listed("a", 100)] * 3 + [listed("b", 70_000)] * 2 + [listed("c", 50)]).select("text")
-    for bits, with_ids in ((21, 70_100), (13, 100)):
-        alphabet, tokens, unlisted = take_census(texts, 3, bits)
-        assert (alphabet.size - RESERVED_IDS + 1, tokens, unlisted) == (with_ids, 140_350, 70_150 - with_ids)
+    for frequent_words, broadcast in ((2**21, 70_100), (2**13, 100)):
+        alphabet, tokens, unlisted, rare_words = take_census(texts, 3, frequent_words)
+        assert (alphabet.size - RESERVED_IDS + 1, tokens, unlisted) == (70_100, 140_350, 50)
+        assert (len(alphabet.words.value), rare_words.count()) == (broadcast, 70_100 - broadcast)
+
+
+def test_words_beyond_the_broadcast_are_scored_as_in_the_textbook_model(spark):
+    trusted = [skewed_text(seed) for seed in range(150)]
+    texts = [*trusted[:5], *map(skewed_text, range(200, 230)), "a39 unseen b38", "unseen"]
+    model = train_language_model(documents(spark, trusted), frequent_words=10, min_count=1)
+    assert model.alphabet.numbered < RESERVED_IDS + 10 and model.alphabet.size == RESERVED_IDS - 1 + 80
+    expected = list(map(TextbookModel(trusted, 3, model.alphabet.size, 1).perplexity, texts))
+    for frequent_grams, sweeps in ((0, 1), (300, 2)):
+        scored = rows(perplexities(documents(spark, texts), model, frequent_grams, sweeps))
+        assert [value for *_, value in scored] == pytest.approx(expected, rel=1e-6)
 
 
 def test_unknown_words_and_rare_words_out_of_order_do_not_pass_for_fluent(spark):
