@@ -6,10 +6,11 @@ loses nothing, whereas a fixed share would always be cut from it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chronolake.llm.corpus import is_held_out, named_texts_of
+from chronolake.llm.corpus import is_held_out, named_texts_of, text_or_empty
+from chronolake.llm.exact_dedup import without_whitespace
 from chronolake.llm.joins import narrowed, only_kept, salted_join
 from chronolake.llm.kneser_ney import ORDER, train_language_model
 from chronolake.llm.perplexity import perplexities
@@ -30,8 +31,9 @@ def classify_quality(
     """Judge each row: ``doc_id``, ``lang``, ``n_tokens``, ``perplexity``, ``smoothed``, ``limit`` and ``kept``.
 
     The model learns from every document whose ``quality`` in ``labels`` is 1, but for a held-out fifth, and these are
-    ``trained_on``. A language's limit is ``tolerance`` times the ``quantile`` over all its other documents, since a
-    model flatters its own text. ``smoothed`` is the perplexity with ``PRIOR_TOKENS`` more tokens at that quantile.
+    ``trained_on``. A language's limit is ``tolerance`` times the ``quantile`` over its distinct texts, white space
+    apart, of which no copy was trained on, since a model flatters its own text. ``smoothed`` is the perplexity with
+    ``PRIOR_TOKENS`` more tokens at that quantile.
 
     A document is kept if that is at most the limit, and also if its language has none. One that is null or has no
     tokens has no perplexity and goes. Null is a language of its own, and a null label is no label. Without trusted text
@@ -41,15 +43,16 @@ def classify_quality(
     trusted = labels.where((F.col("quality") == 1) & ~is_held_out()).select(F.col("doc_id").cast("bigint")).distinct()
     texts = named_texts_of(docs)
     model = train_language_model(narrowed(texts, trusted).join(trusted, "doc_id", "left_semi"), order)
+    digest = F.unhex(F.sha2(without_whitespace(text_or_empty()), 256)).alias("digest")
     scored = (
-        docs.select(F.col("doc_id").cast("bigint"), F.col("lang").cast("string"))
+        docs.select(F.col("doc_id").cast("bigint"), F.col("lang").cast("string"), digest)
         .join(perplexities(texts, model), "doc_id")
         .join(trusted.withColumn("trained_on", F.lit(True)), "doc_id", "left")
         .fillna({"trained_on": False})
         .withColumn("language", F.array("lang"))
     )
     scored = materialize(scored, "perplexities")
-    limits = materialize(_quantiles(scored.where("not trained_on and perplexity is not null"), quantile), "quantiles")
+    limits = materialize(_quantiles(_unseen_texts(scored), quantile), "quantiles")
     judged = salted_join(scored, limits, "language", "doc_id", "left", sizes=limits)
     trust = F.col("n_tokens") / (F.col("n_tokens") + PRIOR_TOKENS)
     smoothed = F.col("quantile") * F.pow(F.col("perplexity") / F.col("quantile"), trust)
@@ -63,6 +66,13 @@ def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return only_kept(docs, classify_quality(docs, labels))
 
 
+def _unseen_texts(scored: DataFrame) -> DataFrame:
+    """Return one row per language and text with a perplexity, unless a copy in any language was trained on."""
+    texts = scored.where("perplexity is not null").groupBy("digest", "language")
+    texts = texts.agg(F.min("perplexity").alias("perplexity"), F.bool_or("trained_on").alias("trained_on"))
+    return texts.withColumn("seen", F.bool_or("trained_on").over(Window.partitionBy("digest"))).where("not seen")
+
+
 def _quantiles(scored: DataFrame, quantile: float) -> DataFrame:
     """Take each language's ``quantile`` over all its rows. Steps of 0.1 percent bound the aggregate's state."""
     step = F.percentile(F.round(F.log("perplexity") * _STEPS_PER_NAT), quantile)

@@ -92,6 +92,19 @@ def test_junk_goes_and_each_language_is_judged_by_its_own_limit(spark):
     assert foreign_limit > limit == pytest.approx(3 * statistics.median(others), rel=1e-3)
 
 
+def test_a_text_copied_over_a_third_of_the_rows_does_not_set_the_limit(spark):
+    # A language of 300 set phrases, made up for the test.
+    phrases = [" ".join(words(seed, 2)) for seed in range(300)]
+    copied, *others = (" ".join(random.Random(seed).choices(phrases, k=60)) for seed in range(201))
+    copies = [copied + " " * (number % 2 * number) for number in range(100)]
+    trusted = labels(spark, quality=dict.fromkeys([*range(180), *range(200, 220)], 1))
+    result = classify_quality(documents(spark, others + copies), trusted)
+
+    assert rows(result.groupBy("kept").count()) == [(True, 300)]
+    unseen = [value for (value,) in rows(result.where("doc_id < 200 and not trained_on"), "perplexity")]
+    assert rows(result.select("limit").distinct()) == [(pytest.approx(3 * statistics.median(unseen), rel=1e-3),)]
+
+
 def test_every_repeated_word_has_an_id_however_few_are_broadcast(spark):
     def listed(prefix, count):
         return " ".join(f"{prefix}{number}" for number in range(count))
