@@ -1,7 +1,8 @@
-"""Estimating an interpolated modified Kneser-Ney model (Chen and Goodman, 1998) with aggregates and joins.
+"""Estimating an interpolated modified Kneser-Ney model (Chen and Goodman, 1998) with sharded joins.
 
 Every order has its own discounts for counts of one, two and more. A context or a suffix has at most one listed n-gram
-per token id, which bounds the rows of a key in every join.
+per token id, which bounds the records of a key in every join. There are more n-grams than trusted words, so they are
+stored and joined in compressed blocks, with their chances as logarithms in whole units.
 
 The model is one table of n-grams. Each carries its log probability together with the back-off weights that it opens
 less those that it spares (Heafield, Koehn and Lavie, 2012). The log probability of a text is then a plain sum, over its
@@ -11,17 +12,33 @@ positions, of the ``weight`` of the longest n-gram that the table holds.
 from __future__ import annotations
 
 import math
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chronolake.llm import parcels
+from chronolake.llm.arrays import leading_hashes
 from chronolake.llm.corpus import texts_of
-from chronolake.llm.ngram_counts import FREQUENT_WORDS, Census, count_ngrams, take_census
-from chronolake.llm.ngrams import RESERVED_IDS, UNKNOWN, Alphabet, token_columns
+from chronolake.llm.ngram_counts import (
+    FREQUENT_WORDS,
+    Census,
+    blocks_of,
+    count_ngrams,
+    records_of,
+    shard_count,
+    take_census,
+)
+from chronolake.llm.ngrams import RESERVED_IDS, UNKNOWN, Alphabet
 from chronolake.llm.staging import staging
+from chronolake.llm.tasks import Rows, map_chunks, map_rows
 from chronolake.operators.frames import union_all
-from chronolake.parallel import for_each
 from chronolake.scratch import materialize
 
 ORDER = 3
@@ -29,25 +46,45 @@ ORDER = 3
 UNITS_PER_NAT = 2**24
 # The discounts of an order that has too few n-grams to estimate its own.
 _DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
+# Blocks of n-grams with their occurrences, count, and their context's total and back-off; or of contexts with the last.
+_SHARES = "records binary, order int, is_context boolean"
 
 
 class LanguageModel(NamedTuple):
-    """An alphabet, and a stored table of each n-gram's tokens with its ``order``, ``occurrences`` and ``weight``."""
+    """An alphabet, and stored ``blocks`` of one ``order`` each, from ``n_grams`` counted at so many ``positions``.
+
+    Their ``records`` are the tokens of an n-gram, padded to the highest order, its occurrences and its weight.
+    """
 
     alphabet: Alphabet
-    grams: DataFrame
+    blocks: DataFrame
+    n_grams: int
+    positions: int
+
+
+class _Order(NamedTuple):
+    """How many ``n_grams`` an order has, their ``total`` count, and what is ``taken`` from each count and in all."""
+
+    n_grams: int
+    total: int
+    taken: np.ndarray
+    taken_in_all: float
+
+    def kept(self, counts: np.ndarray) -> np.ndarray:
+        """Return what the discounts leave of some counts."""
+        return counts - self.taken[np.minimum(counts, 3)]
 
 
 def train_language_model(
-    trusted: DataFrame, order: int = ORDER, frequent_words: int = FREQUENT_WORDS, min_count: int = 2
+    trusted: DataFrame, order: int = ORDER, frequent_words: int = FREQUENT_WORDS, min_count: int = 1
 ) -> LanguageModel:
     """Estimate a model from the whole of all ``trusted`` documents. Its vocabulary and n-grams grow with them.
 
     Every token that occurs more than once has an id. At most ``frequent_words`` of them are broadcast and the rest are
     joined, which changes no result. Tokens seen once stand in for unseen ones: they are counted by their shape, and
-    each has an equal share of its chance. Longer n-grams that occur fewer than ``min_count`` times are counted but not
-    listed, and their mass goes to the lower orders. A null text is an empty one. Without any text, every token is
-    equally likely.
+    each has an equal share of its chance. By default every n-gram is listed. Given a ``min_count``, longer n-grams that
+    occur less often are counted but not listed, and their mass goes to the lower orders. A null text is an empty one.
+    Without any text, every token is equally likely.
     """
     if order < 2:
         raise ValueError(f"the order must be at least 2, not {order}")
@@ -55,8 +92,11 @@ def train_language_model(
         with staging(trusted.sparkSession, "ngram-counts") as keep_counts:
             texts = materialize(texts_of(trusted), "trusted")
             census = take_census(texts, order, frequent_words)
-            counts = keep_counts(count_ngrams(texts, census, min_count))
-        return LanguageModel(census.alphabet, keep(_estimate(_discounted(counts, order), census)))
+            counted = count_ngrams(texts, census)
+            orders = _summarised(counted)
+            shares = keep_counts(_shares(counted, orders, shard_count(census), min_count))
+        n_grams = sum(summary.n_grams for summary in orders.values())
+        return LanguageModel(census.alphabet, keep(_estimate(shares, orders, census)), n_grams, orders[order].total)
 
 
 def discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, ...]:
@@ -68,60 +108,118 @@ def discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, ...]:
     return estimates if min(estimates) > 0 else _DEFAULT_DISCOUNTS
 
 
-def _context(order: int) -> list[str]:
-    """Name the columns of an n-gram's context. That of a unigram is its padding."""
-    return token_columns(max(order, 2))[1:]
-
-
-def _contexts(counted: dict[int, DataFrame], order: int, alphabet: Alphabet) -> DataFrame:
-    """Store the ``total`` count and the ``back_off`` weight of each context with a listed n-gram of this order."""
-    context = _context(order)
-    totals = counted[order].groupBy(context)
-    totals = totals.agg(F.expr("sum(count * n_grams) as total"), F.expr("sum(kept) as kept")).where("kept > 0")
-    if order == alphabet.order:
-        shorter = counted[order - 1].where("occurrences > 0").select(*token_columns(order - 1), "occurrences")
-        totals = totals.drop("total").join(shorter.toDF(*context, "total"), context)
-    return materialize(totals.selectExpr(*context, "total", "1 - kept / total as back_off"), "contexts")
-
-
-def _estimate(counted: dict[int, DataFrame], census: Census) -> DataFrame:
-    spark, alphabet = counted[1].sparkSession, census.alphabet
-    tokens = token_columns(alphabet.order)
-    contexts = for_each(spark, counted, lambda order: _contexts(counted, order, alphabet))
-    reserved = spark.range(1, RESERVED_IDS).toDF(tokens[0])
-    unigrams = reserved.join(counted[1], tokens[0], "full").fillna(0)
-    levels = []
-    for order in range(1, alphabet.order + 1):
-        gram, suffix = tokens[:order], tokens[: order - 1]
-        listed = counted[order].where("kept > 0") if order > 1 else unigrams
-        level = listed.join(contexts[order], _context(order), "left").fillna({"total": 1, "back_off": 1.0})
-        if levels:
-            level = level.join(levels[-1].select(*suffix, "chance", "balance"), suffix)
-        else:
-            # No n-gram opens the empty context, so a unigram must not be credited with sparing it.
-            level = level.withColumns({"chance": F.lit(1 / alphabet.size), "balance": F.log("back_off")})
-        opens = F.lit(1.0)
-        if order < alphabet.order:
-            level = level.join(contexts[order + 1].drop("total").toDF(*gram, "opens"), gram, "left")
-            opens = F.coalesce("opens", opens)
-        chance = F.expr("kept / total + back_off * chance")
-        balance = F.col("balance") + F.log(opens) - F.log("back_off")
-        level = level.withColumns({"order": F.lit(order), "chance": chance, "balance": balance})
-        levels.append(materialize(level.select(*gram, "order", "occurrences", "chance", "balance"), "chances"))
+def _summarised(counted: dict[int, DataFrame]) -> dict[int, _Order]:
+    """Sum up each order and estimate its discounts."""
+
+    def histogram(order: int, chunk: pa.RecordBatch) -> tuple:
+        counts, n_grams = np.unique(records_of(chunk)[-2], return_counts=True)
+        return np.full_like(counts, order), np.minimum(counts, 5), n_grams, counts * n_grams
+
+    schema = "order bigint, count bigint, n_grams bigint, total bigint"
+    parts = (map_chunks(blocks, schema, partial(histogram, order), by="records") for order, blocks in counted.items())
+    how_many, totals, orders = defaultdict(Counter), Counter(), {}
+    for order, count, n_grams, total in union_all(parts).groupBy("order", "count").sum("n_grams", "total").collect():
+        how_many[order][count] = n_grams
+        totals[order] += total
+    for order in counted:
+        taken = np.array([0, *discounts(*(how_many[order][count] for count in range(1, 5)))])
+        taken_in_all = math.fsum(taken[min(count, 3)] * n_grams for count, n_grams in how_many[order].items())
+        orders[order] = _Order(how_many[order].total(), totals[order], taken, taken_in_all)
+    return orders
+
+
+def _shares(counted: dict[int, DataFrame], orders: dict[int, _Order], shards: int, min_count: int) -> DataFrame:
+    """Bring the n-grams of each context together, to find its total count and its back-off weight."""
+
+    def of_unigrams(chunk: pa.RecordBatch) -> Iterator[tuple]:
+        (tokens, counts, occurrences), total = records_of(chunk), orders[1].total
+        back_off = _in_units(orders[1].taken_in_all / total if total else 1.0)
+        of_context = (np.full_like(tokens, value) for value in (max(total, 1), back_off))
+        return zip(*blocks_of(np.stack([tokens, occurrences, counts, *of_context]), 1, False))
+
+    def of_contexts(order: int, counted: np.ndarray) -> Iterator[tuple]:
+        grams, (counts, occurrences) = np.split(parcels.ordered(counted, order), [order])
+        _, first, context = np.unique(leading_hashes(grams[1:])[-1], return_index=True, return_inverse=True)
+        is_listed, totals = occurrences >= min_count, np.bincount(context, counts).astype(np.int64)
+        back_offs = _in_units(np.bincount(context, counts - orders[order].kept(counts) * is_listed) / totals)
+        listed = np.vstack([grams, occurrences, counts, totals[context], back_offs[context]])
+        yield from blocks_of(listed.compress(is_listed, axis=1), order, False)
+        yield from blocks_of(parcels.ordered(np.vstack([grams[1:, first], back_offs]), order - 1), order - 1, True)
+
+    shares = [map_chunks(counted[1], _SHARES, of_unigrams, by="records")]
+    for order in range(2, len(counted) + 1):
+        shares.append(_joined(shards, _SHARES, partial(of_contexts, order), counted=(counted[order], slice(1, order))))
+    return union_all(shares)
+
+
+def _estimate(shares: DataFrame, orders: dict[int, _Order], census: Census) -> DataFrame:
+    """Interpolate each order with the one below. Until the highest is done, the others also keep their chances."""
+    highest, size = census.alphabet.order, census.alphabet.size
     # Were a shape as likely as all its tokens together, a text of nothing but unknown words would look fluent.
-    sharing = F.when(F.col(tokens[0]).between(UNKNOWN, RESERVED_IDS - 1), math.log1p(census.unlisted)).otherwise(0.0)
-    weight = F.rint((F.log("chance") + F.col("balance") - sharing) * UNITS_PER_NAT).cast("bigint")
-    return union_all(levels).select(*tokens, "order", "occurrences", weight.alias("weight")).fillna(0, tokens)
-
-
-def _discounted(counts: DataFrame, highest: int) -> dict[int, DataFrame]:
-    """Split the counts by order, and add what is ``kept`` of each after its discount: of a pool, nothing."""
-    count, by_order = F.col("count"), {}
-    sums = counts.where(count <= 4).groupBy("order", "count").sum("n_grams").collect()
-    how_many = {(order, value): n_grams for order, value, n_grams in sums}
-    for order in range(1, highest + 1):
-        once, twice, more = discounts(*(how_many.get((order, value), 0) for value in range(1, 5)))
-        discount = F.when(count == 1, once).when(count == 2, twice).otherwise(more)
-        kept = F.when(F.col("occurrences") > 0, count - discount).otherwise(0.0)
-        by_order[order] = counts.where(F.col("order") == order).withColumn("kept", kept)
-    return by_order
+    sharing = _in_units(1 + census.unlisted)
+
+    def weighed(
+        order: int, listed: np.ndarray, opened: np.ndarray | None = None, lower: np.ndarray | None = None
+    ) -> Iterator[tuple]:
+        grams, (occurrences, counts, totals, back_offs) = np.split(parcels.ordered(listed, order), [order])
+        if order == 1:
+            # No n-gram opens the empty context, so a unigram must not be credited with sparing it.
+            chances, balances = _in_units(1 / size), -sharing * ((grams[0] >= UNKNOWN) & (grams[0] < RESERVED_IDS))
+        else:
+            weights, chances = lower[-2:, _places(grams[:-1], lower)]
+            balances = weights - chances - back_offs
+        if opened is not None:
+            balances += np.append(opened[-1], 0)[_places(grams, opened)]
+        chances = _in_units(orders[order].kept(counts) / totals + np.exp((back_offs + chances) / UNITS_PER_NAT))
+        padding = np.zeros((highest - order, len(counts)), np.int64)
+        return blocks_of(np.vstack([grams, padding, occurrences, chances + balances, *[chances] * (order < highest)]))
+
+    def level(order: int, **lower: tuple[DataFrame, slice]) -> DataFrame:
+        of_order, key = shares.where(F.col("order") == order), slice(max(order - 1, 1))
+        own = {"listed": (of_order.where("not is_context"), key), "opened": (of_order.where("is_context"), key)}
+        return _joined(shard_count(census), "records binary", partial(weighed, order), **own, **lower)
+
+    def without_chances(chunk: pa.RecordBatch) -> Iterator[tuple]:
+        return zip(*blocks_of(records_of(chunk)[:-1]))
+
+    levels, current = [], level(1)
+    for order in range(2, highest + 1):
+        stored = materialize(current, "chances")
+        levels.append(map_chunks(stored, "records binary", without_chances, by="records"))
+        current = level(order, lower=(stored, slice(order - 1)))
+    return union_all(blocks.withColumn("order", F.lit(order)) for order, blocks in enumerate([*levels, current], 1))
+
+
+def _joined(shards: int, schema: str, step: Callable, **sides: tuple[DataFrame, slice]) -> DataFrame:
+    """Deal the records of each side's blocks by some of their fields, and give a step the tables of each shard.
+
+    A side without records in the shard is not passed, and a shard without any of the first side gives nothing.
+    """
+    first, parcel_schema = next(iter(sides)), "shard int, side string, records binary"
+
+    def deal(side: str, key: slice, chunk: pa.RecordBatch) -> Iterator[tuple]:
+        table = records_of(chunk)
+        parts = parcels.dealt(table, leading_hashes(table[key])[-1], shards)
+        return zip(*((shard, side, parcels.pack(parcels.ordered(part))) for shard, part in parts))
+
+    def meet(rows: Rows) -> Iterator[tuple]:
+        arrived = defaultdict(list)
+        for row in rows:
+            arrived[row.side].append(row.records)
+        if first in arrived:
+            yield from step(**{side: np.hstack(list(map(parcels.unpack, some))) for side, some in arrived.items()})
+
+    dealt = union_all(
+        map_chunks(blocks.select("records"), parcel_schema, partial(deal, side, key), by="records")
+        for side, (blocks, key) in sides.items()
+    )
+    return map_rows(dealt.repartitionById(shards, "shard"), schema, meet)
+
+
+def _places(grams: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Return which record of a table begins with each n-gram, or -1."""
+    return pd.Index(leading_hashes(table[: len(grams)])[-1]).get_indexer(leading_hashes(grams)[-1])
+
+
+def _in_units(values: np.ndarray | float) -> np.ndarray:
+    return np.rint(np.log(values) * UNITS_PER_NAT).astype(np.int64)

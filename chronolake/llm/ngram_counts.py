@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 
 from chronolake.llm import parcels
 from chronolake.llm.arrays import hashes_of, leading_hashes
-from chronolake.llm.ngrams import RESERVED_IDS, Alphabet, ngrams_of, split_tokens, token_columns, with_rare_words
+from chronolake.llm.ngrams import RESERVED_IDS, Alphabet, ngrams_of, split_tokens, with_rare_words
 from chronolake.llm.tasks import Rows, map_chunks, map_rows
-from chronolake.operators.frames import union_all
 from chronolake.scratch import materialize
 from chronolake.session import shuffle_partitions
 
@@ -68,18 +67,20 @@ def take_census(texts: DataFrame, order: int, frequent_words: int = FREQUENT_WOR
     return Census(alphabet, int(uses @ distinct), int(distinct[uses == 1].sum()), rare_words)
 
 
-def count_ngrams(texts: DataFrame, census: Census, min_count: int) -> DataFrame:
-    """Return each n-gram with its ``count``, ``occurrences`` and ``order``, and the ``n_grams`` that the row is for.
+def shard_count(census: Census) -> int:
+    """Return into how many shards the n-grams of an order go, so that a task can hold one."""
+    return max(shuffle_partitions(census.rare_words.sparkSession), census.tokens // _TOKENS_PER_SHARD)
 
-    Above the unigrams, those with fewer than ``min_count`` occurrences are pooled by count, in rows without occurrences
-    whose last token is 0. A pool keeps its context, but for the highest order: there the total of a context is simply
-    its occurrences one order down.
+
+def count_ngrams(texts: DataFrame, census: Census) -> dict[int, DataFrame]:
+    """Store, for each order, blocks of ``records``: the tokens of every n-gram, its count and its occurrences.
+
+    The reserved ids are among the unigrams even if they never occur.
     """
-    alphabet = census.alphabet
-    shards = max(shuffle_partitions(texts.sparkSession), census.tokens // _TOKENS_PER_SHARD)
+    alphabet, shards = census.alphabet, shard_count(census)
 
     def addressed(grams: np.ndarray, occurrences: np.ndarray) -> Iterator[tuple]:
-        table = parcels.added([np.vstack([grams, np.ones_like(occurrences), occurrences])], len(grams))
+        table = parcels.added([np.vstack([grams, occurrences > 0, occurrences])], len(grams))
         parts = parcels.dealt(table, leading_hashes(table[: len(grams)])[-1], shards)
         return zip(*((shard, parcels.pack(part)) for shard, part in parts))
 
@@ -88,34 +89,33 @@ def count_ngrams(texts: DataFrame, census: Census, min_count: int) -> DataFrame:
         return addressed(grams, np.ones_like(grams[0]))
 
     def of_suffixes(order: int, chunk: pa.RecordBatch) -> Iterator[tuple]:
-        table = _records(chunk)
+        table = records_of(chunk)
         return addressed(table[:order], table[-1])
 
-    def as_rows(order: int, chunk: pa.RecordBatch) -> np.ndarray:
-        table = _records(chunk)
-        is_rare = table[-1] < (min_count if order > 1 else 1)
-        table = np.vstack([table, np.ones_like(table[0])])
-        pools = table[:, is_rare]
-        pools[: 1 if order < alphabet.order else order] = pools[-2] = 0
-        return np.ascontiguousarray(np.hstack([table[:, ~is_rare], parcels.added([pools], order + 1)]))
+    def of_ids(chunk: pa.RecordBatch) -> Iterator[tuple]:
+        ids = chunk["id"].to_numpy()
+        return addressed(ids[None], np.zeros_like(ids))
 
+    reserved = map_chunks(texts.sparkSession.range(1, RESERVED_IDS, numPartitions=1), _PARCELS, of_ids, by=None)
     texts = with_rare_words(texts, alphabet, census.rare_words)
-    counted, sightings = [], map_chunks(texts, _PARCELS, of_texts, size=_TEXT_PER_CHUNK)
+    counted, sightings = {}, map_chunks(texts, _PARCELS, of_texts, size=_TEXT_PER_CHUNK)
     for order in range(alphabet.order, 0, -1):
-        blocks = map_rows(sightings.repartitionById(shards, "shard"), "records binary", partial(_summed, order))
-        blocks = materialize(blocks, "ngrams")
-        schema = ", ".join(f"{name} bigint" for name in [*token_columns(order), "count", "occurrences", "n_grams"])
-        counts = map_chunks(blocks, schema, partial(as_rows, order), by="records")
-        counted.append(counts.withColumn("order", F.lit(order)))
-        sightings = map_chunks(blocks, _PARCELS, partial(of_suffixes, order - 1), by="records")
-    return union_all(counted).fillna(0)
+        met = (sightings if order > 1 else sightings.union(reserved)).repartitionById(shards, "shard")
+        counted[order] = materialize(map_rows(met, "records binary", partial(_summed, order)), "ngrams")
+        sightings = map_chunks(counted[order], _PARCELS, partial(of_suffixes, order - 1), by="records")
+    return counted
 
 
-def _summed(order: int, rows: Rows) -> Iterator[tuple]:
-    table = parcels.total((row.records for row in rows), fields=order + 2, keys=order)
+def blocks_of(table: np.ndarray, *labels: object) -> Iterator[tuple]:
+    """Cut a table into rows of packed ``records``, each followed by the ``labels``."""
     for start in range(0, table.shape[1], _GRAMS_PER_BLOCK):
-        yield (parcels.pack(table[:, start : start + _GRAMS_PER_BLOCK]),)
+        yield parcels.pack(table[:, start : start + _GRAMS_PER_BLOCK]), *labels
 
 
-def _records(chunk: pa.RecordBatch) -> np.ndarray:
+def records_of(chunk: pa.RecordBatch) -> np.ndarray:
+    """Return the table that some blocks hold."""
     return np.concatenate(list(map(parcels.unpack, chunk["records"].to_pylist())), axis=1)
+
+
+def _summed(order: int, rows: Rows) -> Iterator[tuple]:
+    return blocks_of(parcels.total((row.records for row in rows), fields=order + 2, keys=order))

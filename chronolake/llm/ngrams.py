@@ -48,11 +48,6 @@ class Alphabet(NamedTuple):
     order: int
 
 
-def token_columns(order: int) -> list[str]:
-    """Name the columns that hold an n-gram, from its last token backwards."""
-    return [f"token_{back}" for back in range(order)]
-
-
 def split_tokens(texts: pa.Array) -> Words:
     """Split non-null texts into tokens."""
     data, text_offsets = flat_bytes(texts)

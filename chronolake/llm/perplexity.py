@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 from chronolake.llm.arrays import leading_hashes, offsets_of, run_starts
 from chronolake.llm.corpus import named_texts_of
 from chronolake.llm.kneser_ney import UNITS_PER_NAT, LanguageModel
-from chronolake.llm.ngrams import Alphabet, ngrams_of, token_columns, with_rare_words
-from chronolake.llm.parcels import RECORDS_AT_ONCE, dealt, ordered, pack, subtotals, total, unpack
+from chronolake.llm.ngram_counts import records_of
+from chronolake.llm.ngrams import Alphabet, ngrams_of, with_rare_words
+from chronolake.llm.parcels import dealt, ordered, pack, subtotals, total, unpack
 from chronolake.llm.staging import staged
 from chronolake.llm.tasks import Rows, map_chunks, map_rows
 from chronolake.operators.frames import union_all
@@ -54,17 +55,32 @@ def perplexities(
     in ``sweeps`` joins, each of which scans the table and needs that share of the shuffle space. Neither changes a
     result.
     """
-    tokens = token_columns(model.alphabet.order)
-    is_numbered = F.col(tokens[0]).between(1, model.alphabet.numbered)
-    is_unigram = F.col("order") == 1
-    size, positions = model.grams.agg(F.count("*"), F.sum(F.when(is_unigram, F.col("occurrences")))).first()
-    is_common = (is_unigram & is_numbered) | (F.col("occurrences") * float(frequent_grams) > positions)
-    shards = max(shuffle_partitions(docs.sparkSession), size // _GRAMS_PER_SHARD)
-    router = _Router(model.alphabet, _broadcast(model.grams.where(is_common).select(*tokens, "weight")), shards)
-    rare_words = model.grams.where(is_unigram & ~is_numbered).select(tokens[0])
-
-    listed = model.grams.where(~is_common).select(*tokens, "weight")
-    listed, tallies = map_chunks(listed, _PARCELS, router.deal_model, by=None, size=RECORDS_AT_ONCE), []
+    numbered, common_above = model.alphabet.numbered, model.positions // frequent_grams if frequent_grams else np.inf
+    shards = max(shuffle_partitions(docs.sparkSession), model.n_grams // _GRAMS_PER_SHARD)
+
+    def is_numbered_word(table: np.ndarray) -> np.ndarray:
+        return (table[0] > 0) & (table[0] <= numbered) & (table[1] == 0)
+
+    def is_common(table: np.ndarray) -> np.ndarray:
+        return is_numbered_word(table) | (table[-2] > common_above)
+
+    def common_grams(chunk: pa.RecordBatch) -> tuple:
+        table = records_of(chunk)
+        table = table.compress(is_common(table), axis=1)
+        return leading_hashes(table[:-2])[-1], table[-1]
+
+    def other_grams(chunk: pa.RecordBatch) -> Iterable:
+        table = records_of(chunk)
+        return list(router.deal_model(np.delete(table, -2, axis=0).compress(~is_common(table), axis=1))) or [()] * 3
+
+    def other_words(chunk: pa.RecordBatch) -> tuple:
+        table = records_of(chunk)
+        return (table[0, ~is_numbered_word(table)],)
+
+    common = map_chunks(model.blocks, "hash bigint, weight bigint", common_grams, by="records")
+    router = _Router(model.alphabet, _broadcast(common), shards)
+    rare_words = map_chunks(model.blocks.where(F.col("order") == 1), "token bigint", other_words, by="records")
+    listed, tallies = map_chunks(model.blocks, _PARCELS, other_grams, by="records"), []
     for sweep in range(sweeps):
         due = named_texts_of(docs).where(F.pmod(F.hash("doc_id"), F.lit(sweeps)) == sweep)
         due = with_rare_words(due, model.alphabet, rare_words)
@@ -84,9 +100,9 @@ class _Router(NamedTuple):
     common: Broadcast
     shards: int
 
-    def deal_model(self, chunk: pa.RecordBatch) -> Iterator[tuple]:
+    def deal_model(self, weighted: np.ndarray) -> Iterator[tuple]:
         """Send n-grams of the model to their shards, each with what it adds to the first weight."""
-        table = ordered(np.stack([column.to_numpy() for column in chunk.columns]), self.alphabet.order)
+        table = ordered(weighted, self.alphabet.order)
         first, keys = self._first_weights(table[:-1])
         table[-1] -= first
         parts = dealt(table, keys, self.shards)
@@ -123,8 +139,8 @@ class _Router(NamedTuple):
 
 
 def _broadcast(common: DataFrame) -> Broadcast:
-    table = np.stack([column.to_numpy() for column in common.toArrow().columns])
-    return common.sparkSession.sparkContext.broadcast(_by_hash([table]))
+    hashes, weights = (column.to_numpy() for column in common.toArrow().columns)
+    return common.sparkSession.sparkContext.broadcast(pd.Series(weights, hashes))
 
 
 def _by_hash(tables: Iterable[np.ndarray]) -> pd.Series:

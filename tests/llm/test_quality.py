@@ -76,6 +76,14 @@ def test_sharded_perplexities_equal_those_of_the_textbook_model(spark, order, mi
         assert [value for *_, value in scored] == pytest.approx(list(map(textbook.perplexity, texts)), rel=1e-6)
 
 
+def test_ngrams_seen_once_are_in_the_model_by_default(spark):
+    trusted = ["a b c d", "d c b a"]
+    model = train_language_model(documents(spark, trusted))
+    expected = list(map(TextbookModel(trusted, 3, model.alphabet.size, 1).perplexity, trusted))
+    scored = rows(perplexities(documents(spark, trusted), model))
+    assert [value for *_, value in scored] == pytest.approx(expected, rel=1e-6)
+
+
 def test_junk_goes_and_each_language_is_judged_by_its_own_limit(spark):
     # The junk is made up for the test.
     junk = [prose(1).upper().replace(" ", "!! "), prose(2).replace(" ", " | "), "baker " * 80]
