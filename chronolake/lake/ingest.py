@@ -19,14 +19,16 @@ from chronolake.scratch import materialize
 from chronolake.sources import drops
 from chronolake.sources.csv_files import read_large_csv, scan_csv
 from chronolake.sources.database import as_text_records
-from chronolake.sources.files import LARGEST_ROW, records, refused_files, whole_files
+from chronolake.sources.files import records, refused_files, whole_files
+from chronolake.sources.json_files import read_large_json
 from chronolake.sources.paged_api import read_extracts
 
 # Delivered files: the paths or patterns where they lie, or rows that hold their ``content``.
 Files = Sequence[str] | DataFrame
 
-# A larger CSV file is read in splits, by many tasks.
+# A larger file is read in splits, by many tasks.
 LARGE_CSV_BYTES = 64 * 2**20
+LARGE_JSON_BYTES = 64 * 2**20
 
 
 def ingest_batch(lake: Lake, batch_id: str, exports: Files, responses: DataFrame, catalogue: DataFrame) -> Manifest:
@@ -96,13 +98,12 @@ def ingest_drops(lake: Lake, files: DataFrame) -> DataFrame:
 def _records_of(spark: SparkSession, files: Files, contract: Contract) -> DataFrame:
     """Read an entity's files, or raise ``ExtractFailed`` if one is refused."""
     scan, large = drops.SCANNERS[contract], []
+    up_to, read_large = (LARGE_CSV_BYTES, read_large_csv) if scan is scan_csv else (LARGE_JSON_BYTES, read_large_json)
     if not isinstance(files, DataFrame):
-        files = whole_files(spark, *files, up_to=LARGE_CSV_BYTES if scan is scan_csv else LARGEST_ROW)
-        if scan is scan_csv:
-            files = materialize(files, "delivered")
-            large = [unquote(row.path) for row in files.where("content is null").collect()]
-            files = files.where("content is not null")
+        files = materialize(whole_files(spark, *files, up_to=up_to), "delivered")
+        large = [unquote(row.path) for row in files.where("content is null").collect()]
+        files = files.where("content is not null")
     scanned = materialize(scan(files, contract), "files")
     for refused in refused_files(scanned).take(1):
         raise ExtractFailed(f"refused_file {refused.asDict()}")
-    return union_all([records(scanned), *(read_large_csv(spark, path, contract) for path in large)])
+    return union_all([records(scanned), *(read_large(spark, path, contract) for path in large)])

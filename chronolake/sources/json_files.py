@@ -1,17 +1,21 @@
 """Files that hold one JSON array of records, given as rows with the whole file in ``content``."""
 
+import re
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from chronolake.contract import Contract
+from chronolake.errors import ExtractFailed
 from chronolake.functions.records import evaluated_once
+from chronolake.scratch import materialize
 from chronolake.sources import exact_json
+from chronolake.sources.files import records, refused_files
 
 cloudpickle.register_pickle_by_value(exact_json)
 
@@ -59,9 +63,59 @@ def scan_json_arrays(files: DataFrame, contract: Contract) -> DataFrame:
     )
 
 
+def read_large_json(spark: SparkSession, path: str, contract: Contract) -> DataFrame:
+    """Read one array that is too large for a row in many tasks, with the values and checks of ``scan_json_arrays``.
+
+    The file is cut at every closing brace, and the pieces of each element are put together as an array of their own.
+    """
+    pieces = spark.read.text(re.sub(r"([\\*?\[\]{}])", r"\\\1", path), lineSep="}")
+    pieces = pieces.selectExpr("value", "_metadata.file_size", "_metadata.file_block_start as split")
+    pieces = _with_elements(materialize(pieces.withColumn("place", F.monotonically_increasing_id()), "pieces"))
+    # The reader hides a byte order mark and a brace at the very end, which only the file's size gives away.
+    last, is_whole = pieces.selectExpr("max(element)", "sum(octet_length(value) + 1) - 1 = max(file_size)").first()
+
+    in_order = F.sort_array(F.collect_list(F.struct("split", "place", "value")))
+    elements = pieces.groupBy("element").agg(F.array_join(in_order["value"], "}").alias("text"))
+    element, text, comma = F.col("element"), F.col("text"), r"\A[ \t\r\n]*+,"
+    opened = F.when(element == 0, text).when(element == last, F.concat(F.lit("["), text))
+    opened = opened.when(text.rlike(comma), F.regexp_replace(text, comma, "["))
+    content = F.concat(opened, F.when(element == last, "").otherwise("}]")).alias("content")
+    scanned = materialize(scan_json_arrays(elements.select("element", content), contract), "elements")
+    if not is_whole or not refused_files(scanned).isEmpty():
+        raise ExtractFailed(f"refused_file {path} is not one array of complete records")
+    return records(scanned).select(*contract.field_names)
+
+
 def json_array_structure(files: DataFrame, contract: Contract) -> DataFrame:
     """Describe each file: whether it is ``unreadable`` or has an element that is ``not_object``, and its odd keys."""
     schema = "not_object boolean, missing_field array<string>, extra_field array<string>"
     described = files.drop("content").columns
     documents = files.select(*described, decoded("content", exact_json.read_array, contract.field_names, schema))
     return documents.select(*described, F.isnull("document").alias("unreadable"), "document.*")
+
+
+def _with_elements(pieces: DataFrame) -> DataFrame:
+    """Give each piece the number of its ``element``. One ends at a brace that leaves no string and no object open."""
+
+    def count(text: Column, sign: str) -> Column:
+        return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(sign)))
+
+    unescaped = F.regexp_replace("value", r"(?s)\\.", "")
+    pieces = _with_sum_before(pieces.withColumn("quotes", count(unescaped, '"')), "quotes", "quotes_before")
+    requoted = F.concat(F.when(F.col("quotes_before") % 2 == 1, '"').otherwise(""), unescaped, F.lit("}"))
+    outside = F.regexp_replace(requoted, '"[^"]*+"?', "")
+    pieces = _with_sum_before(pieces.withColumn("opens", count(outside, "{") - count(outside, "}")), "opens", "depth")
+    ends = F.expr("int(depth + opens = 0 and (quotes_before + quotes) % 2 = 0)")
+    return _with_sum_before(pieces.withColumn("ends", ends), "ends", "element")
+
+
+def _with_sum_before(pieces: DataFrame, column: str, name: str) -> DataFrame:
+    """Add the sum of a column over all earlier pieces. Only one total per split goes through a single task."""
+
+    def before(window: WindowSpec) -> Column:
+        return F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col(column)
+
+    totals = pieces.groupBy("split").agg(F.sum(column).alias(column))
+    carried = totals.select("split", before(Window.orderBy("split")).alias(name))
+    summed = F.col(name) + before(Window.partitionBy("split").orderBy("place"))
+    return materialize(pieces.join(F.broadcast(carried), "split").withColumn(name, summed), "pieces")

@@ -65,6 +65,15 @@ def test_a_large_export_lands_alike_from_several_tasks(command, tmp_path, settin
     assert (len(list((tmp_path / "lake" / split["path"]).glob("part-*"))) > 2) == is_split
 
 
+def test_an_array_too_large_for_a_row_lands_alike(command, tmp_path, setting, monkeypatch):
+    options = delivered(tmp_path, json.dumps([order(f"O{number}") for number in range(1000)]))
+    whole = command("ingest-files", "whole", *options)[1]["entities"]["orders"]
+    setting("spark.sql.files.maxPartitionBytes", "50000")
+    monkeypatch.setattr("chronolake.lake.ingest.LARGE_JSON_BYTES", 50_000)
+    split = command("ingest-files", "split", *options)[1]["entities"]["orders"]
+    assert (split["row_count"], split["digest"]) == (1000, whole["digest"])
+
+
 def test_a_batch_is_landed_from_the_live_sources_or_taken_on_to_gold(spark, command, tmp_path, monkeypatch):
     """The token and the database address are made up for the test."""
     monkeypatch.setenv("SHOP_TOKEN", TOKEN)

@@ -13,7 +13,7 @@ from chronolake.errors import ExtractFailed
 from chronolake.sources import archive, exact_json
 from chronolake.sources.csv_files import read_large_csv, scan_csv
 from chronolake.sources.files import records, refused_files
-from chronolake.sources.json_files import scan_json_arrays
+from chronolake.sources.json_files import read_large_json, scan_json_arrays
 from tests.support import frame, rows
 
 FIELDS = PRODUCTS.field_names
@@ -104,6 +104,24 @@ def test_json_files_that_are_not_one_array_of_complete_records_are_refused_whole
     assert records(result).isEmpty()
 
 
+def test_one_large_array_is_split_over_tasks_and_read_like_any_other(spark, tmp_path, setting):
+    setting("spark.sql.files.maxPartitionBytes", "1000")
+    awkward = ['},{"', "\\", "é🌿}}", {"a": [{}, {"}": 1.5}]}, None, '\\"{']
+    values = [(number, awkward[number % 6], awkward[number % 5], 1.5) for number in range(80)]
+    values.insert(40, ("long", "}, {" * 700, [{}] * 300, True))
+    content = json.dumps([dict(zip(FIELDS, row)) for row in values], indent=1, ensure_ascii=False).replace(".5", ".50")
+    (array := tmp_path / "array[1].json").write_text(content)
+    expected = rows(records(scanned(spark, scan_json_arrays, content)), *FIELDS)
+    assert rows(read_large_json(spark, str(array), PRODUCTS)) == expected and len(expected) == 81
+
+    array.write_text(" [ ]\n")
+    assert read_large_json(spark, str(array), PRODUCTS).isEmpty()
+    for bad in ("[@", "[@,]", "[@]}", "[@ @]", "[@, {}]"):
+        array.write_text(bad.replace("@", json.dumps(dict.fromkeys(FIELDS))))
+        with pytest.raises(ExtractFailed):
+            read_large_json(spark, str(array), PRODUCTS)
+
+
 @settings(database=None)
 @given(st.lists(JSON_VALUES))
 def test_any_json_value_but_text_and_null_comes_back_as_written(values):
