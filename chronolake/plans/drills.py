@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chronolake.entities import CUSTOMERS, ENTITIES
 from chronolake.lake.layout import Lake
-from chronolake.lake.ledger import Stage
+from chronolake.lake.ledger import Stage, queue_order
 from chronolake.lake.runs import run_batches
 from chronolake.operators.frames import per_entity
 from chronolake.parallel import concurrently
@@ -54,14 +54,15 @@ def batch_queue_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_until(lake: Lake, batch_id: str, step: str, *, silver_only: bool = False) -> None:
-    """Run the queue, and stop it as soon as a batch has stored a step."""
+    """Run the queue, and stop it as soon as a batch has stored a step. Later batches are left to the next run."""
+    queue = queue_order(lake.bronze.committed())
 
     def stop_there(*reached: str) -> None:
         if reached == (batch_id, step):
             raise PlannedStop
 
     with suppress(PlannedStop):
-        run_batches(lake, silver_only=silver_only, progress=stop_there)
+        run_batches(lake, queue[: queue.index(batch_id) + 1], silver_only=silver_only, progress=stop_there)
 
 
 def _land_and_forecast(feeds: Replay) -> tuple[Lake, list[str]]:

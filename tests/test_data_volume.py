@@ -68,3 +68,10 @@ def test_narrowing_loses_no_wanted_row_however_full_its_filter_is(spark, monkeyp
     maybe, others = map(rows, narrowing.split_off(keys, spark.range(0, 1000, 5), "id"))
     assert {(key,) for key in range(0, 1000, 5)} <= set(maybe)
     assert len(maybe + others) == len({*maybe, *others}) == 1000
+
+
+def test_a_run_that_is_to_stop_does_not_prepare_later_batches(spark, lake):
+    for batch_id in "12":
+        lake.bronze.land(batch_id, extracts(spark, orders=[order(quantity="0")]))
+    drills.run_until(lake, "1", Stage.CHECKED)
+    assert rows(lake.quarantine.read(), "batch_no") == [(1,)]
