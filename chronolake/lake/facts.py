@@ -13,8 +13,9 @@ from chronolake.functions.money import total
 from chronolake.functions.records import differs
 from chronolake.lake.dataset import Dataset
 from chronolake.lake.gold import FACTS, SCHEMAS
-from chronolake.marts.star import FACT_COLUMNS, ORDER_COLUMNS, HotKeys, order_facts
+from chronolake.marts.star import FACT_COLUMNS, ORDER_COLUMNS, HotKeys, find_bestsellers, order_facts
 from chronolake.operators.frames import union_all
+from chronolake.operators.narrowing import narrowed
 from chronolake.operators.skew import lookup
 from chronolake.scratch import materialize, measured, scratch
 
@@ -44,18 +45,23 @@ class IncrementalFacts:
         """Return the counts of every batch that has been merged."""
         return [_counts(Dataset(self._dataset.folder, done + 1)) for done in range(self._dataset.version)]
 
-    def refresh(self, batch_no: int, orders: DataFrame, products: DataFrame, history: DataFrame, hot: HotKeys) -> dict:
+    def refresh(
+        self, batch_no: int, orders: DataFrame, products: DataFrame, history: DataFrame, hot: HotKeys, buckets: int = 0
+    ) -> dict:
         """Merge in what one batch changed, given Silver and the history as that batch left them.
 
         Only orders that are new or revised, whose product changed, or whose customer got a version that began before
         them are joined again. Returns the counts of the batch; repeating it returns them again and changes nothing.
+        If the orders lie in ``buckets``, the table gets as many, so that they meet without a shuffle.
         """
         if self.is_past(batch_no):
             raise BatchOutOfOrder(f"the facts already reflect a batch after {batch_no}")
         if self._dataset.notes.get("batch_no") != batch_no:
             affected = self._affected_orders(batch_no, orders, products, history, hot)
             with scratch(orders.sparkSession):
-                self._merge(batch_no, order_facts(affected, products, history, hot, "old"))
+                bestsellers = find_bestsellers(orders, products)
+                facts = order_facts(affected, products, history, hot, "old", bestsellers=bestsellers)
+                self._merge(batch_no, facts, buckets)
         return _counts(self._dataset)
 
     def _affected_orders(
@@ -65,20 +71,20 @@ class IncrementalFacts:
         stored, in_batch = self.read(), F.col("batch_no") == batch_no
         renamed = products.where(in_batch).select("product_id", "batch_no")
         opened = history.where(F.col("opened_by") == batch_no).select("customer_id", "valid_from")
-        by_product = lookup(stored.select("order_id", "product_id"), renamed, "product_id", hot=hot["product_id"])
-        by_customer = stored.select("order_id", "customer_id", "ordered_at")
+        by_product = narrowed(stored.select("order_id", "product_id"), renamed, "product_id")
+        by_product = lookup(by_product, renamed, "product_id", hot=hot["product_id"])
+        by_customer = narrowed(stored.select("order_id", "customer_id", "ordered_at"), opened, "customer_id")
         by_customer = lookup(by_customer, opened, "customer_id", hot=hot["customer_id"])
         causes = [
             by_product.where(in_batch).select("order_id"),
             by_customer.where("valid_from <= ordered_at").select("order_id"),
-            orders.where(in_batch).select("order_id", F.struct(*ORDER_COLUMNS).alias("revised")),
         ]
-        affected = union_all(causes).groupBy("order_id").agg(F.max("revised").alias("revised"))
-        old = stored.select("order_id", F.struct(*FACT_COLUMNS).alias("old"))
-        current = F.coalesce("revised", F.struct(*(f"old.{name}" for name in ORDER_COLUMNS)))
-        return affected.join(old, "order_id", "left").select(current.alias("order"), "old").select("order.*", "old")
+        revised, old = orders.where(in_batch).select(ORDER_COLUMNS), F.struct(*FACT_COLUMNS).alias("old")
+        unrevised = stored.join(union_all(causes), "order_id", "left_semi").join(revised, "order_id", "left_anti")
+        revised = revised.join(stored.select("order_id", old), "order_id", "left")
+        return revised.unionByName(unrevised.select(*ORDER_COLUMNS, old))
 
-    def _merge(self, batch_no: int, facts: DataFrame) -> None:
+    def _merge(self, batch_no: int, facts: DataFrame, buckets: int) -> None:
         visibly = differs(F.struct(*_REPORTED), F.struct(*(f"old.{name}" for name in _REPORTED)))
         changes, observation = measured(
             facts.where(differs(F.struct(*FACT_COLUMNS), "old")).withColumn("batch_no", F.lit(batch_no).cast("bigint")),
@@ -87,10 +93,10 @@ class IncrementalFacts:
             restated=F.count_if(F.isnotnull("old") & visibly),
             growth=(total() - total("old.order_amount")).cast("string"),
         )
-        changes = materialize(changes.drop("old"), "changed-facts")
+        changes = materialize(changes.drop("old"), "changed-facts", compact=True)
         seen, before = observation.get, {"fact_rows": 0, "revenue": 0} | self._dataset.notes
         if seen["changed"]:
-            self._dataset.upsert(FACTS, changes, "order_id", seen["inserted"])
+            self._dataset.upsert(FACTS, changes, "order_id", seen["inserted"], least_buckets=buckets)
         self._dataset.commit(
             batch_no=batch_no,
             inserted=seen["inserted"],

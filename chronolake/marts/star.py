@@ -3,24 +3,52 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chronolake.entities import CUSTOMERS
 from chronolake.functions.money import orders_and_revenue
+from chronolake.operators.frames import union_all
 from chronolake.operators.intervals import join_history, join_short_history
 from chronolake.operators.skew import Hot, lookup
+from chronolake.scratch import materialize
 
 # The hot values of the orders' ``customer_id`` and ``product_id``.
 HotKeys = Mapping[str, Hot]
 
 ORDER_COLUMNS = ["order_id", "customer_id", "product_id", "ordered_at", "quantity", "unit_price", "order_amount"]
 CUSTOMER_AT_ORDER = ["customer_version_key", "customer_city_at_order", "customer_tier_at_order"]
-LOOKED_UP = ["product_name", "category", *CUSTOMER_AT_ORDER]
+PRODUCT_DETAILS = ["product_name", "category"]
+LOOKED_UP = [*PRODUCT_DETAILS, *CUSTOMER_AT_ORDER]
 FACT_COLUMNS = [*ORDER_COLUMNS, *LOOKED_UP]
 VERSION_COLUMNS = ["customer_id", *CUSTOMERS.attributes, "valid_from", "valid_to"]
 
+BROADCAST_BYTES = 32 * 2**20
+_BYTES_BESIDE_TEXT = 56
+_PROBE_FRACTION = 0.05
+
+
+class Bestsellers(NamedTuple):
+    """As many of the most ordered ``products`` as a broadcast may hold. They may be the ``whole`` catalogue."""
+
+    products: DataFrame
+    whole: bool
+
+
+def find_bestsellers(orders: DataFrame, products: DataFrame) -> Bestsellers:
+    """Choose products of about ``BROADCAST_BYTES`` from stored frames. The choice changes a plan, never its result."""
+    catalogue = products.select("product_id", *PRODUCT_DETAILS)
+    row_bytes = F.octet_length(F.concat_ws("", *catalogue.columns)) + _BYTES_BESIDE_TEXT
+    count, size = catalogue.agg(F.count("*"), F.sum(row_bytes)).collect()[0]
+    if not count or size <= BROADCAST_BYTES:
+        return Bestsellers(catalogue, whole=True)
+    demand = orders.select("product_id").sample(_PROBE_FRACTION, seed=1).groupBy("product_id").count()
+    wanted = demand.orderBy(F.desc("count")).limit(count * BROADCAST_BYTES // size)
+    chosen = catalogue.join(F.broadcast(wanted), "product_id", "left_semi")
+    return Bestsellers(materialize(chosen, "bestsellers", compact=True), whole=False)
+
 
 def customer_dimension(history: DataFrame, *keep: str) -> DataFrame:
     """Present the history to analysts. The last version is current even where it records a deletion."""
@@ -42,18 +70,35 @@ def with_customer_at_order(orders: DataFrame, history: DataFrame, hot: HotKeys,
 
 def with_product(orders: DataFrame, products: DataFrame, hot: HotKeys) -> DataFrame:
     """Add the current ``product_name`` and ``category``, so that a rename restates old orders."""
-    catalogue = products.select("product_id", "product_name", "category")
+    catalogue = products.select("product_id", *PRODUCT_DETAILS)
     return lookup(orders, catalogue, "product_id", hot=hot["product_id"])
 
 
 def order_facts(
-    orders: DataFrame, products: DataFrame, history: DataFrame, hot: HotKeys, *keep: str, short: bool = True
+    orders: DataFrame,
+    products: DataFrame,
+    history: DataFrame,
+    hot: HotKeys,
+    *keep: str,
+    short: bool = True,
+    bestsellers: Bestsellers | None = None,
 ) -> DataFrame:
     """Join orders to their product and customer version, and ``keep`` any further columns of theirs.
 
-    No order is lost, and only overlapping versions can double one.
+    No order is lost, and only overlapping versions can double one. The orders of ``bestsellers`` are shuffled by their
+    customer alone, and get their product from a broadcast afterwards. All others are shuffled by their product too.
     """
-    facts = with_customer_at_order(with_product(orders, products, hot), history, hot, short=short)
+    if bestsellers is None:
+        facts = with_customer_at_order(with_product(orders, products, hot), history, hot, short=short)
+    else:
+        at_hand = F.broadcast(bestsellers.products.select("product_id", F.struct(*PRODUCT_DETAILS).alias("_product")))
+        details = {name: F.col("_product")[name] for name in PRODUCT_DETAILS}
+        if not bestsellers.whole:
+            others = with_product(orders.join(at_hand, "product_id", "left_anti"), products, hot)
+            orders = union_all([orders.join(at_hand, "product_id", "left_semi"), others])
+            details = {name: F.coalesce(detail, name) for name, detail in details.items()}
+        attributed = with_customer_at_order(orders, history, hot, short=short)
+        facts = attributed.join(at_hand, "product_id", "left").withColumns(details)
     names = dict(zip(("version_key", "city", "tier"), CUSTOMER_AT_ORDER))
     return facts.withColumnsRenamed(names).select(*FACT_COLUMNS, *keep)
 

@@ -6,17 +6,19 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chronolake.contract import Contract
 from chronolake.entities import CUSTOMERS, ENTITIES, ORDERS, PRODUCTS
 from chronolake.functions.times import utc_month
+from chronolake.lake.buckets import BucketedBatches, bucket_count
 from chronolake.lake.dataset import Dataset
 from chronolake.lake.facts import IncrementalFacts
 from chronolake.lake.gold import DIMENSION, FACTS, REVENUE
 from chronolake.marts import placeholders, quality, star
 from chronolake.operators import checks
 from chronolake.operators.frames import report_frame
-from chronolake.operators.history import history_after
+from chronolake.operators.history import history_after, snapshot_history
 from chronolake.operators.skew import hot_keys
-from chronolake.operators.versions import written_versions
+from chronolake.operators.versions import batch_winners, written_versions
 from chronolake.parallel import concurrently
 from chronolake.plans.outputs import job_folder, lake_job, open_lake, publish
 from chronolake.plans.replay import Replay
@@ -77,18 +79,24 @@ def incremental_fact_refresh(spark: SparkSession, data_dir: str, root: str | Non
 
 def refresh_facts(facts: IncrementalFacts, feeds: Replay) -> list[dict]:
     """Merge the batches that the table lacks, each against the state of its time, and return the counts of all."""
-    orders, products, history, batch_nos, hot = concurrently(
+    hot, buckets = feeds.hot, bucket_count(feeds.spark, feeds.raw(ORDERS).count())
+    written = feeds.reduced(ORDERS, batch_winners, written_versions, partitions=buckets).drop("updated_at")
+
+    def stored_history(contract: Contract, *unused: str) -> DataFrame:
+        versions = feeds.reduced(contract, batch_winners, snapshot_history)
+        return materialize(versions.drop(*unused), contract.name, compact=True)
+
+    orders, products, history, batch_nos = concurrently(
         feeds.spark,
-        lambda: materialize(written_versions(feeds.winners(ORDERS), ORDERS), "orders", "batch_no"),
-        lambda: materialize(feeds.history(PRODUCTS).drop("version_key"), "products"),
-        lambda: materialize(feeds.history().drop("name", "email"), "history"),
+        lambda: BucketedBatches(written, "orders", ORDERS.key, buckets),
+        lambda: stored_history(PRODUCTS, "version_key"),
+        lambda: stored_history(CUSTOMERS, "name", "email"),
         feeds.batch_numbers,
-        lambda: feeds.hot,
     )
 
     def refresh(batch_no: int) -> dict:
         current = history_after(products, batch_no).where("valid_to is null").withColumnRenamed("opened_by", "batch_no")
-        return facts.refresh(batch_no, orders, current, history_after(history, batch_no), hot)
+        return facts.refresh(batch_no, orders.read(batch_no), current, history_after(history, batch_no), hot, buckets)
 
     for batch_no in batch_nos:
         if not facts.is_past(batch_no):

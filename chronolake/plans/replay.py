@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from collections.abc import Callable
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,6 +44,18 @@ class Replay(Feeds):
         """The newest version of each key in each batch."""
         return versions.batch_winners(self.cleaned(contract), contract)
 
+    def reduced(
+        self, contract: Contract, *steps: Callable[[DataFrame, Contract], DataFrame], partitions: int = 0
+    ) -> DataFrame:
+        """The valid rows after some steps that treat each key on its own, and so can share one shuffle."""
+        key = contract.key
+        hot = self.hot if contract is ORDERS else hot_keys(self.raw(contract).withColumn(key, F.trim(key)), key)
+
+        def apply_steps(rows: DataFrame) -> DataFrame:
+            return reduce(lambda result, step: step(result, contract), steps, rows)
+
+        return versions.in_one_shuffle(self.cleaned(contract), key, hot[key], apply_steps, partitions)
+
     def silver(self, contract: Contract) -> DataFrame:
         """The newest version of each key."""
         if contract is ORDERS:

@@ -75,3 +75,16 @@ def test_a_run_that_is_to_stop_does_not_prepare_later_batches(spark, lake):
         lake.bronze.land(batch_id, extracts(spark, orders=[order(quantity="0")]))
     drills.run_until(lake, "1", Stage.CHECKED)
     assert rows(lake.quarantine.read(), "batch_no") == [(1,)]
+
+
+def test_only_the_facts_of_changed_customers_and_products_are_shuffled(spark, tmp_path, watch):
+    moved = customer("C2", "2026-01-01 06:00:00", city="brook")
+    data_dir = write_feeds(
+        tmp_path,
+        raw_orders=in_batch(1, [*MANY_ORDERS, order("of C2", customer_id="C2")]),
+        raw_customers=in_batch(1, [customer(), customer("C2")]) + in_batch(2, [moved]),
+        raw_products=in_batch(1, [product()]),
+    )
+    joined = watch(facts, "lookup", lambda side: side.count())
+    assert rows(gold.incremental_fact_refresh(spark, data_dir), "inserted", "restated") == [(0, 1), (201, 0)]
+    assert joined == [0, 0, 0, 1]
