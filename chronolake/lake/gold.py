@@ -67,8 +67,9 @@ class Gold:
             return Refresh(tests.run(), totals.get)
 
         def build_facts() -> Refresh:
+            hot, bestsellers = hot_keys(orders, "customer_id", "product_id"), star.find_bestsellers(orders, products)
             facts, totals = measured(
-                star.order_facts(orders, products, history, hot_keys(orders, "customer_id", "product_id"), short=short),
+                star.order_facts(orders, products, history, hot, short=short, bestsellers=bestsellers),
                 fact_rows=F.count("*"),
                 unmatched_facts=F.expr("count_if(customer_version_key is null or product_name is null)"),
                 revenue=total().cast("string"),

@@ -88,3 +88,20 @@ def test_only_the_facts_of_changed_customers_and_products_are_shuffled(spark, tm
     joined = watch(facts, "lookup", lambda side: side.count())
     assert rows(gold.incremental_fact_refresh(spark, data_dir), "inserted", "restated") == [(0, 1), (201, 0)]
     assert joined == [0, 0, 0, 1]
+
+
+def test_a_rebuild_does_not_shuffle_orders_by_product_for_a_small_catalogue(spark, lake, watch):
+    plans = watch(lake_gold, "measured", plan_of)
+    runs.run_batch(lake, "1", extracts(spark, orders=MANY_ORDERS, customers=[customer()], products=[product()]))
+    assert ["hashpartitioning(product_id" in plan for plan in plans] == [False, False]
+
+
+def test_facts_are_the_same_when_only_some_products_are_broadcast(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(star, "BROADCAST_BYTES", 200)
+    monkeypatch.setattr(star, "_PROBE_FRACTION", 1.0)
+    feeds = Replay(spark, odd_dir)
+    orders, products = materialize_all(feeds.silver(ORDERS), feeds.silver(PRODUCTS))
+    some = star.find_bestsellers(orders, products)
+    assert 0 < some.products.count() < products.count()
+    result = star.order_facts(orders, products, feeds.history(), feeds.hot, bestsellers=some)
+    assert_matches_sql(result, "fact_orders", odd_dir)
