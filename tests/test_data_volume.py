@@ -105,3 +105,20 @@ def test_facts_are_the_same_when_only_some_products_are_broadcast(spark, odd_dir
     assert 0 < some.products.count() < products.count()
     result = star.order_facts(orders, products, feeds.history(), feeds.hot, bestsellers=some)
     assert_matches_sql(result, "fact_orders", odd_dir)
+
+
+def test_a_prepared_batch_meets_silver_without_a_shuffle(spark, lake, watch):
+    lake.bronze.land("1", extracts(spark, orders=MANY_ORDERS[:100]))
+    lake.bronze.land("2", extracts(spark, orders=MANY_ORDERS[100:]))
+    plans = watch(dataset, "write_bucketed", plan_of)
+    runs.run_batches(lake, silver_only=True)
+    assert "Join" in plans[-1] and "Exchange" not in plans[-1]
+    assert lake.silver(ORDERS).read().count() == 200
+
+
+def test_a_load_is_the_same_with_several_buckets_and_hot_keys(spark, odd_dir, monkeypatch, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr("chronolake.lake.buckets._LEAST_ROWS_PER_BUCKET", 10)
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 3)
+    monkeypatch.setattr(skew, "_PROBE_FRACTION", 1.0)
+    assert_matches_sql(silver_load(spark, odd_dir), "silver_load", odd_dir)
