@@ -122,3 +122,15 @@ def test_a_load_is_the_same_with_several_buckets_and_hot_keys(spark, odd_dir, mo
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 3)
     monkeypatch.setattr(skew, "_PROBE_FRACTION", 1.0)
     assert_matches_sql(silver_load(spark, odd_dir), "silver_load", odd_dir)
+
+
+def test_only_faulty_version_keys_are_shuffled_by_the_dimension_tests(spark, watch):
+    dimension = spark.range(200).selectExpr(
+        "nullif(string(greatest(id, 1)), '2') as customer_version_key",
+        "nullif(string(id), '3') as customer_id",
+        "timestamp_seconds(0) as valid_from",
+        "timestamp(null) as valid_to",
+    )
+    grouped = watch(quality, "_key_findings", lambda table: table.rows.count())
+    assert [result["violations"] for result in quality.dimension_tests(dimension).run().results] == [1, 1, 1, 0, 0]
+    assert grouped == [4]
