@@ -134,3 +134,13 @@ def test_only_faulty_version_keys_are_shuffled_by_the_dimension_tests(spark, wat
     grouped = watch(quality, "_key_findings", lambda table: table.rows.count())
     assert [result["violations"] for result in quality.dimension_tests(dimension).run().results] == [1, 1, 1, 0, 0]
     assert grouped == [4]
+
+
+def test_a_snapshot_shuffles_neither_silver_nor_the_open_versions(spark, lake, watch):
+    runs.run_batch(lake, "1", extracts(spark, customers=[customer(), customer("C2")]))
+    lake.bronze.land("2", extracts(spark, customers=[customer("C1", "2026-01-02")]))
+    runs.load_silver(lake, "2")
+    plans = watch(lake.suppressions, "screen", plan_of)
+    runs.take_snapshot(lake)
+    assert ["Exchange" in plan for plan in plans] == [False]
+    assert rows(lake.history().read(), CUSTOMERS.key, "closed_by") == [("C1", None), ("C1", 2), ("C2", None)]
