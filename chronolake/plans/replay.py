@@ -91,7 +91,7 @@ class Replay(Feeds):
 
     def forecast_statuses(self) -> dict[int, str]:
         """The status that each batch would get from a load that refuses batches as a whole."""
-        candidates = [versions.batch_candidates(self.cleaned(contract), contract) for contract in ENTITIES]
+        candidates = [self.reduced(contract, versions.batch_candidates, versions.contested) for contract in ENTITIES]
         with scratch(self.spark):
             refusals = versions.forecast_refusals(dict(zip(ENTITIES, materialize_all(*candidates))))
         return dict.fromkeys(self.batch_numbers(), "applied") | refusals

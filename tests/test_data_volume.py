@@ -144,3 +144,12 @@ def test_a_snapshot_shuffles_neither_silver_nor_the_open_versions(spark, lake, w
     runs.take_snapshot(lake)
     assert ["Exchange" in plan for plan in plans] == [False]
     assert rows(lake.history().read(), CUSTOMERS.key, "closed_by") == [("C1", None), ("C1", 2), ("C2", None)]
+
+
+def test_a_forecast_keeps_only_the_keys_that_can_get_a_batch_refused(spark, tmp_path, watch):
+    revised = [order("O7", updated_at=f"2026-01-0{day}") | {"batch_no": no} for no, day in ((2, 5), (3, 3), (4, 2))]
+    orders = in_batch(1, MANY_ORDERS) + in_batch(2, [order("X"), order("X", quantity="2")]) + revised
+    kept = watch(versions, "forecast_refusals", lambda candidates: set(rows(candidates[ORDERS], "order_id")))
+    statuses = Replay(spark, write_feeds(tmp_path, raw_orders=orders)).forecast_statuses()
+    assert statuses == {1: "applied", 2: "conflict", 3: "applied", 4: "stale"}
+    assert kept == [{("O7",), ("X",)}]
