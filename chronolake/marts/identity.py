@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from chronolake.operators.frames import union_all
 from chronolake.operators.graph import connected_components
+from chronolake.operators.narrowing import narrowed
 from chronolake.operators.skew import hot_keys, lookup
 from chronolake.scratch import materialize
+from chronolake.session import shuffle_partitions
 
 # Latin letters with a mark, and the same letters without it. A stroke is no mark to Unicode, so those are listed.
 _BASE_LETTERS = {
@@ -25,6 +27,8 @@ _BASE_LETTERS = {
 
 # A mistake is one letter. In a text of more letters than this, it is anything within one of this many equal stretches.
 _STRETCHES = 64
+# A spelling has some dozens of keys, all of which its task holds while it groups them.
+_SPELLINGS_PER_TASK = 50_000
 
 _BOTH_SIMILAR = "same_city_similar_name_and_address"
 _NAMELESS = "no_name_same_mailbox_and_city"
@@ -47,7 +51,7 @@ def probable_duplicates(customers: DataFrame) -> DataFrame:
     account without a name is matched by its mailbox and city. ``score``, up to 1, is the likeness of the closest two
     versions in name, address and city.
     """
-    spellings = materialize(_spellings(customers), "spellings")
+    spellings = _comparable(materialize(_spellings(customers), "spellings", compact=True))
     # Two mistakes are looked for one after the other, so that only the spellings that pass the first meet the second.
     similar_mailboxes = _sharing_keys(_keyed(spellings, _BOTH_SIMILAR, ["city", "domain"], _variants("mailbox")))
     keyed = [
@@ -90,10 +94,34 @@ def _spellings(customers: DataFrame) -> DataFrame:
         .select("customer_id", "name", "email", "city")
         .distinct()
         .select("customer_id", *(F.nullif(detail, F.lit("")).alias(name) for name, detail in details.items()))
-        .withColumn("address", F.concat("mailbox", F.lit("@"), "domain"))
     )
 
 
+def _comparable(spellings: DataFrame) -> DataFrame:
+    """Store, with their ``address``, the spellings of the accounts that meet the first condition of any rule.
+
+    Most accounts meet none. They are told apart by hashes alone, and the variants of their names are never listed.
+    """
+    spellings = _in_small_tasks(spellings).withColumn("address", F.concat("mailbox", F.lit("@"), "domain"))
+    equal = [["address"], ["name", "mailbox"], ["name", "city"], ["city", "mailbox"]]
+    whole = F.array(*(_hash_of(*map(F.col, names)) for names in equal))
+    similar = F.transform(_variants("mailbox"), lambda variant: _hash_of(F.col("city"), F.col("domain"), variant))
+    keys = spellings.select("customer_id", F.explode(F.array_compact(F.concat(whole, similar))).alias("key"))
+    accounts = materialize(_with_shared_key(keys).select("customer_id").distinct(), "comparable", compact=True)
+    comparable = narrowed(spellings, accounts, "customer_id").join(accounts, "customer_id", "left_semi")
+    return _in_small_tasks(materialize(comparable, "spellings", compact=True))
+
+
+def _in_small_tasks(spellings: DataFrame) -> DataFrame:
+    """Deal out stored spellings by their account, each once."""
+    tasks = max(shuffle_partitions(spellings.sparkSession), spellings.count() // _SPELLINGS_PER_TASK)
+    return spellings.repartition(tasks, "customer_id").distinct()
+
+
+def _hash_of(*values: Column) -> Column:
+    return F.when(F.isnotnull(F.concat(*values)), F.xxhash64(*values))
+
+
 def _keyed(spellings: DataFrame, rule: str, equal: list[str], variants: Column) -> DataFrame:
     """Give each spelling one ``key`` per way in which a ``rule`` can hold. Spellings with an equal key match."""
     ways = spellings.dropna(subset=equal).withColumn("variant", F.explode(F.array_compact(variants)))
@@ -102,9 +130,14 @@ def _keyed(spellings: DataFrame, rule: str, equal: list[str], variants: Column)
 
 def _sharing_keys(keyed: DataFrame) -> DataFrame:
     """Store the rows whose key more than one account has."""
+    return materialize(_with_shared_key(keyed), "matches", compact=True)
+
+
+def _with_shared_key(keyed: DataFrame) -> DataFrame:
     account = F.xxhash64("customer_id")
     shared = keyed.groupBy("key").agg((F.min(account) != F.max(account)).alias("shared")).where("shared").select("key")
-    return materialize(keyed.join(materialize(shared, "shared-keys"), "key", "left_semi"), "matches")
+    shared = materialize(shared, "shared-keys")
+    return narrowed(keyed, shared, "key").join(shared, "key", "left_semi")
 
 
 def _variants(text: str) -> Column:

@@ -153,3 +153,11 @@ def test_a_forecast_keeps_only_the_keys_that_can_get_a_batch_refused(spark, tmp_
     statuses = Replay(spark, write_feeds(tmp_path, raw_orders=orders)).forecast_statuses()
     assert statuses == {1: "applied", 2: "conflict", 3: "applied", 4: "stale"}
     assert kept == [{("O7",), ("X",)}]
+
+
+def test_variants_are_listed_only_for_accounts_that_share_something(spark, watch):
+    accounts = spark.range(200).selectExpr("string(id) as customer_id", "md5(string(greatest(id, 1))) as name")
+    accounts = accounts.selectExpr("*", "name || '@mail.example' as email", "'Arden' as city")
+    keyed = watch(identity, "_keyed", lambda spellings: set(rows(spellings, "customer_id")))
+    assert rows(identity.probable_duplicates(accounts), "customer_id", "matched_customer_id") == [("1", "0")]
+    assert set.union(*keyed) == {("0",), ("1",)}
