@@ -41,7 +41,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = get_session()
     try:
         with scratch(spark):
-            outcome = options.command(Lake(spark, options.root), options)
+            outcome = options.command(Lake(spark, options.root, gzip_bronze=True), options)
     except LakeError as refusal:
         print(f"{type(refusal).__name__}: {refusal}", file=sys.stderr)
         return 1

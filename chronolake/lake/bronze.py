@@ -43,9 +43,13 @@ class Manifest:
 
 
 class Bronze:
-    """The landing zone below a lake root."""
+    """The landing zone below a lake root.
 
-    def __init__(self, root: Folder, contracts: Sequence[Contract]) -> None:
+    New part files are gzipped if it is ``compressed``. Either kind is read, and has the same manifest.
+    """
+
+    def __init__(self, root: Folder, contracts: Sequence[Contract], *, compressed: bool = False) -> None:
+        self._compression = "gzip" if compressed else None
         self._root = root
         self._spark = root.spark
         self._contracts = {contract.name: contract for contract in contracts}
@@ -140,7 +144,8 @@ class Bronze:
     def _write(self, lines: DataFrame, entity: str, slots: Sequence[_Slot]) -> None:
         """Write aside first, so that an entity's folder is either absent or complete."""
         with (self._root / "bronze").temporary("_staging") as staging:
-            _only(lines, entity, slots).drop("entity").write.partitionBy("batch_id").text(staging.path)
+            writer = _only(lines, entity, slots).drop("entity").write.partitionBy("batch_id")
+            writer.text(staging.path, compression=self._compression)
             for batch in _batches_of(entity, slots):
                 staged = staging / f"batch_id={batch}"
                 if not staged.exists():

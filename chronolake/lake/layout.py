@@ -20,10 +20,10 @@ from chronolake.lake.suppressions import Suppressions
 class Lake:
     """All stored state of one deployment. The object itself holds none, so any process can open the same root."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, *, gzip_bronze: bool = False) -> None:
         self.spark = spark
         self.root = Folder(spark, root)
-        self.bronze = Bronze(self.root, ENTITIES)
+        self.bronze = Bronze(self.root, ENTITIES, compressed=gzip_bronze)
         self.suppressions = Suppressions(self.root / "suppressions")
         self.quarantine = Quarantine(self.root / "quarantine", self.suppressions)
         self.gold = Gold(self.root / "gold")

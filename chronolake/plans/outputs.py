@@ -15,8 +15,8 @@ from chronolake.scratch import scratch, work_dir
 
 
 def open_lake(spark: SparkSession, root: str | None = None) -> Lake:
-    """Open the lake at a root, or an empty one."""
-    return Lake(spark, root or work_dir(spark, "lake"))
+    """Open the lake at a root, or an empty one. What is landed in it is compressed."""
+    return Lake(spark, root or work_dir(spark, "lake"), gzip_bronze=True)
 
 
 def job_folder(spark: SparkSession, name: str, root: str | None = None) -> Folder:

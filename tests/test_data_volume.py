@@ -161,3 +161,12 @@ def test_variants_are_listed_only_for_accounts_that_share_something(spark, watch
     keyed = watch(identity, "_keyed", lambda spellings: set(rows(spellings, "customer_id")))
     assert rows(identity.probable_duplicates(accounts), "customer_id", "matched_customer_id") == [("1", "0")]
     assert set.union(*keyed) == {("0",), ("1",)}
+
+
+def test_jobs_land_gzipped_lines_that_any_lake_reads_and_verifies(spark, lake):
+    manifest = open_lake(spark, lake.root.path).bronze.land("1", extracts(spark, orders=MANY_ORDERS))
+    parts = Path(lake.root.path, manifest.entities["orders"].path).glob("part-*")
+    lines = [line for part in parts for line in gzip.decompress(part.read_bytes()).decode().splitlines()]
+    assert sorted(lines) == sorted(json.dumps(row, sort_keys=True, separators=(",", ":")) for row in MANY_ORDERS)
+    assert lake.bronze.verify(["1"]) == {"1": manifest}
+    assert lake.bronze.land("1", extracts(spark, orders=MANY_ORDERS)) == manifest
