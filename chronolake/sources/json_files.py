@@ -2,8 +2,11 @@
 
 import re
 from collections.abc import Callable, Sequence
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -19,6 +22,9 @@ from chronolake.sources.files import records, refused_files
 
 cloudpickle.register_pickle_by_value(exact_json)
 
+# As Python objects, documents take many times the space of their text. So only this many bytes of them are at a time.
+_TEXT_AT_ONCE = 2**20
+
 
 def decoded(text: str, read: Callable, names: Sequence[str], schema: str) -> Column:
     """Apply one of the readers of ``exact_json`` in Arrow batches, keeping what ``schema`` lists of its result.
@@ -37,7 +43,11 @@ def decoded(text: str, read: Callable, names: Sequence[str], schema: str) -> Col
     @F.arrow_udf(struct)
     def read_json(documents: pa.Array) -> pa.Array:
         decoder = exact_json.new_decoder()
-        return pa.array([read_or_refuse(decoder, document) for document in documents.to_pylist()], arrow_type)
+        ends = np.cumsum(pc.binary_length(documents).fill_null(0).to_numpy(), dtype=np.int64)
+        cuts = np.flatnonzero(np.diff(ends // _TEXT_AT_ONCE)) + 1
+        pieces = (documents[start:end].to_pylist() for start, end in pairwise([0, *cuts, len(documents)]))
+        results = [pa.array([read_or_refuse(decoder, document) for document in piece], arrow_type) for piece in pieces]
+        return pa.concat_arrays(results)
 
     return evaluated_once(document=read_json(text))
 

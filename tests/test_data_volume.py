@@ -170,3 +170,17 @@ def test_jobs_land_gzipped_lines_that_any_lake_reads_and_verifies(spark, lake):
     assert sorted(lines) == sorted(json.dumps(row, sort_keys=True, separators=(",", ":")) for row in MANY_ORDERS)
     assert lake.bronze.verify(["1"]) == {"1": manifest}
     assert lake.bronze.land("1", extracts(spark, orders=MANY_ORDERS)) == manifest
+
+
+def test_a_large_batch_of_documents_is_not_held_as_python_objects_at_once(spark, monkeypatch):
+    readers, arrow_udf = [], F.arrow_udf
+    monkeypatch.setattr(F, "arrow_udf", lambda kind: lambda read: readers.append(read) or arrow_udf(kind)(read))
+    scan_json_arrays(frame(spark, [], "content string"), ORDERS)
+    documents = pa.array([json.dumps(MANY_ORDERS), None, "[]"] * 400)
+    tracemalloc.start()
+    try:
+        decoded, (_, peak) = readers[0](documents), tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < documents.nbytes
+    assert decoded.to_pylist() == [{"records": MANY_ORDERS}, None, {"records": []}] * 400
