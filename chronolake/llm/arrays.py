@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -34,8 +35,7 @@ def split_words(texts: pa.Array) -> Words:
 def hashes_of(values: pa.Array, seed: int = 0) -> np.ndarray:
     """Return a 64-bit hash for each of some non-null strings."""
     encoded = values.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    digest = xxhash.xxh3_64_intdigest
-    return np.fromiter((digest(value, seed) for value in encoded), np.uint64, len(encoded))
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded, repeat(seed)), np.uint64, len(encoded))
 
 
 def word_hashes(words: Words, seed: int = 0) -> np.ndarray:
@@ -55,7 +55,8 @@ def leading_hashes(table: np.ndarray) -> np.ndarray:
     """Hash the columns of a table of integers: row ``i`` is for their first ``i + 1`` values, zeros left out."""
     hashes, running = np.empty(table.shape, np.uint64), np.uint64(0)
     for row, values in enumerate(table.view(np.uint64)):
-        hashes[row] = running = np.where(values == 0, running, scramble(running + values))
+        longer = scramble(running + values)
+        hashes[row] = running = longer if values.all() else np.where(values == 0, running, longer)
     return hashes.view(np.int64)
 
 

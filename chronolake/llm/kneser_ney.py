@@ -13,7 +13,8 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import ExitStack
 from functools import partial
 from typing import NamedTuple
 
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chronolake.llm import parcels
-from chronolake.llm.arrays import leading_hashes
+from chronolake.llm.arrays import leading_hashes, run_starts
 from chronolake.llm.corpus import texts_of
 from chronolake.llm.ngram_counts import (
     FREQUENT_WORDS,
@@ -35,11 +36,11 @@ from chronolake.llm.ngram_counts import (
     shard_count,
     take_census,
 )
-from chronolake.llm.ngrams import RESERVED_IDS, UNKNOWN, Alphabet
-from chronolake.llm.staging import staging
+from chronolake.llm.ngrams import RESERVED_IDS, UNKNOWN, Alphabet, Sweep
+from chronolake.llm.staging import staging, stored_meanwhile
 from chronolake.llm.tasks import Rows, map_chunks, map_rows
 from chronolake.operators.frames import union_all
-from chronolake.scratch import materialize
+from chronolake.scratch import materialize, scratch
 
 ORDER = 3
 # Weights are whole multiples of this fraction of a nat, so that their sums do not depend on the order of adding.
@@ -48,6 +49,9 @@ UNITS_PER_NAT = 2**24
 _DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
 # Blocks of n-grams with their occurrences, count, and their context's total and back-off; or of contexts with the last.
 _SHARES = "records binary, order int, is_context boolean"
+# The highest order has the most n-grams. They take turns in this many joins, each with that share of the shuffle space.
+_SWEEPS = 3
+_ALL = Sweep(0, 1)
 
 
 class LanguageModel(NamedTuple):
@@ -88,15 +92,29 @@ def train_language_model(
     """
     if order < 2:
         raise ValueError(f"the order must be at least 2, not {order}")
-    with staging(trusted.sparkSession, "language-model") as keep:
-        with staging(trusted.sparkSession, "ngram-counts") as keep_counts:
-            texts = materialize(texts_of(trusted), "trusted")
-            census = take_census(texts, order, frequent_words)
-            counted = count_ngrams(texts, census)
+    spark = trusted.sparkSession
+    # Each table is about as large as the trusted text, so it is released as soon as its last reader is done.
+    with staging(spark, "language-model") as keep, ExitStack() as highest_shares, ExitStack() as lower_shares:
+        with scratch(spark):
+            with stored_meanwhile(texts_of(trusted), "trusted") as texts:
+                census = take_census(texts, order, frequent_words)
+                counted = count_ngrams(texts, census)
             orders = _summarised(counted)
-            shares = keep_counts(_shares(counted, orders, shard_count(census), min_count))
+            *lower, highest = _shares(counted, orders, shard_count(census), min_count)
+            highest = highest_shares.enter_context(stored_meanwhile(highest, "shares"))
+            lower = lower_shares.enter_context(stored_meanwhile(union_all(lower), "shares"))
+        levels, below = [], None
+        for level in range(1, order):
+            below = materialize(_estimate(level, lower.union(highest), below, orders, census, _ALL), "chances")
+            blocks = map_chunks(below, "records binary", _without_chances, by="records")
+            levels.append(blocks.withColumn("order", F.lit(level)))
+        lower_shares.close()
+        for sweep in range(_SWEEPS):
+            blocks = _estimate(order, highest, below, orders, census, Sweep(sweep, _SWEEPS))
+            keep(blocks.withColumn("order", F.lit(order)))
+        highest_shares.close()
         n_grams = sum(summary.n_grams for summary in orders.values())
-        return LanguageModel(census.alphabet, keep(_estimate(shares, orders, census)), n_grams, orders[order].total)
+        return LanguageModel(census.alphabet, keep(union_all(levels)), n_grams, orders[order].total)
 
 
 def discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, ...]:
@@ -128,8 +146,8 @@ def _summarised(counted: dict[int, DataFrame]) -> dict[int, _Order]:
     return orders
 
 
-def _shares(counted: dict[int, DataFrame], orders: dict[int, _Order], shards: int, min_count: int) -> DataFrame:
-    """Bring the n-grams of each context together, to find its total count and its back-off weight."""
+def _shares(counted: dict[int, DataFrame], orders: dict[int, _Order], shards: int, min_count: int) -> list[DataFrame]:
+    """For each order, bring the n-grams of each context together, to find its total count and its back-off weight."""
 
     def of_unigrams(chunk: pa.RecordBatch) -> Iterator[tuple]:
         (tokens, counts, occurrences), total = records_of(chunk), orders[1].total
@@ -139,7 +157,8 @@ def _shares(counted: dict[int, DataFrame], orders: dict[int, _Order], shards: in
 
     def of_contexts(order: int, counted: np.ndarray) -> Iterator[tuple]:
         grams, (counts, occurrences) = np.split(parcels.ordered(counted, order), [order])
-        _, first, context = np.unique(leading_hashes(grams[1:])[-1], return_index=True, return_inverse=True)
+        context, _ = pd.factorize(leading_hashes(grams[1:])[-1])
+        first = run_starts(np.maximum.accumulate(context))
         is_listed, totals = occurrences >= min_count, np.bincount(context, counts).astype(np.int64)
         back_offs = _in_units(np.bincount(context, counts - orders[order].kept(counts) * is_listed) / totals)
         listed = np.vstack([grams, occurrences, counts, totals[context], back_offs[context]])
@@ -149,17 +168,19 @@ def _shares(counted: dict[int, DataFrame], orders: dict[int, _Order], shards: in
     shares = [map_chunks(counted[1], _SHARES, of_unigrams, by="records")]
     for order in range(2, len(counted) + 1):
         shares.append(_joined(shards, _SHARES, partial(of_contexts, order), counted=(counted[order], slice(1, order))))
-    return union_all(shares)
+    return shares
 
 
-def _estimate(shares: DataFrame, orders: dict[int, _Order], census: Census) -> DataFrame:
-    """Interpolate each order with the one below. Until the highest is done, the others also keep their chances."""
+def _estimate(
+    order: int, shares: DataFrame, below: DataFrame | None, orders: dict[int, _Order], census: Census, sweep: Sweep
+) -> DataFrame:
+    """Interpolate a sweep of an order with the order ``below``. All but the highest also keep their chances."""
     highest, size = census.alphabet.order, census.alphabet.size
     # Were a shape as likely as all its tokens together, a text of nothing but unknown words would look fluent.
     sharing = _in_units(1 + census.unlisted)
 
     def weighed(
-        order: int, listed: np.ndarray, opened: np.ndarray | None = None, lower: np.ndarray | None = None
+        listed: np.ndarray, opened: np.ndarray | None = None, lower: np.ndarray | None = None
     ) -> Iterator[tuple]:
         grams, (occurrences, counts, totals, back_offs) = np.split(parcels.ordered(listed, order), [order])
         if order == 1:
@@ -174,33 +195,35 @@ def _estimate(shares: DataFrame, orders: dict[int, _Order], census: Census) -> D
         padding = np.zeros((highest - order, len(counts)), np.int64)
         return blocks_of(np.vstack([grams, padding, occurrences, chances + balances, *[chances] * (order < highest)]))
 
-    def level(order: int, **lower: tuple[DataFrame, slice]) -> DataFrame:
-        of_order, key = shares.where(F.col("order") == order), slice(max(order - 1, 1))
-        own = {"listed": (of_order.where("not is_context"), key), "opened": (of_order.where("is_context"), key)}
-        return _joined(shard_count(census), "records binary", partial(weighed, order), **own, **lower)
+    of_order, key = shares.where(F.col("order") == order), slice(max(order - 1, 1))
+    sides = {"listed": (of_order.where("not is_context"), key)}
+    if order < highest:
+        sides["opened"] = of_order.where("is_context"), key
+    if order > 1:
+        sides["lower"] = below, key
+    return _joined(math.ceil(shard_count(census) / sweep.of), "records binary", weighed, sweep, **sides)
 
-    def without_chances(chunk: pa.RecordBatch) -> Iterator[tuple]:
-        return zip(*blocks_of(records_of(chunk)[:-1]))
 
-    levels, current = [], level(1)
-    for order in range(2, highest + 1):
-        stored = materialize(current, "chances")
-        levels.append(map_chunks(stored, "records binary", without_chances, by="records"))
-        current = level(order, lower=(stored, slice(order - 1)))
-    return union_all(blocks.withColumn("order", F.lit(order)) for order, blocks in enumerate([*levels, current], 1))
+def _without_chances(chunk: pa.RecordBatch) -> Iterator[tuple]:
+    return zip(*blocks_of(records_of(chunk)[:-1]))
 
 
-def _joined(shards: int, schema: str, step: Callable, **sides: tuple[DataFrame, slice]) -> DataFrame:
+def _joined(
+    shards: int, schema: str, step: Callable, sweep: Sweep = _ALL, **sides: tuple[DataFrame, slice]
+) -> DataFrame:
     """Deal the records of each side's blocks by some of their fields, and give a step the tables of each shard.
 
     A side without records in the shard is not passed, and a shard without any of the first side gives nothing.
     """
     first, parcel_schema = next(iter(sides)), "shard int, side string, records binary"
 
-    def deal(side: str, key: slice, chunk: pa.RecordBatch) -> Iterator[tuple]:
+    def deal(side: str, key: slice, chunk: pa.RecordBatch) -> Iterable[tuple]:
         table = records_of(chunk)
+        if sweep.of > 1:
+            table = table.compress(sweep.holds(table), axis=1)
         parts = parcels.dealt(table, leading_hashes(table[key])[-1], shards)
-        return zip(*((shard, side, parcels.pack(parcels.ordered(part))) for shard, part in parts))
+        packed = [(shard, side, parcels.pack(parcels.ordered(part, 2))) for shard, part in parts]
+        return zip(*packed) if packed else [()] * 3
 
     def meet(rows: Rows) -> Iterator[tuple]:
         arrived = defaultdict(list)

@@ -48,6 +48,17 @@ class Alphabet(NamedTuple):
     order: int
 
 
+class Sweep(NamedTuple):
+    """One ``of`` several equal shares of all n-grams. It goes by the last token, so it holds their suffixes too."""
+
+    number: int
+    of: int
+
+    def holds(self, grams: np.ndarray) -> np.ndarray:
+        """Tell for each n-gram whether it belongs to this share."""
+        return grams[0] % self.of == self.number
+
+
 def split_tokens(texts: pa.Array) -> Words:
     """Split non-null texts into tokens."""
     data, text_offsets = flat_bytes(texts)
@@ -55,9 +66,10 @@ def split_tokens(texts: pa.Array) -> Words:
     begins = np.ones(len(data) + 1, bool)
     begins[1:-1] = kind[1:] != kind[:-1]
     begins[text_offsets] = True
-    visible = kind != _BLANK
-    tokens = cut_bytes(data[visible], np.flatnonzero(begins[np.append(visible, True)])).dictionary_encode()
-    offsets = np.searchsorted(np.flatnonzero(begins[:-1] & visible), text_offsets)
+    starts = np.flatnonzero(begins)
+    visible = np.flatnonzero(kind[starts[:-1]] != _BLANK)
+    tokens = cut_bytes(data, starts).take(visible).dictionary_encode()
+    offsets = np.searchsorted(starts[visible], text_offsets)
     return Words(tokens.dictionary.cast(pa.string()), tokens.indices.to_numpy(), offsets)
 
 

@@ -22,17 +22,47 @@ RECORDS_AT_ONCE = 2**19
 
 
 def pack(table: np.ndarray) -> bytes:
-    """Compress a table: its keys as differences, and all fields byte by byte, so that zeros come together."""
-    steps = np.vstack([np.diff(table[0], prepend=0), table[1:]]).astype("<i8", order="C")
-    planes = steps.view(np.uint8).reshape(*steps.shape, 8).transpose(0, 2, 1)
-    return bytes([len(table)]) + zstandard.compress(planes.tobytes(), 1)
+    """Compress a table: its keys as differences, and each byte that varies in a field on its own.
+
+    The second field goes as differences too if it ascends wherever the first stays the same.
+    """
+    steps = table.astype("<i8", order="C")
+    steps[0, 1:] -= table[0, :-1]
+    is_nested = False
+    if len(table) > 1:
+        second = steps[1, 1:] - steps[1, :-1] * (steps[0, 1:] == 0)
+        if is_nested := bool(second.min(initial=0) >= 0):
+            steps[1, 1:] = second
+    least = steps.min(axis=1, initial=0)
+    steps -= least[:, None]
+    widths = [(top.bit_length() + 7) // 8 for top in steps.view("<u8").max(axis=1, initial=0).tolist()]
+
+    head = np.array([table.shape[1], is_nested, *widths, *least], "<i8").tobytes()
+    stream = zstandard.ZstdCompressor(1).compressobj(len(head) + sum(widths) * table.shape[1])
+    fields = steps.view(np.uint8).reshape(*steps.shape, 8)
+    planes = (field[:, byte].copy() for field, width in zip(fields, widths) for byte in range(width))
+    # A block has one code for its bytes, and those of two planes are seldom alike.
+    blocks = [stream.compress(plane) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in (head, *planes)]
+    return b"".join([bytes([len(table)]), *blocks, stream.flush()])
 
 
 def unpack(packed: bytes) -> np.ndarray:
     """Return the table that ``pack`` was given."""
-    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], 8, -1)
-    table = planes.transpose(0, 2, 1).copy().view("<i8")[:, :, 0]
-    table[0] = np.cumsum(table[0])
+    fields, data = packed[0], zstandard.decompress(packed[1:])
+    head = np.frombuffer(data, "<i8", 2 + 2 * fields)
+    (size, is_nested), (widths, least) = head[:2], head[2:].reshape(2, fields)
+    table = np.zeros((fields, size), "<i8")
+    planes = iter(np.frombuffer(data, np.uint8, offset=head.nbytes).reshape(widths.sum(), size))
+    for field, width in zip(table.view(np.uint8).reshape(fields, size, 8), widths):
+        for byte in range(width):
+            field[:, byte] = next(planes)
+    for field in np.flatnonzero(least):
+        table[field] += least[field]
+    np.cumsum(table[0], out=table[0])
+    if is_nested and size:
+        starts = run_starts(table[0])
+        table[1, starts[1:]] -= np.add.reduceat(table[1], starts)[:-1]
+        np.cumsum(table[1], out=table[1])
     return table
 
 

@@ -9,7 +9,9 @@ shard or the broadcast, an n-gram is found by a 64-bit hash of its tokens.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import groupby
 from operator import attrgetter
 from typing import NamedTuple
@@ -25,8 +27,8 @@ from chronolake.llm.arrays import leading_hashes, offsets_of, run_starts
 from chronolake.llm.corpus import named_texts_of
 from chronolake.llm.kneser_ney import UNITS_PER_NAT, LanguageModel
 from chronolake.llm.ngram_counts import records_of
-from chronolake.llm.ngrams import Alphabet, ngrams_of, with_rare_words
-from chronolake.llm.parcels import dealt, ordered, pack, subtotals, total, unpack
+from chronolake.llm.ngrams import Alphabet, Sweep, ngrams_of, with_rare_words
+from chronolake.llm.parcels import dealt, pack, subtotals, total, unpack
 from chronolake.llm.staging import staged
 from chronolake.llm.tasks import Rows, map_chunks, map_rows
 from chronolake.operators.frames import union_all
@@ -36,6 +38,7 @@ from chronolake.session import shuffle_partitions
 FREQUENT_GRAMS = 2**21
 SWEEPS = 2
 _GRAMS_PER_SHARD = 2**21
+_TEXT_PER_CHUNK = 2**22
 # The kinds of parcel, in the order in which a shard needs them.
 _MODEL, _QUESTIONS, _TALLIES = range(3)
 _PARCELS = "shard int, kind int, records binary"
@@ -51,12 +54,12 @@ def perplexities(
     The perplexity is null for a text that is null or has no tokens. A repeated row counts once, rows without an id are
     left out, other columns are ignored, and an empty table gives an empty result.
 
-    Beside the numbered words, at most ``frequent_grams`` n-grams of each order are broadcast. The documents take turns
-    in ``sweeps`` joins, each of which scans the table and needs that share of the shuffle space. Neither changes a
-    result.
+    Beside the numbered words, at most ``frequent_grams`` n-grams of each order are broadcast. The documents and the
+    model are each cut into ``sweeps`` shares, and one join scans the table and shuffles one share of either. Neither
+    setting changes a result.
     """
     numbered, common_above = model.alphabet.numbered, model.positions // frequent_grams if frequent_grams else np.inf
-    shards = max(shuffle_partitions(docs.sparkSession), model.n_grams // _GRAMS_PER_SHARD)
+    shards = math.ceil(max(shuffle_partitions(docs.sparkSession), model.n_grams // _GRAMS_PER_SHARD) / sweeps)
 
     def is_numbered_word(table: np.ndarray) -> np.ndarray:
         return (table[0] > 0) & (table[0] <= numbered) & (table[1] == 0)
@@ -69,9 +72,10 @@ def perplexities(
         table = table.compress(is_common(table), axis=1)
         return leading_hashes(table[:-2])[-1], table[-1]
 
-    def other_grams(chunk: pa.RecordBatch) -> Iterable:
+    def other_grams(sweep: Sweep, chunk: pa.RecordBatch) -> Iterable:
         table = records_of(chunk)
-        return list(router.deal_model(np.delete(table, -2, axis=0).compress(~is_common(table), axis=1))) or [()] * 3
+        table = table.compress(sweep.holds(table) & ~is_common(table), axis=1)
+        return list(router.deal_model(np.delete(table, -2, axis=0))) or [()] * 3
 
     def other_words(chunk: pa.RecordBatch) -> tuple:
         table = records_of(chunk)
@@ -80,14 +84,19 @@ def perplexities(
     common = map_chunks(model.blocks, "hash bigint, weight bigint", common_grams, by="records")
     router = _Router(model.alphabet, _broadcast(common), shards)
     rare_words = map_chunks(model.blocks.where(F.col("order") == 1), "token bigint", other_words, by="records")
-    listed, tallies = map_chunks(model.blocks, _PARCELS, other_grams, by="records"), []
-    for sweep in range(sweeps):
-        due = named_texts_of(docs).where(F.pmod(F.hash("doc_id"), F.lit(sweeps)) == sweep)
+    tallies = []
+    for turn in range(sweeps):
+        due = named_texts_of(docs).where(F.pmod(F.hash("doc_id"), F.lit(sweeps)) == turn)
         due = with_rare_words(due, model.alphabet, rare_words)
-        met = listed.union(map_chunks(due, _PARCELS, router.ask)).repartitionById(shards, "shard")
-        tallies.append(materialize(map_rows(met.sortWithinPartitions("kind"), _PARCELS, router.answer), "tallies"))
-
-    totals = map_rows(union_all(tallies).repartitionById(shards, "shard"), _TALLY, _totals)
+        for sweep in (Sweep(number, sweeps) for number in range(sweeps)):
+            listed = map_chunks(model.blocks, _PARCELS, partial(other_grams, sweep), by="records")
+            asked = map_chunks(due, _PARCELS, partial(router.ask, sweep), size=_TEXT_PER_CHUNK)
+            met = listed.union(asked).repartitionById(shards, "shard")
+            answers = map_rows(met.sortWithinPartitions("kind"), _PARCELS, router.answer)
+            tallies.append(materialize(map_rows(answers.repartitionById(shards, "shard"), _TALLY, _totals), "tallies"))
+
+    of_every_sweep = (F.max(name).alias(name) for name in ("positions", "copies"))
+    totals = union_all(tallies).groupBy("doc_id").agg(F.sum("weight").alias("weight"), *of_every_sweep)
     n_tokens = F.expr("positions div copies") - (model.alphabet.order - 1)
     perplexity = F.when(n_tokens > 0, F.exp(-F.col("weight") / F.col("positions") / UNITS_PER_NAT))
     return totals.select("doc_id", n_tokens.alias("n_tokens"), perplexity.alias("perplexity"))
@@ -100,21 +109,22 @@ class _Router(NamedTuple):
     common: Broadcast
     shards: int
 
-    def deal_model(self, weighted: np.ndarray) -> Iterator[tuple]:
+    def deal_model(self, table: np.ndarray) -> Iterator[tuple]:
         """Send n-grams of the model to their shards, each with what it adds to the first weight."""
-        table = ordered(weighted, self.alphabet.order)
         first, keys = self._first_weights(table[:-1])
         table[-1] -= first
         parts = dealt(table, keys, self.shards)
         return zip(*((shard, _MODEL, pack(part)) for shard, part in parts))
 
-    def ask(self, chunk: pa.RecordBatch) -> Iterator[tuple]:
-        """Tally the first weights of some texts, and send the n-grams that may match more to their shards."""
+    def ask(self, sweep: Sweep, chunk: pa.RecordBatch) -> Iterator[tuple]:
+        """Tally the first weights of a sweep of some texts, and send the n-grams that may match more to the shards."""
         (grams, lengths), doc_ids = ngrams_of(chunk, self.alphabet), chunk["doc_id"].to_numpy()
+        due = np.flatnonzero(sweep.holds(grams))
+        grams, offsets = grams.take(due, axis=1), np.searchsorted(due, offsets_of(lengths))
         first, keys = self._first_weights(grams)
-        tallies = np.stack([doc_ids, np.add.reduceat(first, offsets_of(lengths)[:-1]), lengths, np.ones_like(lengths)])
+        tallies = np.stack([doc_ids, np.diff(offsets_of(first)[offsets]), lengths, np.ones_like(lengths)])
         is_open = keys != 0
-        questions = np.vstack([np.repeat(doc_ids, lengths), grams]).compress(is_open, axis=1)
+        questions = np.vstack([np.repeat(doc_ids, np.diff(offsets)), grams]).compress(is_open, axis=1)
         parts = dealt(questions, keys[is_open], self.shards)
         return zip(*self._to_documents([tallies]), *((shard, _QUESTIONS, pack(part)) for shard, part in parts))
 

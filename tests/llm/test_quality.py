@@ -2,10 +2,12 @@ import math
 import random
 import statistics
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
 
+from chronolake.llm import kneser_ney
 from chronolake.llm.kneser_ney import discounts, train_language_model
 from chronolake.llm.ngram_counts import take_census
 from chronolake.llm.ngrams import RESERVED_IDS, split_tokens
@@ -84,6 +86,19 @@ def test_ngrams_seen_once_are_in_the_model_by_default(spark):
     assert [value for *_, value in scored] == pytest.approx(expected, rel=1e-6)
 
 
+def test_training_keeps_no_table_beyond_its_last_reader(spark, monkeypatch):
+    shared, stored, estimate = Path(spark.conf.get("spark.checkpoint.dir")), [], kneser_ney._estimate
+
+    def watched(order, *inputs):
+        stored.append((order, len(list(shared.rglob("trusted-*"))), len(list(shared.rglob("shares-*")))))
+        return estimate(order, *inputs)
+
+    monkeypatch.setattr(kneser_ney, "_estimate", watched)
+    train_language_model(documents(spark, ["a b c d", "d c b a"]))
+    assert stored == [(1, 0, 2), (2, 0, 2), *[(3, 0, 1)] * 3]
+    assert list(shared.rglob("shares-*")) == []
+
+
 def test_junk_goes_and_each_language_is_judged_by_its_own_limit(spark):
     # The junk is made up for the test.
     junk = [prose(1).upper().replace(" ", "!! "), prose(2).replace(" ", " | "), "baker " * 80]
